@@ -1,0 +1,201 @@
+"""Models that learn from each symbol's changes, as a basis for better alerts."""
+
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from quotemill.functions.times import HOUR, Instant, floor_time, shifted
+from quotemill.operators.alerts import SPIKE_THRESHOLD
+from quotemill.operators.moments import deviation
+from quotemill.operators.quotes import TICK_ORDER, change_sizes, hours_before
+from quotemill.operators.scans import exact_median
+from quotemill.session import checkpointed, in_parallel
+
+BEHAVIOUR_CLASSES = 4
+# k-means finds a local optimum, so it is started several times and the best result is kept.
+CLUSTER_STARTS = 8
+SYMBOLS_PER_TASK = 100_000
+
+MIN_FORECAST_EXAMPLES = 10
+FLAT_RANGE = 1e-9
+
+TEST_HOURS = 24
+MIN_TRAINING_TICKS = 20
+# Three standard deviations of a normal distribution, in median absolute deviations.
+ROBUST_DEVIATIONS = 4.4478
+
+_TRAITS = ("activity", "avg_volatility", "spike_share")
+
+
+def behaviour_classes(ticks: DataFrame, classes: int = BEHAVIOUR_CLASSES) -> DataFrame:
+    """Each symbol's activity, volatility and share of spikes, and its k-means class among them."""
+    traits = checkpointed(
+        change_sizes(ticks)
+        .groupBy("symbol")
+        .agg(
+            F.log(F.count("*")).alias("activity"),
+            F.avg("size").alias("avg_volatility"),
+            (F.count_if(F.col("size") > SPIKE_THRESHOLD) / F.count("*")).alias("spike_share"),
+        )
+    )
+    points = traits.withColumn("point", F.array(*_standardised(traits)))
+    symbols, distinct_points = points.agg(F.count("*"), F.count_distinct("point")).first()
+    if distinct_points <= classes:
+        known = points.select(F.sort_array(F.collect_set("point"))).scalar()
+        place = F.array_position(known, F.col("point")) - 1
+        return points.select("symbol", *_TRAITS, place.cast("int").alias("cluster_no"))
+
+    # The starting centres are drawn partition by partition, so a fixed layout fixes the result.
+    points = checkpointed(
+        points.repartition(symbols // SYMBOLS_PER_TASK + 1, "symbol")
+        .sortWithinPartitions("symbol")
+        .withColumn("features", array_to_vector("point"))
+    )
+    starts = [
+        KMeans(k=classes, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster_no")
+        for seed in range(CLUSTER_STARTS)
+    ]
+    models = in_parallel(ticks.sparkSession, *[partial(start.fit, points) for start in starts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("symbol", *_TRAITS, "cluster_no")
+
+
+def volatility_forecasts(ticks: DataFrame, min_examples: int = MIN_FORECAST_EXAMPLES) -> DataFrame:
+    """Per symbol, a line from one hour's volatility to the next, and what it says comes now."""
+    hours = _by_hour(ticks).agg(F.avg("size").alias("volatility"))
+    later, earlier = F.col("later"), F.when(F.isnotnull("later"), F.col("volatility"))
+    is_flat = F.max(earlier) - F.min(earlier) < FLAT_RANGE
+    slope = F.when(is_flat, 0.0).otherwise(F.regr_slope(later, earlier))
+    intercept = F.avg(later) - slope * F.avg(earlier)
+    return (
+        hours.withColumn("later", _in_next_hour("volatility"))
+        .groupBy("symbol")
+        .agg(
+            F.count(later).alias("examples"),
+            intercept.alias("intercept"),
+            slope.alias("slope"),
+            shifted(F.max("hour_start"), HOUR).alias("forecast_hour"),
+            (intercept + slope * F.max_by("volatility", "hour_start")).alias("forecast"),
+        )
+        .where(F.col("examples") >= min_examples)
+    )
+
+
+def spike_examples(ticks: DataFrame) -> DataFrame:
+    """Per symbol and hour, what is known by its end, and whether the next hour ``spiked``.
+
+    ``spiked`` is null while the next hour has no ticks.
+    """
+    given = F.col("size") > 0
+    last_change = F.max(F.when(given, F.struct(*TICK_ORDER, "size")))["size"]
+    hours = _by_hour(ticks).agg(
+        F.max("size").alias("peak_change"),
+        last_change.alias("last_change"),
+        F.count_if(given).alias("changes_given"),
+    )
+    # Some feeds send no change, so an hour may have to go by the last one that had any.
+    so_far = Window.partitionBy("symbol").orderBy("hour_start")
+    return hours.withColumns(
+        {
+            "last_change": F.zeroifnull(F.last("last_change", ignorenulls=True).over(so_far)),
+            "spiked": _in_next_hour("peak_change") > SPIKE_THRESHOLD,
+        }
+    )
+
+
+def fit_spike_model(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit the chance of a spike in the next hour to the :func:`spike_examples` with an outcome.
+
+    A faint prior, worth two examples, says that a calm hour stays calm and a wild one wild. It
+    keeps the fit defined when history has only one outcome or none.
+    """
+    wild = F.col("id") == 1
+    change = F.when(wild, 2 * SPIKE_THRESHOLD).otherwise(SPIKE_THRESHOLD / 2)
+    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
+        change.alias("peak_change"),
+        change.alias("last_change"),
+        F.lit(1).alias("changes_given"),
+        wild.alias("spiked"),
+    )
+    known = examples.where(F.isnotnull("spiked")).select(*prior.columns).union(prior)
+    labelled = _with_spike_features(known).withColumn("label", F.col("spiked").cast("double"))
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
+
+
+def score_spikes(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """Add ``score``, the model's chance of a spike in the next hour, to :func:`spike_examples`."""
+    scored = model.transform(_with_spike_features(examples))
+    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def learned_thresholds(ticks: DataFrame, as_of: Instant, test_hours: int = TEST_HOURS) -> DataFrame:
+    """Each symbol's own spike threshold, and how it and the fixed one fire in the last hours.
+
+    The threshold lies three robust standard deviations above the median of earlier changes. Ticks
+    are read once, into counts per symbol and size; both exact medians work on those.
+    """
+    is_test = F.col("event_time") >= hours_before(as_of, test_hours)
+    histogram = checkpointed(
+        change_sizes(ticks)
+        .where("size > 0")
+        .groupBy("symbol", "size")
+        .agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"))
+    )
+    training = histogram.where("train > 0")
+    centres = checkpointed(
+        exact_median(training, "symbol", "size", "train").withColumnRenamed("median", "centre")
+    )
+    distances = training.join(centres, "symbol").selectExpr("*", "abs(size - centre) AS distance")
+    learned = centres.join(exact_median(distances, "symbol", "distance", "train"), "symbol").select(
+        "symbol", (F.col("centre") + ROBUST_DEVIATIONS * F.col("median")).alias("learned")
+    )
+
+    def alerts(threshold: Column | float) -> Column:
+        return F.sum(F.when(F.col("size") > threshold, F.col("test")).otherwise(0))
+
+    trained = F.sum("train") >= MIN_TRAINING_TICKS
+    fixed = alerts(SPIKE_THRESHOLD)
+    return (
+        histogram.join(learned, "symbol", "left")
+        .groupBy("symbol")
+        .agg(
+            F.sum("train").alias("train_ticks"),
+            F.sum("test").alias("test_ticks"),
+            F.when(trained, F.max("learned")).otherwise(SPIKE_THRESHOLD).alias("threshold"),
+            F.when(trained, alerts(F.col("learned"))).otherwise(fixed).alias("learned_alerts"),
+            fixed.alias("fixed_alerts"),
+        )
+    )
+
+
+def _by_hour(ticks: DataFrame) -> GroupedData:
+    return change_sizes(ticks).groupBy("symbol", floor_time("event_time", HOUR).alias("hour_start"))
+
+
+def _in_next_hour(value: str) -> Column:
+    by_hour = Window.partitionBy("symbol").orderBy("hour_start")
+    adjacent = F.lead("hour_start").over(by_hour) == shifted("hour_start", HOUR)
+    return F.when(adjacent, F.lead(value).over(by_hour))
+
+
+def _standardised(traits: DataFrame) -> list[Column]:
+    """Each trait in standard deviations from its mean, without the noise of summation order."""
+    scales = traits.agg(*[F.array(F.avg(name), deviation(name)) for name in _TRAITS]).first()
+    return [
+        F.round((F.col(name) - mean) / spread, 9) if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(_TRAITS, scales)
+    ]
+
+
+def _with_spike_features(examples: DataFrame) -> DataFrame:
+    features = F.array(
+        F.log1p("peak_change"),
+        F.log1p("last_change"),
+        F.tanh(F.col("last_change") - SPIKE_THRESHOLD),
+        F.log1p("changes_given"),
+    )
+    return examples.withColumn("features", array_to_vector(features))

@@ -1,0 +1,248 @@
+"""Jobs that follow each symbol through the stream.
+
+They keep their state in tables and advance it with the batch operators. A stateful function per
+symbol would push all of a busy symbol's ticks through one task.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quotemill.functions.columns import first_true
+from quotemill.functions.times import DAY
+from quotemill.operators.alerts import EPISODE_GAP_SECONDS, alert_bursts, episodes, merge_bursts
+from quotemill.operators.analytics import UPDATE_ORDER, current_quotes
+from quotemill.operators.feeds import TICK_FIGURES
+from quotemill.operators.indicators import window_indicators
+from quotemill.operators.lateness import window_closed_by, with_newest_before
+from quotemill.operators.market import (
+    MATCH_TOLERANCE_SECONDS,
+    deviations_from_ticks,
+    polled_prices,
+)
+from quotemill.operators.quotes import PRICE_KEY, usable_ticks
+from quotemill.operators.technicals import hourly_macd
+from quotemill.session import cached, in_parallel
+from quotemill.settings import INDICATOR_WINDOW_SECONDS, LIVE_DISORDER_MS
+from quotemill.sources.inputs import SCHEMAS
+from quotemill.sources.tables import BY_DAY, AppendTable, KeyedTable, Layout
+from quotemill.streaming.job import StreamJob
+
+_BY_SYMBOL = ("symbol", "event_time")
+_PRICE_COLUMNS = "tick_id bigint, symbol string, event_time timestamp, price double"
+_MACD_COLUMNS = """
+    symbol string, hour_start timestamp, prices_seen bigint, ema_12 double, ema_26 double,
+    macd_line double, macd_signal double, signal_rest double"""
+
+LATEST_PRICES = Layout(
+    """symbol string, current_price double, current_volume double, last_update timestamp,
+    origin_id bigint""",
+    ("symbol",),
+)
+KEPT_TICKS = Layout(SCHEMAS["ticks"], _BY_SYMBOL, BY_DAY)
+WINDOW_AVERAGES = Layout(
+    "symbol string, bucket_start timestamp, price_count bigint, current_price double, sma double",
+    ("symbol", "bucket_start"),
+    BY_DAY,
+    "bucket_start",
+)
+HOURLY_MACD = Layout(_MACD_COLUMNS, ("symbol", "hour_start"), BY_DAY, "hour_start")
+ALERT_BURSTS = Layout(
+    """symbol string, alert_type string, first_time timestamp, last_time timestamp, alerts bigint,
+    peak_change double""",
+    ("symbol", "alert_type", "first_time"),
+    BY_DAY,
+    "first_time",
+)
+DEVIATIONS = Layout(
+    """snapshot_id bigint, symbol string, event_time timestamp, current_price double,
+    tick_time timestamp, tick_id bigint, tick_price double, deviation_pct double""",
+    _BY_SYMBOL,
+    BY_DAY,
+)
+
+
+class LatestPrices(StreamJob):
+    """Keeps each symbol's newest quote in the table ``latest``. A late quote never replaces it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.latest = KeyedTable(spark, f"{folder}/latest", LATEST_PRICES)
+
+    def prepare(self, quotes: DataFrame) -> DataFrame:
+        return quotes.select("origin_id", "symbol", "event_time", "price", "volume")
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        self.latest.upsert(current_quotes(batch), token, ["symbol"], UPDATE_ORDER)
+
+
+class TickDedup(StreamJob):
+    """Appends to the table ``kept`` the first of all ticks that agree in key and every figure.
+
+    Copies share their event time, so only that span of the table is searched for earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.kept = AppendTable(spark, f"{folder}/kept", KEPT_TICKS)
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        content = (*PRICE_KEY, *TICK_FIGURES)
+        firsts = batch.groupBy(*content).agg(
+            F.min("tick_id").alias("tick_id"),
+            *[F.min_by(name, "tick_id").alias(name) for name in ("partition_no", "arrived_at")],
+        )
+        stored = self.kept.read_near(batch, unless_from=token)
+        is_copy = [firsts[name].eqNullSafe(stored[name]) for name in content]
+        self.kept.append(firsts.join(stored, is_copy, "left_anti"), token)
+
+
+class ClosedWindows(StreamJob):
+    """Window averages as a live run sees them: a tick whose window has closed is dropped.
+
+    Each symbol's own ticks close its windows, tick by tick. Spark's watermark is shared by all
+    symbols and moves only between batches, so its result would depend on how batches are cut.
+
+    The state is the table ``open_ticks``. A symbol's newest tick always lies in an open window, so
+    that table also tells how far the symbol's time has come.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window_seconds: int = INDICATOR_WINDOW_SECONDS,
+        disorder_ms: int = LIVE_DISORDER_MS,
+    ):
+        super().__init__(spark, folder)
+        self.window_seconds = window_seconds
+        self.disorder_ms = disorder_ms
+        self.closed = AppendTable(spark, f"{folder}/closed", WINDOW_AVERAGES)
+        self.drops = AppendTable(spark, f"{folder}/drops", Layout("symbol string, count bigint"))
+        self.open_ticks = KeyedTable(spark, f"{folder}/open_ticks", Layout(_PRICE_COLUMNS))
+
+    def prepare(self, ticks: DataFrame) -> DataFrame:
+        return usable_ticks(ticks).select(*self.open_ticks.schema.names)
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        # The state is written last, so a batch that has reached it is complete.
+        if self.open_ticks.was_written_by(token):
+            return
+        with cached(self._with_fate(batch.union(self.open_ticks.read()))) as ticks:
+            closed, dropped = ticks.where("fate = 'closed'"), ticks.where("fate = 'dropped'")
+            in_parallel(
+                self.spark,
+                lambda: self.closed.append(self._averages(closed), token),
+                lambda: self.drops.append(dropped.groupBy("symbol").count(), token),
+            )
+            self.open_ticks.replace(ticks.where("fate = 'open'"), token)
+
+    def all_windows(self) -> DataFrame:
+        """The closed windows and the present state of the open ones."""
+        return self.closed.read().union(self._averages(self.open_ticks.read()))
+
+    def dropped_ticks(self) -> DataFrame:
+        """Per symbol, how many ticks came too late so far."""
+        return self.drops.read().groupBy("symbol").agg(F.sum("count").alias("dropped_ticks"))
+
+    def _with_fate(self, ticks: DataFrame) -> DataFrame:
+        newest = ticks.groupBy("symbol").agg(F.max("event_time").alias("newest"))
+        fate = first_true(
+            {
+                "dropped": window_closed_by("newest_before", self.window_seconds, self.disorder_ms),
+                "closed": window_closed_by("newest", self.window_seconds, self.disorder_ms),
+            }
+        ).otherwise("open")
+        timed = with_newest_before(ticks, "symbol").join(newest, "symbol")
+        return timed.select(*ticks.columns, fate.alias("fate"))
+
+    def _averages(self, ticks: DataFrame) -> DataFrame:
+        return window_indicators(ticks, self.window_seconds).select(*self.closed.schema.names)
+
+
+class RunningMacd(StreamJob):
+    """Carries each symbol's averages from batch to batch and records them in the table ``hours``.
+
+    Batches must follow each other in event time; inside a batch any order will do.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.hours = KeyedTable(spark, f"{folder}/hours", HOURLY_MACD)
+        self.averages = KeyedTable(spark, f"{folder}/averages", Layout(_MACD_COLUMNS))
+
+    def prepare(self, ticks: DataFrame) -> DataFrame:
+        return usable_ticks(ticks).select("tick_id", "symbol", "event_time", "price")
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        # The state is written last, so a batch that has reached it is complete.
+        if self.averages.was_written_by(token):
+            return
+        carried = None if self.averages.is_blank() else self.averages.read()
+        with cached(hourly_macd(batch, carried)) as hours:
+            self.hours.upsert(hours, token, ["symbol", "hour_start"])
+            self.averages.upsert(hours, token, ["symbol"], ["prices_seen"])
+
+
+class AlertEpisodes(StreamJob):
+    """Collapses storms of alerts into episodes, which late alerts may extend or unite.
+
+    Stored episodes would have to be taken apart again for that. The table ``bursts`` holds their
+    minute-sized pieces instead, and :meth:`episodes` chains them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = EPISODE_GAP_SECONDS):
+        super().__init__(spark, folder)
+        if DAY % gap_seconds:
+            raise ValueError(f"the gap must divide a day evenly: {gap_seconds} seconds")
+        self.gap_seconds = gap_seconds
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", ALERT_BURSTS)
+
+    def prepare(self, alerts: DataFrame) -> DataFrame:
+        return alerts.select("symbol", "alert_type", "event_time", "price_change")
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        bursts = alert_bursts(batch, self.gap_seconds)
+        self.bursts.merge(bursts, token, lambda both: merge_bursts(both, self.gap_seconds))
+
+    def episodes(self) -> DataFrame:
+        """All episodes so far, open ones included."""
+        return episodes(self.bursts.read(), self.gap_seconds)
+
+
+class SnapshotDeviation(StreamJob):
+    """Compares each polled price with the live tick before it, in the table ``deviations``.
+
+    A stream-to-stream join would pair a snapshot with every tick in reach and lose late rows. Here
+    a new snapshot looks up the stored ticks, a new tick revisits the stored snapshots just after
+    it, and the later match wins.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, tolerance_seconds: int = MATCH_TOLERANCE_SECONDS
+    ):
+        super().__init__(spark, folder)
+        self.tolerance = tolerance_seconds
+        self.deviations = KeyedTable(spark, f"{folder}/deviations", DEVIATIONS)
+        self.ticks = AppendTable(
+            spark, f"{folder}/ticks", Layout(_PRICE_COLUMNS, _BY_SYMBOL, BY_DAY)
+        )
+
+    def prepare(self, snapshots: DataFrame, ticks: DataFrame) -> DataFrame:
+        prices = usable_ticks(ticks).select(*self.ticks.schema.names)
+        return polled_prices(snapshots).unionByName(prices, allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        ticks = batch.where(F.isnotnull("tick_id")).select(*self.ticks.schema.names)
+        polled = batch.where(F.isnotnull("snapshot_id")).drop("tick_id", "price")
+        stored_ticks = self.ticks.read_near(polled, before=self.tolerance, unless_from=token)
+        stored_polled = self.deviations.read_near(ticks, after=self.tolerance)
+
+        def revise() -> None:
+            matches = deviations_from_ticks(
+                polled.union(stored_polled.select(*polled.columns)),
+                ticks.union(stored_ticks),
+                self.tolerance,
+            )
+            self.deviations.upsert(matches, token, ["snapshot_id"], ["tick_time", "tick_id"])
+
+        in_parallel(self.spark, revise, lambda: self.ticks.append(ticks, token))
