@@ -100,10 +100,11 @@ def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
 
     Spark's parser stops after the first value and overlooks what follows. The text is therefore
     parsed inside an array, followed by its own hash, which must come out as the second item.
-    Rows that already have a document are returned as they are.
+
+    A repeated key is legal JSON, and its last value counts. Spark offers that only as a session
+    setting, which is switched on here.
     """
-    if DOCUMENT in rows.columns:
-        return rows
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     end_mark = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), end_mark, F.lit("]")))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == end_mark

@@ -1,0 +1,261 @@
+-- Views that every statement may use. Times become plain UTC timestamps.
+WITH all_ticks AS (
+    SELECT * REPLACE (
+        make_timestamp(epoch_us(event_time)) AS event_time,
+        make_timestamp(epoch_us(arrived_at)) AS arrived_at)
+    FROM ticks
+),
+quotes AS (
+    SELECT *,
+        if(isfinite(volume), volume, 0) AS counted_volume,
+        if(isfinite(price_change), abs(price_change), 0) AS quote_volatility
+    FROM all_ticks
+    WHERE symbol <> '' AND isfinite(price)
+),
+usable AS (SELECT * FROM quotes WHERE price > 0),
+prices AS (
+    SELECT tick_id, symbol, price, event_time,
+        if(isfinite(volume), nullif(volume, 0), NULL) AS volume,
+        if(isfinite(high), nullif(high, 0), NULL) AS high_24h,
+        if(isfinite(low), nullif(low, 0), NULL) AS low_24h,
+        if(isfinite(price_change), nullif(price_change, 0), NULL) AS change_24h,
+        source
+    FROM usable
+),
+changes AS (
+    SELECT *, abs(price_change) AS size FROM all_ticks WHERE symbol <> '' AND isfinite(price_change)
+),
+last_tick AS (SELECT max(arrived_at) AS as_of FROM all_ticks),
+tick_candles AS (
+    SELECT symbol, period_minutes,
+        time_bucket(to_minutes(period_minutes), event_time) AS period_start,
+        first(price ORDER BY event_time, tick_id) AS open_price,
+        last(price ORDER BY event_time, tick_id) AS close_price,
+        max(price) AS high_price, min(price) AS low_price, avg(price) AS avg_price,
+        sum(counted_volume) AS volume,
+        if(min(price) = max(price), 0, stddev_pop(price)) AS volatility,
+        count(*) AS quote_count
+    FROM quotes, unnest([1, 5, 15, 30, 60, 240, 1440]) AS periods (period_minutes)
+    GROUP BY ALL
+),
+fine_closes AS (
+    SELECT symbol, time_bucket(INTERVAL 5 MINUTE, event_time) AS period_start,
+        last(price ORDER BY event_time, tick_id) AS close_price
+    FROM usable
+    GROUP BY ALL
+),
+hourly_closes AS (
+    SELECT symbol, date_trunc('hour', event_time) AS hour_start,
+        last(price ORDER BY event_time, tick_id) AS close_price
+    FROM usable
+    GROUP BY ALL
+),
+hourly_returns AS (
+    SELECT this.symbol, this.hour_start, ln(this.close_price / earlier.close_price) AS value
+    FROM hourly_closes AS this
+    JOIN hourly_closes AS earlier
+        ON earlier.symbol = this.symbol AND earlier.hour_start = this.hour_start - INTERVAL 1 HOUR
+),
+symbol_correlations AS (
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared_hours,
+        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
+    FROM hourly_returns AS a
+    JOIN hourly_returns AS b ON a.hour_start = b.hour_start AND a.symbol < b.symbol
+    GROUP BY a.symbol, b.symbol
+    HAVING count(*) >= 12
+),
+price_windows AS (
+    SELECT symbol, window_seconds,
+        time_bucket(to_seconds(window_seconds), event_time) AS bucket_start,
+        list(price ORDER BY event_time, tick_id) FILTER (isfinite(price) AND price > 0) AS p,
+        min(event_time) AS window_start, max(event_time) AS window_end
+    FROM all_ticks, unnest([20, 3600, 86400]) AS lengths (window_seconds)
+    WHERE symbol <> '' AND price IS NOT NULL
+    GROUP BY ALL
+),
+window_indicators AS (
+    SELECT symbol, window_seconds, bucket_start,
+        list_avg(recent) AS sma,
+        list_reduce(p, lambda ema, x: ema + (x - ema) * 2 / (len(recent) + 1)) AS ema,
+        CASE WHEN len(p) < 15 THEN 50 WHEN losses = 0 THEN 100
+            ELSE 100 * gains / (gains + losses) END AS rsi,
+        if(len(p) < 26, 0, list_reduce(p, lambda ema, x: ema + (x - ema) * 2 / 13)
+            - list_reduce(p, lambda ema, x: ema + (x - ema) * 2 / 27)) AS macd,
+        sma + 2 * list_stddev_pop(recent) AS bollinger_upper,
+        sma - 2 * list_stddev_pop(recent) AS bollinger_lower,
+        p[-1] AS current_price, len(p) AS price_count, window_start, window_end
+    FROM (
+        SELECT *, p[-least(14, len(p)):] AS recent,
+            list_sum([greatest(p[i + 1] - p[i], 0) FOR i IN range(1, 15)]) AS gains,
+            list_sum([greatest(p[i] - p[i + 1], 0) FOR i IN range(1, 15)]) AS losses
+        FROM price_windows
+        WHERE len(p) > 0)
+),
+snapshots AS (
+    SELECT * REPLACE (upper(symbol) AS symbol, make_timestamp(epoch_us(event_time)) AS event_time)
+    FROM market_snapshots
+    WHERE symbol <> ''
+),
+all_alerts AS (
+    SELECT * REPLACE (
+        make_timestamp(epoch_us(event_time)) AS event_time,
+        make_timestamp(epoch_us(arrived_at)) AS arrived_at)
+    FROM alert_inbox
+),
+alerts AS (SELECT * FROM all_alerts WHERE symbol <> ''),
+newest_alerts AS (
+    SELECT *, row_number() OVER (ORDER BY event_time DESC, alert_id DESC) AS place
+    FROM alerts
+    WHERE event_time >= (SELECT max(arrived_at) FROM all_alerts) - INTERVAL 24 HOUR
+    QUALIFY place <= 100
+),
+readings AS (
+    SELECT * REPLACE (
+        make_timestamp(epoch_us(processed_at)) AS processed_at,
+        make_timestamp(epoch_us(arrived_at)) AS arrived_at)
+    FROM indicator_inbox
+),
+trends AS (
+    SELECT 'snapshot' AS origin, snapshot_id AS origin_id, symbol,
+        if(isfinite(price_change_24h) AND price_change_24h > 0, 'up', 'down') AS trend_direction,
+        least(if(isfinite(price_change_24h), abs(price_change_24h), 0) / 100, 1) AS strength,
+        0.8::DOUBLE AS confidence, event_time AS start_time,
+        if(isfinite(volume_24h), volume_24h, 0) AS volume,
+        if(isfinite(market_cap), market_cap, 0) AS market_cap
+    FROM snapshots
+    WHERE isfinite(current_price)
+    UNION ALL
+    SELECT 'alert', alert_id, symbol,
+        CASE WHEN alert_type IS DISTINCT FROM 'VOLATILITY_SPIKE' THEN 'sideways'
+            WHEN isfinite(price_change) AND price_change > 0 THEN 'bullish' ELSE 'bearish' END,
+        least(if(isfinite(price_change), abs(price_change), 0) / 10, 1),
+        if(isfinite(confidence), confidence, 0.7), event_time, NULL, NULL
+    FROM alerts
+),
+requests AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(requested_at)) AS requested_at),
+        [upper(regexp_replace(piece, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+            FOR piece IN string_split(symbols, ',')] AS entries
+    FROM symbol_requests
+),
+requested_symbols AS (
+    SELECT DISTINCT request_id, requested_at, symbol
+    FROM (SELECT *, unnest(entries) AS symbol FROM requests)
+    WHERE regexp_full_match(symbol, '[\pL\pN]{3,}')
+),
+frames AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at),
+        TRY_CAST(payload AS JSON) AS doc
+    FROM feed_frames
+),
+deliveries AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(arrived_at)) AS arrived_at),
+        coalesce(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', false) AS is_object,
+        if(is_object, payload, '{}') AS doc
+    FROM topic_messages
+),
+-- Each message once. `texts`, `numbers` and `clocks` map a key to its text, to its numeric value
+-- and to its value as an unquoted number. `unsound` lists the keys that are present but not
+-- numeric, `garbled` those of them that are not null either.
+message_fields AS (
+    SELECT *,
+        json_keys(doc) AS present,
+        map(present, [doc ->> k FOR k IN present]) AS texts,
+        map(present, [if(isfinite(TRY_CAST(doc ->> k AS DOUBLE)), TRY_CAST(doc ->> k AS DOUBLE), NULL)
+            FOR k IN present]) AS numbers,
+        map(present, [if(json_type(doc -> k) = 'VARCHAR', NULL, TRY_CAST(doc ->> k AS DECIMAL(30, 6)))
+            FOR k IN present]) AS clocks
+    FROM (SELECT DISTINCT * FROM deliveries)
+),
+-- `repaired` maps a key to the time that it gives in seconds or milliseconds, if any.
+messages AS (
+    SELECT *,
+        [k FOR k IN present IF numbers[k] IS NULL] AS unsound,
+        [k FOR k IN present IF numbers[k] IS NULL AND texts[k] IS NOT NULL] AS garbled,
+        map(present, [
+            CASE WHEN clocks[k] > 1e12 AND clocks[k] < 253402300800000
+                    THEN epoch_ms(floor(clocks[k])::BIGINT)
+                WHEN clocks[k] >= -62135596800 AND clocks[k] < 253402300800
+                    THEN epoch_ms(floor(clocks[k] * 1000)::BIGINT) END
+            FOR k IN present]) AS repaired,
+        map(present, [
+            CASE WHEN clocks[k] >= -62135596800000 AND clocks[k] < 253402300800000
+                THEN make_timestamp(floor(clocks[k] * 1000)::BIGINT) END
+            FOR k IN present]) AS strict_times,
+        CASE topic WHEN 'crypto-prices' THEN 'tick' WHEN 'crypto-market-data' THEN 'market'
+            WHEN 'technical-indicators' THEN 'indicator' WHEN 'market-anomalies' THEN 'alert'
+        END AS carries
+    FROM message_fields
+),
+parsed_ticks AS (
+    SELECT message_id, texts['symbol'] AS symbol, numbers['price'] AS price,
+        coalesce(numbers['price_change'], 0) AS price_change,
+        coalesce(numbers['volume'], 0) AS volume,
+        coalesce(numbers['high'], price) AS high, coalesce(numbers['low'], price) AS low,
+        coalesce(nullif(trunc(numbers['timestamp'])::BIGINT, 0), epoch_us(arrived_at) // 1000)
+            AS event_ms,
+        coalesce(texts['source'], 'unknown') AS source
+    FROM messages
+    WHERE carries = 'tick' AND texts['symbol'] <> '' AND numbers['price'] IS NOT NULL
+        AND NOT list_has_any(unsound, ['price_change', 'volume', 'high', 'low', 'timestamp'])
+),
+stored_prices AS (
+    SELECT coalesce(texts['symbol'], '') AS symbol,
+        if('timestamp' IN present, strict_times['timestamp'], epoch_ms(0)) AS event_time,
+        coalesce(texts['source'], if(carries = 'tick', 'unknown', 'dune_api')) AS source,
+        TRY_CAST(written[1] AS DECIMAL(20, 8)) AS price,
+        TRY_CAST(written[2] AS DECIMAL(20, 8)) AS volume,
+        TRY_CAST(written[3] AS DECIMAL(20, 8)) AS high_24h,
+        TRY_CAST(written[4] AS DECIMAL(20, 8)) AS low_24h,
+        TRY_CAST(written[5] AS DECIMAL(10, 4)) AS change_24h
+    FROM (
+        SELECT *,
+            if(carries = 'tick', ['price', 'volume', 'high', 'low', 'price_change'],
+                ['current_price', 'volume_24h', 'current_price', 'current_price', 'price_change_24h']
+            ) AS figures,
+            [if(numbers[k] <> 0, texts[k], NULL) FOR k IN figures] AS written
+        FROM messages
+        WHERE carries IN ('tick', 'market') AND is_object)
+    WHERE NOT list_has_any(garbled, figures)
+        AND len([k FOR k IN figures IF abs(numbers[k]) >= if(k LIKE '%change%', 1e6, 1e12)]) = 0
+        AND (texts['symbol'] IS NOT NULL OR 'symbol' NOT IN present)
+        AND length(symbol) <= 20 AND length(source) <= 50 AND event_time IS NOT NULL
+        AND price > 0 AND coalesce(numbers[figures[2]], 0) >= 0
+    QUALIFY row_number() OVER (PARTITION BY symbol, event_time, source ORDER BY message_id DESC) = 1
+),
+stored_indicators AS (
+    SELECT coalesce(texts['symbol'], '') AS symbol,
+        if('processed_at' IN present, strict_times['processed_at'], arrived_at) AS event_time,
+        TRY_CAST(written[1] AS DECIMAL(20, 8)) AS sma,
+        TRY_CAST(written[2] AS DECIMAL(20, 8)) AS ema,
+        TRY_CAST(written[3] AS DECIMAL(10, 4)) AS rsi,
+        TRY_CAST(written[4] AS DECIMAL(20, 8)) AS macd,
+        TRY_CAST(written[5] AS DECIMAL(20, 8)) AS bollinger_upper,
+        TRY_CAST(written[6] AS DECIMAL(20, 8)) AS bollinger_lower
+    FROM (
+        SELECT *, ['sma', 'ema', 'rsi', 'macd', 'bollinger_upper', 'bollinger_lower'] AS figures,
+            [if(numbers[k] <> 0, texts[k], NULL) FOR k IN figures] AS written
+        FROM messages
+        WHERE carries = 'indicator' AND is_object)
+    WHERE NOT list_has_any(garbled, figures)
+        AND len([k FOR k IN figures IF abs(numbers[k]) >= 1e12]) = 0
+        AND (texts['symbol'] IS NOT NULL OR 'symbol' NOT IN present)
+        AND length(symbol) <= 20 AND event_time IS NOT NULL
+        AND coalesce(numbers['rsi'], 0) BETWEEN 0 AND 100
+    QUALIFY row_number() OVER (PARTITION BY symbol, event_time ORDER BY message_id DESC) = 1
+),
+stored_anomalies AS (
+    SELECT message_id, coalesce(texts['symbol'], '') AS symbol,
+        coalesce(texts['alert_type'], 'UNKNOWN') AS alert_type,
+        coalesce(texts['alert_type'], 'Unknown') || ' detected for '
+            || coalesce(texts['symbol'], 'Unknown') AS description,
+        if(alert_type = 'VOLATILITY_SPIKE', 'high', 'medium') AS severity,
+        if('timestamp' IN present, strict_times['timestamp'], arrived_at) AS event_time,
+        payload AS metadata
+    FROM messages
+    WHERE carries = 'alert' AND is_object AND event_time IS NOT NULL
+        AND (texts['symbol'] IS NOT NULL OR 'symbol' NOT IN present)
+        AND (texts['alert_type'] IS NOT NULL OR 'alert_type' NOT IN present)
+        AND length(symbol) <= 20 AND length(alert_type) <= 50
+)
