@@ -76,10 +76,18 @@ class Field:
         """The value is a number without quotes."""
         return self.number.isNotNull() & ~self.is_string
 
-    @cached_property
-    def exact(self) -> Column:
-        """A numeric value as the decimal that was written, for clocks: doubles blur their digits."""
-        return F.when(self.number.isNotNull(), self.text.try_cast("decimal(31,12)"))
+    def floored(self, factor: int = 1) -> Column:
+        """A numeric value times ``factor`` (at most 1000), floored to a bigint; null if too large.
+
+        It is exact. A value that a double would blur takes the slower way through a decimal.
+        """
+        number, text = f"_number_{self.name}", f"_text_{self.name}"
+        return F.expr(
+            f"""CASE WHEN abs({number}) < 1e15 AND {number} = floor({number})
+                THEN floor({number}) * {factor}
+            WHEN {number} IS NOT NULL
+                THEN try_cast(floor(try_cast({text} AS decimal(31, 12)) * {factor}) AS bigint) END"""
+        )
 
     def number_or(self, fallback: Column | float) -> Column:
         """:attr:`number`, or ``fallback`` when the key is absent."""

@@ -12,12 +12,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
-# Epoch milliseconds of the start of year 1 and of year 10000.
-FIRST_CALENDAR_MS = -62_135_596_800_000
-END_CALENDAR_MS = 253_402_300_800_000
-# A clock reading above this counts milliseconds, any other seconds.
-MILLISECOND_CLOCK_FLOOR = 1e12
-
 # The type that holds the epoch milliseconds of any timestamp exactly.
 EPOCH_MS = "decimal(19,3)"
 
@@ -109,20 +103,6 @@ def from_epoch_ms(millis: Column) -> Column:
     return F.timestamp_micros(F.floor(millis * 1000).cast("bigint"))
 
 
-def calendar_time(millis: Column) -> Column:
-    """Like :func:`from_epoch_ms`, but null outside the years 1 to 9999."""
-    return F.when((millis >= FIRST_CALENDAR_MS) & (millis < END_CALENDAR_MS), from_epoch_ms(millis))
-
-
-def time_of_any_unit(clock: Column) -> Column:
-    """Read an exact clock value as seconds or milliseconds, whichever its size suggests.
-
-    The result is floored to milliseconds, and null outside the years 1 to 9999.
-    """
-    millis = F.when(clock > MILLISECOND_CLOCK_FLOOR, clock).otherwise(clock * 1000)
-    return calendar_time(F.floor(millis).try_cast("bigint"))
-
-
 def _floor_divide(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 

@@ -66,7 +66,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         )
 
     event_ms = (
-        F.when(alder, F.floor(time.exact).try_cast("bigint"))
+        F.when(alder, time.floored())
         .when(birch, F.unix_millis(parse_iso_time(time.text)))
         .otherwise(F.unix_millis("received_at"))
     )

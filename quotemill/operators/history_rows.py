@@ -11,6 +11,7 @@ Ticks and market snapshots meet in one shape, *quotes*: ``origin`` (``tick`` or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.clocks import is_unset, repaired_time, stated_time
 from quotemill.functions.labels import (
     VOLATILITY_SPIKE,
     alert_type_or_unknown,
@@ -21,7 +22,7 @@ from quotemill.functions.numbers import finite_or, is_finite, is_positive
 from quotemill.functions.payloads import Field, keys, with_document, with_fields, with_fields_by
 from quotemill.functions.symbols import has_symbol
 from quotemill.functions.times import HOUR, shifted
-from quotemill.operators.messages import accepted, is_unset, judged, repaired_time, stated_time
+from quotemill.operators.messages import accepted, judged
 from quotemill.operators.quotes import quoted_ticks
 from quotemill.operators.serving_rows import default_source
 from quotemill.settings import DEFAULT_TOPICS, Topics

@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.clocks import clock_reading, is_unset, repaired_time, truncated_ms
 from quotemill.functions.columns import first_true
 from quotemill.functions.payloads import (
     Field,
@@ -19,7 +20,6 @@ from quotemill.functions.payloads import (
     with_document,
     with_fields,
 )
-from quotemill.functions.times import MILLISECOND_CLOCK_FLOOR, time_of_any_unit
 from quotemill.operators.feeds import TICK_FIGURES
 from quotemill.settings import DEFAULT_TOPICS, UNKNOWN_SOURCE, Topics
 
@@ -73,9 +73,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
         "volume": numbers["volume"].number_or(0.0),
         "high": numbers["high"].number_or(price.number),
         "low": numbers["low"].number_or(price.number),
-        "event_ms": F.when(unset_clock, F.unix_millis("arrived_at")).otherwise(
-            clock.exact.try_cast("bigint")
-        ),
+        "event_ms": F.when(unset_clock, F.unix_millis("arrived_at")).otherwise(truncated_ms(clock)),
         "source": source.text_or(UNKNOWN_SOURCE),
         "bad_field": first_true({name: field.is_unsound for name, field in numbers.items()}),
     }
@@ -103,37 +101,11 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
-def is_unset(clock: Field) -> Column:
-    """The clock is absent, null or the number 0."""
-    return clock.text.isNull() | (clock.is_bare_number & (clock.number == 0))
-
-
-def stated_time(clock: Field) -> Column:
-    """The time that an unquoted clock gives in seconds or milliseconds; null if it gives none."""
-    return F.when(clock.is_bare_number, time_of_any_unit(clock.exact))
-
-
-def repaired_time(*clocks: Field) -> Column:
-    """The time on the first clock that is set, or the arrival time if that is not usable."""
-    time = F.lit(None)
-    for clock in reversed(clocks):
-        time = F.when(is_unset(clock), time).otherwise(stated_time(clock))
-    return F.coalesce(time, "arrived_at")
-
-
 def clock_audit(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Per topic, how the senders' clocks read and which times the repair makes of them."""
 
     def audit(clock: Field) -> Column:
-        reading = first_true(
-            {
-                "missing": is_unset(clock),
-                "not_number": ~clock.is_bare_number,
-                "out_of_range": stated_time(clock).isNull(),
-                "milliseconds": clock.exact > MILLISECOND_CLOCK_FLOOR,
-            }
-        ).otherwise("seconds")
-        return F.struct(reading.alias("reading"), repaired_time(clock).alias("time"))
+        return F.struct(clock_reading(clock).alias("reading"), repaired_time(clock).alias("time"))
 
     sent, processed = Field("timestamp"), Field("processed_at")
     uses_processed = (F.col("topic") == topics.indicators) & ~is_unset(processed)

@@ -8,9 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.clocks import strict_time
 from quotemill.functions.labels import alert_type_or_unknown, description, severity
 from quotemill.functions.payloads import Field, keys, with_document, with_fields, with_fields_by
-from quotemill.functions.times import calendar_time
 from quotemill.operators.messages import judged
 from quotemill.settings import DEFAULT_TOPICS, POLL_SOURCE, UNKNOWN_SOURCE, Topics
 
@@ -52,7 +52,7 @@ def decode_price_rows(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) -> D
     layouts = {topics.prices: shared | of_ticks, topics.market_data: shared | of_market_data}
     columns = {
         "symbol": Field("symbol").text_or(""),
-        "event_time": _strict_time(Field("timestamp"), F.timestamp_micros(F.lit(0))),
+        "event_time": strict_time(Field("timestamp"), F.timestamp_micros(F.lit(0))),
         "source": Field("source").text_or(default_source(topics)),
         **_decimals(PRICE_FIGURES),
     }
@@ -69,7 +69,7 @@ def decode_indicator_rows(messages: DataFrame) -> DataFrame:
     """Indicator messages as rows of the indicator table."""
     columns = {
         "symbol": Field("symbol").text_or(""),
-        "event_time": _strict_time(Field("processed_at"), F.col("arrived_at")),
+        "event_time": strict_time(Field("processed_at"), F.col("arrived_at")),
         **_decimals(INDICATOR_FIGURES),
     }
     faults = {
@@ -88,7 +88,7 @@ def decode_anomaly_rows(messages: DataFrame) -> DataFrame:
         "alert_type": alert_type_or_unknown(alert_type.text),
         "description": description(alert_type.text, symbol.text),
         "severity": severity(alert_type.text),
-        "event_time": _strict_time(Field("timestamp"), F.col("arrived_at")),
+        "event_time": strict_time(Field("timestamp"), F.col("arrived_at")),
         "metadata": F.col("payload"),
     }
     faults = {
@@ -113,10 +113,6 @@ def _decimals(figures: Mapping[str, str]) -> dict[str, Column]:
     }
 
 
-def _strict_time(clock: Field, when_absent: Column) -> Column:
-    return F.when(clock.absent, when_absent).when(clock.is_bare_number, calendar_time(clock.exact))
-
-
 def _shared_faults(figures: Mapping[str, str]) -> dict[str, Column]:
     faults = {
         "symbol_null": Field("symbol").is_null,

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_market import odd_market
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,29 @@ def spark():
 def sample_dir() -> str:
     """Ten days of an invented market, dirt included."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_market())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Starts ``work(*parameters)`` for each selected case of the module, a few at a time.
+
+    Small Spark jobs mostly wait for each other's planning, so this shortens the suite severalfold.
+    """
+    cases = [
+        tuple(item.callspec.params.values())
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield lambda work: {case: pool.submit(work, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

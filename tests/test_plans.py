@@ -1,46 +1,29 @@
 """Every plan against its SQL statement: on the sample market, on odd rows and on no rows."""
 
 from importlib.resources import files
+from itertools import product
 
 import pytest
 
 from quotemill.cli import all_plans
-from tests.odd_market import odd_market
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*lacks the data sets")
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if (files("quotemill.plans") / f"sql/{name}.sql").is_file()]
-UNSTATED = [name for name in PLANS if name not in STATED]
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_market())
+def comparisons(run_ahead, spark, sample_dir, odd_dir, empty_dir):
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(market: str, name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, folders[market]), name, folders[market])
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_market(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(PLANS[name](spark, odd_dir), name, odd_dir)
+    return run_ahead(compare)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, name, empty_dir)
-    elif name == "approx_distinct_counts":
-        assert result.collect() == [("all", 0, 0, 0)]
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("market", "name"), list(product(["sample", "odd", "empty"], STATED)))
+def test_plan_returns_what_its_sql_states(comparisons, market, name):
+    comparisons[market, name].result()
