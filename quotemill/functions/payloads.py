@@ -156,7 +156,8 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that later filters cannot be pushed through.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
-    which would parse each payload again for every field that the filter mentions.
+    which would parse each payload again for every field that the filter mentions. The step also
+    starts a new method in the generated code; the JVM leaves methods that are too long uncompiled.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))
 
@@ -184,4 +185,5 @@ def _with_getters(rows: DataFrame, getters: Mapping[str, str]) -> DataFrame:
         numbers.append(
             f"if(abs(_double_{name}) < double('inf'), _double_{name}, NULL) AS _number_{name}"
         )
-    return rows.selectExpr("*", *texts).selectExpr("*", *traits).selectExpr("*", *numbers)
+    rows = evaluated_once(rows.selectExpr("*", *texts))
+    return rows.selectExpr("*", *traits).selectExpr("*", *numbers)

@@ -69,7 +69,7 @@ def volume_spikes(
     stream, pass the window over the watermarked column as ``closing_window``.
     """
     counts = is_positive("volume")
-    group = ["symbol", floor_time("event_time", seconds).alias("bucket_start")]
+    group = [floor_time("event_time", seconds).alias("bucket_start"), "symbol"]
     if closing_window is not None:
         group.append(closing_window)
     windows = ticks.groupBy(*group).agg(

@@ -51,12 +51,9 @@ def candles_of_period(quotes: DataFrame, minutes: int, *split_by: Column) -> Dat
     """
     from_snapshot = (F.col("origin") == SNAPSHOT).alias("from_snapshot")
     quote = F.struct("event_time", from_snapshot, "origin_id", "price")
-    parts = quotes.groupBy(
-        "symbol",
+    period_start = floor_time("event_time", minutes * MINUTE).alias("period_start")
+    parts = quotes.groupBy(period_start, "symbol", *split_by).agg(
         F.lit(minutes).alias("period_minutes"),
-        floor_time("event_time", minutes * MINUTE).alias("period_start"),
-        *split_by,
-    ).agg(
         F.min(quote).alias("opening"),
         F.max(quote).alias("closing"),
         F.max("price").alias("high_price"),
@@ -73,7 +70,7 @@ def merge_candles(parts: DataFrame, *extra: Column) -> DataFrame:
     """Merge the candles that share a key, exactly as if built from all their quotes at once."""
     merged = pooled_moments(
         parts,
-        CANDLE_KEY,
+        ("period_start", "symbol", "period_minutes"),
         F.min("opening").alias("opening"),
         F.max("closing").alias("closing"),
         F.sum("volume").alias("volume"),

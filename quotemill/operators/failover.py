@@ -1,6 +1,6 @@
 """How the feeds relate: which one counts, when they fell silent and how far they disagree."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percent_change
@@ -14,28 +14,25 @@ from quotemill.functions.times import (
 )
 from quotemill.operators.quotes import TICK_ORDER, usable_ticks
 from quotemill.operators.ranking import last_per_group
+from quotemill.operators.skew import with_group_value
 
 RECEIVE_TIMEOUT_SECONDS = 30
 
 
 def best_source_ticks(ticks: DataFrame, sources: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """For each symbol and bucket, the usable ticks of the best enabled source that delivered."""
-    return (
-        usable_ticks(ticks)
-        .withColumn("bucket", floor_time("event_time", seconds))
-        .join(active_sources(ticks, sources, seconds), ["symbol", "bucket", "source"])
-        .select("tick_id", "symbol", "event_time", "price", "source", "priority")
-    )
+    columns = ["tick_id", "symbol", "event_time", "price", "source", "priority"]
+    competing = _competing_ticks(ticks, sources, seconds).select(*columns, "bucket")
+    judged = with_group_value(competing, "best", _best_source(), ["bucket", "symbol"])
+    return judged.where("source = best.source").select(*columns)
 
 
 def active_sources(ticks: DataFrame, sources: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """Per symbol and ``bucket``, the enabled source with the lowest priority number."""
-    enabled = sources.where("enabled").select("source", "priority")
+    """Per symbol and ``bucket``, the best enabled source that delivered, with its priority."""
     return (
-        usable_ticks(ticks)
-        .join(enabled, "source")
-        .groupBy("symbol", floor_time("event_time", seconds).alias("bucket"))
-        .agg(F.min(F.struct("priority", "source")).alias("best"))
+        _competing_ticks(ticks, sources, seconds)
+        .groupBy("bucket", "symbol")
+        .agg(_best_source().alias("best"))
         .select("symbol", "bucket", "best.*")
     )
 
@@ -92,7 +89,7 @@ def source_spreads(ticks: DataFrame) -> DataFrame:
     minute_start = floor_time("event_time", MINUTE).alias("minute_start")
     prices = usable_ticks(ticks).select("symbol", minute_start, "source", *TICK_ORDER, "price")
     return (
-        last_per_group(prices, ["symbol", "minute_start", "source"], TICK_ORDER)
+        last_per_group(prices, ["minute_start", "symbol", "source"], TICK_ORDER)
         .groupBy("symbol", "minute_start")
         .agg(
             F.count("*").cast("int").alias("sources"),
@@ -104,3 +101,15 @@ def source_spreads(ticks: DataFrame) -> DataFrame:
         .where("sources > 1")
         .withColumn("spread_pct", percent_change("low_price", "high_price"))
     )
+
+
+def _competing_ticks(ticks: DataFrame, sources: DataFrame, seconds: int) -> DataFrame:
+    """The join has no hint: Spark broadcasts the feed settings while they fit its threshold."""
+    enabled = sources.where("enabled").select("source", "priority")
+    bucket = floor_time("event_time", seconds)
+    return usable_ticks(ticks).join(enabled, "source").withColumn("bucket", bucket)
+
+
+def _best_source() -> Column:
+    """The lowest priority number wins, and among equals the first name."""
+    return F.min(F.struct("priority", "source"))

@@ -1,5 +1,7 @@
 """From the raw socket frames of each venue to canonical ticks."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,15 @@ TICK_FIGURES = ("price", "price_change", "volume", "high", "low")
 # Heartbeats, trades and subscription notices: skipped, but no fault.
 OTHER_TRAFFIC = "other_traffic"
 
+# The fields that tell a ticker from other traffic.
+_TICKER_MARKS = ("type", "symbol", "price", "prices")
+
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Each frame with the tick it carries, or with the ``reason`` why it carries none.
 
-    The tick's symbol is still the venue's own; see :func:`with_canonical_symbol`.
+    The tick's symbol is still the venue's own; see :func:`with_canonical_symbol`. Only faulty
+    frames keep their payload.
     """
     venue = F.col("venue")
     alder, birch = venue == "alder", venue == "birch"
@@ -83,16 +89,18 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     reason = first_true(
         {
             "empty": is_empty(),
-            "broken": F.col(DOCUMENT).isNull(),
+            "broken": F.isnull(DOCUMENT),
             "unknown_venue": ~venue.isin(*FRAME_LAYOUTS),
             OTHER_TRAFFIC: ~(_is_ticker() | half_a_ticker),
             **{f"bad_{name}": F.isnull(name) for name in tick},
         }
     )
     source = F.concat(venue, F.lit(SOURCE_SUFFIX))
-    decoded = _with_frame_fields(frames).withColumns(tick)
     return evaluated_once(
-        decoded.select(*frames.columns, *tick, source.alias("source"), reason.alias("reason"))
+        _with_frame_fields(frames)
+        .withColumns(tick)
+        .select(*frames.columns, *tick, source.alias("source"), reason.alias("reason"))
+        .withColumn("payload", F.when(F.col("reason") != OTHER_TRAFFIC, F.col("payload")))
     )
 
 
@@ -114,10 +122,10 @@ def with_canonical_symbol(rows: DataFrame, venue_symbols: DataFrame) -> DataFram
 def frame_outcomes(frames: DataFrame) -> DataFrame:
     """Per venue and day, how many frames were tickers, other traffic, broken or empty."""
     outcome = first_true(
-        {"empty": is_empty(), "broken": F.col(DOCUMENT).isNull(), "ticker": _is_ticker()}
+        {"empty": is_empty(), "broken": F.isnull(DOCUMENT), "ticker": _is_ticker()}
     ).otherwise("other")
     return (
-        _with_frame_fields(frames)
+        _with_frame_fields(frames, _TICKER_MARKS)
         .groupBy("venue", utc_date("received_at").alias("received_date"), outcome.alias("outcome"))
         .agg(F.count("*").alias("frames"), F.max("received_at").alias("last_received"))
     )
@@ -126,14 +134,10 @@ def frame_outcomes(frames: DataFrame) -> DataFrame:
 def symbols_in_frames(frames: DataFrame, venue_symbols: DataFrame) -> DataFrame:
     """The venue-specific names seen in ticker frames, and whether the listing maps them."""
     symbol = Field("symbol")
-    named = F.when(_is_ticker() & symbol.is_string, symbol.text)
-    sightings = _with_frame_fields(frames.where(F.col("venue").isin(*PAIR_SEPARATORS))).select(
-        "venue", named.alias("venue_symbol"), "received_at"
-    )
     usage = (
-        evaluated_once(sightings)
-        .where(F.isnotnull("venue_symbol"))
-        .groupBy("venue", "venue_symbol")
+        _with_frame_fields(frames.where(F.col("venue").isin(*PAIR_SEPARATORS)), _TICKER_MARKS)
+        .where(_is_ticker() & symbol.is_string)
+        .groupBy("venue", symbol.text.alias("venue_symbol"))
         .agg(
             F.count("*").alias("frames"),
             F.min("received_at").alias("first_seen"),
@@ -145,8 +149,12 @@ def symbols_in_frames(frames: DataFrame, venue_symbols: DataFrame) -> DataFrame:
     )
 
 
-def _with_frame_fields(frames: DataFrame) -> DataFrame:
-    return with_fields_by(with_document(frames), "venue", FRAME_LAYOUTS)
+def _with_frame_fields(frames: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    layouts = {
+        venue: {name: path for name, path in fields.items() if only is None or name in only}
+        for venue, fields in FRAME_LAYOUTS.items()
+    }
+    return with_fields_by(with_document(frames), "venue", layouts)
 
 
 def _is_ticker() -> Column:

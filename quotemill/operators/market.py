@@ -9,8 +9,9 @@ from quotemill.functions.times import HOUR, MINUTE, bucket_no, floor_time, shift
 from quotemill.operators.history_rows import TREND_HOURS, snapshot_direction, snapshot_quotes
 from quotemill.operators.quotes import TICK_ORDER, usable_ticks
 from quotemill.operators.ranking import last_per_group
-from quotemill.operators.scans import BLOCK, as_of_join, running
+from quotemill.operators.scans import as_of_join, running
 from quotemill.operators.serving import DEFAULT_HOURS
+from quotemill.operators.skew import BLOCK
 
 TOP_COINS = 10
 MATCH_TOLERANCE_SECONDS = 5 * MINUTE

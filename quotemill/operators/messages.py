@@ -110,12 +110,10 @@ def clock_audit(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFra
     sent, processed = Field("timestamp"), Field("processed_at")
     uses_processed = (F.col("topic") == topics.indicators) & ~is_unset(processed)
     clock = F.when(uses_processed, audit(processed)).otherwise(audit(sent))
-    clocks = with_fields(with_document(messages), keys("timestamp", "processed_at")).select(
-        "message_id", "topic", F.when(is_object(), clock).alias("clock")
-    )
     return (
-        evaluated_once(clocks)
-        .where(F.isnotnull("clock"))
+        with_fields(with_document(messages), keys("timestamp", "processed_at"))
+        .where(is_object())
+        .withColumn("clock", clock)
         .select("message_id", "topic", "clock.*")
         .distinct()
         .groupBy("topic", "reading")

@@ -31,7 +31,8 @@ FIRST_ERROR_STATUS = 400
 def decode_polls(polls: DataFrame) -> DataFrame:
     """Each poll with its good ``items`` and, if it failed or was cut short, the ``reason``.
 
-    The first incomplete item ends a poll: the items before it stay.
+    The first incomplete item ends a poll: the items before it stay. Only faulty polls keep their
+    body.
     """
     answered = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
     listed = F.when(answered, F.try_variant_get(DOCUMENT, "$", "array<variant>"))
@@ -45,11 +46,9 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     reason = first_true(
         {"failed_request": ~answered, "not_a_list": F.isnull("listed"), "cut_short": first_bad > 0}
     )
-    return evaluated_once(
-        rows.select(
-            *polls.columns, items.otherwise(F.col("listed")).alias("items"), reason.alias("reason")
-        )
-    )
+    decoded = rows.withColumns({"items": items.otherwise(F.col("listed")), "reason": reason})
+    decoded = decoded.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    return evaluated_once(decoded.select(*polls.columns, "items", "reason"))
 
 
 def polled_coins(decoded_polls: DataFrame) -> DataFrame:

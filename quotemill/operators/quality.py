@@ -12,8 +12,8 @@ from quotemill.functions.numbers import finite, is_finite
 from quotemill.functions.times import utc_date
 from quotemill.operators.feeds import TICK_FIGURES
 from quotemill.operators.quotes import PRICE_KEY, TICK_ORDER, quoted_ticks
-from quotemill.operators.scans import BLOCK, is_crowded, with_blocks
 from quotemill.operators.serving_rows import SOURCE_LIMIT, SYMBOL_LIMIT
+from quotemill.operators.skew import BLOCK, is_crowded, with_blocks, with_group_value
 
 # Where rounding half away from zero tips over in the price table's decimals: the least price that
 # is still positive, and the least amount and percentage that no longer fit.
@@ -48,13 +48,8 @@ def constraint_violations(ticks: DataFrame) -> DataFrame:
     """One row per tick and constraint of the price table that it breaks, the key included."""
     _, faulty = validate(ticks, price_rules())
     keyed = ticks.where(F.isnotnull("symbol")).select("tick_id", *PRICE_KEY)
-    # An aggregate and a join rather than a window: both cope with a key that has very many copies.
-    repeated_keys = (
-        keyed.groupBy(*PRICE_KEY)
-        .agg(F.min("tick_id").alias("first_id"), F.count("*").alias("versions"))
-        .where("versions > 1")
-    )
-    duplicates = keyed.join(repeated_keys, list(PRICE_KEY)).where("tick_id > first_id")
+    with_firsts = with_group_value(keyed, "first_id", F.min("tick_id"), PRICE_KEY)
+    duplicates = with_firsts.where("tick_id > first_id")
     return faulty.select("tick_id", F.explode("broken_rules").alias("rule_name"), "symbol").union(
         duplicates.select("tick_id", F.lit("duplicate_key"), "symbol")
     )
@@ -75,7 +70,7 @@ def reconcile_stores(ticks: DataFrame) -> DataFrame:
         "1L AS quotes",
         "0L AS corrected",
     )
-    if is_crowded(runs, "event_time"):
+    if is_crowded(runs, PRICE_KEY):
         runs = _join_runs(with_blocks(runs, TICK_ORDER), BLOCK)
     return (
         _join_runs(runs)

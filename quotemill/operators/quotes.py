@@ -17,8 +17,8 @@ from quotemill.operators.ranking import last_per_group
 
 # The market's order: the sender's clock, then arrival, so that a correction follows its original.
 TICK_ORDER = ("event_time", "tick_id")
-# Ticks that agree in these are versions of one quote.
-PRICE_KEY = ("symbol", "event_time", "source")
+# Ticks that agree in these are versions of one quote. Sorts are fastest with time in front.
+PRICE_KEY = ("event_time", "symbol", "source")
 
 
 def quoted_ticks(ticks: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def closing_ticks(ticks: DataFrame, seconds: int) -> DataFrame:
         *TICK_ORDER,
         F.col("price").alias("close_price"),
     )
-    return last_per_group(rows, ["symbol", "period_start"], TICK_ORDER)
+    return last_per_group(rows, ["period_start", "symbol"], TICK_ORDER)
 
 
 def newest(rows: DataFrame, time: str = "arrived_at") -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import ColumnOrName
-from quotemill.operators.scans import BLOCK, running
+from quotemill.operators.scans import running
+from quotemill.operators.skew import BLOCK
 from quotemill.session import shuffle_partitions
 
 

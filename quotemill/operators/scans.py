@@ -6,49 +6,46 @@ and pass one summary row per key from block to block.
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from quotemill.session import shuffle_partitions
+from quotemill.operators.skew import BLOCK, is_crowded, with_blocks
 
-BLOCK = "_block"
-BLOCKS_PER_PARTITION = 4
-
-# Doubles tell whole numbers apart up to here.
-_EXACT_DOUBLE_LIMIT = 2**53
+_PLACES = ("before", "after", "rows_after")
 # Within a lap of decayed_sums weights shrink by at most 1e-100; by 1e-324 a double is zero.
 _LAP_DECADES = 100
 _UNDERFLOW_DECADES = 324
 
 
-def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add :data:`BLOCK`, a number that never falls along ``order`` and splits the rows evenly.
-
-    ``order`` is a numeric or timestamp column and, optionally, a numeric tie-breaker; neither may
-    be null. The cuts are approximate quantiles, found in one pass over those columns. They decide
-    only how work is spread, never a result. A single value that would fill several blocks, such as
-    one timestamp on a third of the rows, is cut further along the tie-breaker.
-    """
-    cuts = _cuts(rows, order)
-    crowded = _crowded(cuts[0])
-    just_after = [math.nextafter(cut, math.inf) for cut in crowded]
-    placed = _bucketize(rows, order[0], cuts[0] + just_after, "_major")
-    block = F.col("_major")
-    if crowded and len(order) > 1:
-        placed = _bucketize(placed, order[1], cuts[1], "_minor")
-        minor = F.when(_as_double(rows, order[0]).isin(crowded), F.col("_minor")).otherwise(0)
-        block = block * (len(cuts[1]) + 1) + minor
-    return placed.select(*rows.columns, block.cast("bigint").alias(BLOCK))
+def with_places(
+    rows: DataFrame, counted: Column, *, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add each row's place among those of its key, which may not be null.
 
+    ``before`` and ``after`` are the numbers of ``counted`` rows that precede and follow it, and
+    ``rows_after`` that of all rows that follow.
 
-def is_crowded(rows: DataFrame, column: str) -> bool:
-    """Whether one value of a numeric or timestamp column is on more rows than a block holds."""
-    return bool(_crowded(_cuts(rows, [column])[0]))
+    If any key is crowded, rows are numbered block by block. Only the few keys that straddle blocks
+    then need to learn what lies in their other blocks.
+    """
+    rows = rows.withColumns({"_counted": counted.cast("bigint"), "_rows": F.lit(1)})
+    if not is_crowded(rows, keys):
+        return _with_sums_around(rows, keys, order)
+    rows, part = with_blocks(rows, order), [*keys, BLOCK]
+    sizes = rows.groupBy(*part).agg(*[F.sum(name).alias(name) for name in ("_counted", "_rows")])
+    elsewhere = (
+        _with_sums_around(sizes, keys, [BLOCK])
+        .where("before + rows_after > 0")
+        .select(*part, F.struct(*_PLACES).alias("_elsewhere"))
+    )
+    return (
+        _with_sums_around(rows, part, order)
+        .join(elsewhere, part, "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_elsewhere.{name}") for name in _PLACES})
+        .drop(BLOCK, "_elsewhere")
+    )
 
 
 def running(
@@ -140,25 +137,28 @@ def decayed_sums(
         F.max(position).alias(position),
         *[F.sum(F.col(name) * weight).alias(name) for name, weight in weights.items()],
     )
-    carries = (
-        pieces.groupBy(key, "_lap")
-        .agg(*[F.sum(name).alias(name) for name in decays])
-        .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-        .select(
+    # A piece stays in its own lap and adds to the carry, a row without position, of each later one.
+    ahead = F.col("_ahead")
+    with_carries = (
+        pieces.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+        .groupBy(
             key,
-            (F.col("_lap") + F.col("_ahead")).alias("_lap"),
+            (F.col("_lap") + ahead).alias("_lap"),
+            *[F.when(ahead == 0, F.col(name)).alias(name) for name in (position, step)],
+        )
+        .agg(
             *[
-                (F.col(name) * F.pow(F.lit(decay), F.col("_ahead") * lap_length)).alias(name)
+                F.sum(F.col(name) * F.pow(F.lit(decay), ahead * lap_length)).alias(name)
                 for name, decay in decays.items()
-            ],
+            ]
         )
     )
     so_far = (
         Window.partitionBy(key, "_lap").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     )
+    totals = {name: F.sum(name).over(so_far) / weight for name, weight in weights.items()}
     return (
-        pieces.unionByName(carries, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) / weight for name, weight in weights.items()})
+        with_carries.withColumns(totals)
         .where(F.col(position).isNotNull())
         .groupBy(key, step)
         .agg(
@@ -202,25 +202,14 @@ def exact_median(histogram: DataFrame, key: str, value: str, count: str) -> Data
     )
 
 
-def _as_double(rows: DataFrame, name: str) -> Column:
-    is_time = isinstance(rows.schema[name].dataType, TimestampType)
-    return (F.unix_micros(name) if is_time else F.col(name)).cast("double")
-
-
-def _cuts(rows: DataFrame, names: Sequence[str]) -> list[list[float]]:
-    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    levels = [no / blocks for no in range(1, blocks)]
-    values = rows.select(*[_as_double(rows, name).alias(name) for name in names])
-    return values.approxQuantile(list(names), levels, 0.25 / blocks)
-
-
-def _crowded(cuts: Sequence[float]) -> list[float]:
-    repeated = [cut for cut, hits in Counter(cuts).items() if hits > 1]
-    return [cut for cut in repeated if abs(cut) < _EXACT_DOUBLE_LIMIT]
-
-
-def _bucketize(rows: DataFrame, name: str, cuts: Sequence[float], target: str) -> DataFrame:
-    # Bucketizer wants at least one inner cut, which an empty input cannot give.
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=target)
-    return bucketizer.transform(rows.withColumn("_place", _as_double(rows, name)))
+def _with_sums_around(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted, all_rows = F.sum("_counted"), F.sum("_rows")
+    places = {
+        "before": counted.over(so_far) - F.col("_counted"),
+        "after": counted.over(in_all) - counted.over(so_far),
+        "rows_after": all_rows.over(in_all) - all_rows.over(so_far),
+    }
+    return rows.withColumns(places).drop("_counted", "_rows")

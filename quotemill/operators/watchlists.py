@@ -10,6 +10,7 @@ from quotemill.operators.moments import pooled_moments
 from quotemill.operators.quotes import TICK_ORDER, usable_ticks
 from quotemill.operators.scans import as_of_join
 from quotemill.operators.serving import DEFAULT_HOURS, PAGE_ROWS
+from quotemill.operators.skew import salted_join
 from quotemill.session import checkpointed
 
 # What a volatility request without a list asks for, and the most entries that it may have.
@@ -138,7 +139,7 @@ def volatility_when_requested(requests: DataFrame, quote_rows: DataFrame) -> Dat
         stddev="volatility_stddev",
     )
     figures = [name for name in answers.columns if name not in question]
-    return asked.join(answers, question).select("request_id", "symbol", *figures)
+    return salted_join(asked, answers, question).select("request_id", "symbol", *figures)
 
 
 def _volatility_list() -> Column:

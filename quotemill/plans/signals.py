@@ -1,10 +1,12 @@
 """Indicators and alerts, live and recomputed from history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.times import DAY, HOUR, floor_time
 from quotemill.operators import alerts
-from quotemill.operators.indicators import window_indicators
+from quotemill.operators.indicators import indicators_by_length
 from quotemill.session import work_folder
 from quotemill.settings import (
     DEFAULT_TOPICS,
@@ -135,11 +137,19 @@ def alert_episodes(spark: SparkSession, data_dir: str, output: str | None = None
     return job.catch_up(stream_table(spark, data_dir, "alert_inbox")).episodes()
 
 
-def indicator_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute the indicators of all stored ticks, for the live window, hours and days."""
+def indicator_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window_seconds: Sequence[int] = (INDICATOR_WINDOW_SECONDS, HOUR, DAY),
+) -> DataFrame:
+    """Recompute the indicators of all stored ticks, for the live window, hours and days.
+
+    Late ticks count, which the live job has to drop. A rerun replaces the table at ``output``.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     table = KeyedTable(spark, output or work_folder(spark, "indicators"), INDICATOR_RECORDS)
-    return table.replace(window_indicators(ticks, INDICATOR_WINDOW_SECONDS, HOUR, DAY)).read()
+    return table.replace(indicators_by_length(ticks, window_seconds)).read()
 
 
 def alert_feed_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

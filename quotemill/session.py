@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+HARMLESS_GROUP_SETTING = "spark.quotemill.harmlessGroupRows"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,6 +65,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def harmless_group_rows(spark: SparkSession) -> int:
+    """The size up to which a group may go through one task, however uneven that is."""
+    return int(spark.conf.get(HARMLESS_GROUP_SETTING, "250000"))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores if they come in fewer partitions, as from a narrow topic."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from lineage."""

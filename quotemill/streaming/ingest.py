@@ -15,7 +15,7 @@ from quotemill.operators.feeds import (
 )
 from quotemill.operators.messages import accepted, rejected
 from quotemill.operators.polls import COIN_FIGURES, decode_polls, polled_coins
-from quotemill.session import cached, in_parallel
+from quotemill.session import cached, spread
 from quotemill.settings import DEFAULT_TOPICS
 from quotemill.sources.brokers import Broker, derived_id, payload_fields
 from quotemill.sources.inputs import SCHEMAS
@@ -55,17 +55,10 @@ class FeedIngest(StreamJob):
         self.enabled = feed_sources.where(is_on).select("source")
         self.unreadable = AppendTable(spark, f"{folder}/unreadable", UNREADABLE_FRAMES)
 
-    def prepare(self, frames: DataFrame) -> DataFrame:
-        decoded = decode_frames(frames).where(~F.col("reason").eqNullSafe(OTHER_TRAFFIC))
-        return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            in_parallel(
-                self.spark,
-                lambda: self.broker.publish(self._messages(accepted(batch)), self.topic, token),
-                lambda: self.unreadable.append(rejected(batch), token),
-            )
+        with cached(decode_frames(spread(batch, "frame_id"))) as frames:
+            self.broker.publish(self._messages(accepted(frames)), self.topic, token)
+            self.unreadable.append(frames.where(F.col("reason") != OTHER_TRAFFIC), token)
 
     def _messages(self, ticks: DataFrame) -> DataFrame:
         payload = json_object(
@@ -104,16 +97,10 @@ class PollIngest(StreamJob):
         self.producer_id = producer_id
         self.faulty = AppendTable(spark, f"{folder}/faulty", FAULTY_POLLS)
 
-    def prepare(self, polls: DataFrame) -> DataFrame:
-        return decode_polls(polls).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
-
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            in_parallel(
-                self.spark,
-                lambda: self.broker.publish(self._messages(polled_coins(batch)), self.topic, token),
-                lambda: self.faulty.append(rejected(batch), token),
-            )
+        with cached(decode_polls(spread(batch, "poll_id"))) as polls:
+            self.broker.publish(self._messages(polled_coins(polls)), self.topic, token)
+            self.faulty.append(rejected(polls), token)
 
     def _messages(self, coins: DataFrame) -> DataFrame:
         payload = json_object(

@@ -150,9 +150,9 @@ class IndicatorStream(WindowedSignalJob):
         piece = F.call_function("div", F.col("tick_id"), F.lit(IDS_PER_PIECE))
         return (
             self._watermarked(ticks, "price")
-            .groupBy(window, "symbol", piece)
-            .agg(F.collect_list(F.struct(*TICK_ORDER, "price")).alias("ticks"))
-            .select("symbol", F.inline("ticks"))
+            .groupBy(piece, window)
+            .agg(F.collect_list(F.struct("symbol", *TICK_ORDER, "price")).alias("ticks"))
+            .select(F.inline("ticks"))
         )
 
     def process(self, batch: DataFrame, token: str) -> None:

@@ -233,16 +233,19 @@ class SnapshotDeviation(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         ticks = batch.where(F.isnotnull("tick_id")).select(*self.ticks.schema.names)
-        polled = batch.where(F.isnotnull("snapshot_id")).drop("tick_id", "price")
-        stored_ticks = self.ticks.read_near(polled, before=self.tolerance, unless_from=token)
-        stored_polled = self.deviations.read_near(ticks, after=self.tolerance)
-
-        def revise() -> None:
-            matches = deviations_from_ticks(
-                polled.union(stored_polled.select(*polled.columns)),
-                ticks.union(stored_ticks),
-                self.tolerance,
+        with cached(batch.where(F.isnotnull("snapshot_id")).drop("tick_id", "price")) as polled:
+            in_parallel(
+                self.spark,
+                lambda: self._revise(polled, ticks, token),
+                lambda: self.ticks.append(ticks, token),
             )
-            self.deviations.upsert(matches, token, ["snapshot_id"], ["tick_time", "tick_id"])
 
-        in_parallel(self.spark, revise, lambda: self.ticks.append(ticks, token))
+    def _revise(self, polled: DataFrame, ticks: DataFrame, token: str) -> None:
+        stored_ticks = self.ticks.read_near(polled, before=self.tolerance, unless_from=token)
+        stored_polled = self.deviations.read_near(ticks, after=self.tolerance)
+        matches = deviations_from_ticks(
+            polled.union(stored_polled.select(*polled.columns)),
+            ticks.union(stored_ticks),
+            self.tolerance,
+        )
+        self.deviations.upsert(matches, token, ["snapshot_id"], ["tick_time", "tick_id"])

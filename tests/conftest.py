@@ -5,13 +5,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quotemill.session import HARMLESS_GROUP_SETTING
 from tests.odd_market import odd_market
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session whose zone is far from UTC, which no result may depend on."""
+    """A local session that treats even small groups as crowded.
+
+    Its zone is far from UTC, which no result may depend on.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
@@ -19,6 +23,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config(HARMLESS_GROUP_SETTING, "500")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -6,10 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.functions import clocks, times
-from quotemill.functions.payloads import Field, is_object, keys, with_document, with_fields
+from quotemill.functions.payloads import DOCUMENT, Field, is_object, keys, with_document, with_fields
 from quotemill.functions.symbols import valid_entries
 from tests.support import column_by
 
+OBJECTS = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"x": {"a": 1, "a": 2}}']
+OTHER_VALUES = ["null", "[{}]", "[]", '""', '"text"', "12"]
+BROKEN = [
+    *(None, "", " ", "{} x", "{}{}", "{}]", "{}}", "{},1", "{},1]", "{},{}]}", '{},"a":1'),
+    *('{}],"a":[{}', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\\x"}', '{"a":[1}'),
+    *('{"x":tru,"a":1}', '{"a":"\t"}'),
+]
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
@@ -32,9 +40,13 @@ def as_field(cases: dict) -> dict:
 
 
 def test_only_one_whole_json_object_is_an_object(check):
-    whole = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
-    others = [None, "", "null", "[{}]", "{} x", "{}{}", "{}]", "{},1", "{},1]", '{"a":1,}', "{'a':1}"]
-    check(is_object(), dict.fromkeys(whole, True) | dict.fromkeys(others, False))
+    others = [*OTHER_VALUES, *BROKEN]
+    check(is_object(), dict.fromkeys(OBJECTS, True) | dict.fromkeys(others, False))
+
+
+def test_a_document_may_be_any_whole_json_value(check):
+    whole = dict.fromkeys([*OBJECTS, *OTHER_VALUES], True)
+    check(F.isnotnull(DOCUMENT), whole | dict.fromkeys(BROKEN, False))
 
 
 def test_numbers_may_be_quoted_but_must_be_finite_and_plain(check):

@@ -2,23 +2,16 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots
 from quotemill.operators.ranking import number_alphabetically, top_overall, top_per_group
-from quotemill.operators.scans import (
-    BLOCK,
-    as_of_join,
-    decayed_sums,
-    exact_median,
-    is_crowded,
-    running,
-    with_blocks,
-)
-from tests.support import column_by, rows_of
+from quotemill.operators.scans import as_of_join, decayed_sums, exact_median, running, with_places
+from quotemill.operators.skew import BLOCK, is_crowded, salted_join, with_blocks, with_group_value
+from tests.support import column_by, rows_of, settings
 
 SIZE = 3000
 
@@ -47,9 +40,49 @@ def test_blocks_follow_the_order_and_stay_small_despite_a_crowded_time(table):
     assert max(map(blocks.count, set(blocks))) < SIZE / 12
 
 
-def test_only_a_value_that_fills_blocks_counts_as_crowded(table):
-    assert is_crowded(table, "time")
-    assert not is_crowded(table, "id")
+def test_only_a_large_and_uneven_group_counts_as_crowded(table):
+    assert is_crowded(table, ["key", "time"])
+    assert not is_crowded(table, ["id"])
+    assert not is_crowded(table.where("id < 1000"), ["key", "time"])
+    assert not is_crowded(table.where("false"), ["key"])
+
+
+def test_a_salted_join_deals_a_crowded_key_out_to_several_tasks(table, events):
+    keyed = table.where("key IS NOT NULL")
+    lookup = keyed.groupBy("key", "time").count().hint("merge")
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(keyed, lookup, ["key", "time"])
+        rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    sizes = Counter((key, time) for _, key, time, _ in events)
+    expected = [(row_id, sizes[key, time]) for row_id, key, time, _ in events if key]
+    assert sorted((row["id"], row["count"]) for row in rows) == expected
+    assert len({row["task"] for row in rows if (row["key"], row["time"]) == ("hot", 7)}) > 3
+
+
+@pytest.mark.parametrize("last_id", [2000, SIZE * 17], ids=["even", "crowded"])
+def test_every_row_gets_its_groups_value(table, events, last_id):
+    rows, firsts = [row for row in events if row[0] < last_id], {}
+    expected = {row_id: firsts.setdefault(time, row_id) for row_id, _, time, _ in rows}
+    result = with_group_value(table.where(F.col("id") < last_id), "first", F.min("id"), ["time"])
+    assert column_by(result, "id", "first") == expected
+
+
+@pytest.mark.parametrize("last_id", [2000, SIZE * 17], ids=["even", "crowded"])
+def test_places_count_the_rows_on_either_side(table, events, last_id):
+    rows = [row for row in events if row[1] and row[0] < last_id]
+    counted = [(key, time, row_id) for row_id, key, time, value in rows if value is not None]
+    expected = {
+        row_id: [
+            sum(k == key and (t, i) < (time, row_id) for k, t, i in counted),
+            sum(k == key and (t, i) > (time, row_id) for k, t, i in counted),
+        ]
+        for row_id, key, time, _ in rows
+    }
+    keyed = table.where(f"key IS NOT NULL AND id < {last_id}")
+    placed = with_places(keyed, F.isnotnull("value"), keys=["key"], order=["time", "id"])
+    sides = placed.withColumn("sides", F.array("before", "after"))
+    assert column_by(sides, "id", "sides") == expected
 
 
 @pytest.mark.parametrize("inclusive", [True, False])

@@ -7,7 +7,7 @@ from functools import reduce
 
 import pytest
 
-from quotemill.operators.indicators import window_indicators
+from quotemill.operators.indicators import indicators_by_length, window_indicators
 from quotemill.operators.technicals import hourly_macd
 from quotemill.plans.signals import alert_feed_backfill, indicator_backfill
 from quotemill.settings import DEFAULT_TOPICS
@@ -69,9 +69,10 @@ def test_indicators_of_windows_on_either_side_of_every_span(spark):
         assert {name: record[name] for name in expected} == pytest.approx(expected, rel=1e-10)
 
 
-def test_long_windows_must_be_made_of_short_ones(spark):
-    with pytest.raises(ValueError, match="multiple"):
-        window_indicators(frame(spark, "ticks", []), 20, 30)
+def test_window_lengths_need_not_divide_each_other(spark):
+    ticks = frame(spark, "ticks", [tick(1, 10, 2.0), tick(2, 25, 4.0), tick(3, 25, -1.0)])
+    records = indicators_by_length(ticks, [20, 30]).select("window_seconds", "sma", "tick_id")
+    assert sorted(records.collect()) == [(20, 2.0, 1), (20, 4.0, 3), (30, 3.0, 3)]
 
 
 def test_a_tick_out_of_order_never_revises_a_past_macd_hour(spark):
