@@ -1,60 +1,96 @@
-"""The command line: every plan is a command, and its settings are options."""
+"""The command line. Each command is a function, whose parameters become its arguments.
+
+Every plan is a command of its own name, ``live`` runs the chain as a service, and ``ask`` puts
+questions to its stores.
+"""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill import questions
+from quotemill.live import run_live
+from quotemill.operators.serving import api_documents
 from quotemill.plans import analytics, candles, feeds, quality, serving, signals, stores, tuning
 from quotemill.session import build_session
 
+Command = Callable[..., DataFrame]
+
+PLAN_MODULES = (feeds, quality, signals, stores, candles, serving, analytics, tuning)
 SHOWN_ROWS = 20
 
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan modules, by name."""
-    return {
-        name: plan
-        for module in (feeds, quality, signals, stores, candles, serving, analytics, tuning)
-        for name, plan in vars(module).items()
-        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
-    }
+def all_plans() -> dict[str, Command]:
+    """Every plan by name."""
+    return {name: plan for module in PLAN_MODULES for name, plan in _commands_in(module).items()}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quotemill", description="Market tick analytics on Spark.")
+    """The parser of all commands, with their docstrings as help."""
+    parser = argparse.ArgumentParser("quotemill", description="Market tick analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    _add_command(commands, "live", run_live)
+    ask = commands.add_parser("ask", help="Ask the stores.", description=questions.__doc__)
+    kinds = ask.add_subparsers(required=True, metavar="question")
+    for name, question in _commands_in(questions).items():
+        _add_command(kinds, name, question)
     for name, plan in all_plans().items():
-        text = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(plan=plan)
-        command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--save", help="write the result to this new Parquet folder")
-        for setting in list(inspect.signature(plan).parameters.values())[2:]:
-            command.add_argument(
-                f"--{setting.name.replace('_', '-')}",
-                default=setting.default,
-                help="default: %(default)s",
-                **_option_for(setting.annotation),
-            )
+        _add_command(commands, name, plan)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, and show the start of its result or save all of it."""
     settings = vars(build_parser().parse_args(arguments))
-    plan, target = settings.pop("plan"), settings.pop("save")
-    result = plan(spark or build_session(f"quotemill {plan.__name__}"), **settings)
-    if target:
+    command, target, as_json, shown = map(settings.pop, ("command", "save", "json", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+
+    result = command(spark or build_session(f"quotemill {command.__name__}"), **settings)
+    if target and as_json:
+        api_documents(result).write.text(target)
+    elif target:
         result.write.parquet(target)
+    elif as_json:
+        for row in api_documents(result).take(shown):
+            print(row.document)
     else:
-        result.show(SHOWN_ROWS)
+        result.show(shown, truncate=False)
+
+
+def _commands_in(module: ModuleType) -> dict[str, Command]:
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def _add_command(commands, name: str, command: Command) -> None:
+    """Parameters without a default are positional, the others options."""
+    text = inspect.getdoc(command).replace("``", "")
+    parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    parser.set_defaults(command=command)
+    for setting in list(inspect.signature(command).parameters.values())[1:]:
+        reading = _reading_of(setting.annotation)
+        if setting.default is setting.empty:
+            parser.add_argument(setting.name, **reading)
+        else:
+            flag = f"--{setting.name.replace('_', '-')}"
+            parser.add_argument(flag, default=setting.default, help="(%(default)s)", **reading)
+    result = parser.add_argument_group("result")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder")
+    result.add_argument("--json", action="store_true", help="give one JSON document per row")
+    result.add_argument("--show", metavar="ROWS", type=int, default=SHOWN_ROWS, help="rows to show")
 
 
-def _option_for(annotation) -> dict:
+def _reading_of(annotation) -> dict:
     """How argparse is to read a setting of the annotated type."""
     if isinstance(annotation, UnionType):
         (annotation,) = set(get_args(annotation)) - {NoneType}

@@ -81,12 +81,12 @@ class Field:
 
         It is exact. A value that a double would blur takes the slower way through a decimal.
         """
-        number, text = f"_number_{self.name}", f"_text_{self.name}"
+        number, exact = f"_number_{self.name}", f"try_cast(_text_{self.name} AS decimal(31, 12))"
         return F.expr(
             f"""CASE WHEN abs({number}) < 1e15 AND {number} = floor({number})
                 THEN floor({number}) * {factor}
             WHEN {number} IS NOT NULL
-                THEN try_cast(floor(try_cast({text} AS decimal(31, 12)) * {factor}) AS bigint) END"""
+                THEN try_cast(floor({exact} * {factor}) AS bigint) END"""
         )
 
     def number_or(self, fallback: Column | float) -> Column:

@@ -21,6 +21,7 @@ from quotemill.functions.times import (
     micros_between,
     millis_between,
 )
+from quotemill.operators.history_rows import alert_trends
 from quotemill.operators.quotes import TICK_ORDER, quoted_ticks
 from quotemill.operators.scans import as_of_join
 from quotemill.settings import VOLUME_WINDOW_SECONDS
@@ -38,7 +39,8 @@ def price_alerts(
 ) -> DataFrame:
     """The alerts that single ticks raise; works on tables and streams alike.
 
-    A price movement keeps the sign of the change, a volatility spike gives its magnitude.
+    A price movement keeps the sign of the change, a volatility spike gives its magnitude. Both
+    have the tick's own figure in ``signed_change``.
     """
     size = F.abs("price_change")
     is_movement = F.col("alert_type") == PRICE_MOVEMENT
@@ -50,6 +52,7 @@ def price_alerts(
         .withColumns(
             {
                 "price_change": F.when(is_movement, F.col("price_change")).otherwise(size),
+                "signed_change": F.col("price_change"),
                 "severity": F.when(is_movement, "medium"),
             }
         )
@@ -104,6 +107,14 @@ def alert_feed(ticks: DataFrame) -> DataFrame:
     )
 
 
+def spike_trends(ticks: DataFrame) -> DataFrame:
+    """A one-hour trend call, bullish or bearish, for each tick that raises a volatility spike."""
+    spikes = price_alerts(ticks).where(F.col("alert_type") == VOLATILITY_SPIKE)
+    as_alerts = {"alert_id": F.col("tick_id"), "confidence": F.lit(None).cast("double")}
+    calls = alert_trends(spikes.withColumns(as_alerts))
+    return calls.drop("origin").withColumnRenamed("origin_id", "tick_id")
+
+
 def alert_bursts(alerts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Alerts reduced to one row per symbol, type and bucket as long as the episode gap.
 

@@ -17,6 +17,7 @@ from quotemill.operators.ranking import last_per_group, top_overall, top_per_gro
 from quotemill.operators.serving import DEFAULT_HOURS, HISTORY_ROWS, PAGE_ROWS
 
 UPDATE_ORDER = ("last_update", "origin_id")
+TREND_ORDER = ("confidence", "start_time", "origin", "origin_id")
 
 
 def current_quotes(quotes: DataFrame) -> DataFrame:
@@ -62,10 +63,9 @@ def confident_trends(
     trends: DataFrame, as_of: Instant, hours: int = DEFAULT_HOURS, limit: int = PAGE_ROWS
 ) -> DataFrame:
     """Each symbol's most confident recent trends; the market's best also get a ``market_rank``."""
-    order = ["confidence", "start_time", "origin", "origin_id"]
     recent = last_hours(trends, as_of, hours, "start_time")
-    per_symbol = top_per_group(recent, ["symbol"], order, limit, "symbol_rank")
-    market = top_overall(recent.select(*order), order, limit, "market_rank")
+    per_symbol = top_per_group(recent, ["symbol"], TREND_ORDER, limit, "symbol_rank")
+    market = top_overall(recent.select(*TREND_ORDER), TREND_ORDER, limit, "market_rank")
     market_ranks = market.select("origin", "origin_id", "market_rank")
     return per_symbol.join(market_ranks, ["origin", "origin_id"], "left").select(
         "origin",
@@ -80,13 +80,17 @@ def confident_trends(
     )
 
 
-def volatility_statistics(
+def volatility_points(
     quote_rows: DataFrame, candles: DataFrame, as_of: Instant, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
-    """Each symbol's recent volatility, pooled over its per-quote analytics rows and its candles."""
-    from_quotes = last_hours(quote_rows, as_of, hours).select("symbol", "volatility")
-    from_candles = last_hours(candles, as_of, hours, "period_start").select("symbol", "volatility")
-    return summarise_volatility(from_quotes.union(from_candles), "symbol")
+    """The recent ``volatility`` values of per-quote analytics rows and of candles together.
+
+    The former are changes in percent and the latter deviations in money. ``period_minutes`` tells
+    them apart: it is 1 for quotes.
+    """
+    columns = ("symbol", "period_minutes", "volatility")
+    from_quotes = last_hours(quote_rows, as_of, hours).select(*columns)
+    return from_quotes.union(last_hours(candles, as_of, hours, "period_start").select(*columns))
 
 
 def summarise_volatility(points: DataFrame, *keys: str) -> DataFrame:

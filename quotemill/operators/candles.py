@@ -84,6 +84,11 @@ def merge_candles(parts: DataFrame, *extra: Column) -> DataFrame:
     return _with_end_prices(merged)
 
 
+def merged_into_period(fine: DataFrame, minutes: int) -> DataFrame:
+    """Exact candles of a period from those of one shorter period that divides it."""
+    return merge_candles(_in_periods(fine, [minutes]))
+
+
 def reaggregate(fine: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Coarser candles from stored ones that have only their published columns.
 

@@ -109,8 +109,13 @@ def snapshot_trends(quotes: DataFrame) -> DataFrame:
 
 
 def alert_trends(alerts: DataFrame) -> DataFrame:
-    """A one-hour trend call for each alert. Only a volatility spike has a direction."""
-    of_spike = F.when(is_positive("price_change"), "bullish").otherwise("bearish")
+    """A one-hour trend call for each alert. Only a volatility spike has a direction.
+
+    A published spike gives the size of its change, which always reads as bullish. Alerts that
+    still have their ``signed_change`` are judged by that.
+    """
+    change = "signed_change" if "signed_change" in alerts.columns else "price_change"
+    of_spike = F.when(is_positive(change), "bullish").otherwise("bearish")
     direction = F.when(F.col("alert_type") == VOLATILITY_SPIKE, of_spike).otherwise("sideways")
     return alerts.where(has_symbol()).select(
         F.lit(ALERT).alias("origin"),

@@ -8,7 +8,7 @@ first three functions here make them from the raw tables.
 * anomalies: ``alert_id``, ``symbol``, ``alert_type``, ``description``, ``severity``, ``event_time``
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -128,16 +128,21 @@ def newest_anomalies(
     return top_overall(recent, ["event_time", "alert_id"], limit, "list_rank")
 
 
-def movers(
-    prices: DataFrame, as_of: Instant, hours: int = ACTIVE_HOURS, limit: int = TOP_MOVERS
-) -> DataFrame:
-    """The biggest gainers and losers by the newest change that each symbol's feeds gave."""
+def newest_changes(prices: DataFrame, as_of: Instant, hours: int = ACTIVE_HOURS) -> DataFrame:
+    """Each symbol's price and change from its newest recent row that gives a change."""
     changes = last_hours(prices, as_of, hours).where(F.isnotnull("change_24h"))
-    latest = last_per_group(
+    return last_per_group(
         changes.select("symbol", "price", "change_24h", *TICK_ORDER),
         ["symbol"],
         ["event_time", "change_24h", "tick_id"],
     ).drop(*TICK_ORDER)
+
+
+def movers(
+    prices: DataFrame, as_of: Instant, hours: int = ACTIVE_HOURS, limit: int = TOP_MOVERS
+) -> DataFrame:
+    """The biggest gainers and losers among the :func:`newest_changes`."""
+    latest = newest_changes(prices, as_of, hours)
     gainers, losers = (
         top_overall(latest, [order, "symbol"], limit, "list_rank", ascending=True).select(
             F.lit(side).alias("side"), "*"
@@ -177,8 +182,8 @@ def summary(prices: DataFrame, anomalies: DataFrame, as_of: Instant) -> DataFram
     )
 
 
-def with_api_document(rows: DataFrame, **fields: str) -> DataFrame:
-    """Add ``document``: JSON as callers get it, with a key for each of ``fields``' columns.
+def with_api_document(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``document``: JSON as callers get it. ``fields`` maps each of its keys to a column.
 
     Decimals become plain numbers, times ISO-8601 text, and nulls are written out.
     """
@@ -194,9 +199,14 @@ def with_api_document(rows: DataFrame, **fields: str) -> DataFrame:
     return rows.withColumn("document", json_object(*values))
 
 
+def api_documents(rows: DataFrame) -> DataFrame:
+    """Any rows as one ``document`` each, with all their columns."""
+    return with_api_document(rows, {name: name for name in rows.columns}).select("document")
+
+
 def price_documents(prices: DataFrame) -> DataFrame:
     """One JSON document per keyed price."""
     fields = {name: name for name in ("symbol", *PRICE_COLUMNS) if name != "event_time"}
-    return with_api_document(latest_versions(prices), **fields, timestamp="event_time").select(
-        "tick_id", "symbol", iso_time("event_time").alias("iso_time"), "document"
-    )
+    keyed = latest_versions(prices).withColumn("iso_time", iso_time("event_time"))
+    documents = with_api_document(keyed, fields | {"timestamp": "iso_time"})
+    return documents.select("tick_id", "symbol", "iso_time", "document")

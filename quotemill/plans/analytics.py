@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from quotemill.operators import analytics, correlation, market, technicals
 from quotemill.operators.candles import STORED_PERIODS, candles
-from quotemill.operators.history_rows import all_trends, quote_analytics, tick_quotes
+from quotemill.operators.history_rows import all_quotes, all_trends, quote_analytics, tick_quotes
 from quotemill.operators.quotes import last_hours, newest, usable_ticks
 from quotemill.operators.serving import DEFAULT_HOURS, anomaly_rows, for_symbols
 from quotemill.session import work_folder
@@ -19,7 +19,11 @@ def price_analytics_report(
     period_minutes: int = 60,
     hours: int = DEFAULT_HOURS,
 ) -> DataFrame:
-    """Report each symbol's recent candles with their absolute and percent change."""
+    """Report each symbol's recent candles with their absolute and percent change.
+
+    One row per symbol and candle that starts in the last ``hours``, numbered from the newest.
+    Periods other than the seven allowed ones are refused.
+    """
     quotes, as_of = _recent_quotes(spark, data_dir, symbols, hours)
     return analytics.candle_report(candles(quotes, [period_minutes]), as_of, period_minutes, hours)
 
@@ -27,14 +31,35 @@ def price_analytics_report(
 def volatility_analysis(
     spark: SparkSession, data_dir: str, symbols: list[str] | None = None, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
-    """Summarise each symbol's recent volatility over its quotes and stored candle periods."""
-    quotes, as_of = _recent_quotes(spark, data_dir, symbols, hours)
-    stored = candles(quotes, STORED_PERIODS)
-    return analytics.volatility_statistics(quote_analytics(quotes), stored, as_of, hours)
+    """Summarise each symbol's recent volatility over its quotes and stored candle periods.
+
+    Each quote gives the size of its 24-hour change and each candle its prices' standard deviation.
+    They are pooled; ``volatility_by_period`` keeps them apart.
+    """
+    points = _volatility_points(spark, data_dir, symbols, hours)
+    return analytics.summarise_volatility(points, "symbol")
+
+
+def volatility_by_period(
+    spark: SparkSession, data_dir: str, symbols: list[str] | None = None, hours: int = DEFAULT_HOURS
+) -> DataFrame:
+    """Summarise recent volatility per symbol and period, so that percent and money do not mix."""
+    points = _volatility_points(spark, data_dir, symbols, hours)
+    return analytics.summarise_volatility(points, "symbol", "period_minutes")
+
+
+def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the newest price and volume of every traded pair and every polled coin."""
+    ticks = read_table(spark, data_dir, "ticks")
+    snapshots = read_table(spark, data_dir, "market_snapshots")
+    return analytics.current_quotes(all_quotes(ticks, snapshots)).drop("origin_id")
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number of symbols, average range and total volume of the latest daily candles."""
+    """Give the number of symbols, average range and total volume of the latest daily candles.
+
+    One row, from the days that start in the last 24 hours. The range is in percent of the mean low.
+    """
     quotes, as_of = _recent_quotes(spark, data_dir, None, DEFAULT_HOURS)
     return analytics.overview(candles(quotes, [max(STORED_PERIODS)]), as_of)
 
@@ -42,7 +67,11 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_market_trends(
     spark: SparkSession, data_dir: str, symbols: list[str] | None = None, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
-    """List the most confident recent trend calls, per symbol and for the whole market."""
+    """List the most confident recent trend calls, per symbol and for the whole market.
+
+    Every market snapshot and alert is a call. Each symbol keeps its best 100, and the best 100 of
+    all also have a ``market_rank``.
+    """
     snapshots = read_table(spark, data_dir, "market_snapshots")
     alerts = read_table(spark, data_dir, "alert_inbox")
     as_of = newest(snapshots.select("arrived_at").union(alerts.select("arrived_at")))
@@ -53,53 +82,82 @@ def top_market_trends(
 def recent_indicator_history(
     spark: SparkSession, data_dir: str, symbols: list[str] | None = None, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
-    """Give each symbol's newest indicator readings of the last hours."""
+    """Give each symbol's newest indicator readings of the last hours.
+
+    Up to 100 per symbol, under the history's column names. Zeros and out-of-range values stay.
+    """
     inbox = read_table(spark, data_dir, "indicator_inbox")
     history = for_symbols(analytics.indicator_history_rows(inbox), symbols)
     return analytics.recent_indicators(history, newest(inbox), hours)
 
 
 def market_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the market summary's counts developed from hour to hour."""
+    """Show how the market summary's counts developed from hour to hour.
+
+    One row per hour with prices: the symbols known, active and new by its end, and the anomalies of
+    the 24 hours up to then.
+    """
     prices = usable_ticks(read_table(spark, data_dir, "ticks"))
     return market.summary_history(prices, anomaly_rows(read_table(spark, data_dir, "alert_inbox")))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the coins that were up, down or flat in each hour: is a move broad or narrow?"""
+    """Count the coins that were up, down or flat in each hour: is a move broad or narrow?
+
+    A coin counts once per hour, by the 24-hour change of its last snapshot. The median change is
+    exact.
+    """
     return market.breadth(read_table(spark, data_dir, "market_snapshots"))
 
 
 def market_cap_ranking(
     spark: SparkSession, data_dir: str, limit: int = market.TOP_COINS
 ) -> DataFrame:
-    """Rank each day's largest coins, with their market share and their rank the day before."""
+    """Rank each day's largest coins, with their market share and their rank the day before.
+
+    A coin stands by the market value of its last snapshot of the UTC day.
+    """
     return market.largest_coins(read_table(spark, data_dir, "market_snapshots"), limit)
 
 
 def trend_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the one-hour trend calls against what the price then did."""
+    """Score the one-hour trend calls against what the price then did.
+
+    A snapshot's call is judged by the coin's last price within the following hour. One row per coin
+    and direction; a hit rate near one half means that the calls say nothing.
+    """
     return market.trend_hit_rates(read_table(spark, data_dir, "market_snapshots"))
 
 
 def snapshot_price_deviation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check the polled fallback prices against the live ticks as both arrive."""
+    """Check the polled fallback prices against the live ticks as both arrive.
+
+    One row per snapshot, compared with its pair's last tick of the five minutes before it. A late
+    tick revises the comparison.
+    """
     job = SnapshotDeviation(spark, output or work_folder(spark, "deviations"))
     job.catch_up(*(stream_table(spark, data_dir, it) for it in ("market_snapshots", "ticks")))
     return job.deviations.read().drop("event_time", "tick_time").withColumnRenamed("symbol", "pair")
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's worst fall from an earlier peak."""
+    """Find each symbol's worst fall from an earlier peak.
+
+    One row per symbol with the fall in percent, and price and time of its peak and trough.
+    """
     return technicals.worst_drawdowns(read_table(spark, data_dir, "ticks"))
 
 
 def return_correlations(
     spark: SparkSession, data_dir: str, at_least: float | None = None
 ) -> DataFrame:
-    """Measure how closely symbols move together from hour to hour."""
+    """Measure how closely symbols move together from hour to hour.
+
+    One row per two symbols that have log returns in 12 or more of the same hours, with their
+    Pearson correlation. Give ``at_least`` to keep only the close pairs.
+    """
     series = correlation.return_series(read_table(spark, data_dir, "ticks"))
     return correlation.correlations(series, at_least)
 
@@ -107,7 +165,11 @@ def return_correlations(
 def correlated_symbol_groups(
     spark: SparkSession, data_dir: str, at_least: float = correlation.LINK_CORRELATION
 ) -> DataFrame:
-    """Group the symbols that move together, so that their alerts can be read as one event."""
+    """Group the symbols that move together, so that their alerts can be read as one event.
+
+    Two symbols are linked when their hourly returns correlate by ``at_least``, and a group is all
+    that chains of links connect. One row per symbol; a group is named after its first.
+    """
     series = correlation.return_series(read_table(spark, data_dir, "ticks"))
     return correlation.correlated_groups(series, at_least)
 
@@ -119,3 +181,11 @@ def _recent_quotes(
     ticks = read_table(spark, data_dir, "ticks")
     as_of = newest(ticks)
     return tick_quotes(for_symbols(last_hours(ticks, as_of, hours), symbols)), as_of
+
+
+def _volatility_points(
+    spark: SparkSession, data_dir: str, symbols: list[str] | None, hours: int
+) -> DataFrame:
+    quotes, as_of = _recent_quotes(spark, data_dir, symbols, hours)
+    stored = candles(quotes, STORED_PERIODS)
+    return analytics.volatility_points(quote_analytics(quotes), stored, as_of, hours)

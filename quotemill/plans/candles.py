@@ -25,8 +25,13 @@ FINE_MINUTES = 5
 
 
 def candle_rollup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep 5-minute, hourly and daily candles current as ticks and market snapshots arrive."""
-    quotes = all_quotes(*(stream_table(spark, data_dir, it) for it in ("ticks", "market_snapshots")))
+    """Keep 5-minute, hourly and daily candles current as ticks and market snapshots arrive.
+
+    The table ``candles`` has one row per symbol, period and start. A late quote revises its
+    candles, so they always equal those of one pass over all quotes.
+    """
+    ticks = stream_table(spark, data_dir, "ticks")
+    quotes = all_quotes(ticks, stream_table(spark, data_dir, "market_snapshots"))
     job = CandleRollup(spark, output or work_folder(spark, "candles")).catch_up(quotes)
     return job.candles.read().select(*CANDLE_KEY, *CANDLE_FIGURES)
 
@@ -48,7 +53,11 @@ def candle_daily_merge(
 def price_aggregates_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, window_seconds: int = HOUR
 ) -> DataFrame:
-    """Keep windowed price aggregates right as late and corrected ticks arrive."""
+    """Keep windowed price aggregates right as late and corrected ticks arrive.
+
+    One row per symbol and window with mean, least and greatest price, volume and percent change. Of
+    ticks with the same symbol, time and source only the last to arrive counts.
+    """
     job = PriceAggregates(spark, output or work_folder(spark, "aggregates"), window_seconds)
     return job.catch_up(stream_table(spark, data_dir, "ticks")).aggregates.read()
 
@@ -56,35 +65,59 @@ def price_aggregates_upsert(
 def candles_all_periods(
     spark: SparkSession, data_dir: str, periods: Sequence[int] = ALLOWED_PERIODS
 ) -> DataFrame:
-    """Build candles for every period that callers may ask for."""
+    """Build candles for every period that callers may ask for.
+
+    One row per symbol, period and bucket with quotes: open, close, extremes, mean, summed volume
+    and the prices' standard deviation. Periods other than the seven allowed ones are refused.
+    """
     built = candles(tick_quotes(read_table(spark, data_dir, "ticks")), periods)
     return built.select(*CANDLE_KEY, *CANDLE_FIGURES, "quote_count")
 
 
 def candle_reaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll 5-minute candles up into the periods that are not stored."""
+    """Roll 5-minute candles up into the periods that are not stored.
+
+    The 15, 30 and 240-minute candles come from the published columns of the fine ones alone, so
+    ``avg_price`` is the plain mean of their means.
+    """
     fine = candles_all_periods(spark, data_dir, [FINE_MINUTES])
     return reaggregate(fine, (15, 30, 240))
 
 
 def candles_gap_filled(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
-    """Give every symbol an unbroken hourly price series, carrying prices over silent hours."""
+    """Give every symbol an unbroken hourly price series, carrying prices over silent hours.
+
+    One row per symbol and hour of the range from its first tick on, as charts and models need.
+    ``carried`` marks the hours without a tick.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     return gap_filled_closes(ticks, newest(ticks), hours)
 
 
 def candle_bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slide Bollinger bands along each symbol's 5-minute closes and flag breakouts."""
+    """Slide Bollinger bands along each symbol's 5-minute closes and flag breakouts.
+
+    The bands lie two standard deviations around the mean of the last 14 closes. One row per close;
+    buckets without ticks are skipped.
+    """
     return technicals.bollinger_bands(_fine_closes(spark, data_dir))
 
 
 def candle_rsi_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slide the RSI along each symbol's 5-minute closes and label its extremes."""
+    """Slide the RSI along each symbol's 5-minute closes and label its extremes.
+
+    One row per close, from the last 14 steps and neutral until there are that many. Above 70 a
+    symbol is overbought, below 30 oversold.
+    """
     return technicals.sliding_rsi(_fine_closes(spark, data_dir))
 
 
 def candle_macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 5-minute closes at which a symbol's MACD changes sides."""
+    """Find the 5-minute closes at which a symbol's MACD changes sides.
+
+    MACD is the 12-close exponential average minus the 26-close one, over the symbol's whole
+    history. A symbol's rows alternate between bullish and bearish.
+    """
     return technicals.macd_crossovers(_fine_closes(spark, data_dir))
 
 

@@ -20,7 +20,10 @@ def feed_ingest_job(
 ) -> DataFrame:
     """Turn the raw frames of all venues into canonical ticks and publish them.
 
-    Returns the ticks as read back from the topic. Unreadable frames are kept in ``unreadable``.
+    Each venue has its own frame layout and pair names; after this job nothing else needs to know
+    them. Only sources that are switched on in ``feed_sources``, or named in ``enabled_sources``,
+    are published. Heartbeats and the like are skipped, and unreadable frames are kept in the table
+    ``unreadable``. Returns one row per ticker frame, as read back from the topic.
     """
     output = output or work_folder(spark, "feeds")
     broker = FolderBroker(spark, f"{output}/topics")
@@ -35,7 +38,9 @@ def market_poll_ingest_job(
 ) -> DataFrame:
     """Split polled market lists into one message per coin and publish them.
 
-    Returns the coins as read back from the topic. Failed and cut-short polls are kept in ``faulty``.
+    Polls are the fallback for the socket feeds and the only source of market values. An incomplete
+    item ends its poll; the coins before it stay. Failed and cut-short polls are kept in the table
+    ``faulty``. Returns one row per poll and coin, as read back from the topic.
     """
     output = output or work_folder(spark, "polls")
     broker = FolderBroker(spark, f"{output}/topics")
@@ -59,34 +64,54 @@ def feeds_to_dashboard_job(
     )
     chain.catch_up(*(stream_table(spark, data_dir, it) for it in ("feed_frames", "market_polls")))
     as_of = newest(read_table(spark, data_dir, "feed_frames"), "received_at")
-    return chain.refresh_panel(as_of, range_hours)
+    return chain.stores.refresh_panel(as_of, range_hours)
 
 
 def feed_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each venue's tickers, other traffic, broken and empty frames per day."""
+    """Count each venue's tickers, other traffic, broken and empty frames per day.
+
+    Every frame is counted once, by its shape alone. A rising share of broken or other frames is the
+    first sign that a venue has changed its format.
+    """
     return feeds.frame_outcomes(read_table(spark, data_dir, "feed_frames"))
 
 
 def venue_symbol_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the venues' own symbols seen in the feeds, to find those that lack a mapping."""
+    """List the venues' own symbols seen in the feeds, to find those that lack a mapping.
+
+    One row per venue and name, with the symbol that its ticks get. An unmapped name merely loses
+    its separator, so its ticks end up apart from the same pair at other venues.
+    """
     frames = read_table(spark, data_dir, "feed_frames")
     return feeds.symbols_in_frames(frames, read_table(spark, data_dir, "venue_symbols"))
 
 
 def venue_subscription_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out what to subscribe to at each venue, given the symbols that callers ask for."""
+    """Work out what to subscribe to at each venue, given the symbols that callers ask for.
+
+    One row per requested symbol and venue: the venue's name for it if it has one, and the number of
+    requests that name it.
+    """
     requests = read_table(spark, data_dir, "symbol_requests")
     return watchlists.subscription_plan(requests, read_table(spark, data_dir, "venue_symbols"))
 
 
 def priority_source_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidate the feeds into one: per symbol and minute, the best source's ticks."""
+    """Consolidate the feeds into one: per symbol and minute, the best source's ticks.
+
+    The best source is the enabled one with the lowest priority number that delivered a usable tick
+    in that minute. Disabled and unlisted sources never count.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     return failover.best_source_ticks(ticks, read_table(spark, data_dir, "feed_sources"))
 
 
 def source_failover_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each symbol had to fall back to a lesser source, and when it came back."""
+    """Show when each symbol had to fall back to a lesser source, and when it came back.
+
+    One row per run of minutes with the same best source, with the source before it. Minutes without
+    ticks do not end a run.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     return failover.failover_episodes(ticks, read_table(spark, data_dir, "feed_sources"))
 
@@ -94,10 +119,18 @@ def source_failover_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silence_gaps(
     spark: SparkSession, data_dir: str, timeout_seconds: int = failover.RECEIVE_TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Find the outages: stretches in which a feed stayed silent beyond the receive timeout."""
+    """Find the outages: stretches in which a feed stayed silent beyond the receive timeout.
+
+    Any tick is a sign of life. One row per source and gap; a gap that lasts to the end of the data
+    is ``ongoing``.
+    """
     return failover.silence_gaps(read_table(spark, data_dir, "ticks"), timeout_seconds)
 
 
 def cross_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the feeds disagree on a symbol's price within a minute."""
+    """Measure how far the feeds disagree on a symbol's price within a minute.
+
+    One row per symbol and minute with two or more sources, comparing their last prices. A wide
+    spread points to a stale or faulty feed.
+    """
     return failover.source_spreads(read_table(spark, data_dir, "ticks"))

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators import lateness, messages, quality
+from quotemill.operators import lateness, messages, quality, rejections
 from quotemill.session import work_folder
 from quotemill.settings import DEFAULT_TOPICS, LIVE_DISORDER_MS
-from quotemill.sources.inputs import has_table, read_table, stream_table
+from quotemill.sources.inputs import has_table, missing_columns, read_table, stream_table
 from quotemill.sources.tables import KeyedTable, Layout
 from quotemill.streaming.consumer import TopicProgress
 from quotemill.streaming.trackers import TickDedup
@@ -28,40 +28,75 @@ QUARANTINE = Layout(
 
 
 def parse_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the price topic into typed ticks, with defaults for what senders leave out."""
+    """Parse the price topic into typed ticks, with defaults for what senders leave out.
+
+    One row per accepted message, however often it was delivered. An absent figure takes its
+    default, but a null or unreadable one spoils the message; ``tick_dead_letters`` keeps those.
+    """
     return messages.parsed_ticks(_tick_messages(spark, data_dir))
 
 
 def tick_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the tick messages that cannot be parsed, each with its reason and payload."""
+    """Quarantine the tick messages that cannot be parsed, each with its reason and payload.
+
+    One row per faulty message with its number of deliveries, so that it can be repaired and sent
+    again. A rerun replaces the table at ``output``.
+    """
     quarantine = KeyedTable(spark, output or work_folder(spark, "quarantine"), QUARANTINE)
     return quarantine.replace(messages.dead_letters(_tick_messages(spark, data_dir))).read()
 
 
+def message_faults_by_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the signal processor and each store find fault with, per topic and reason.
+
+    It shows which sender needs fixing, and why one store has a message that the other lacks.
+    """
+    return rejections.faults_by_consumer(read_table(spark, data_dir, "topic_messages"))
+
+
 def message_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the senders' clocks: which give milliseconds, seconds or nothing usable."""
+    """Audit the senders' clocks: which give milliseconds, seconds or nothing usable.
+
+    One row per topic and kind of clock, with the range of times that the analytics history would
+    store. It falls back on the arrival time where a clock is unusable.
+    """
     return messages.clock_audit(read_table(spark, data_dir, "topic_messages"))
 
 
 def price_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every constraint of the price table that a tick would break."""
+    """List every constraint of the price table that a tick would break.
+
+    One row per tick and broken rule, so sound ticks give none. The rules cover nulls, lengths,
+    signs, figures that do not fit the decimals, and keys that an earlier tick already has.
+    """
     return quality.constraint_violations(read_table(spark, data_dir, "ticks"))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rows that the history has and the keyed price table does not."""
+    """Account for the rows that the history has and the keyed price table does not.
+
+    One row per symbol and day. Each ``appended`` quote was ``refused`` for its price, was the first
+    of its key (``keyed``), or repeated a key at the same price (``resent``) or another
+    (``corrected``).
+    """
     return quality.reconcile_stores(read_table(spark, data_dir, "ticks"))
 
 
 def dataset_freshness(
     spark: SparkSession, data_dir: str, fail_on_missing: bool = False
 ) -> DataFrame:
-    """Report each required data set's size and newest times; warn or fail if one is missing."""
+    """Report each required data set's size and newest times.
+
+    A missing data set or column draws a warning, or stops the run with ``fail_on_missing``.
+    """
     missing = [name for name in REQUIRED_DATASETS if not has_table(spark, data_dir, name)]
-    if missing:
-        problem = f"{data_dir} lacks the data sets {missing}"
-        if fail_on_missing:
-            raise FileNotFoundError(problem)
+    problems = [f"{data_dir} lacks the data sets {missing}"] if missing else []
+    for name in REQUIRED_DATASETS:
+        if name not in missing and (columns := missing_columns(spark, data_dir, name)):
+            problems.append(f"{name} lacks the columns {columns}")
+    if problems and fail_on_missing:
+        raise FileNotFoundError("; ".join(problems))
+    for problem in problems:
         warnings.warn(problem, stacklevel=2)
 
     def report(name: str, time: str) -> DataFrame:
@@ -81,25 +116,41 @@ def dataset_freshness(
 def late_tick_audit(
     spark: SparkSession, data_dir: str, allowed_ms: int = LIVE_DISORDER_MS
 ) -> DataFrame:
-    """List the ticks that arrive further out of order than the live windows allow."""
+    """List the ticks that arrive further out of order than the live windows allow.
+
+    A tick is compared with the newest event time that its broker partition had delivered before it.
+    One row per tick that is more than ``allowed_ms`` behind.
+    """
     return lateness.late_ticks(read_table(spark, data_dir, "ticks"), allowed_ms)
 
 
 def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each choice of allowed disorder would cost in lost ticks, to help pick one."""
+    """Show what each choice of allowed disorder would cost in lost ticks, to help pick one.
+
+    One row per source, window length and delay. A tick is lost when its partition had already moved
+    that far past the end of its window.
+    """
     return lateness.losses_by_delay(read_table(spark, data_dir, "ticks"))
 
 
 def topic_progress_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep counters of processed, skipped and faulty deliveries per topic and partition."""
+    """Keep counters of processed, skipped and faulty deliveries per topic and partition.
+
+    A delivery is faulty unless it is one JSON object, and skipped if no consumer takes its topic.
+    The table ``counters`` can be read after every micro-batch.
+    """
     job = TopicProgress(spark, output or work_folder(spark, "progress"))
     return job.catch_up(stream_table(spark, data_dir, "topic_messages")).counters.read()
 
 
 def tick_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Remove the copies that senders' retries put into the tick stream; corrections stay."""
+    """Remove the copies that senders' retries put into the tick stream; corrections stay.
+
+    Copies agree in symbol, time, source and every figure. The first is written to the table
+    ``kept``, and the others are recognised however late they come.
+    """
     job = TickDedup(spark, output or work_folder(spark, "dedup"))
     kept = job.catch_up(stream_table(spark, data_dir, "ticks")).kept.read()
     return kept.select("tick_id", "symbol", "event_time", "source", "price", "arrived_at")

@@ -76,7 +76,8 @@ def indicator_stream(
 ) -> DataFrame:
     """Publish SMA, EMA, RSI, MACD and Bollinger bands per symbol and 20-second window.
 
-    Unless the input is ``final``, open windows wait for the next run.
+    A window is published once, when event time is 500 ms past its end. Unless the input is
+    ``final``, open windows wait for the next run. Returns the records as read back from the topic.
     """
     broker = _run_windows(IndicatorStream, spark, data_dir, output, final)
     return published_indicators(broker.read(DEFAULT_TOPICS.indicators))
@@ -87,7 +88,8 @@ def volume_spike_stream(
 ) -> DataFrame:
     """Publish an alert when a symbol's last volume in 30 seconds stands out against the mean.
 
-    Unless the input is ``final``, open windows wait for the next run.
+    It must be above 1.2 times the mean of the window's positive volumes. A window is judged once,
+    500 ms after its end. Unless the input is ``final``, open windows wait for the next run.
     """
     broker = _run_windows(VolumeSpikeStream, spark, data_dir, output, final)
     return published_alerts(broker.read(DEFAULT_TOPICS.anomalies)).select(
@@ -102,7 +104,11 @@ def volume_spike_stream(
 
 
 def price_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish price movement and volatility alerts tick by tick."""
+    """Publish price movement and volatility alerts tick by tick.
+
+    A 24-hour change beyond 1.5% is a movement, and one beyond 2.5% a volatility spike as well.
+    Returns one row per tick and alert, as read back from the topic.
+    """
     output = output or work_folder(spark, "price-alerts")
     broker = FolderBroker(spark, f"{output}/topics")
     PriceAlertStream(spark, output, broker).catch_up(stream_table(spark, data_dir, "ticks"))
@@ -119,20 +125,31 @@ def closed_window_stream(
 ) -> DataFrame:
     """Compute window averages as a live run sees them, without the ticks that came too late.
 
-    The dropped ticks are counted in the table ``drops``.
+    A tick is too late when an earlier one of its symbol lies ``disorder_ms`` or more past the end
+    of its window; the table ``drops`` counts those. Returns one row per symbol and 20-second
+    window, the open ones included.
     """
     job = ClosedWindows(spark, output or work_folder(spark, "windows"), disorder_ms=disorder_ms)
     return job.catch_up(stream_table(spark, data_dir, "ticks")).all_windows()
 
 
 def running_macd_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each symbol's EMAs, MACD and signal line running for good, and record them hourly."""
+    """Keep each symbol's EMAs, MACD and signal line running for good, and record them hourly.
+
+    The windowed indicators restart too often for MACD to build up; these never do. Returns one row
+    per symbol and hour, with the values after its last tick. Files must arrive in order of event
+    time.
+    """
     job = RunningMacd(spark, output or work_folder(spark, "macd"))
     return job.catch_up(stream_table(spark, data_dir, "ticks")).hours.read().drop("signal_rest")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Collapse storms of alerts into one episode per symbol and type, so that people read few."""
+    """Collapse storms of alerts into one episode per symbol and type, so that people read few.
+
+    A pause of a minute ends an episode, and a late alert may join two. Each row has the episode's
+    first and last time, its number of alerts and its greatest change.
+    """
     job = AlertEpisodes(spark, output or work_folder(spark, "episodes"))
     return job.catch_up(stream_table(spark, data_dir, "alert_inbox")).episodes()
 
@@ -153,13 +170,29 @@ def indicator_backfill(
 
 
 def alert_feed_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute all three kinds of alert from stored ticks into one table."""
+    """Recompute all three kinds of alert from stored ticks into one table.
+
+    One row per alert and the tick that raised it, rated as the stores rate them. A rerun replaces
+    the table at ``output``.
+    """
     table = KeyedTable(spark, output or work_folder(spark, "alerts"), ALERT_FEED)
     return table.replace(alerts.alert_feed(read_table(spark, data_dir, "ticks"))).read()
 
 
+def signed_spike_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the volatility spikes of stored ticks into trend calls in which a fall is bearish.
+
+    The calls in the analytics history come from published spikes, which have lost the sign.
+    """
+    return alerts.spike_trends(read_table(spark, data_dir, "ticks"))
+
+
 def alerts_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every alert in context: the RSI and MACD state of its symbol when it fired."""
+    """Put every alert in context: the RSI and MACD state of its symbol when it fired.
+
+    The reading is the newest valid one at or before the alert's time, however old; ``age_ms``
+    tells. Alerts without one stay, with nulls.
+    """
     inbox = read_table(spark, data_dir, "alert_inbox")
     return alerts.with_current_reading(inbox, read_table(spark, data_dir, "indicator_inbox"))
 

@@ -1 +1 @@
-SELECT * FROM stored_prices
+SELECT * EXCLUDE (message_id) FROM stored_prices

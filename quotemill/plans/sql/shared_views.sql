@@ -208,7 +208,8 @@ stored_prices AS (
         TRY_CAST(written[2] AS DECIMAL(20, 8)) AS volume,
         TRY_CAST(written[3] AS DECIMAL(20, 8)) AS high_24h,
         TRY_CAST(written[4] AS DECIMAL(20, 8)) AS low_24h,
-        TRY_CAST(written[5] AS DECIMAL(10, 4)) AS change_24h
+        TRY_CAST(written[5] AS DECIMAL(10, 4)) AS change_24h,
+        message_id
     FROM (
         SELECT *,
             if(carries = 'tick', ['price', 'volume', 'high', 'low', 'price_change'],

@@ -6,8 +6,10 @@ Loaders of messages keep a receipt for each, with the reason if it was rejected,
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.symbols import has_symbol
 from quotemill.operators import history_rows
 from quotemill.operators.messages import on_topics
+from quotemill.operators.ranking import last_per_group
 from quotemill.session import work_folder
 from quotemill.sources.inputs import read_table, stream_table
 from quotemill.sources.tables import Table
@@ -20,7 +22,9 @@ def serving_store_job(
 ) -> DataFrame:
     """Load all topics into the serving store, and count its rows per table and symbol.
 
-    A store at ``output`` must have all its tables, unless the job is told to ``create`` them.
+    Prices and indicators are checked and upserted, anomalies appended. Refused messages and unknown
+    topics leave a receipt with the reason. A store at ``output`` must have all its tables, unless
+    the job is told to ``create`` them.
     """
     store = ServingStore(spark, output or work_folder(spark, "serving"))
     if create or not output:
@@ -34,7 +38,9 @@ def analytics_store_job(
 ) -> DataFrame:
     """Load all topics into the analytics history, and count its rows per topic, table and symbol.
 
-    Tables missing at ``output`` draw a warning, unless the job is told to ``create`` them.
+    Its five tables are append-only, stored by month and ordered by symbol and time. One message can
+    feed several, each as far as it has the figures. Tables missing at ``output`` draw a warning,
+    unless the job is told to ``create`` them.
     """
     store = AnalyticsStore(spark, output or work_folder(spark, "analytics"))
     if create or not output:
@@ -44,22 +50,49 @@ def analytics_store_job(
 
 
 def prices_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the keyed price table current from ticks and market data; the last message wins."""
+    """Keep the keyed price table current from ticks and market data; the last message wins.
+
+    One row per symbol, time and source. Figures are rounded to decimals from the text as written,
+    and zero means not known. A message that breaks a constraint never replaces a row.
+    """
     return _load(ServingStore, "prices", spark, data_dir, output).read().drop("message_id")
 
 
+def stored_latest_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Bring the keyed price table up to date, and give each symbol's newest row in it.
+
+    This is what callers see: checked, rounded to the table's decimals, and with polled coins.
+    """
+    prices = _load(ServingStore, "prices", spark, data_dir, output).read().where(has_symbol())
+    return last_per_group(prices, ["symbol"], ["event_time", "message_id"]).drop("message_id")
+
+
 def indicators_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the keyed indicator table current; the last message wins."""
+    """Keep the keyed indicator table current; the last message wins.
+
+    One row per symbol and time of processing, in exact decimals. A reading whose RSI is outside 0
+    to 100 is refused.
+    """
     return _load(ServingStore, "indicators", spark, data_dir, output).read().drop("message_id")
 
 
 def anomalies_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append alerts to the serving store with severity, description and the whole message."""
+    """Append alerts to the serving store with severity, description and the whole message.
+
+    One row per accepted message, however often it was delivered. Only a volatility spike is rated
+    high, whatever the sender said.
+    """
     return _load(ServingStore, "anomalies", spark, data_dir, output).read()
 
 
 def raw_prices_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append ticks and market data to the raw price history, repairing their time units."""
+    """Append ticks and market data to the raw price history, repairing their time units.
+
+    One row per accepted message. A clock above 1e12 counts milliseconds and any other seconds; an
+    unusable one gives way to the arrival time.
+    """
     table = _load(AnalyticsStore, "prices_raw", spark, data_dir, output)
     return table.read(with_partitions=True).drop("origin")
 
@@ -67,14 +100,22 @@ def raw_prices_load(spark: SparkSession, data_dir: str, output: str | None = Non
 def indicator_history_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append indicator messages to the analytics history, zeros and all."""
+    """Append indicator messages to the analytics history, zeros and all.
+
+    One row per accepted message, under the history's column names. Unlike in the serving store,
+    ranges are not checked and nothing is overwritten.
+    """
     return _load(AnalyticsStore, "indicator_history", spark, data_dir, output).read()
 
 
 def anomaly_history_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append alerts to the analytics history with a confidence score and a repaired time."""
+    """Append alerts to the analytics history with a confidence score and a repaired time.
+
+    One row per accepted message, with the whole message as ``metadata``. An alert that gives no
+    confidence gets 0.8.
+    """
     return _load(AnalyticsStore, "anomaly_history", spark, data_dir, output).read()
 
 
@@ -105,7 +146,10 @@ def market_trends_load(
 
 
 def latest_price_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep one row per symbol with its current price and volume as ticks arrive."""
+    """Keep one row per symbol with its current price and volume as ticks arrive.
+
+    Event time decides, so a late tick never replaces a newer one. Symbols that fall silent stay.
+    """
     job = LatestPrices(spark, output or work_folder(spark, "latest"))
     job.catch_up(history_rows.tick_quotes(stream_table(spark, data_dir, "ticks")))
     return job.latest.read().drop("origin_id")

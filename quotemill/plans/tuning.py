@@ -29,31 +29,51 @@ def approx_distinct_counts(
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feed's median and tail delivery delay per day."""
+    """Estimate each feed's median and tail delivery delay per day.
+
+    The delay runs from the sender's clock to the broker's. Quantiles are within 0.1% of the right
+    rank; count and maximum are exact.
+    """
     return estimates.delivery_delays(read_table(spark, data_dir, "ticks"))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well the fixed alert thresholds suit each symbol's usual changes."""
+    """Show how well the fixed alert thresholds suit each symbol's usual changes.
+
+    One row per symbol: estimated quantiles of its change sizes, and exact counts of those above
+    either threshold.
+    """
     return estimates.change_quantiles(read_table(spark, data_dir, "ticks"))
 
 
 def approx_hot_symbols(
     spark: SparkSession, data_dir: str, share: float = estimates.HOT_SHARE
 ) -> DataFrame:
-    """Find the symbols that dominate each broker partition."""
+    """Find the symbols that dominate each broker partition.
+
+    A symbol is listed with ``share`` or more of its partition's ticks. Such symbols limit what more
+    partitions can gain.
+    """
     return estimates.hot_symbols(read_table(spark, data_dir, "ticks"), share)
 
 
 def symbol_behaviour_clusters(
     spark: SparkSession, data_dir: str, classes: int = models.BEHAVIOUR_CLASSES
 ) -> DataFrame:
-    """Sort symbols into classes by activity and volatility, for alert settings per class."""
+    """Sort symbols into classes by activity and volatility, for alert settings per class.
+
+    k-means runs on three standardised traits: the logarithm of the tick count, the mean change size
+    and the share of spikes. The same input gives the same classes.
+    """
     return models.behaviour_classes(read_table(spark, data_dir, "ticks"), classes)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each symbol's volatility in the coming hour from that of its last."""
+    """Forecast each symbol's volatility in the coming hour from that of its last.
+
+    Volatility is the mean change size. Each symbol with ten or more pairs of adjacent hours gets
+    its own least-squares line.
+    """
     return models.volatility_forecasts(read_table(spark, data_dir, "ticks"))
 
 
@@ -73,6 +93,10 @@ def spike_early_warning(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def learned_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each symbol's own spike threshold and try it against the fixed one on the last day."""
+    """Learn each symbol's own spike threshold and try it against the fixed one on the last day.
+
+    The threshold lies three robust standard deviations above the median of the symbol's earlier
+    change sizes. With fewer than 20 of those it stays at 2.5.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     return models.learned_thresholds(ticks, newest(ticks))

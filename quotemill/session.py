@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HARMLESS_GROUP_SETTING = "spark.quotemill.harmlessGroupRows"
+FILES_PER_BATCH_SETTING = "spark.quotemill.filesPerBatch"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,6 +61,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialised(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed` for bulky rows: as Parquet they are compressed and prunable."""
+    path = work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

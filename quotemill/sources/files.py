@@ -39,7 +39,7 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """The name of a new hidden folder to write into. What is left in it is removed afterwards."""
+        """The name of a new hidden folder to write into, which is removed afterwards."""
         name = f"_staging-{uuid.uuid4().hex}"
         try:
             yield name

@@ -5,6 +5,7 @@ A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.session import FILES_PER_BATCH_SETTING
 from quotemill.sources.files import Folder, escape_glob
 
 SCHEMAS = {
@@ -45,18 +46,29 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. One without a declared schema is read with that of its files."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
+    return reader.parquet(_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def missing_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The declared columns that a table's files lack. They would silently be read as null."""
+    declared = read_table(spark, data_dir, name)
+    if not declared.inputFiles():
+        return []
+    found = spark.read.parquet(_path(data_dir, name)).columns
+    return [column for column in declared.columns if column not in found]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: the files there now, then each file that is added.
 
-    A micro-batch takes all waiting files, or the oldest ``files_per_batch`` of them.
+    A micro-batch takes all waiting files, or the oldest ``spark.quotemill.filesPerBatch`` of them.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless it is given a pattern.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{escape_glob(str(data_dir))}/{name}.parquet"

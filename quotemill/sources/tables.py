@@ -96,10 +96,11 @@ class Table(ABC):
     def read_near(
         self, rows: DataFrame, before: int = 0, after: int = 0, unless_from: str | None = None
     ) -> DataFrame:
-        """At least the stored rows from ``before`` seconds before to ``after`` after any of ``rows``.
+        """The stored rows close in time to any of ``rows``, and perhaps some in between.
 
-        Only those partitions are listed, and only that span of each is read. What the write
-        ``unless_from`` stored is left out, so that a retry does not meet its own rows.
+        Close means from ``before`` seconds earlier to ``after`` seconds later. Only those
+        partitions are listed, and only that span of each is read. What the write ``unless_from``
+        stored is left out, so that a retry does not meet its own rows.
         """
         if self.is_blank():
             return self._read([])
@@ -111,6 +112,12 @@ class Table(ABC):
         )
         return self._read(leaves).where(within or "false")
 
+    def superseded(self) -> list[str]:
+        """The paths of old versions, which a retention job may remove."""
+        everywhere = [self._any_partition]
+        old = set(self._leaves(everywhere)) - set(self._live_leaves(everywhere))
+        return [f"{self.folder.path}/{leaf}" for leaf in sorted(old)]
+
     @abstractmethod
     def _live_leaves(self, partitions: Collection[str]) -> Collection[str]:
         """The leaves that hold the current rows of the partitions."""
@@ -243,12 +250,6 @@ class KeyedTable(Table):
         """Whether any partition's current version comes from the write ``token``."""
         return token in map(self._token_of, self._live_leaves([self._any_partition]))
 
-    def superseded(self) -> list[str]:
-        """The paths of old versions, which a retention job may remove."""
-        everywhere = [self._any_partition]
-        old = set(self._leaves(everywhere)) - set(self._live_leaves(everywhere))
-        return [f"{self.folder.path}/{leaf}" for leaf in sorted(old)]
-
     def _live_leaves(self, partitions: Collection[str]) -> Collection[str]:
         return self._current(partitions).values()
 

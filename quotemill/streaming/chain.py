@@ -1,5 +1,6 @@
 """All jobs wired together, from raw feeds to the dashboard's panel."""
 
+from collections.abc import Collection, Iterator
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from quotemill.operators.dashboard import panel
 from quotemill.operators.serving import DEFAULT_HOURS
 from quotemill.session import in_parallel
 from quotemill.sources.brokers import Broker, FolderBroker
-from quotemill.sources.tables import KeyedTable, Layout
+from quotemill.sources.tables import KeyedTable, Layout, Table
 from quotemill.streaming.ingest import FeedIngest, PollIngest
 from quotemill.streaming.rollups import CandleRollup
 from quotemill.streaming.signals import LIVE, SignalProcessor, SignalSettings
@@ -19,10 +20,36 @@ from quotemill.streaming.stores import AnalyticsStore, ServingStore
 PANEL = Layout(
     """symbol string, price double, change_24h double, direction string, rsi double,
     rsi_state string, macd double, macd_state string, critical_alerts bigint""",
-    ("symbol",),
+    order=("symbol",),
 )
 
 
+class MarketStores:
+    """What the chain keeps for readers under its folder: both stores, the candles and the panel."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.serving = ServingStore(spark, f"{folder}/serving")
+        self.analytics = AnalyticsStore(spark, f"{folder}/analytics")
+        self.rollup = CandleRollup(spark, f"{folder}/rollup")
+        self.panel = KeyedTable(spark, f"{folder}/panel", PANEL)
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        """Every table by name."""
+        derived = {"candles": self.rollup.candles, "panel": self.panel}
+        return self.serving.tables | self.analytics.tables | derived
+
+    def rows(self, table: str) -> DataFrame:
+        """A table's rows with its partition columns, so that time ranges skip whole folders."""
+        return self.tables[table].read(with_partitions=True)
+
+    def refresh_panel(self, as_of: Instant, range_hours: int = DEFAULT_HOURS) -> DataFrame:
+        """Rebuild the table ``panel`` from the serving store and return it."""
+        store = self.serving
+        tables = store.price_rows(), store.reading_rows(), store.anomaly_rows()
+        return self.panel.replace(panel(*tables, as_of, range_hours)).read()
+
+
 class MarketChain:
     """Frames and polls to topics, topics to signals and both stores, the history to candles.
 
@@ -37,32 +64,34 @@ class MarketChain:
         feed_sources: DataFrame,
         broker: Broker | None = None,
         settings: SignalSettings = LIVE,
+        enabled_sources: Collection[str] | None = None,
     ):
         self.spark = spark
         self.topics = topics = settings.topics
         self.broker = broker = broker or FolderBroker(spark, f"{folder}/topics")
+        self.stores = MarketStores(spark, folder)
         self.feeds = FeedIngest(
-            spark, f"{folder}/feeds", broker, venue_symbols, feed_sources, topic=topics.prices
+            spark,
+            f"{folder}/feeds",
+            broker,
+            venue_symbols,
+            feed_sources,
+            enabled_sources,
+            topics.prices,
         )
         self.polls = PollIngest(spark, f"{folder}/polls", broker, topics.market_data)
         self.signals = SignalProcessor(spark, f"{folder}/signals", broker, settings)
-        self.serving = ServingStore(spark, f"{folder}/serving").create()
-        self.analytics = AnalyticsStore(spark, f"{folder}/analytics").create()
-        self.serving_loader = self.serving.loader(topics=topics)
-        self.analytics_loader = self.analytics.loader(topics=topics)
-        self.rollup = CandleRollup(spark, f"{folder}/rollup")
-        self.panel = KeyedTable(spark, f"{folder}/panel", PANEL)
+        self.serving_loader = self.stores.serving.create().loader(topics=topics)
+        self.analytics_loader = self.stores.analytics.create().loader(topics=topics)
 
-    def start(self, frames: DataFrame, polls: DataFrame, every: str) -> list[StreamingQuery]:
-        """Run all stages continuously."""
-        return [
-            self.feeds.start(frames, every=every),
-            self.polls.start(polls, every=every),
-            *self.signals.start(self.broker.subscribe(self.topics.prices), every),
-            self.serving_loader.start(self._all_topics(), every=every),
-            self.analytics_loader.start(self._all_topics(), every=every),
-            self.rollup.start(self.analytics.quotes(streaming=True), every=every),
-        ]
+    def start(self, frames: DataFrame, polls: DataFrame, every: str) -> Iterator[StreamingQuery]:
+        """Run all stages continuously. Each stream is handed over as soon as it has started."""
+        yield self.feeds.start(frames, every=every)
+        yield self.polls.start(polls, every=every)
+        yield from self.signals.start(self.broker.subscribe(self.topics.prices), every)
+        yield self.serving_loader.start(self._all_topics(), every=every)
+        yield self.analytics_loader.start(self._all_topics(), every=every)
+        yield self.stores.rollup.start(self._stored_quotes(), every=every)
 
     def catch_up(self, frames: DataFrame, polls: DataFrame) -> Self:
         """Take what has arrived through all stages, each after those that feed it."""
@@ -73,7 +102,7 @@ class MarketChain:
 
         def load_history_and_candles() -> None:
             self.analytics_loader.catch_up(self._all_topics())
-            self.rollup.catch_up(self.analytics.quotes(streaming=True))
+            self.stores.rollup.catch_up(self._stored_quotes())
 
         in_parallel(self.spark, produce_ticks_and_signals, lambda: self.polls.catch_up(polls))
         in_parallel(
@@ -83,11 +112,8 @@ class MarketChain:
         )
         return self
 
-    def refresh_panel(self, as_of: Instant, range_hours: int = DEFAULT_HOURS) -> DataFrame:
-        """Rebuild the table ``panel`` from the serving store and return it."""
-        store = self.serving
-        tables = store.price_rows(), store.reading_rows(), store.anomaly_rows()
-        return self.panel.replace(panel(*tables, as_of, range_hours)).read()
-
     def _all_topics(self) -> DataFrame:
         return self.broker.subscribe(*self.topics.names)
+
+    def _stored_quotes(self) -> DataFrame:
+        return self.stores.analytics.quotes(streaming=True)

@@ -107,7 +107,8 @@ class TopicProgress(StreamJob):
         readable, routed = F.col("readable"), F.col("routed")
         return (
             with_document(messages)
-            .withColumns({"readable": is_object(), "routed": F.col("topic").isin(*self.topics.names)})
+            .withColumn("readable", is_object())
+            .withColumn("routed", F.col("topic").isin(*self.topics.names))
             .groupBy("topic", "partition_no", "routed")
             .agg(
                 F.count("*").alias("deliveries"),

@@ -6,6 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.streaming.monitor import log_health
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in one folder.
@@ -34,6 +36,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
+            .queryName(self.folder)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
@@ -41,8 +44,10 @@ class StreamJob(ABC):
         )
 
     def catch_up(self, *streams: DataFrame) -> Self:
-        """Process everything that has arrived, then stop."""
-        self.start(*streams).awaitTermination()
+        """Process everything that has arrived, then stop and log how it went."""
+        query = self.start(*streams)
+        query.awaitTermination()
+        log_health(query)
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,13 +4,13 @@ Their state is the stored table itself, so there is no watermark behind which a
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import DAY, HOUR, MINUTE, floor_time, utc_date
+from quotemill.functions.times import HOUR, MINUTE, floor_time, utc_date
 from quotemill.operators.candles import (
     STORED_PERIODS,
     candles,
@@ -45,7 +45,8 @@ PRICE_AGGREGATES = Layout(
     "window_start",
 )
 CONTRIBUTIONS = Layout(
-    "tick_id bigint, symbol string, event_time timestamp, source string, price double, volume double",
+    """tick_id bigint, symbol string, event_time timestamp, source string, price double,
+    volume double""",
     ("symbol", "event_time"),
     BY_DAY,
 )
@@ -116,10 +117,10 @@ class DailyCandleMerge:
         return [date.fromisoformat(name) for name in self._marks.find("*")]
 
     def catch_up(self, ticks: DataFrame, through: date | None = None) -> Self:
-        """Apply the loads after the last finished one. Pass ``through`` to spare a day under way."""
+        """Apply the loads after the last finished one, up to the day ``through`` if given."""
         load = utc_date("arrived_at")
         if finished := self.finished_loads():
-            next_day = F.timestamp_seconds((F.unix_date(F.lit(finished[-1])).cast("bigint") + 1) * DAY)
+            next_day = datetime.combine(finished[-1] + timedelta(days=1), time.min, UTC)
             ticks = ticks.where(F.col("arrived_at") >= next_day)
         if through:
             ticks = ticks.where(load <= through)
@@ -132,4 +133,5 @@ class DailyCandleMerge:
 
 
 def _merge_loads(parts: DataFrame) -> DataFrame:
-    return merge_candles(parts, F.sum("loads").alias("loads"), F.max("last_load").alias("last_load"))
+    loads, last_load = F.sum("loads").alias("loads"), F.max("last_load").alias("last_load")
+    return merge_candles(parts, loads, last_load)

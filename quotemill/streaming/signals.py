@@ -1,6 +1,8 @@
 """The signal processor: indicators and alerts from a stream of ticks, published as JSON."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -209,10 +211,11 @@ class SignalProcessor:
             VolumeSpikeStream(spark, f"{folder}/volume", broker, settings),
         )
 
-    def start(self, messages: DataFrame, every: str) -> list[StreamingQuery]:
-        """Run all parts continuously."""
-        intake = self.intake.start(on_topics(messages, *self.intake.topics), every=every)
-        return [intake, *[job.start(self.ticks.stream(), every=every) for job in self.windowed]]
+    def start(self, messages: DataFrame, every: str) -> Iterator[StreamingQuery]:
+        """Run all parts continuously. Each stream is handed over as soon as it has started."""
+        yield self.intake.start(on_topics(messages, *self.intake.topics), every=every)
+        for job in self.windowed:
+            yield job.start(self.ticks.stream(), every=every)
 
     def catch_up(self, messages: DataFrame, final: bool = False) -> Self:
         """Process what has arrived. If that is ``final``, the open windows are emitted too."""
@@ -221,7 +224,7 @@ class SignalProcessor:
             (job.close_windows() if final else job).catch_up(self.ticks.stream())
 
         self.intake.catch_up(on_topics(messages, *self.intake.topics))
-        in_parallel(self.spark, *[lambda job=job: finish(job) for job in self.windowed])
+        in_parallel(self.spark, *[partial(finish, job) for job in self.windowed])
         return self
 
     def _alert(self, decoded: DataFrame, token: str) -> None:

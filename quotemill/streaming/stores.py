@@ -94,6 +94,11 @@ class Store:
         """The names of the tables that are not there."""
         return [name for name, table in self.tables.items() if not table.exists()]
 
+    def require_tables(self) -> None:
+        """Refuse to go on with an incomplete store."""
+        if missing := self.missing():
+            raise FileNotFoundError(f"the store at {self.path} lacks the tables {missing}")
+
     def _declare(self, kind: type[Table], name: str, layout: Layout) -> Table:
         self.tables[name] = kind(self.spark, f"{self.path}/{name}", layout)
         return self.tables[name]
@@ -114,8 +119,7 @@ class ServingStore(Store):
 
     def loader(self, *tables: str, topics: Topics = DEFAULT_TOPICS) -> MessageConsumer:
         """The consumer that loads the named tables, or all. It refuses an incomplete store."""
-        if missing := self.missing():
-            raise FileNotFoundError(f"the serving store at {self.path} lacks the tables {missing}")
+        self.require_tables()
         routes = {
             "prices": Route(
                 [topics.prices, topics.market_data],

@@ -27,8 +27,9 @@ JSON_FIGURES = [
     *("0.000000005", "0.000000004", "1.000000005", "2.5e-8", "100.5", "1e12", "1e400", "1000000"),
 ]
 JSON_CLOCKS = [
-    *(ABSENT, "null", "0", "-86400001", '"soon"', f'"{CLOCK_MS}"', f"{CLOCK_MS}.75", "1000000000000"),
-    *(f"{CLOCK_MS // 1000}.123", f"{CLOCK_MS * 1000}", "253402300799999", "253402300800000"),
+    *(ABSENT, "null", "0", "-86400001", '"soon"', f'"{CLOCK_MS}"', f"{CLOCK_MS}.75"),
+    *(f"{CLOCK_MS // 1000}.123", f"{CLOCK_MS * 1000}"),
+    *("1000000000000", "253402300799999", "253402300800000"),
 ]
 JSON_NAMES = [ABSENT, "null", '""', '" größe "', f'"{"N" * 20}"', f'"{"N" * 21}"', f'"{"N" * 51}"']
 NOT_OBJECTS = [None, "", " ", "null", "[1]", "12", "gateway down", '{"symbol":', "{'symbol':'A'}"]
@@ -169,7 +170,8 @@ def _frames() -> list[dict]:
     times = ["2025-02-28T23:00:00.123999Z", "2025-03-01T01:00:00+02:00", "2025-02-28T23:00:01"]
     quotes = [
         *({"c": ["5", "1"], "v": ["1", 2], "h": ["1", "6"], "l": ["1", "4"]}, {"c": [5]}),
-        *({"c": []}, {"c": None}, {"c": ["5"], "v": ["1"]}, {"c": ["5"], "h": None}, {"C": [5]}, []),
+        *({"c": []}, {"c": None}, {"c": ["5"], "v": ["1"]}, {"c": ["5"], "h": None}),
+        *({"C": [5]}, []),
     ]
     by_venue = {
         "alder": _variations(alder, list("cPv"), ["E"], ["s"]),
@@ -203,8 +205,8 @@ def _polls() -> list[dict]:
     answers += [(status, f"[{sound}]") for status in (None, 399, 400, 503)]
     answers += [(200, body) for body in (*NOT_OBJECTS, "[]", sound, f"[{sound}] and more")]
     return [
-        {"poll_id": no, "http_status": status, "body": body, "polled_at": at(no * 30.0007, hours=23)}
-        for no, (status, body) in enumerate(answers)
+        {"poll_id": no, "http_status": status, "body": it, "polled_at": at(no * 30.0007, hours=23)}
+        for no, (status, it) in enumerate(answers)
     ]
 
 

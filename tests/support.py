@@ -60,15 +60,14 @@ def tick(tick_id: int, seconds: float, price: float | None = 10.0, **changes) ->
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    """Depart from the defaults of some session settings for the length of a block."""
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in values:
+            spark.conf.unset(name)
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -114,6 +113,12 @@ def column_by(result: DataFrame, key: str, value: str) -> dict:
     return values
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints, without touching the output that threads share."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")

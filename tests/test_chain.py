@@ -1,17 +1,22 @@
-"""The whole chain, from raw frames and polls to the panel."""
+"""The whole chain, from raw frames and polls to the panel, and the questions put to its stores."""
 
 import json
+import logging
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from quotemill.operators import analytics, serving
+from quotemill import questions
+from quotemill.cli import main
+from quotemill.live import run_live
+from quotemill.operators.candles import ALLOWED_PERIODS
 from quotemill.plans.feeds import feeds_to_dashboard_job
-from quotemill.sources.inputs import read_table, stream_table
-from quotemill.streaming.chain import MarketChain
-from quotemill.streaming.signals import SignalSettings
+from quotemill.settings import DEFAULT_TOPICS
 from tests.odd_market import odd_market
 from tests.support import add_rows, at, column_by, rows_of, write_tables
 
+NOW = at(60)
 EXPECTED_PANEL = {
     "symbol": "AAAUSDT",
     "price": 50.0,
@@ -20,7 +25,6 @@ EXPECTED_PANEL = {
     "rsi": 100.0,
     "rsi_state": "Overbought",
     "macd_state": "Bullish",
-    "critical_alerts": 1,
 }
 
 
@@ -34,60 +38,128 @@ def ticker(frame_id: int, seconds: float, price: float, change: float = 0.5) ->
 FRAMES = [*(ticker(no, no / 2, 10 + no) for no in range(30)), ticker(30, 45, 50, change=-3)]
 
 
-@pytest.fixture
-def data_dir(tmp_path):
+def write_feeds(folder: Path, frames: list[dict]) -> str:
+    """The frames, and one poll with the coin BBB."""
     figures = ["current_price", "market_cap", "total_volume", "price_change_percentage_24h"]
     coin = {"id": "bbb", "symbol": "bbb", "name": "Bbb"} | dict.fromkeys(figures, 2)
     poll = {"poll_id": 1, "http_status": 200, "body": json.dumps([coin]), "polled_at": at(1)}
     sources = odd_market()["feed_sources"]
-    return write_tables(tmp_path, feed_frames=FRAMES[:12], market_polls=[poll], feed_sources=sources)
-
+    return write_tables(folder, feed_frames=frames, market_polls=[poll], feed_sources=sources)
 
-def open_chain(spark, data_dir: str) -> MarketChain:
-    listing, sources = (read_table(spark, data_dir, it) for it in ("venue_symbols", "feed_sources"))
-    settings = SignalSettings(replay=True)
-    return MarketChain(spark, f"{data_dir}/out", listing, sources, settings=settings)
 
-
-def assert_complete(panel) -> None:
+def assert_complete(panel, critical_alerts: int) -> None:
     traded, polled = rows_of(panel.orderBy("symbol").drop("macd"))
-    assert traded == EXPECTED_PANEL
+    assert traded == EXPECTED_PANEL | {"critical_alerts": critical_alerts}
     assert (polled["symbol"], polled["direction"], polled["rsi"]) == ("BBB", "up", None)
 
 
-def test_chain_resumes_with_its_windows_open_and_its_stores_answer(spark, data_dir, tmp_path):
-    early = feeds_to_dashboard_job(spark, data_dir, f"{data_dir}/out")
-    assert column_by(early, "symbol", "rsi") == {"AAAUSDT": None, "BBB": None}
-    add_rows(tmp_path, "feed_frames", FRAMES[12:])
-    assert_complete(feeds_to_dashboard_job(spark, data_dir, f"{data_dir}/out"))
-
-    chain, now = open_chain(spark, data_dir), at(60)
-    history = {name: it.read(with_partitions=True) for name, it in chain.analytics.tables.items()}
-    candles = chain.rollup.candles.read(with_partitions=True)
-    report = analytics.candle_report(candles, now)
-    assert column_by(report, "symbol", "price_change") == {"AAAUSDT": 40.0, "BBB": 0.0}
-    volatility = analytics.volatility_statistics(history["price_analytics"], candles, now)
-    assert column_by(volatility, "symbol", "data_points") == {"AAAUSDT": 34, "BBB": 4}
-    assert analytics.confident_trends(history["market_trends"], now).count() == 3
-    assert analytics.recent_indicators(history["indicator_history"], now).count() == 1
-    latest = analytics.current_quotes(chain.analytics.quotes())
-    assert column_by(latest, "symbol", "current_price") == {"AAAUSDT": 50.0, "BBB": 2.0}
-    summary = serving.summary(chain.serving.price_rows(), chain.serving.anomaly_rows(), now)
-    assert list(rows_of(summary)[0].values()) == [now, 2, 2, 2, ["BBB", "AAAUSDT"]]
-
-
-def test_chain_runs_continuously(spark, data_dir, tmp_path):
-    chain = open_chain(spark, data_dir)
-    inputs = [stream_table(spark, data_dir, name) for name in ("feed_frames", "market_polls")]
-    add_rows(tmp_path, "feed_frames", FRAMES[12:])
-    queries = chain.start(*inputs, every="1 second")
-    try:
+def values(result, column: str) -> list:
+    return [row[column] for row in rows_of(result)]
+
+
+@pytest.fixture(scope="module")
+def two_runs(spark, tmp_path_factory):
+    """The stores and both panels of a chain that stopped in the middle of a window."""
+    folder = tmp_path_factory.mktemp("chain")
+    data_dir, store_dir = write_feeds(folder, FRAMES[:12]), f"{folder}/stores"
+    early_rsi = column_by(feeds_to_dashboard_job(spark, data_dir, store_dir), "symbol", "rsi")
+    add_rows(folder, "feed_frames", FRAMES[12:])
+    return store_dir, early_rsi, feeds_to_dashboard_job(spark, data_dir, store_dir)
+
+
+@pytest.fixture
+def ask(spark, two_runs):
+    return lambda question, *given, **settings: question(spark, two_runs[0], *given, **settings)
+
+
+def test_chain_resumes_with_its_windows_open(two_runs):
+    _, early_rsi, panel = two_runs
+    assert early_rsi == {"AAAUSDT": None, "BBB": None}
+    assert_complete(panel, critical_alerts=1)
+
+
+def test_serving_store_answers(ask):
+    assert values(ask(questions.latest_prices), "price") == [50.0, 2.0]
+    assert values(ask(questions.latest_prices, [" bbb", "?"]), "price") == [2.0]
+    assert values(ask(questions.latest_prices, limit=1), "symbol") == ["AAAUSDT"]
+    history = ask(questions.price_history, "aaausdt", limit=3, as_of=NOW)
+    assert values(history, "price") == [50.0, 39.0, 38.0]
+    assert values(ask(questions.latest_indicators, "AAAUSDT"), "sma") == [32.5]
+    assert values(ask(questions.anomalies, as_of=NOW), "severity") == ["high", "medium"]
+    (summary,) = rows_of(ask(questions.market_summary, NOW))
+    assert list(summary.values()) == [NOW, 2, 2, 2, ["BBB", "AAAUSDT"]]
+
+
+def test_ranges_reach_back_from_the_present_by_default(ask):
+    assert ask(questions.price_history, "AAAUSDT").isEmpty()
+
+
+def test_analytics_store_answers(ask):
+    volatility = ask(questions.volatility, ["aaausdt", "bbb"], as_of=NOW)
+    assert values(volatility, "data_points") == [34, 4]
+    trends = ask(questions.trends, as_of=NOW)
+    assert values(trends, "trend_direction") == ["up", "bullish", "sideways"]
+    assert values(ask(questions.indicator_history, "AAAUSDT", as_of=NOW), "sma_20") == [32.5]
+
+
+@pytest.mark.parametrize("minutes", ALLOWED_PERIODS)
+def test_every_period_is_answered_whether_stored_or_not(ask, minutes):
+    (candle,) = rows_of(ask(questions.price_analytics, "AAAUSDT", minutes, as_of=NOW))
+    assert (candle["period_minutes"], candle["price_change"]) == (minutes, 40.0)
+    assert candle["avg_price"] == pytest.approx((sum(range(10, 40)) + 50) / 31)
+
+
+def test_questions_about_the_stores_themselves(ask):
+    sizes = column_by(ask(questions.table_sizes), "table", "row_count")
+    assert (sizes["prices"], sizes["candles"], sizes["anomaly_history"]) == (32, 6, 2)
+    loaded = ask(questions.loader_counts).where(f"topic = '{DEFAULT_TOPICS.prices}'")
+    assert column_by(loaded, "store", "processed") == {"serving": 31, "analytics": 31}
+    assert sorted(values(ask(questions.old_versions), "table")) == ["candles", "panel", "prices"]
+
+
+def test_command_line_answers_sql_as_json(spark, two_runs, capsys):
+    statement = """
+        SELECT last_update, price, (SELECT total_symbols FROM market_overview) AS symbols
+        FROM latest_prices JOIN prices USING (symbol) WHERE symbol = 'BBB'"""
+    main(["ask", "sql", two_runs[0], statement, "--as-of", NOW.isoformat(), "--json"], spark)
+    document = json.loads(capsys.readouterr().out)
+    assert document == {"last_update": "2025-02-28T00:00:01+00:00", "price": 2.0, "symbols": 2}
+
+
+def test_unanswerable_questions_are_refused(spark, ask, tmp_path):
+    with pytest.raises(FileNotFoundError, match="lacks the tables"):
+        questions.latest_prices(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="at most 20"):
+        ask(questions.volatility, ["AAA"] * 21)
+    with pytest.raises(ValueError, match="periods"):
+        ask(questions.price_analytics, "AAAUSDT", 10)
+
+
+def test_live_run_keeps_the_panel_current_and_logs_health(spark, tmp_path, monkeypatch, caplog):
+    def until_caught_up(queries, seconds):
         for query in queries:
             query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-    assert_complete(chain.refresh_panel(at(60)))
+        return True
+
+    monkeypatch.setattr("quotemill.live.keep_running", until_caught_up)
+    with caplog.at_level(logging.INFO, "quotemill"):
+        data_dir = write_feeds(tmp_path, FRAMES)
+        panel = run_live(spark, data_dir, f"{tmp_path}/stores", "1 second", refreshes=1)
+
+    # The spike lies more than a day before the present.
+    assert_complete(panel, critical_alerts=0)
+    streams = [record.args[0] for record in caplog.records if record.name.endswith("monitor")]
+    assert len(streams) == 8 and all(it.active and it.last_data_time for it in streams)
+    assert not spark.streams.active
+
+
+def test_live_run_stops_all_streams_when_one_fails(spark, tmp_path):
+    data_dir = write_feeds(tmp_path, [])
+    # Deliberately corrupted for the test.
+    (tmp_path / "market_polls.parquet" / "broken.parquet").write_bytes(b"not parquet")
+    with pytest.raises(StreamingQueryException, match="broken.parquet"):
+        run_live(spark, data_dir, f"{tmp_path}/stores", refresh_seconds=120, refreshes=1)
+    assert not spark.streams.active
 
 
 def test_chain_without_input_has_an_empty_panel(spark, empty_dir):

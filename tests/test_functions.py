@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.functions import clocks, times
-from quotemill.functions.payloads import DOCUMENT, Field, is_object, keys, with_document, with_fields
+from quotemill.functions.payloads import (
+    DOCUMENT,
+    Field,
+    is_object,
+    keys,
+    with_document,
+    with_fields,
+)
 from quotemill.functions.symbols import valid_entries
 from tests.support import column_by
 
@@ -51,7 +58,8 @@ def test_a_document_may_be_any_whole_json_value(check):
 
 def test_numbers_may_be_quoted_but_must_be_finite_and_plain(check):
     numeric = {"1": 1.0, "-2.5e-3": -0.0025, '"7.5"': 7.5, '" +.5 "': 0.5, '1, "x": 2': 2.0}
-    others = ["null", "true", "[1]", "1e999", '""', '"NaN"', '"Infinity"', '"1f"', '"0x1p3"', '"1,5"']
+    quoted = ['""', '"NaN"', '"Infinity"', '"1f"', '"0x1p3"', '"1,5"']
+    others = ["null", "true", "[1]", "1e999", *quoted]
     check(Field("x").number, as_field(numeric | dict.fromkeys(others)))
 
 

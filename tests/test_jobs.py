@@ -4,6 +4,7 @@ The broken frames and messages are made up for these tests.
 """
 
 import json
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -16,10 +17,14 @@ from quotemill.plans import candles as candle_plans
 from quotemill.plans import feeds as feed_plans
 from quotemill.plans import quality as quality_plans
 from quotemill.plans import serving as serving_plans
+from quotemill.session import FILES_PER_BATCH_SETTING
 from quotemill.settings import DEFAULT_TOPICS
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import stream_table
+from quotemill.streaming.monitor import health
+from quotemill.streaming.signals import SignalProcessor
 from quotemill.streaming.stores import AnalyticsStore, ServingStore
+from quotemill.streaming.trackers import TickDedup
 from tests.odd_market import odd_market
 from tests.support import (
     add_rows,
@@ -28,6 +33,7 @@ from tests.support import (
     column_by,
     frame,
     rows_of,
+    settings,
     tick,
     write_tables,
 )
@@ -78,6 +84,35 @@ def test_a_rejected_message_is_counted_and_never_replaces_a_price(spark, tmp_pat
     assert set(loader.counts().collect()) == {(DEFAULT_TOPICS.prices, 2, 1, 0), ("stray", 0, 0, 1)}
 
 
+def test_fault_report_agrees_with_what_the_consumers_refuse(spark, odd_dir, tmp_path):
+    broker = FolderBroker(spark, f"{tmp_path}/topics")
+    consumers = {
+        "signals": SignalProcessor(spark, f"{tmp_path}/signals", broker).intake,
+        "serving": ServingStore(spark, f"{tmp_path}/serving").create().loader(),
+        "analytics": AnalyticsStore(spark, f"{tmp_path}/analytics").create().loader(),
+    }
+    messages = stream_table(spark, odd_dir, "topic_messages")
+    refused = Counter(
+        (name, receipt["topic"], receipt["reason"])
+        for name, job in consumers.items()
+        for receipt in rows_of(job.catch_up(messages).rejects())
+        if receipt["reason"] != "unknown_topic"
+    )
+    report = rows_of(quality_plans.message_faults_by_consumer(spark, odd_dir))
+    assert {(it["consumer"], it["topic"], it["reason"]): it["messages"] for it in report} == refused
+    assert refused["serving", DEFAULT_TOPICS.anomalies, "alert_type_length"] == 1
+
+
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path):
+    for no in range(3):
+        add_rows(tmp_path, "ticks", [tick(no, 0)])
+    job = TickDedup(spark, f"{tmp_path}/job")
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        query = job.start(stream_table(spark, str(tmp_path), "ticks"))
+    query.awaitTermination()
+    assert (health(query).batches, job.kept.read().count()) == (3, 1)
+
+
 def test_daily_merge_finishes_an_interrupted_load_and_repeats_none(
     spark, odd_dir, tmp_path, monkeypatch
 ):
@@ -150,6 +185,13 @@ def test_a_missing_data_set_warns_by_default(spark, empty_dir):
         quality_plans.dataset_freshness(spark, empty_dir)
 
 
+def test_a_missing_column_warns_too(spark, tmp_path):
+    frame(spark, "ticks", [tick(1, 0)]).drop("price").write.parquet(f"{tmp_path}/ticks.parquet")
+    with pytest.warns(UserWarning) as caught:
+        quality_plans.dataset_freshness(spark, str(tmp_path))
+    assert "ticks lacks the columns ['price']" in [str(warning.message) for warning in caught]
+
+
 def test_typed_symbols_are_cleaned_and_malformed_ones_match_nothing(spark):
     ticks = frame(spark, "ticks", [tick(1, 0), tick(2, 0, symbol="B!"), tick(3, 0, symbol="CCC")])
     assert [it["tick_id"] for it in rows_of(serving.for_symbols(ticks, [" aaausdt", "B!"]))] == [1]

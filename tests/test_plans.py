@@ -1,17 +1,21 @@
 """Every plan against its SQL statement: on the sample market, on odd rows and on no rows."""
 
+import re
 from importlib.resources import files
 from itertools import product
+from pathlib import Path
 
 import pytest
 
 from quotemill.cli import all_plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*lacks the data sets")
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if (files("quotemill.plans") / f"sql/{name}.sql").is_file()]
+# Cross joins, Python that is called row by row, and windows without a partition.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ [AD]"
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +23,9 @@ def comparisons(run_ahead, spark, sample_dir, odd_dir, empty_dir):
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def compare(market: str, name: str) -> None:
-        assert_matches_sql(PLANS[name](spark, folders[market]), name, folders[market])
+        result = PLANS[name](spark, folders[market])
+        assert_matches_sql(result, name, folders[market])
+        assert not re.findall(UNSCALABLE_STEPS, physical_plan(result))
 
     return run_ahead(compare)
 
@@ -27,3 +33,21 @@ def comparisons(run_ahead, spark, sample_dir, odd_dir, empty_dir):
 @pytest.mark.parametrize(("market", "name"), list(product(["sample", "odd", "empty"], STATED)))
 def test_plan_returns_what_its_sql_states(comparisons, market, name):
     comparisons[market, name].result()
+
+
+def test_symbol_and_time_filters_reach_the_scan_which_reads_no_spare_column(spark, sample_dir):
+    plan = physical_plan(PLANS["price_analytics_report"](spark, sample_dir, [" luzequsdt"]))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    assert "EqualTo(symbol,LUZEQUSDT)" in pushed and "GreaterThanOrEqual(event_time" in pushed
+    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert re.findall(r"(\w+):", read) == ["tick_id", "symbol", "price", "volume", "event_time"]
+
+
+def test_payloads_are_parsed_once(spark, sample_dir):
+    for name in ("parse_tick_messages", "message_time_repair", "venue_symbol_usage"):
+        assert physical_plan(PLANS[name](spark, sample_dir)).count("parseJson(") == 1
+
+
+def test_readme_lists_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in readme] == []

@@ -81,7 +81,9 @@ def test_a_tick_out_of_order_never_revises_a_past_macd_hour(spark):
     assert column_by(hours, "hour_start", "prices_seen") == {at(7200): 2}
 
 
-def test_a_window_is_emitted_once_when_time_is_500_ms_past_it(spark, broker, arrive, tmp_path):
+def test_a_window_is_emitted_once_when_time_is_500_ms_past_it(
+    spark, broker, arrive, tmp_path, caplog
+):
     job = IndicatorStream(spark, str(tmp_path / "job"), broker)
 
     def averages_after(*ticks) -> list[float]:
@@ -93,6 +95,7 @@ def test_a_window_is_emitted_once_when_time_is_500_ms_past_it(spark, broker, arr
     assert averages_after(tick(4, 19, 4.0), tick(5, 20.5, 60.0)) == [3.0]
     job.close_windows(until=at(40.5))
     assert sorted(averages_after(tick(6, 2, 1000.0))) == [3.0, 7.0, 55.0]
+    assert caplog.text.count("late_groups=1") == 1
 
 
 def test_processor_publishes_whole_messages_and_reports_bad_ones(spark, broker, tmp_path):
@@ -102,12 +105,14 @@ def test_processor_publishes_whole_messages_and_reports_bad_ones(spark, broker,
         {"symbol": "AAA", "price": None},
     ]
     envelope = {"topic": DEFAULT_TOPICS.prices, "partition_no": 0, "arrived_at": at()}
-    sent = [envelope | {"message_id": no, "payload": json.dumps(it)} for no, it in enumerate(quotes)]
+    texts = map(json.dumps, quotes)
+    sent = [envelope | {"message_id": no, "payload": text} for no, text in enumerate(texts)]
     add_rows(tmp_path, "topic_messages", sent)
     job = SignalProcessor(spark, str(tmp_path / "job"), broker)
     job.catch_up(stream_table(spark, str(tmp_path), "topic_messages"), final=True)
 
-    signals = payloads(broker, DEFAULT_TOPICS.indicators) + payloads(broker, DEFAULT_TOPICS.anomalies)
+    signals = payloads(broker, DEFAULT_TOPICS.indicators)
+    signals += payloads(broker, DEFAULT_TOPICS.anomalies)
     for signal in signals:
         assert (signal.pop("symbol"), signal.pop("tick_id")) == ("AAA", 1)
         assert signal.pop("processed_at") > at().timestamp() * 1000
@@ -117,7 +122,8 @@ def test_processor_publishes_whole_messages_and_reports_bad_ones(spark, broker,
     window = {"current_price": 4, "price_count": 2, "window_start": 1000, "window_end": 2000}
     assert record == averages | bands | window
     fired = {"price": 4, "timestamp": 2000}
-    assert movement == fired | {"alert_type": "PRICE_MOVEMENT", "price_change": -3, "severity": "medium"}
+    assert movement.pop("severity") == "medium"
+    assert movement == fired | {"alert_type": "PRICE_MOVEMENT", "price_change": -3}
     assert spike == fired | {"alert_type": "VOLATILITY_SPIKE", "price_change": 3}
     volumes = {"volume": 3, "mean_volume": 2, "volume_ratio": 1.5}
     assert volume == volumes | {"alert_type": "VOLUME_SPIKE", "timestamp": 2000}
@@ -138,5 +144,5 @@ def test_each_symbol_closes_its_own_windows_and_drops_are_counted(spark, arrive,
 def test_a_backfill_replaces_the_one_before(spark, tmp_path, backfill):
     for symbol, seconds in (("OLD", 0), ("NEW", 10**7)):
         ticks = [tick(1, seconds, symbol=symbol, price_change=9.0)]
-        result = backfill(spark, write_tables(tmp_path / symbol, ticks=ticks), str(tmp_path / "out"))
+        result = backfill(spark, write_tables(tmp_path / symbol, ticks=ticks), f"{tmp_path}/out")
     assert {row["symbol"] for row in rows_of(result)} == {"NEW"}

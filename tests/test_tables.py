@@ -29,9 +29,10 @@ def test_append_stores_by_month_in_order_and_once_per_token(spark, ticks, tmp_pa
     table.append(ticks(*rows), "first").append(ticks(*rows), "first")
 
     assert column_by(table.read(), "tick_id", "note") == dict.fromkeys(range(60))
-    assert {it.name for it in Path(table.folder.path).iterdir()} == {"yyyymm=202502", "yyyymm=202503"}
+    months = {folder.name for folder in Path(table.folder.path).iterdir()}
+    assert months == {"yyyymm=202502", "yyyymm=202503"}
     for file in tmp_path.rglob("*.parquet"):
-        stored = [(it["symbol"], it["event_time"]) for it in pq.ParquetFile(file).read().to_pylist()]
+        stored = [(it["symbol"], it["event_time"]) for it in rows_of(pq.ParquetFile(file).read())]
         assert stored == sorted(stored)
 
 

@@ -66,7 +66,8 @@ def test_change_quantiles(spark, data_dir):
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     sql = """SELECT coalesce(day, 'all') AS span, count(*) AS tick_count,
-        count(DISTINCT symbol) AS symbols, count(DISTINCT (symbol, event_time, source)) AS price_keys
+        count(DISTINCT symbol) AS symbols,
+        count(DISTINCT (symbol, event_time, source)) AS price_keys
         FROM (SELECT *, event_time::DATE::VARCHAR AS day FROM ticks)
         WHERE symbol <> '' AND isfinite(price) AND price > 0 GROUP BY ROLLUP (day) ORDER BY span"""
     estimated = rows_of(tuning.approx_distinct_counts(spark, data_dir).orderBy("span"))
@@ -126,7 +127,8 @@ def test_classes_are_settled_and_repeatable(spark, sample_dir):
 
 def test_few_distinct_symbols_get_one_class_per_point(spark):
     changes = {"A": 1.0, "B": -1.0, "C": 3.0, "": 9.0, "D": float("nan")}
-    ticks = frame(spark, "ticks", [tick(0, 0, symbol=s, price_change=c) for s, c in changes.items()])
+    rows = [tick(0, 0, symbol=symbol, price_change=change) for symbol, change in changes.items()]
+    ticks = frame(spark, "ticks", rows)
     classes = column_by(models.behaviour_classes(ticks), "symbol", "cluster_no")
     assert classes == {"A": 0, "B": 0, "C": 1}
 
@@ -139,7 +141,8 @@ def area_under_curve(rows: list[dict], score: str) -> float:
 def test_warning_holds_up_on_the_last_day_and_its_model_is_saved(spark, sample_dir, tmp_path):
     scored = rows_of(tuning.spike_early_warning(spark, sample_dir, f"{tmp_path}/model"))
     sql = """WITH hours AS (
-            SELECT symbol, date_trunc('hour', event_time) AS hour_start, max(abs(price_change)) AS peak
+            SELECT symbol, date_trunc('hour', event_time) AS hour_start,
+                max(abs(price_change)) AS peak
             FROM ticks WHERE symbol <> '' AND isfinite(price_change) GROUP BY ALL)
         SELECT a.symbol, a.hour_start, a.peak, b.peak > 2.5 FROM hours AS a JOIN hours AS b
             ON a.symbol = b.symbol AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
@@ -159,10 +162,12 @@ def test_warning_uses_nothing_after_its_hour(spark, tmp_path):
     rng = random.Random(8)
     ticks = [tick(no, no * 1800, price_change=rng.gauss(0, 2)) for no in range(200)]
     cut = 75
-    altered = [it | {"price_change": 50.0} if it["event_time"] >= at(hours=cut + 1) else it for it in ticks]
+    later = at(hours=cut + 1)
+    altered = [it | {"price_change": 50.0} if it["event_time"] >= later else it for it in ticks]
+    folders = write_tables(tmp_path / "a", ticks=ticks), write_tables(tmp_path / "b", ticks=altered)
     scores = [
         column_by(tuning.spike_early_warning(spark, folder), "hour_start", "score")[at(hours=cut)]
-        for folder in (write_tables(tmp_path / "a", ticks=ticks), write_tables(tmp_path / "b", ticks=altered))
+        for folder in folders
     ]
     assert scores[0] == pytest.approx(scores[1])
 
