@@ -1,8 +1,9 @@
-"""General helpers for building column expressions."""
+"""General helpers for building column expressions and lining up columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -24,3 +25,8 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
 def all_true(conditions: Mapping[str, Column]) -> Column:
     """An array with the label of every condition that holds."""
     return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts together. Columns match by name, and those a part lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -8,6 +8,7 @@ variant and its fields are laid out as plain columns::
     rows.select(Field("symbol").text, Field("price").number)
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -144,12 +145,13 @@ def with_fields_by(rows: DataFrame, column: str, layouts: Mapping[str, Paths]) -
 
     A field that a row's layout lacks is absent.
     """
-    branches: dict[str, str] = {}
+    branches = defaultdict(str)
     for layout_no, paths in enumerate(layouts.values(), start=1):
         for name, path in paths.items():
-            branches[name] = f"{branches.get(name, '')} WHEN {layout_no} THEN {_getter(path)}"
+            branches[name] += f"WHEN {layout_no} THEN {_getter(path)} "
     rows = rows.withColumn("_layout", F.array_position(F.lit(list(layouts)), F.col(column)))
-    return _with_getters(rows, {name: f"CASE _layout{it} END" for name, it in branches.items()})
+    getters = {name: f"CASE _layout {cases}END" for name, cases in branches.items()}
+    return _with_getters(rows, getters)
 
 
 def evaluated_once(rows: DataFrame) -> DataFrame:
@@ -168,6 +170,7 @@ def json_object(*fields: ColumnOrName, keep_nulls: bool = True) -> Column:
 
 
 def _getter(path: str) -> str:
+    """SQL for the value at a path, with a blank for the type to read it as."""
     return f"try_variant_get({DOCUMENT}, '{path}', '{{type}}')"
 
 

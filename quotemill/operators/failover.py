@@ -23,8 +23,8 @@ def best_source_ticks(ticks: DataFrame, sources: DataFrame, seconds: int = MINUT
     """For each symbol and bucket, the usable ticks of the best enabled source that delivered."""
     columns = ["tick_id", "symbol", "event_time", "price", "source", "priority"]
     competing = _competing_ticks(ticks, sources, seconds).select(*columns, "bucket")
-    judged = with_group_value(competing, "best", _best_source(), ["bucket", "symbol"])
-    return judged.where("source = best.source").select(*columns)
+    contested = with_group_value(competing, "best", _best_source(), ["bucket", "symbol"])
+    return contested.where("source = best.source").select(*columns)
 
 
 def active_sources(ticks: DataFrame, sources: DataFrame, seconds: int = MINUTE) -> DataFrame:

@@ -22,7 +22,7 @@ from quotemill.functions.numbers import finite_or, is_finite, is_positive
 from quotemill.functions.payloads import Field, keys, with_document, with_fields, with_fields_by
 from quotemill.functions.symbols import has_symbol
 from quotemill.functions.times import HOUR, shifted
-from quotemill.operators.messages import accepted, judged
+from quotemill.operators.messages import accepted, with_first_fault
 from quotemill.operators.quotes import quoted_ticks
 from quotemill.operators.serving_rows import default_source
 from quotemill.settings import DEFAULT_TOPICS, Topics
@@ -112,7 +112,7 @@ def alert_trends(alerts: DataFrame) -> DataFrame:
     """A one-hour trend call for each alert. Only a volatility spike has a direction.
 
     A published spike gives the size of its change, which always reads as bullish. Alerts that
-    still have their ``signed_change`` are judged by that.
+    still have their ``signed_change`` are with_first_fault by that.
     """
     change = "signed_change" if "signed_change" in alerts.columns else "price_change"
     of_spike = F.when(is_positive(change), "bullish").otherwise("bearish")
@@ -160,7 +160,8 @@ def decode_quotes(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataF
         "bad_time": polled & ~clock.is_bare_number,
         **{f"bad_{figure.name}": figure.is_unsound for figure in figures},
     }
-    return judged(with_fields_by(with_document(messages), "topic", layouts), columns, faults)
+    rows = with_fields_by(with_document(messages), "topic", layouts)
+    return with_first_fault(rows, columns, faults)
 
 
 def decode_indicator_history(messages: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def decode_indicator_history(messages: DataFrame) -> DataFrame:
         **{f"bad_{figure.name}": figure.is_garbled for figure in figures},
     }
     paths = keys("symbol", "processed_at", "timestamp", **INDICATOR_HISTORY_NAMES)
-    return judged(with_fields(with_document(messages), paths), columns, faults)
+    return with_first_fault(with_fields(with_document(messages), paths), columns, faults)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
@@ -198,7 +199,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
         "bad_price_change": change.is_unsound,
     }
     paths = keys("symbol", "alert_type", "confidence", "price_change", "timestamp")
-    return judged(with_fields(with_document(messages), paths), columns, faults)
+    return with_first_fault(with_fields(with_document(messages), paths), columns, faults)
 
 
 def raw_prices_of(decoded_quotes: DataFrame) -> DataFrame:

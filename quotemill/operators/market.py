@@ -9,9 +9,8 @@ from quotemill.functions.times import HOUR, MINUTE, bucket_no, floor_time, shift
 from quotemill.operators.history_rows import TREND_HOURS, snapshot_direction, snapshot_quotes
 from quotemill.operators.quotes import TICK_ORDER, usable_ticks
 from quotemill.operators.ranking import last_per_group
-from quotemill.operators.scans import as_of_join, running
+from quotemill.operators.scans import as_of_join, running_total
 from quotemill.operators.serving import DEFAULT_HOURS
-from quotemill.operators.skew import BLOCK
 
 TOP_COINS = 10
 MATCH_TOLERANCE_SECONDS = 5 * MINUTE
@@ -31,8 +30,7 @@ def summary_history(prices: DataFrame, anomalies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_symbols"), F.count_if("debut").alias("new_symbols"))
         .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * HOUR))
     )
-    by_day = hours.withColumn(BLOCK, utc_date("hour_start"))
-    totals = running(by_day, "total_symbols", F.sum, F.col("new_symbols"), keys=[], order=["hour"])
+    totals = running_total(hours, "total_symbols", F.col("new_symbols"), "hour")
     counted_in = F.sequence("hour", F.col("hour") + (DEFAULT_HOURS - 1))
     trailing_anomalies = (
         anomalies.groupBy(hour)

@@ -27,7 +27,7 @@ ENVELOPE = ("message_id", "topic", "arrived_at")
 TICK_COLUMNS = ("symbol", *TICK_FIGURES, "event_ms", "source")
 
 
-def judged(
+def with_first_fault(
     rows: DataFrame, columns: Mapping[str, Column], faults: Mapping[str, Column]
 ) -> DataFrame:
     """The decoded ``columns`` and the first of ``faults`` that holds, which may refer to them.
@@ -83,7 +83,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
         "bad_number": F.isnotnull("bad_field"),
     }
     rows = with_fields(with_document(messages), keys("symbol", "source", *numbers))
-    return judged(rows, columns, faults)
+    return with_first_fault(rows, columns, faults)
 
 
 def parsed_ticks(messages: DataFrame) -> DataFrame:

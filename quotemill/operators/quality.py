@@ -61,6 +61,7 @@ def reconcile_stores(ticks: DataFrame) -> DataFrame:
     A quote is ``refused`` for its price, is the first of its key (``keyed``), or follows one with
     the same price (``resent``) or another (``corrected``).
     """
+    # A run is a stretch of consecutive quotes of one key. Each quote starts as a run of its own.
     runs = quoted_ticks(ticks).selectExpr(
         *PRICE_KEY,
         "price > 0 AS usable",
@@ -71,17 +72,18 @@ def reconcile_stores(ticks: DataFrame) -> DataFrame:
         "0L AS corrected",
     )
     if is_crowded(runs, PRICE_KEY):
-        runs = _join_runs(with_blocks(runs, TICK_ORDER), BLOCK)
+        runs = _joined_per_block(with_blocks(runs, TICK_ORDER))
     return (
-        _join_runs(runs)
+        _with_seams(runs)
         .groupBy("symbol", utc_date("event_time").alias("event_date"))
         .agg(
             F.expr("sum(quotes) AS appended"),
             F.expr("sum(if(usable, 0, quotes)) AS refused"),
-            F.expr("count_if(usable) AS keyed"),
-            F.expr("sum(if(usable, quotes - 1 - corrected, 0)) AS resent"),
-            F.expr("sum(if(usable, corrected, 0)) AS corrected"),
+            F.expr("count_if(usable AND changed IS NULL) AS keyed"),
+            F.expr("sum(if(usable, corrected, 0)) + count_if(usable AND changed) AS corrected"),
         )
+        .withColumn("resent", F.expr("appended - refused - keyed - corrected"))
+        .select("symbol", "event_date", "appended", "refused", "keyed", "resent", "corrected")
     )
 
 
@@ -98,13 +100,17 @@ def profile(rows: DataFrame, time: str) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, *split_by: str) -> DataFrame:
-    """Join consecutive runs of a key's quotes, counting a change of price at each seam."""
-    group = [*PRICE_KEY, "usable", *split_by]
-    price_before = F.lag("last_price").over(Window.partitionBy(*group).orderBy("tick_id"))
+def _with_seams(runs: DataFrame, *split_by: str) -> DataFrame:
+    """Add ``changed``: a run starts at another price than its key's last ended. Null at first."""
+    in_order = Window.partitionBy(*PRICE_KEY, "usable", *split_by).orderBy("tick_id")
+    return runs.withColumn("changed", F.col("first_price") != F.lag("last_price").over(in_order))
+
+
+def _joined_per_block(runs: DataFrame) -> DataFrame:
+    """Join a key's runs within each block, so that even a crowded key is left with few."""
     return (
-        runs.withColumn("changed", F.col("first_price") != price_before)
-        .groupBy(*group)
+        _with_seams(runs, BLOCK)
+        .groupBy(*PRICE_KEY, "usable", BLOCK)
         .agg(
             F.min("tick_id").alias("tick_id"),
             F.min_by("first_price", "tick_id").alias("first_price"),

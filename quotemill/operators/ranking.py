@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import ColumnOrName
-from quotemill.operators.scans import running
-from quotemill.operators.skew import BLOCK
+from quotemill.operators.scans import running_total
 from quotemill.session import shuffle_partitions
 
 
@@ -55,6 +54,5 @@ def top_overall(
 
 def number_alphabetically(rows: DataFrame, text: str, rank: str) -> DataFrame:
     """Number all rows from 1 in the code point order of the unique column ``text``."""
-    by_initials = rows.withColumn(BLOCK, F.substring(text, 1, 2))
-    numbered = running(by_initials, rank, F.sum, F.lit(1), keys=[], order=[text])
+    numbered = running_total(rows, rank, F.lit(1), text)
     return numbered.withColumn(rank, F.col(rank).cast("int"))

@@ -7,11 +7,13 @@ and pass one summary row per key from block to block.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import BLOCK, is_crowded, with_blocks
+from quotemill.session import checkpointed
 
 _PLACES = ("before", "after", "rows_after")
 # Within a lap of decayed_sums weights shrink by at most 1e-100; by 1e-324 a double is zero.
@@ -61,11 +63,9 @@ def running(
     """Add ``name``: ``value`` combined over the key's rows so far, in ``order``.
 
     ``combine`` is ``F.max``, ``F.min`` or ``F.sum``. Unless ``inclusive``, a row's own value is
-    left out. Rows that already have a :data:`BLOCK` keep it.
+    left out.
     """
-    if BLOCK not in rows.columns:
-        rows = with_blocks(rows, order)
-    rows = rows.withColumn(name, value)
+    rows = with_blocks(rows, order).withColumn(name, value)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -88,6 +88,20 @@ def running(
     )
 
 
+def running_total(rows: DataFrame, name: str, value: Column, order: str) -> DataFrame:
+    """Add ``name``: the whole numbers ``value`` summed over all rows so far along unique ``order``.
+
+    Here the blocks are the ranges of a distributed sort, so ``order`` may be text. The checkpoint
+    fixes those ranges, and one total per range is collected.
+    """
+    ranged = checkpointed(rows.repartitionByRange(order).withColumn(BLOCK, F.spark_partition_id()))
+    totals = dict(ranged.groupBy(BLOCK).agg(F.sum(value)).collect())
+    earlier_blocks = (totals.get(block, 0) for block in range(max(totals, default=0)))
+    carry = F.get(F.lit(list(accumulate(earlier_blocks, initial=0))), BLOCK)
+    in_block = F.sum(value).over(Window.partitionBy(BLOCK).orderBy(order))
+    return ranged.withColumn(name, carry + in_block).drop(BLOCK)
+
+
 def as_of_join(
     probes: DataFrame,
     facts: DataFrame,

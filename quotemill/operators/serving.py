@@ -9,12 +9,12 @@ first three functions here make them from the raw tables.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampType
 
+from quotemill.functions.columns import stacked
 from quotemill.functions.labels import alert_type_or_unknown, description, severity
 from quotemill.functions.numbers import reported
 from quotemill.functions.payloads import json_object
@@ -91,7 +91,8 @@ def for_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     if symbols is None:
         return rows
     entries = [tidy_entry(F.lit(symbol)) for symbol in symbols]
-    return rows.where(F.col("symbol").isin([F.when(is_valid_symbol(it), it) for it in entries]))
+    valid = [F.when(is_valid_symbol(entry), entry) for entry in entries]
+    return rows.where(F.col("symbol").isin(valid))
 
 
 def newest_prices(prices: DataFrame) -> DataFrame:
@@ -167,18 +168,23 @@ def anomaly_count(anomalies: DataFrame, as_of: Instant) -> DataFrame:
     return last_hours(anomalies, as_of, DEFAULT_HOURS).agg(F.count("*").alias("anomalies_24h"))
 
 
-def summary(prices: DataFrame, anomalies: DataFrame, as_of: Instant) -> DataFrame:
-    """The market in one record: symbols known and active, recent anomalies and top gainers."""
+def summary(
+    prices: DataFrame, anomalies: DataFrame, as_of: Instant, newest: DataFrame | None = None
+) -> DataFrame:
+    """The market in one record: symbols known and active, recent anomalies and top gainers.
+
+    If each symbol's ``newest`` price is at hand, only the last hour of ``prices`` is read.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("list_rank", "symbol")))
     gainers = movers(prices, as_of).where("side = 'gainer'")
     parts = [
-        symbol_counts(prices, as_of),
+        symbol_counts(prices if newest is None else newest, as_of),
         anomaly_count(anomalies, as_of),
         gainers.agg(in_order["symbol"].alias("top_gainers")),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.agg(
-        F.lit(as_of).alias("as_of"), *[F.max(name).alias(name) for name in stacked.columns]
+    figures = stacked(parts)
+    return figures.agg(
+        F.lit(as_of).alias("as_of"), *[F.max(name).alias(name) for name in figures.columns]
     )
 
 

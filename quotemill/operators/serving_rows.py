@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clocks import strict_time
 from quotemill.functions.labels import alert_type_or_unknown, description, severity
 from quotemill.functions.payloads import Field, keys, with_document, with_fields, with_fields_by
-from quotemill.operators.messages import judged
+from quotemill.operators.messages import with_first_fault
 from quotemill.settings import DEFAULT_TOPICS, POLL_SOURCE, UNKNOWN_SOURCE, Topics
 
 # Column types and length limits of the serving tables.
@@ -62,7 +62,8 @@ def decode_price_rows(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) -> D
         "price_not_positive": F.isnull("price") | (F.col("price") <= 0),
         "volume_negative": Field("volume").number < 0,
     }
-    return judged(with_fields_by(with_document(messages), "topic", layouts), columns, faults)
+    rows = with_fields_by(with_document(messages), "topic", layouts)
+    return with_first_fault(rows, columns, faults)
 
 
 def decode_indicator_rows(messages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def decode_indicator_rows(messages: DataFrame) -> DataFrame:
         "rsi_range": ~Field("rsi").number.between(0, 100),
     }
     paths = keys("symbol", "processed_at", *INDICATOR_FIGURES)
-    return judged(with_fields(with_document(messages), paths), columns, faults)
+    return with_first_fault(with_fields(with_document(messages), paths), columns, faults)
 
 
 def decode_anomaly_rows(messages: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def decode_anomaly_rows(messages: DataFrame) -> DataFrame:
         "alert_type_length": F.length("alert_type") > ALERT_TYPE_LIMIT,
     }
     paths = keys("symbol", "alert_type", "timestamp")
-    return judged(with_fields(with_document(messages), paths), columns, faults)
+    return with_first_fault(with_fields(with_document(messages), paths), columns, faults)
 
 
 def default_source(topics: Topics) -> Column:

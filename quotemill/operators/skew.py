@@ -58,15 +58,16 @@ def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     be null. The cuts are approximate quantiles. A single value that would fill several blocks,
     such as one timestamp on a third of the rows, is cut further along the tie-breaker.
     """
-    cuts = _cuts(rows, order)
-    crowded = _repeated_cuts(cuts[0])
+    cuts = _cuts(rows, order[0])
+    crowded = _repeated_cuts(cuts)
     just_after = [math.nextafter(cut, math.inf) for cut in crowded]
-    placed = _bucketize(rows, order[0], cuts[0] + just_after, "_major")
+    placed = _bucketize(rows, order[0], cuts + just_after, "_major")
     block = F.col("_major")
     if crowded and len(order) > 1:
-        placed = _bucketize(placed, order[1], cuts[1], "_minor")
-        minor = F.when(_as_double(rows, order[0]).isin(crowded), F.col("_minor")).otherwise(0)
-        block = block * (len(cuts[1]) + 1) + minor
+        in_crowd = _as_double(rows, order[0]).isin(crowded)
+        finer_cuts = _cuts(rows.where(in_crowd), order[1])
+        placed = _bucketize(placed, order[1], finer_cuts, "_minor")
+        block = block * _shares(rows) + F.when(in_crowd, F.col("_minor")).otherwise(0)
     return placed.select(*rows.columns, block.cast("bigint").alias(BLOCK))
 
 
@@ -107,11 +108,11 @@ def _as_double(rows: DataFrame, name: str) -> Column:
     return (F.unix_micros(name) if is_time else F.col(name)).cast("double")
 
 
-def _cuts(rows: DataFrame, names: Sequence[str]) -> list[list[float]]:
+def _cuts(rows: DataFrame, name: str) -> list[float]:
     blocks = _shares(rows)
     levels = [no / blocks for no in range(1, blocks)]
-    values = rows.select(*[_as_double(rows, name).alias(name) for name in names])
-    return values.approxQuantile(list(names), levels, 0.25 / blocks)
+    values = rows.select(_as_double(rows, name).alias(name))
+    return values.approxQuantile(name, levels, 0.25 / blocks)
 
 
 def _repeated_cuts(cuts: Sequence[float]) -> list[float]:

@@ -157,7 +157,7 @@ def _day_of(hour: str) -> Column:
 def _pages(requests: DataFrame, debuts: DataFrame) -> DataFrame:
     """The symbols that each request gets an answer for."""
     requests = requests.fillna({"row_limit": PAGE_ROWS}).where("row_limit > 0")
-    names_some = F.coalesce(F.exists(list_entries("symbols"), lambda it: it != ""), F.lit(False))
+    names_some = F.exists(list_entries("symbols"), lambda entry: entry != "").eqNullSafe(True)
     request = ["request_id", "requested_at", "row_limit"]
     named = (
         requests.where(names_some)

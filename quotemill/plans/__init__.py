@@ -14,5 +14,6 @@ def sql_statement(name: str) -> str:
     The statements are written for plainness, not speed. The tests compare each plan with its own.
     """
     folder = files(__name__) / "sql"
-    shared, body = ((folder / f"{it}.sql").read_text("utf-8") for it in ("shared_views", name))
+    shared = (folder / "shared_views.sql").read_text("utf-8")
+    body = (folder / f"{name}.sql").read_text("utf-8")
     return f"{shared}\nSELECT * FROM (\n{body})"

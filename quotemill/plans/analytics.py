@@ -9,7 +9,7 @@ from quotemill.operators.quotes import last_hours, newest, usable_ticks
 from quotemill.operators.serving import DEFAULT_HOURS, anomaly_rows, for_symbols
 from quotemill.session import work_folder
 from quotemill.sources.inputs import read_table, stream_table
-from quotemill.streaming.trackers import SnapshotDeviation
+from quotemill.streaming.deviations import SnapshotDeviation
 
 
 def price_analytics_report(
@@ -43,13 +43,20 @@ def volatility_analysis(
 def volatility_by_period(
     spark: SparkSession, data_dir: str, symbols: list[str] | None = None, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
-    """Summarise recent volatility per symbol and period, so that percent and money do not mix."""
+    """Summarise recent volatility per symbol and period, so that percent and money do not mix.
+
+    Period 1 holds the sizes of the quotes' 24-hour changes; periods 5, 60 and 1440 hold the
+    standard deviations of their candles' prices.
+    """
     points = _volatility_points(spark, data_dir, symbols, hours)
     return analytics.summarise_volatility(points, "symbol", "period_minutes")
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the newest price and volume of every traded pair and every polled coin."""
+    """Give the newest price and volume of every traded pair and every polled coin.
+
+    This is the history's view: a finite price of any sign counts, and a missing volume is 0.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     snapshots = read_table(spark, data_dir, "market_snapshots")
     return analytics.current_quotes(all_quotes(ticks, snapshots)).drop("origin_id")
@@ -138,7 +145,8 @@ def snapshot_price_deviation(
     tick revises the comparison.
     """
     job = SnapshotDeviation(spark, output or work_folder(spark, "deviations"))
-    job.catch_up(*(stream_table(spark, data_dir, it) for it in ("market_snapshots", "ticks")))
+    snapshots = stream_table(spark, data_dir, "market_snapshots")
+    job.catch_up(snapshots, stream_table(spark, data_dir, "ticks"))
     return job.deviations.read().drop("event_time", "tick_time").withColumnRenamed("symbol", "pair")
 
 

@@ -27,7 +27,8 @@ def feed_ingest_job(
     """
     output = output or work_folder(spark, "feeds")
     broker = FolderBroker(spark, f"{output}/topics")
-    listing, sources = (read_table(spark, data_dir, it) for it in ("venue_symbols", "feed_sources"))
+    listing = read_table(spark, data_dir, "venue_symbols")
+    sources = read_table(spark, data_dir, "feed_sources")
     job = FeedIngest(spark, output, broker, listing, sources, enabled_sources)
     job.catch_up(stream_table(spark, data_dir, "feed_frames"))
     return published_ticks(broker.read(job.topic))
@@ -62,7 +63,8 @@ def feeds_to_dashboard_job(
         read_table(spark, data_dir, "feed_sources"),
         settings=SignalSettings(replay=True),
     )
-    chain.catch_up(*(stream_table(spark, data_dir, it) for it in ("feed_frames", "market_polls")))
+    frames = stream_table(spark, data_dir, "feed_frames")
+    chain.catch_up(frames, stream_table(spark, data_dir, "market_polls"))
     as_of = newest(read_table(spark, data_dir, "feed_frames"), "received_at")
     return chain.stores.refresh_panel(as_of, range_hours)
 

@@ -12,7 +12,7 @@ from quotemill.settings import DEFAULT_TOPICS, LIVE_DISORDER_MS
 from quotemill.sources.inputs import has_table, missing_columns, read_table, stream_table
 from quotemill.sources.tables import KeyedTable, Layout
 from quotemill.streaming.consumer import TopicProgress
-from quotemill.streaming.trackers import TickDedup
+from quotemill.streaming.dedup import TickDedup
 
 # The data sets that the serving side needs, each with the column that tells how new it is.
 REQUIRED_DATASETS = {

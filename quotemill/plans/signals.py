@@ -1,4 +1,8 @@
-"""Indicators and alerts, live and recomputed from history."""
+"""Indicators and alerts, live and recomputed from history.
+
+A windowed job with an ``output`` folder leaves its last windows open for the next run, unless it
+is told that the input is ``final``. Without one it cannot be resumed, so it emits all windows.
+"""
 
 from collections.abc import Sequence
 
@@ -18,6 +22,9 @@ from quotemill.settings import (
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import read_table, stream_table
 from quotemill.sources.tables import BY_MONTH, KeyedTable, Layout
+from quotemill.streaming.closed_windows import ClosedWindows
+from quotemill.streaming.episodes import AlertEpisodes
+from quotemill.streaming.running_macd import RunningMacd
 from quotemill.streaming.signals import (
     IndicatorStream,
     PriceAlertStream,
@@ -29,21 +36,20 @@ from quotemill.streaming.signals import (
     published_indicators,
     signal_digest,
 )
-from quotemill.streaming.trackers import AlertEpisodes, ClosedWindows, RunningMacd
 
 INDICATOR_RECORDS = Layout(
     """symbol string, window_seconds int, bucket_start timestamp, sma double, ema double,
     rsi double, macd double, bollinger_upper double, bollinger_lower double, current_price double,
     price_count bigint, window_start timestamp, window_end timestamp""",
-    ("symbol", "window_seconds", "bucket_start"),
-    BY_MONTH,
-    "bucket_start",
+    order=("symbol", "window_seconds", "bucket_start"),
+    partitions=BY_MONTH,
+    time="bucket_start",
 )
 ALERT_FEED = Layout(
     """alert_type string, tick_id bigint, symbol string, event_time timestamp, price_change double,
     volume_ratio double, severity string""",
-    ("symbol", "event_time"),
-    BY_MONTH,
+    order=("symbol", "event_time"),
+    partitions=BY_MONTH,
 )
 
 
@@ -55,41 +61,43 @@ def signal_stream_job(
     indicator_topic: str = DEFAULT_TOPICS.indicators,
     alert_topic: str = DEFAULT_TOPICS.anomalies,
     disorder_ms: int | None = None,
-    final: bool = True,
+    final: bool = False,
 ) -> DataFrame:
     """Parse tick messages and publish their indicators and all three kinds of alert.
 
     Returns one row per published message. By default no tick counts as late; give ``disorder_ms``
-    (500 suits live feeds) to close windows as time passes. Unless the input is ``final``, open
-    windows wait for the next run.
+    (500 suits live feeds) to close windows as time passes. Open windows wait at ``output`` for the
+    next run, unless the input is ``final``.
     """
-    output = output or work_folder(spark, "signals")
-    broker = FolderBroker(spark, f"{output}/topics")
+    folder = output or work_folder(spark, "signals")
+    broker = FolderBroker(spark, f"{folder}/topics")
     topics = Topics(prices=source_topic, indicators=indicator_topic, anomalies=alert_topic)
-    job = SignalProcessor(spark, output, broker, SignalSettings(topics, disorder_ms=disorder_ms))
-    job.catch_up(stream_table(spark, data_dir, "topic_messages"), final)
+    job = SignalProcessor(spark, folder, broker, SignalSettings(topics, disorder_ms=disorder_ms))
+    job.catch_up(stream_table(spark, data_dir, "topic_messages"), final=final or not output)
     return signal_digest(broker.read(indicator_topic, alert_topic))
 
 
 def indicator_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = True
+    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = False
 ) -> DataFrame:
     """Publish SMA, EMA, RSI, MACD and Bollinger bands per symbol and 20-second window.
 
-    A window is published once, when event time is 500 ms past its end. Unless the input is
-    ``final``, open windows wait for the next run. Returns the records as read back from the topic.
+    A window is published once, when event time is 500 ms past its end. Open windows wait at
+    ``output`` for the next run, unless the input is ``final``. Returns the records as read back
+    from the topic.
     """
     broker = _run_windows(IndicatorStream, spark, data_dir, output, final)
     return published_indicators(broker.read(DEFAULT_TOPICS.indicators))
 
 
 def volume_spike_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = True
+    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = False
 ) -> DataFrame:
     """Publish an alert when a symbol's last volume in 30 seconds stands out against the mean.
 
-    It must be above 1.2 times the mean of the window's positive volumes. A window is judged once,
-    500 ms after its end. Unless the input is ``final``, open windows wait for the next run.
+    It must be above 1.2 times the mean of the window's positive volumes. A window is checked once,
+    500 ms after its end. Open windows wait at ``output`` for the next run, unless the input is
+    ``final``.
     """
     broker = _run_windows(VolumeSpikeStream, spark, data_dir, output, final)
     return published_alerts(broker.read(DEFAULT_TOPICS.anomalies)).select(
@@ -205,10 +213,9 @@ def _run_windows(
     final: bool,
 ) -> FolderBroker:
     """Stream the ticks through a windowed job. Decoded ticks have sound clocks, so all count."""
-    output = output or work_folder(spark, "signals")
-    broker = FolderBroker(spark, f"{output}/topics")
-    job = kind(spark, output, broker, SignalSettings(max_lead_seconds=None))
-    if final:
-        job.close_windows()
-    job.catch_up(stream_table(spark, data_dir, "ticks"))
+    folder = output or work_folder(spark, "signals")
+    broker = FolderBroker(spark, f"{folder}/topics")
+    job = kind(spark, folder, broker, SignalSettings(max_lead_seconds=None))
+    run = job.drain if final or not output else job.catch_up
+    run(stream_table(spark, data_dir, "ticks"))
     return broker

@@ -4,17 +4,19 @@ Loaders of messages keep a receipt for each, with the reason if it was rejected,
 ``<output>/loaders``.
 """
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.symbols import has_symbol
 from quotemill.operators import history_rows
 from quotemill.operators.messages import on_topics
-from quotemill.operators.ranking import last_per_group
 from quotemill.session import work_folder
 from quotemill.sources.inputs import read_table, stream_table
-from quotemill.sources.tables import Table
+from quotemill.streaming.latest import LatestPrices
 from quotemill.streaming.stores import AnalyticsStore, ServingStore
-from quotemill.streaming.trackers import LatestPrices
+
+AnyStore = TypeVar("AnyStore", ServingStore, AnalyticsStore)
 
 
 def serving_store_job(
@@ -55,7 +57,8 @@ def prices_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     One row per symbol, time and source. Figures are rounded to decimals from the text as written,
     and zero means not known. A message that breaks a constraint never replaces a row.
     """
-    return _load(ServingStore, "prices", spark, data_dir, output).read().drop("message_id")
+    store = _load(ServingStore, "prices", spark, data_dir, output)
+    return store.prices.read().drop("message_id")
 
 
 def stored_latest_prices(
@@ -65,8 +68,8 @@ def stored_latest_prices(
 
     This is what callers see: checked, rounded to the table's decimals, and with polled coins.
     """
-    prices = _load(ServingStore, "prices", spark, data_dir, output).read().where(has_symbol())
-    return last_per_group(prices, ["symbol"], ["event_time", "message_id"]).drop("message_id")
+    store = _load(ServingStore, "prices", spark, data_dir, output)
+    return store.newest_prices.read().where(has_symbol()).drop("message_id")
 
 
 def indicators_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,7 +78,8 @@ def indicators_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     One row per symbol and time of processing, in exact decimals. A reading whose RSI is outside 0
     to 100 is refused.
     """
-    return _load(ServingStore, "indicators", spark, data_dir, output).read().drop("message_id")
+    store = _load(ServingStore, "indicators", spark, data_dir, output)
+    return store.indicators.read().drop("message_id")
 
 
 def anomalies_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,7 +88,8 @@ def anomalies_append(spark: SparkSession, data_dir: str, output: str | None = No
     One row per accepted message, however often it was delivered. Only a volatility spike is rated
     high, whatever the sender said.
     """
-    return _load(ServingStore, "anomalies", spark, data_dir, output).read()
+    store = _load(ServingStore, "anomalies", spark, data_dir, output)
+    return store.anomalies.read()
 
 
 def raw_prices_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,8 +98,8 @@ def raw_prices_load(spark: SparkSession, data_dir: str, output: str | None = Non
     One row per accepted message. A clock above 1e12 counts milliseconds and any other seconds; an
     unusable one gives way to the arrival time.
     """
-    table = _load(AnalyticsStore, "prices_raw", spark, data_dir, output)
-    return table.read(with_partitions=True).drop("origin")
+    store = _load(AnalyticsStore, "prices_raw", spark, data_dir, output)
+    return store.prices_raw.read(with_partitions=True).drop("origin")
 
 
 def indicator_history_load(
@@ -105,7 +110,8 @@ def indicator_history_load(
     One row per accepted message, under the history's column names. Unlike in the serving store,
     ranges are not checked and nothing is overwritten.
     """
-    return _load(AnalyticsStore, "indicator_history", spark, data_dir, output).read()
+    store = _load(AnalyticsStore, "indicator_history", spark, data_dir, output)
+    return store.indicator_history.read()
 
 
 def anomaly_history_load(
@@ -116,7 +122,8 @@ def anomaly_history_load(
     One row per accepted message, with the whole message as ``metadata``. An alert that gives no
     confidence gets 0.8.
     """
-    return _load(AnalyticsStore, "anomaly_history", spark, data_dir, output).read()
+    store = _load(AnalyticsStore, "anomaly_history", spark, data_dir, output)
+    return store.anomaly_history.read()
 
 
 def quote_analytics_load(
@@ -126,7 +133,8 @@ def quote_analytics_load(
 
     A load that is repeated under the same ``load_id`` adds nothing twice.
     """
-    ticks, snapshots = (read_table(spark, data_dir, it) for it in ("ticks", "market_snapshots"))
+    ticks = read_table(spark, data_dir, "ticks")
+    snapshots = read_table(spark, data_dir, "market_snapshots")
     rows = history_rows.quote_analytics(history_rows.all_quotes(ticks, snapshots))
     store = AnalyticsStore(spark, output or work_folder(spark, "analytics"))
     return store.price_analytics.append(rows, load_id).read()
@@ -156,14 +164,10 @@ def latest_price_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _load(
-    kind: type[ServingStore | AnalyticsStore],
-    table: str,
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-) -> Table:
+    kind: type[AnyStore], table: str, spark: SparkSession, data_dir: str, output: str | None
+) -> AnyStore:
     """Load one table from a subscription to just the topics that feed it."""
     store = kind(spark, output or work_folder(spark, table)).create()
     loader = store.loader(table)
     loader.catch_up(on_topics(stream_table(spark, data_dir, "topic_messages"), *loader.topics))
-    return store.tables[table]
+    return store

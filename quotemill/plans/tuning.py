@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import HOUR, floor_time
-from quotemill.operators import estimates, models
+from quotemill.operators import behaviour, estimates, forecasts, thresholds
 from quotemill.operators.quotes import hours_before, newest
 from quotemill.session import checkpointed, work_folder
 from quotemill.sources.inputs import read_table
@@ -58,14 +58,14 @@ def approx_hot_symbols(
 
 
 def symbol_behaviour_clusters(
-    spark: SparkSession, data_dir: str, classes: int = models.BEHAVIOUR_CLASSES
+    spark: SparkSession, data_dir: str, classes: int = behaviour.BEHAVIOUR_CLASSES
 ) -> DataFrame:
     """Sort symbols into classes by activity and volatility, for alert settings per class.
 
     k-means runs on three standardised traits: the logarithm of the tick count, the mean change size
     and the share of spikes. The same input gives the same classes.
     """
-    return models.behaviour_classes(read_table(spark, data_dir, "ticks"), classes)
+    return behaviour.behaviour_classes(read_table(spark, data_dir, "ticks"), classes)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Volatility is the mean change size. Each symbol with ten or more pairs of adjacent hours gets
     its own least-squares line.
     """
-    return models.volatility_forecasts(read_table(spark, data_dir, "ticks"))
+    return forecasts.volatility_forecasts(read_table(spark, data_dir, "ticks"))
 
 
 def spike_early_warning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,12 +83,12 @@ def spike_early_warning(spark: SparkSession, data_dir: str, output: str | None =
     The model is saved to the new folder ``output``.
     """
     ticks = read_table(spark, data_dir, "ticks")
-    cut = hours_before(floor_time(newest(ticks), HOUR), models.TEST_HOURS)
-    examples = checkpointed(models.spike_examples(ticks).where(F.isnotnull("spiked")))
+    cut = hours_before(floor_time(newest(ticks), HOUR), forecasts.TEST_HOURS)
+    examples = checkpointed(forecasts.spike_examples(ticks).where(F.isnotnull("spiked")))
     # An example's outcome lies in the following hour, which must end before the cut as well.
-    model = models.fit_spike_model(examples.where(F.col("hour_start") < hours_before(cut, 1)))
+    model = forecasts.fit_spike_model(examples.where(F.col("hour_start") < hours_before(cut, 1)))
     model.save(output or work_folder(spark, "spike-model"))
-    scored = models.score_spikes(model, examples.where(F.col("hour_start") >= cut))
+    scored = forecasts.score_spikes(model, examples.where(F.col("hour_start") >= cut))
     return scored.select("symbol", "hour_start", "peak_change", "spiked", "score")
 
 
@@ -99,4 +99,4 @@ def learned_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     change sizes. With fewer than 20 of those it stays at 2.5.
     """
     ticks = read_table(spark, data_dir, "ticks")
-    return models.learned_thresholds(ticks, newest(ticks))
+    return thresholds.learned_thresholds(ticks, newest(ticks))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators import analytics, serving
+from quotemill.operators import analytics, dashboard, serving
 from quotemill.operators.candles import STORED_PERIODS, candles, check_periods, merged_into_period
 from quotemill.operators.quality import profile
 from quotemill.operators.quotes import last_hours
@@ -23,9 +23,8 @@ def latest_prices(
     spark: SparkSession, store_dir: str, symbols: list[str] | None = None, limit: int = PAGE_ROWS
 ) -> DataFrame:
     """The newest price of the given symbols, or of all, in symbol order."""
-    prices = for_symbols(_open(spark, store_dir).serving.price_rows(), symbols)
-    newest = serving.newest_prices(prices).select("symbol", *serving.PRICE_COLUMNS)
-    return newest.orderBy("symbol").limit(limit)
+    newest = for_symbols(_open(spark, store_dir).serving.price_rows(newest_only=True), symbols)
+    return newest.select("symbol", *serving.PRICE_COLUMNS).orderBy("symbol").limit(limit)
 
 
 def price_history(
@@ -45,7 +44,7 @@ def price_history(
 
 def latest_indicators(spark: SparkSession, store_dir: str, symbol: str) -> DataFrame:
     """A symbol's newest indicator reading, if it has any."""
-    readings = _open(spark, store_dir).serving.reading_rows()
+    readings = _open(spark, store_dir).serving.reading_rows(newest_only=True)
     return serving.newest_readings(for_symbols(readings, [symbol]))
 
 
@@ -65,7 +64,8 @@ def anomalies(
 def market_summary(spark: SparkSession, store_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The market in one record: symbols known and active, recent anomalies and top gainers."""
     store = _open(spark, store_dir).serving
-    return serving.summary(store.price_rows(), store.anomaly_rows(), _or_now(as_of))
+    newest = store.price_rows(newest_only=True)
+    return serving.summary(store.price_rows(), store.anomaly_rows(), _or_now(as_of), newest)
 
 
 def price_analytics(
@@ -92,6 +92,20 @@ def price_analytics(
     return analytics.candle_report(built, as_of, period_minutes, hours).orderBy("list_rank")
 
 
+def chart(
+    spark: SparkSession,
+    store_dir: str,
+    symbol: str,
+    range_hours: int = DEFAULT_HOURS,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """The points of a symbol's price line over the last 6, 24 or 168 hours, oldest first."""
+    dashboard.check_range(range_hours)
+    minutes = dashboard.CHART_PERIODS[range_hours]
+    report = price_analytics(spark, store_dir, symbol, minutes, range_hours, as_of)
+    return dashboard.chart_points(report, "symbol").orderBy("point_time")
+
+
 def trends(
     spark: SparkSession,
     store_dir: str,

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows each micro-batch down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps open windows off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,6 +80,12 @@ def harmless_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HARMLESS_GROUP_SETTING, "250000"))
 
 
+def files_per_batch(spark: SparkSession) -> int | None:
+    """The most input files that one micro-batch may take, or None for all that are waiting."""
+    limit = spark.conf.get(FILES_PER_BATCH_SETTING, None)
+    return int(limit) if limit else None
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores if they come in fewer partitions, as from a narrow topic."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

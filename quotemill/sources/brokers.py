@@ -17,7 +17,6 @@ from quotemill.sources.inputs import SCHEMAS
 from quotemill.sources.tables import AppendTable, Layout
 
 TOPIC_PARTITIONS = 3
-_PART_BITS = 20
 
 # Kafka producer settings: wait for all replicas, and send small compressed batches.
 PRODUCER_OPTIONS = {
@@ -29,9 +28,12 @@ PRODUCER_OPTIONS = {
 }
 
 
-def derived_id(parent: ColumnOrName, part: Column) -> Column:
-    """An id for one of several messages made from one row. It rises with the row's id."""
-    return F.shiftleft(parent, _PART_BITS) + part
+def derived_id(parent: ColumnOrName, part: Column, part_bits: int = 20) -> Column:
+    """An id for one of several messages made from one row.
+
+    It rises with the row's id as long as that fits in the bits which ``part`` leaves free.
+    """
+    return F.shiftleft(parent, part_bits) + part
 
 
 def payload_fields(messages: DataFrame, fields: str, *beside: str) -> DataFrame:
@@ -119,7 +121,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages. Offset and partition identify one in its topic."""
     return records.select(
-        derived_id("offset", F.col("partition")).alias("message_id"),
+        derived_id("offset", F.col("partition"), part_bits=14).alias("message_id"),
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("key").cast("string").alias("message_key"),

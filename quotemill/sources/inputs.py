@@ -5,7 +5,7 @@ A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.session import FILES_PER_BATCH_SETTING
+from quotemill.session import files_per_batch
 from quotemill.sources.files import Folder, escape_glob
 
 SCHEMAS = {
@@ -64,8 +64,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A micro-batch takes all waiting files, or the oldest ``spark.quotemill.filesPerBatch`` of them.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if limit := files_per_batch(spark):
+        reader = reader.option("maxFilesPerTrigger", limit)
     # The file source insists on a folder unless it is given a pattern.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
 

@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -29,18 +29,26 @@ from quotemill.sources.files import Folder, escape_glob
 
 BY_MONTH = ("yyyymm",)
 BY_DAY = ("yyyymm", "day")
+# Up to this many rows are broadcast, as two hashes each, to look for their neighbours in a table.
+BROADCAST_PROBE_ROWS = 1_000_000
+
 _PARTITION_VALUES = {"yyyymm": month_number, "day": day_of_month}
 _VERSION = re.compile(r"(?P<partition>.*)version=(?P<number>\d+)_(?P<token>.+)")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the order of rows in its files, and its partitions along ``time``."""
+    """A table's columns, the order of rows in its files, and its partitions along ``time``.
+
+    Rows are normally ``rebalanced`` into few large files per partition. For rows that already come
+    in about the order of their time, that shuffle can be spared.
+    """
 
     columns: str
     order: tuple[str, ...] = ()
     partitions: tuple[str, ...] = ()
     time: str = "event_time"
+    rebalanced: bool = True
 
     @property
     def cluster(self) -> tuple[str, ...]:
@@ -50,13 +58,12 @@ class Layout:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a schema: its columns in its order and types, absent ones null."""
-    sources = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *[
-            f"CAST({sources.get(it.name, 'NULL')} AS {it.dataType.simpleString()}) AS `{it.name}`"
-            for it in schema
-        ]
-    )
+
+    def fitted(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name in rows.columns else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(fitted, schema))
 
 
 def new_token() -> str:
@@ -94,23 +101,33 @@ class Table(ABC):
         return self._read(self._live_leaves([self._any_partition]), with_partitions)
 
     def read_near(
-        self, rows: DataFrame, before: int = 0, after: int = 0, unless_from: str | None = None
+        self,
+        rows: DataFrame,
+        same: Sequence[str],
+        before: int = 0,
+        after: int = 0,
+        unless_from: str | None = None,
     ) -> DataFrame:
-        """The stored rows close in time to any of ``rows``, and perhaps some in between.
+        """The stored rows that are near one of ``rows``, and perhaps some others.
 
-        Close means from ``before`` seconds earlier to ``after`` seconds later. Only those
-        partitions are listed, and only that span of each is read. What the write ``unless_from``
-        stored is left out, so that a retry does not meet its own rows.
+        Near means equal in the columns ``same``, and from ``before`` seconds earlier to ``after``
+        seconds later. Only the partitions in reach are listed, and only that span of each is read.
+        What the write ``unless_from`` stored is left out, so that a retry does not meet its rows.
         """
         if self.is_blank():
             return self._read([])
         spans = self._spans(rows, before, after)
         leaves = [leaf for leaf in self._live_leaves(spans) if self._token_of(leaf) != unless_from]
+        if not leaves:
+            return self._read([])
         within = " OR ".join(
             f"{self.layout.time} BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-            for start, end in spans.values()
+            for start, end, _ in spans.values()
         )
-        return self._read(leaves).where(within or "false")
+        stored = self._read(leaves).where(within)
+        if sum(span.rows for span in spans.values()) > BROADCAST_PROBE_ROWS:
+            return stored
+        return self._sharing_a_cell(stored, rows, same, before, after)
 
     def superseded(self) -> list[str]:
         """The paths of old versions, which a retention job may remove."""
@@ -129,8 +146,11 @@ class Table(ABC):
     def _partition_values(self) -> dict[str, Column]:
         return {name: _PARTITION_VALUES[name](self.layout.time) for name in self.layout.partitions}
 
-    def _spans(self, rows: DataFrame, before: int = 0, after: int = 0) -> dict[str, list[int]]:
-        """First and last microsecond per touched partition: at most one per calendar day."""
+    def _spans(self, rows: DataFrame, before: int = 0, after: int = 0) -> dict[str, Row]:
+        """Per partition in reach of ``rows``: their first and last microsecond and their number.
+
+        There is at most one partition per calendar day, which bounds what is collected.
+        """
         names, time = self.layout.partitions, self.layout.time
         start, end = shifted(time, -before), shifted(time, after)
         days = rows.select(
@@ -142,10 +162,28 @@ class Table(ABC):
             days.withColumn(time, F.timestamp_seconds(F.col("day_no") * DAY))
             .withColumns(self._partition_values())
             .groupBy(*names)
-            .agg(F.array(F.min("start"), F.max("end")).alias("span"))
-            .where("span[0] IS NOT NULL")
+            .agg(F.expr("struct(min(start) AS start, max(end) AS end, count(*) AS rows) AS span"))
+            .where("span.rows > 0")
         )
-        return {"".join(f"{it}={row[it]}/" for it in names): row.span for row in spans.collect()}
+        return {
+            "".join(f"{name}={row[name]}/" for name in names): row.span for row in spans.collect()
+        }
+
+    def _sharing_a_cell(
+        self, stored: DataFrame, rows: DataFrame, same: Sequence[str], before: int, after: int
+    ) -> DataFrame:
+        """Drop distant rows during the scan, so that a few late ticks do not shuffle whole days.
+
+        A cell is a stretch of time as long as a row's reach, which thus touches two at most.
+        """
+
+        def cell(offset: int) -> Column:
+            time = shifted(self.layout.time, offset)
+            return F.xxhash64(*same, bucket_no(time, before + after) if before + after else time)
+
+        reached = rows.select(F.explode(F.array(cell(-before), cell(after))).alias("_cell"))
+        placed = stored.withColumn("_cell", cell(0))
+        return placed.join(F.broadcast(reached), "_cell", "left_semi").drop("_cell")
 
     def _leaves(self, partitions: Collection[str]) -> list[str]:
         return [leaf for partition in partitions for leaf in self.folder.find(f"{partition}*=*")]
@@ -157,13 +195,14 @@ class Table(ABC):
             return conform(self.spark.range(0).limit(0), schema)
         root = self.folder.path
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[f"{escape_glob(root)}/{it}" for it in leaves]).select(*schema.names)
+        paths = [f"{escape_glob(root)}/{leaf}" for leaf in leaves]
+        return reader.parquet(*paths).select(*schema.names)
 
     def _write(self, rows: DataFrame, leaf_for: Callable[[str], str | None]) -> list[str]:
         """Write rows and publish each partition as ``leaf_for(partition)``, unless that is None."""
         layout = self.layout
         rows = conform(rows, self.schema).withColumns(self._partition_values())
-        if layout.partitions:
+        if layout.partitions and layout.rebalanced:
             # Rebalancing splits a busy month or symbol over many tasks and joins up small ones.
             rows = rows.hint("rebalance", *layout.partitions, *layout.cluster)
         if layout.order:
@@ -269,7 +308,7 @@ class KeyedTable(Table):
         return f"{partition}version={number:010d}_{token}"
 
     def _write_versions(self, rows: DataFrame, token: str, current: dict[str, str]) -> list[str]:
-        written = self._write(rows, lambda it: self._next_version(it, current, token))
+        written = self._write(rows, lambda partition: self._next_version(partition, current, token))
         for partition in current.keys() & written:
             for leaf in self._leaves([partition])[:-2]:
                 self.folder.withdraw(leaf)

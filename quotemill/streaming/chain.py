@@ -36,7 +36,12 @@ class MarketStores:
     @property
     def tables(self) -> dict[str, Table]:
         """Every table by name."""
-        derived = {"candles": self.rollup.candles, "panel": self.panel}
+        derived = {
+            "newest_prices": self.serving.newest_prices,
+            "newest_indicators": self.serving.newest_indicators,
+            "candles": self.rollup.candles,
+            "panel": self.panel,
+        }
         return self.serving.tables | self.analytics.tables | derived
 
     def rows(self, table: str) -> DataFrame:
@@ -45,9 +50,10 @@ class MarketStores:
 
     def refresh_panel(self, as_of: Instant, range_hours: int = DEFAULT_HOURS) -> DataFrame:
         """Rebuild the table ``panel`` from the serving store and return it."""
-        store = self.serving
-        tables = store.price_rows(), store.reading_rows(), store.anomaly_rows()
-        return self.panel.replace(panel(*tables, as_of, range_hours)).read()
+        prices = self.serving.price_rows(newest_only=True)
+        readings = self.serving.reading_rows(newest_only=True)
+        rows = panel(prices, readings, self.serving.anomaly_rows(), as_of, range_hours)
+        return self.panel.replace(rows).read()
 
 
 class MarketChain:

@@ -28,6 +28,7 @@ PROGRESS = Layout(
     skipped bigint, errors bigint, last_data_time timestamp"""
 )
 
+Step = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame, str], object]
 
 
@@ -36,7 +37,7 @@ class Route:
     """How to decode the messages of some topics, and the sinks that get the rows and the token."""
 
     topics: Sequence[str]
-    decode: Callable[[DataFrame], DataFrame]
+    decode: Step
     sinks: Sequence[Sink]
 
 
@@ -58,7 +59,7 @@ class MessageConsumer(StreamJob):
         return messages.select(*ENVELOPE, "payload")
 
     def process(self, batch: DataFrame, token: str) -> None:
-        seen = self.receipts.read_near(batch, unless_from=token)
+        seen = self.receipts.read_near(batch, ["message_id"], unless_from=token)
         with ExitStack() as caches:
             fresh = batch.distinct().join(seen, ["topic", "message_id"], "left_anti")
             fresh = caches.enter_context(cached(fresh))

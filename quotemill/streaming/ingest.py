@@ -24,8 +24,16 @@ from quotemill.streaming.job import StreamJob
 
 PRODUCER_ID = "quotemill-ingest"
 
-UNREADABLE_FRAMES = Layout(f"{SCHEMAS['feed_frames']}, reason string", (), BY_MONTH, "received_at")
-FAULTY_POLLS = Layout(f"{SCHEMAS['market_polls']}, reason string", (), BY_MONTH, "polled_at")
+UNREADABLE_FRAMES = Layout(
+    f"{SCHEMAS['feed_frames']}, reason string",
+    partitions=BY_MONTH,
+    time="received_at",
+)
+FAULTY_POLLS = Layout(
+    f"{SCHEMAS['market_polls']}, reason string",
+    partitions=BY_MONTH,
+    time="polled_at",
+)
 
 
 class FeedIngest(StreamJob):

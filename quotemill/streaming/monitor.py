@@ -32,12 +32,13 @@ class Health:
 def health(query: StreamingQuery) -> Health:
     """Sum up a running or finished stream."""
     batches = [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
+    data_times = [batch.timestamp for batch in batches if batch.numInputRows]
     failure = query.exception()
     return Health(
         name=query.name,
         active=query.isActive,
         batches=len(batches),
-        last_data_time=max((it.timestamp for it in batches if it.numInputRows), default=None),
+        last_data_time=max(data_times, default=None),
         watermark=batches[-1].eventTime.get("watermark") if batches else None,
         late_groups=sum(
             state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators

@@ -33,22 +33,26 @@ _CANDLE_COLUMNS = f"""
     volatility double, quote_count bigint, opening {_END_QUOTE}, closing {_END_QUOTE}"""
 _CANDLE_ORDER = ("symbol", "period_minutes", "period_start")
 
-CANDLES = Layout(_CANDLE_COLUMNS, _CANDLE_ORDER, BY_DAY, "period_start")
+CANDLES = Layout(_CANDLE_COLUMNS, order=_CANDLE_ORDER, partitions=BY_DAY, time="period_start")
 MERGED_CANDLES = Layout(
-    f"{_CANDLE_COLUMNS}, loads int, last_load date", _CANDLE_ORDER, BY_MONTH, "period_start"
+    f"{_CANDLE_COLUMNS}, loads int, last_load date",
+    order=_CANDLE_ORDER,
+    partitions=BY_MONTH,
+    time="period_start",
 )
 PRICE_AGGREGATES = Layout(
     """symbol string, window_start timestamp, window_end timestamp, avg_price double,
     min_price double, max_price double, total_volume double, price_change double""",
-    ("symbol", "window_start"),
-    BY_DAY,
-    "window_start",
+    order=("symbol", "window_start"),
+    partitions=BY_DAY,
+    time="window_start",
 )
 CONTRIBUTIONS = Layout(
     """tick_id bigint, symbol string, event_time timestamp, source string, price double,
     volume double""",
-    ("symbol", "event_time"),
-    BY_DAY,
+    order=("event_time",),
+    partitions=BY_DAY,
+    rebalanced=False,
 )
 
 
@@ -87,11 +91,11 @@ class PriceAggregates(StreamJob):
     def process(self, batch: DataFrame, token: str) -> None:
         key = ["symbol", "window_start"]
         window_start = floor_time("event_time", self.window_seconds)
-        starts = batch.select("symbol", window_start.alias("event_time"))
+        starts = batch.select("symbol", window_start.alias("event_time")).distinct()
         earlier = (
-            self.ticks.read_near(starts, after=self.window_seconds, unless_from=token)
+            self.ticks.read_near(starts, ["symbol"], after=self.window_seconds, unless_from=token)
             .withColumn("window_start", window_start)
-            .join(starts.toDF(*key).distinct(), key, "left_semi")
+            .join(starts.toDF(*key), key, "left_semi")
             .drop("window_start")
         )
         revised = price_aggregates(batch.unionByName(earlier), self.window_seconds)

@@ -23,7 +23,7 @@ from quotemill.operators.alerts import price_alerts, volume_spikes
 from quotemill.operators.indicators import INDICATOR_VALUES, window_indicators
 from quotemill.operators.messages import accepted, decode_ticks, on_topics
 from quotemill.operators.quotes import TICK_ORDER, priced_ticks
-from quotemill.session import cached, in_parallel
+from quotemill.session import cached, files_per_batch, in_parallel
 from quotemill.settings import (
     DEFAULT_TOPICS,
     INDICATOR_WINDOW_SECONDS,
@@ -120,6 +120,13 @@ class WindowedSignalJob(SignalJob):
         self._heartbeats().append(self.spark.range(1, numPartitions=1).select(clock.alias("clock")))
         return self
 
+    def drain(self, ticks: DataFrame) -> Self:
+        """Process a feed that has ended, and emit all its windows."""
+        if files_per_batch(self.spark):
+            # The heartbeat would arrive with the first micro-batch and make all others late.
+            self.catch_up(ticks)
+        return self.close_windows().catch_up(ticks)
+
     def _heartbeats(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/heartbeats", HEARTBEATS)
 
@@ -219,12 +226,9 @@ class SignalProcessor:
 
     def catch_up(self, messages: DataFrame, final: bool = False) -> Self:
         """Process what has arrived. If that is ``final``, the open windows are emitted too."""
-
-        def finish(job: WindowedSignalJob) -> None:
-            (job.close_windows() if final else job).catch_up(self.ticks.stream())
-
         self.intake.catch_up(on_topics(messages, *self.intake.topics))
-        in_parallel(self.spark, *[partial(finish, job) for job in self.windowed])
+        runs = [job.drain if final else job.catch_up for job in self.windowed]
+        in_parallel(self.spark, *[partial(run, self.ticks.stream()) for run in runs])
         return self
 
     def _alert(self, decoded: DataFrame, token: str) -> None:
@@ -294,7 +298,7 @@ def _alert_messages(
 def _messages(signals: DataFrame, kind_no: Column, payload: Column) -> DataFrame:
     """One tick can set off a signal of each kind, so the kind is part of the message's id."""
     return signals.select(
-        derived_id("tick_id", kind_no).alias("message_id"),
+        derived_id("tick_id", kind_no, part_bits=2).alias("message_id"),
         F.col("symbol").alias("message_key"),
         payload.alias("payload"),
     )

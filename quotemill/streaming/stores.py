@@ -2,20 +2,20 @@
 
 import warnings
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.columns import first_true
+from quotemill.functions.columns import first_true, stacked
 from quotemill.functions.symbols import has_symbol
 from quotemill.operators import history_rows, serving_rows
 from quotemill.operators.messages import accepted
 from quotemill.operators.quotes import PRICE_KEY
 from quotemill.settings import DEFAULT_TOPICS, Topics
 from quotemill.sources.tables import BY_DAY, BY_MONTH, AppendTable, KeyedTable, Layout, Table
-from quotemill.streaming.consumer import MessageConsumer, Route
+from quotemill.streaming.consumer import MessageConsumer, Route, Step
 
 _BY_SYMBOL = ("symbol", "event_time")
 
@@ -23,56 +23,56 @@ PRICES = Layout(
     """symbol string, event_time timestamp, source string, price decimal(20,8),
     volume decimal(20,8), high_24h decimal(20,8), low_24h decimal(20,8), change_24h decimal(10,4),
     message_id bigint""",
-    _BY_SYMBOL,
-    BY_DAY,
+    order=_BY_SYMBOL,
+    partitions=BY_DAY,
 )
 INDICATORS = Layout(
     """symbol string, event_time timestamp, sma decimal(20,8), ema decimal(20,8),
     rsi decimal(10,4), macd decimal(20,8), bollinger_upper decimal(20,8),
     bollinger_lower decimal(20,8), message_id bigint""",
-    _BY_SYMBOL,
-    BY_DAY,
+    order=_BY_SYMBOL,
+    partitions=BY_DAY,
 )
 ANOMALIES = Layout(
     """message_id bigint, symbol string, alert_type string, description string, severity string,
     event_time timestamp, metadata string""",
-    _BY_SYMBOL,
-    BY_MONTH,
+    order=_BY_SYMBOL,
+    partitions=BY_MONTH,
 )
 
 PRICES_RAW = Layout(
     """message_id bigint, symbol string, price double, volume double, event_time timestamp,
     source string, origin string""",
-    _BY_SYMBOL,
-    BY_MONTH,
+    order=_BY_SYMBOL,
+    partitions=BY_MONTH,
 )
 PRICE_ANALYTICS = Layout(
     """origin string, origin_id bigint, symbol string, event_time timestamp, period_minutes int,
     open_price double, close_price double, high_price double, low_price double, avg_price double,
     volume double, volatility double""",
-    ("symbol", "period_minutes", "event_time"),
-    BY_MONTH,
+    order=("symbol", "period_minutes", "event_time"),
+    partitions=BY_MONTH,
 )
 MARKET_TRENDS = Layout(
     """origin string, origin_id bigint, symbol string, trend_direction string, strength double,
     confidence double, duration_hours int, start_time timestamp, end_time timestamp, volume double,
     market_cap double""",
-    ("symbol", "start_time"),
-    BY_MONTH,
-    "start_time",
+    order=("symbol", "start_time"),
+    partitions=BY_MONTH,
+    time="start_time",
 )
 INDICATOR_HISTORY = Layout(
     """message_id bigint, symbol string, event_time timestamp, sma_20 double, ema_12 double,
     rsi double, macd_line double, macd_signal double, bollinger_upper double,
     bollinger_lower double""",
-    _BY_SYMBOL,
-    BY_MONTH,
+    order=_BY_SYMBOL,
+    partitions=BY_MONTH,
 )
 ANOMALY_HISTORY = Layout(
     """message_id bigint, symbol string, anomaly_type string, severity string, description string,
     confidence_score double, event_time timestamp, metadata string""",
-    _BY_SYMBOL,
-    BY_MONTH,
+    order=_BY_SYMBOL,
+    partitions=BY_MONTH,
 )
 
 
@@ -104,18 +104,28 @@ class Store:
         return self.tables[name]
 
     def _all_rows(self) -> DataFrame:
-        named = [it.read().withColumn("target_table", F.lit(n)) for n, it in self.tables.items()]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+        return stacked(
+            table.read().withColumn("target_table", F.lit(name))
+            for name, table in self.tables.items()
+        )
 
 
 class ServingStore(Store):
-    """Current, checked values for callers: keyed prices and indicators, and all anomalies."""
+    """Current, checked values for callers: keyed prices and indicators, and all anomalies.
+
+    Callers mostly ask for each symbol's newest price or reading, which may lie in any partition.
+    The loader therefore also keeps those rows in two small tables, in place of an index.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.prices = self._declare(KeyedTable, "prices", PRICES)
         self.indicators = self._declare(KeyedTable, "indicators", INDICATORS)
         self.anomalies = self._declare(AppendTable, "anomalies", ANOMALIES)
+        self.newest_prices = KeyedTable(spark, f"{path}/newest_prices", Layout(PRICES.columns))
+        self.newest_indicators = KeyedTable(
+            spark, f"{path}/newest_indicators", Layout(INDICATORS.columns)
+        )
 
     def loader(self, *tables: str, topics: Topics = DEFAULT_TOPICS) -> MessageConsumer:
         """The consumer that loads the named tables, or all. It refuses an incomplete store."""
@@ -124,12 +134,15 @@ class ServingStore(Store):
             "prices": Route(
                 [topics.prices, topics.market_data],
                 partial(serving_rows.decode_price_rows, topics=topics),
-                [partial(_upsert, self.prices, PRICE_KEY)],
+                [partial(_upsert, self.prices, PRICE_KEY), partial(_track, self.newest_prices)],
             ),
             "indicators": Route(
                 [topics.indicators],
                 serving_rows.decode_indicator_rows,
-                [partial(_upsert, self.indicators, _BY_SYMBOL)],
+                [
+                    partial(_upsert, self.indicators, ("event_time", "symbol")),
+                    partial(_track, self.newest_indicators),
+                ],
             ),
             "anomalies": Route(
                 [topics.anomalies],
@@ -145,14 +158,16 @@ class ServingStore(Store):
         rows = self._all_rows()
         return rows.groupBy("target_table", "symbol").agg(F.count("*").alias("row_count"))
 
-    def price_rows(self) -> DataFrame:
+    def price_rows(self, newest_only: bool = False) -> DataFrame:
         """The price table as the *prices* of :mod:`quotemill.operators.serving`."""
-        return _served(self.prices, serving_rows.PRICE_FIGURES, {"message_id": "tick_id"})
+        table = self.newest_prices if newest_only else self.prices
+        return _served(table, serving_rows.PRICE_FIGURES, {"message_id": "tick_id"})
 
-    def reading_rows(self) -> DataFrame:
+    def reading_rows(self, newest_only: bool = False) -> DataFrame:
         """The indicator table as *readings*."""
+        table = self.newest_indicators if newest_only else self.indicators
         names = {"message_id": "reading_id", "event_time": "processed_at"}
-        return _served(self.indicators, serving_rows.INDICATOR_FIGURES, names)
+        return _served(table, serving_rows.INDICATOR_FIGURES, names)
 
     def anomaly_rows(self) -> DataFrame:
         """The anomaly table as *anomalies*."""
@@ -176,9 +191,13 @@ class AnalyticsStore(Store):
             warnings.warn(f"the analytics store at {self.path} lacks {missing}", stacklevel=2)
         chosen = {name: self.tables[name] for name in tables or self.tables}
 
-        def route(names, decode, **rows_for) -> Route:
-            sinks = [partial(_append, chosen[it], rows_for[it]) for it in rows_for if it in chosen]
-            return Route(names, decode, sinks)
+        def route(from_topics: list[str], decode: Step, **rows_for_table: Step) -> Route:
+            sinks = [
+                partial(_append, chosen[name], rows_of)
+                for name, rows_of in rows_for_table.items()
+                if name in chosen
+            ]
+            return Route(from_topics, decode, sinks)
 
         routes = [
             route(
@@ -200,7 +219,7 @@ class AnalyticsStore(Store):
                 indicator_history=accepted,
             ),
         ]
-        used = [it for it in routes if it.sinks]
+        used = [candidate for candidate in routes if candidate.sinks]
         return MessageConsumer(self.spark, _loader_folder(self.path, tables), used)
 
     def row_counts(self, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
@@ -234,7 +253,11 @@ def _upsert(table: KeyedTable, key: tuple[str, ...], decoded: DataFrame, token:
     table.upsert(accepted(decoded), token, key, ["message_id"])
 
 
-def _append(table: AppendTable, rows_of, decoded: DataFrame, token: str) -> None:
+def _track(newest: KeyedTable, decoded: DataFrame, token: str) -> None:
+    newest.upsert(accepted(decoded), token, ["symbol"], ["event_time", "message_id"])
+
+
+def _append(table: AppendTable, rows_of: Step, decoded: DataFrame, token: str) -> None:
     table.append(rows_of(decoded), token)
 
 

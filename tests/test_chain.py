@@ -100,6 +100,7 @@ def test_analytics_store_answers(ask):
     trends = ask(questions.trends, as_of=NOW)
     assert values(trends, "trend_direction") == ["up", "bullish", "sideways"]
     assert values(ask(questions.indicator_history, "AAAUSDT", as_of=NOW), "sma_20") == [32.5]
+    assert values(ask(questions.chart, "AAAUSDT", 168, NOW), "point_price") == [50.0]
 
 
 @pytest.mark.parametrize("minutes", ALLOWED_PERIODS)
@@ -114,7 +115,8 @@ def test_questions_about_the_stores_themselves(ask):
     assert (sizes["prices"], sizes["candles"], sizes["anomaly_history"]) == (32, 6, 2)
     loaded = ask(questions.loader_counts).where(f"topic = '{DEFAULT_TOPICS.prices}'")
     assert column_by(loaded, "store", "processed") == {"serving": 31, "analytics": 31}
-    assert sorted(values(ask(questions.old_versions), "table")) == ["candles", "panel", "prices"]
+    revised = {"candles", "panel", "prices", "newest_prices", "newest_indicators"}
+    assert set(values(ask(questions.old_versions), "table")) == revised
 
 
 def test_command_line_answers_sql_as_json(spark, two_runs, capsys):

@@ -21,10 +21,10 @@ from quotemill.session import FILES_PER_BATCH_SETTING
 from quotemill.settings import DEFAULT_TOPICS
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import stream_table
+from quotemill.streaming.dedup import TickDedup
 from quotemill.streaming.monitor import health
 from quotemill.streaming.signals import SignalProcessor
 from quotemill.streaming.stores import AnalyticsStore, ServingStore
-from quotemill.streaming.trackers import TickDedup
 from tests.odd_market import odd_market
 from tests.support import (
     add_rows,

@@ -3,13 +3,21 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots
 from quotemill.operators.ranking import number_alphabetically, top_overall, top_per_group
-from quotemill.operators.scans import as_of_join, decayed_sums, exact_median, running, with_places
+from quotemill.operators.scans import (
+    as_of_join,
+    decayed_sums,
+    exact_median,
+    running,
+    running_total,
+    with_places,
+)
 from quotemill.operators.skew import BLOCK, is_crowded, salted_join, with_blocks, with_group_value
 from tests.support import column_by, rows_of, settings
 
@@ -99,6 +107,13 @@ def test_running_equals_a_loop(table, events, combine, plain, inclusive):
     assert column_by(result, "id", "so_far") == expected
 
 
+def test_running_total_carries_over_from_range_to_range(table, events):
+    with settings(table.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = running_total(table, "total", F.col("time"), "id")
+    expected = zip([row[0] for row in events], accumulate(row[2] for row in events))
+    assert column_by(result, "id", "total") == dict(expected)
+
+
 def test_as_of_join_takes_the_last_fact_up_to_and_including_the_probes_time(table, events):
     facts = [row for row in events if row[0] % 2 and row[1]]
     expected = {

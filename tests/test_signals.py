@@ -9,13 +9,14 @@ import pytest
 
 from quotemill.operators.indicators import indicators_by_length, window_indicators
 from quotemill.operators.technicals import hourly_macd
-from quotemill.plans.signals import alert_feed_backfill, indicator_backfill
+from quotemill.plans.signals import alert_feed_backfill, indicator_backfill, indicator_stream
+from quotemill.session import FILES_PER_BATCH_SETTING
 from quotemill.settings import DEFAULT_TOPICS
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import stream_table
+from quotemill.streaming.closed_windows import ClosedWindows
 from quotemill.streaming.signals import IndicatorStream, SignalProcessor
-from quotemill.streaming.trackers import ClosedWindows
-from tests.support import add_rows, at, column_by, frame, rows_of, tick, write_tables
+from tests.support import add_rows, at, column_by, frame, rows_of, settings, tick, write_tables
 
 
 def ema(prices: list[float], span: int) -> float:
@@ -98,6 +99,24 @@ def test_a_window_is_emitted_once_when_time_is_500_ms_past_it(
     assert caplog.text.count("late_groups=1") == 1
 
 
+def test_a_resumable_run_leaves_its_last_window_open_by_default(spark, tmp_path):
+    def counts_after(*ticks) -> dict:
+        add_rows(tmp_path, "ticks", ticks)
+        records = indicator_stream(spark, str(tmp_path), f"{tmp_path}/out")
+        return column_by(records, "bucket_start", "price_count")
+
+    assert counts_after(tick(1, 1)) == {}
+    assert counts_after(tick(2, 2), tick(3, 21)) == {at(0): 2}
+
+
+def test_the_end_of_a_feed_waits_for_all_its_micro_batches(spark, tmp_path):
+    for no in range(3):
+        add_rows(tmp_path, "ticks", [tick(no, no)])
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        records = indicator_stream(spark, str(tmp_path))
+    assert column_by(records, "bucket_start", "price_count") == {at(0): 3}
+
+
 def test_processor_publishes_whole_messages_and_reports_bad_ones(spark, broker, tmp_path):
     quotes = [
         {"symbol": "AAA", "price": 2, "volume": 1, "timestamp": 1000},

@@ -36,16 +36,25 @@ def test_append_stores_by_month_in_order_and_once_per_token(spark, ticks, tmp_pa
         assert stored == sorted(stored)
 
 
-def test_read_near_opens_only_the_days_in_reach(spark, ticks, tmp_path):
+@pytest.mark.parametrize("limit", [0, 10])
+def test_read_near_opens_only_the_days_in_reach(spark, ticks, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("quotemill.sources.tables.BROADCAST_PROBE_ROWS", limit)
     table = AppendTable(spark, str(tmp_path), DAILY)
     table.append(ticks(tick(1, 0), tick(2, DAY - 5), tick(3, DAY), tick(4, 3 * DAY)), "old")
     table.append(ticks(tick(5, DAY)), "new")
 
-    near = table.read_near(ticks(tick(9, DAY + 5)), before=10, unless_from="new")
+    near = table.read_near(ticks(tick(9, DAY + 5)), ["symbol"], before=10, unless_from="new")
     assert sorted(row["tick_id"] for row in rows_of(near)) == [2, 3]
     assert not [file for file in near.inputFiles() if "day=3" in file]
 
 
+def test_a_few_probes_do_not_fetch_the_rows_between_them(spark, ticks, tmp_path):
+    stored = ticks(tick(1, 0), tick(2, 0, symbol="OTHER"), tick(3, 500), tick(4, 999, symbol=None))
+    table = AppendTable(spark, str(tmp_path), DAILY).append(stored)
+    near = table.read_near(ticks(tick(8, 0), tick(9, 999, symbol=None)), ["symbol"])
+    assert sorted(row["tick_id"] for row in rows_of(near)) == [1, 4]
+
+
 def test_time_ranges_prune_partitions(spark, ticks, tmp_path):
     for layout in (MONTHLY, DAILY):
         folder = tmp_path / layout.partitions[-1]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from quotemill.operators import correlation, estimates, models
+from quotemill.operators import behaviour, correlation, estimates, forecasts
 from quotemill.plans import tuning
 from quotemill.sources.inputs import read_table
 from tests.support import (
@@ -110,7 +110,7 @@ def test_classes_come_close_to_the_best_of_all_partitions(spark):
         for no in range(8)
         for _ in range(rng.randint(5, 80))
     ]
-    points, labels = points_and_labels(models.behaviour_classes(frame(spark, "ticks", ticks)))
+    points, labels = points_and_labels(behaviour.behaviour_classes(frame(spark, "ticks", ticks)))
     best = min(scatter(points, np.array([0, *rest])) for rest in product(range(4), repeat=7))
     assert set(labels) == {0, 1, 2, 3}
     assert scatter(points, labels) <= 1.25 * best
@@ -122,14 +122,14 @@ def test_classes_are_settled_and_repeatable(spark, sample_dir):
     assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(1) == labels).all()
 
     reordered = read_table(spark, sample_dir, "ticks").repartition(5)
-    assert (points_and_labels(models.behaviour_classes(reordered))[1] == labels).all()
+    assert (points_and_labels(behaviour.behaviour_classes(reordered))[1] == labels).all()
 
 
 def test_few_distinct_symbols_get_one_class_per_point(spark):
     changes = {"A": 1.0, "B": -1.0, "C": 3.0, "": 9.0, "D": float("nan")}
     rows = [tick(0, 0, symbol=symbol, price_change=change) for symbol, change in changes.items()]
     ticks = frame(spark, "ticks", rows)
-    classes = column_by(models.behaviour_classes(ticks), "symbol", "cluster_no")
+    classes = column_by(behaviour.behaviour_classes(ticks), "symbol", "cluster_no")
     assert classes == {"A": 0, "B": 0, "C": 1}
 
 
@@ -152,9 +152,9 @@ def test_warning_holds_up_on_the_last_day_and_its_model_is_saved(spark, sample_d
     assert area_under_curve(scored, "score") >= area_under_curve(scored, "peak_change")
 
     model = LogisticRegressionModel.load(f"{tmp_path}/model")
-    hours = models.spike_examples(read_table(spark, sample_dir, "ticks"))
+    hours = forecasts.spike_examples(read_table(spark, sample_dir, "ticks"))
     one = scored[0]
-    again = models.score_spikes(model, hours.where(F.col("hour_start") == one["hour_start"]))
+    again = forecasts.score_spikes(model, hours.where(F.col("hour_start") == one["hour_start"]))
     assert column_by(again, "symbol", "score")[one["symbol"]] == pytest.approx(one["score"])
 
 
