@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.settings import LIVE_DISORDER_MS
 from quotemill.sources.brokers import KafkaBroker
-from quotemill.sources.inputs import read_table, stream_table
-from quotemill.streaming.chain import MarketChain
+from quotemill.streaming.chain import MarketChain, RawFeeds
 from quotemill.streaming.monitor import keep_running, log_health, supervised
 from quotemill.streaming.signals import SignalSettings
 
 
 def run_live(
     spark: SparkSession,
-    data_dir: str,
     store_dir: str,
+    data_dir: str | None = None,
     every: str = "10 seconds",
     disorder_ms: int = LIVE_DISORDER_MS,
     enabled_sources: list[str] | None = None,
@@ -24,26 +23,21 @@ def run_live(
     refresh_seconds: float = 30,
     refreshes: int | None = None,
 ) -> DataFrame:
-    """Follow the raw feeds and keep topics, stores, candles and the panel current.
+    """Keep signals, stores, candles and the panel current until stopped.
 
-    Every stage takes a micro-batch ``every`` interval. Topics are folders under ``store_dir``
-    unless ``kafka_servers`` are given. Each refresh logs the streams' health and rebuilds the
-    panel. The run ends when a stream stops or fails, or after ``refreshes`` of them, and returns
-    the last panel. Start it again on the same ``store_dir`` to resume.
+    Ticks and market data come from the raw feeds in ``data_dir``, or else from whoever publishes
+    them. Topics are folders under ``store_dir`` unless ``kafka_servers`` are given. Each stage
+    takes a micro-batch ``every`` interval, and each refresh logs the streams' health and rebuilds
+    the panel.
+
+    The run ends when a stream stops or fails, or after a number of ``refreshes``, and returns the
+    last panel. Start it again on the same ``store_dir`` to resume.
     """
-    chain = MarketChain(
-        spark,
-        store_dir,
-        read_table(spark, data_dir, "venue_symbols"),
-        read_table(spark, data_dir, "feed_sources"),
-        broker=KafkaBroker(spark, kafka_servers) if kafka_servers else None,
-        settings=SignalSettings(disorder_ms=disorder_ms),
-        enabled_sources=enabled_sources,
-    )
-    frames = stream_table(spark, data_dir, "feed_frames")
-    polls = stream_table(spark, data_dir, "market_polls")
+    broker = KafkaBroker(spark, kafka_servers) if kafka_servers else None
+    chain = MarketChain(spark, store_dir, broker, SignalSettings(disorder_ms=disorder_ms))
+    feeds = RawFeeds.from_folder(spark, data_dir, enabled_sources) if data_dir else None
     with supervised() as queries:
-        queries.extend(chain.start(frames, polls, every))
+        queries.extend(chain.start(feeds, every))
         for _ in itertools.count() if refreshes is None else range(refreshes):
             if not keep_running(queries, refresh_seconds):
                 break

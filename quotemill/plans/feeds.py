@@ -7,7 +7,7 @@ from quotemill.operators.quotes import newest
 from quotemill.session import work_folder
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import read_table, stream_table
-from quotemill.streaming.chain import MarketChain
+from quotemill.streaming.chain import MarketChain, RawFeeds
 from quotemill.streaming.ingest import FeedIngest, PollIngest, published_coins, published_ticks
 from quotemill.streaming.signals import SignalSettings
 
@@ -56,15 +56,9 @@ def feeds_to_dashboard_job(
 
     Returns the panel as of the last frame. Windows that are still open wait for the next run.
     """
-    chain = MarketChain(
-        spark,
-        output or work_folder(spark, "chain"),
-        read_table(spark, data_dir, "venue_symbols"),
-        read_table(spark, data_dir, "feed_sources"),
-        settings=SignalSettings(replay=True),
-    )
-    frames = stream_table(spark, data_dir, "feed_frames")
-    chain.catch_up(frames, stream_table(spark, data_dir, "market_polls"))
+    folder = output or work_folder(spark, "chain")
+    chain = MarketChain(spark, folder, settings=SignalSettings(replay=True))
+    chain.catch_up(RawFeeds.from_folder(spark, data_dir))
     as_of = newest(read_table(spark, data_dir, "feed_frames"), "received_at")
     return chain.stores.refresh_panel(as_of, range_hours)
 

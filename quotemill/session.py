@@ -16,11 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HARMLESS_GROUP_SETTING = "spark.quotemill.harmlessGroupRows"
 FILES_PER_BATCH_SETTING = "spark.quotemill.filesPerBatch"
 
+# Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **WRITE_SETTINGS,
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps open windows off the executors' heap.

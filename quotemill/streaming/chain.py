@@ -1,6 +1,7 @@
 """All jobs wired together, from raw feeds to the dashboard's panel."""
 
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from quotemill.operators.dashboard import panel
 from quotemill.operators.serving import DEFAULT_HOURS
 from quotemill.session import in_parallel
 from quotemill.sources.brokers import Broker, FolderBroker
+from quotemill.sources.inputs import read_table, stream_table
 from quotemill.sources.tables import KeyedTable, Layout, Table
 from quotemill.streaming.ingest import FeedIngest, PollIngest
 from quotemill.streaming.rollups import CandleRollup
@@ -24,6 +26,30 @@ PANEL = Layout(
 )
 
 
+@dataclass(frozen=True)
+class RawFeeds:
+    """The chain's input: streams of frames and polls, and the settings that go with them."""
+
+    frames: DataFrame
+    polls: DataFrame
+    venue_symbols: DataFrame
+    feed_sources: DataFrame
+    enabled_sources: Collection[str] | None = None
+
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, enabled_sources: Collection[str] | None = None
+    ) -> Self:
+        """The feeds of a folder of input tables."""
+        return cls(
+            stream_table(spark, data_dir, "feed_frames"),
+            stream_table(spark, data_dir, "market_polls"),
+            read_table(spark, data_dir, "venue_symbols"),
+            read_table(spark, data_dir, "feed_sources"),
+            enabled_sources,
+        )
+
+
 class MarketStores:
     """What the chain keeps for readers under its folder: both stores, the candles and the panel."""
 
@@ -66,57 +92,65 @@ class MarketChain:
         self,
         spark: SparkSession,
         folder: str,
-        venue_symbols: DataFrame,
-        feed_sources: DataFrame,
         broker: Broker | None = None,
         settings: SignalSettings = LIVE,
-        enabled_sources: Collection[str] | None = None,
     ):
         self.spark = spark
-        self.topics = topics = settings.topics
-        self.broker = broker = broker or FolderBroker(spark, f"{folder}/topics")
+        self.folder = folder
+        self.topics = settings.topics
+        self.broker = broker or FolderBroker(spark, f"{folder}/topics")
         self.stores = MarketStores(spark, folder)
-        self.feeds = FeedIngest(
-            spark,
-            f"{folder}/feeds",
-            broker,
-            venue_symbols,
-            feed_sources,
-            enabled_sources,
-            topics.prices,
-        )
-        self.polls = PollIngest(spark, f"{folder}/polls", broker, topics.market_data)
-        self.signals = SignalProcessor(spark, f"{folder}/signals", broker, settings)
-        self.serving_loader = self.stores.serving.create().loader(topics=topics)
-        self.analytics_loader = self.stores.analytics.create().loader(topics=topics)
-
-    def start(self, frames: DataFrame, polls: DataFrame, every: str) -> Iterator[StreamingQuery]:
-        """Run all stages continuously. Each stream is handed over as soon as it has started."""
-        yield self.feeds.start(frames, every=every)
-        yield self.polls.start(polls, every=every)
+        self.signals = SignalProcessor(spark, f"{folder}/signals", self.broker, settings)
+        self.serving_loader = self.stores.serving.create().loader(topics=self.topics)
+        self.analytics_loader = self.stores.analytics.create().loader(topics=self.topics)
+
+    def start(self, feeds: RawFeeds | None, every: str) -> Iterator[StreamingQuery]:
+        """Run all stages continuously. Each stream is handed over as soon as it has started.
+
+        Without ``feeds``, it is left to other programs to publish ticks and market data.
+        """
+        if feeds:
+            yield self._feed_ingest(feeds).start(feeds.frames, every=every)
+            yield self._poll_ingest().start(feeds.polls, every=every)
         yield from self.signals.start(self.broker.subscribe(self.topics.prices), every)
         yield self.serving_loader.start(self._all_topics(), every=every)
         yield self.analytics_loader.start(self._all_topics(), every=every)
         yield self.stores.rollup.start(self._stored_quotes(), every=every)
 
-    def catch_up(self, frames: DataFrame, polls: DataFrame) -> Self:
+    def catch_up(self, feeds: RawFeeds) -> Self:
         """Take what has arrived through all stages, each after those that feed it."""
 
         def produce_ticks_and_signals() -> None:
-            self.feeds.catch_up(frames)
+            self._feed_ingest(feeds).catch_up(feeds.frames)
             self.signals.catch_up(self.broker.subscribe(self.topics.prices))
 
+        def produce_market_data() -> None:
+            self._poll_ingest().catch_up(feeds.polls)
+
         def load_history_and_candles() -> None:
             self.analytics_loader.catch_up(self._all_topics())
             self.stores.rollup.catch_up(self._stored_quotes())
 
-        in_parallel(self.spark, produce_ticks_and_signals, lambda: self.polls.catch_up(polls))
-        in_parallel(
+        def load_serving_store() -> None:
+            self.serving_loader.catch_up(self._all_topics())
+
+        in_parallel(self.spark, produce_ticks_and_signals, produce_market_data)
+        in_parallel(self.spark, load_history_and_candles, load_serving_store)
+        return self
+
+    def _feed_ingest(self, feeds: RawFeeds) -> FeedIngest:
+        return FeedIngest(
             self.spark,
-            load_history_and_candles,
-            lambda: self.serving_loader.catch_up(self._all_topics()),
+            f"{self.folder}/feeds",
+            self.broker,
+            feeds.venue_symbols,
+            feeds.feed_sources,
+            feeds.enabled_sources,
+            self.topics.prices,
         )
-        return self
+
+    def _poll_ingest(self) -> PollIngest:
+        return PollIngest(self.spark, f"{self.folder}/polls", self.broker, self.topics.market_data)
 
     def _all_topics(self) -> DataFrame:
         return self.broker.subscribe(*self.topics.names)

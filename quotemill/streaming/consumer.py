@@ -1,9 +1,11 @@
 """Consuming topics: each message once, routed by topic, with a receipt for every one."""
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from quotemill.settings import DEFAULT_TOPICS, Topics
 from quotemill.sources.tables import BY_DAY, AppendTable, KeyedTable, Layout, conform
 from quotemill.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 UNKNOWN_TOPIC = "unknown_topic"
 
 RECEIPTS = Layout(
@@ -89,6 +93,14 @@ class MessageConsumer(StreamJob):
             )
         )
 
+    def catch_up(self, *streams: DataFrame) -> Self:
+        """Process what has arrived, and log the totals of all runs so far if anyone listens."""
+        super().catch_up(*streams)
+        if logger.isEnabledFor(logging.INFO):
+            totals = self.counts().groupBy().sum().fillna(0).first()
+            logger.info("%s: %d processed, %d failed, %d skipped", self.folder, *totals)
+        return self
+
     def _acknowledge(self, outcomes: Sequence[DataFrame], token: str) -> None:
         receipts = [conform(rows, self.receipts.schema) for rows in outcomes]
         self.receipts.append(reduce(DataFrame.union, receipts), token)

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.session import WRITE_SETTINGS
 from quotemill.streaming.monitor import log_health
 
 
@@ -51,6 +52,9 @@ class StreamJob(ABC):
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, so this leaves the caller's alone.
+        for name, value in WRITE_SETTINGS.items():
+            batch.sparkSession.conf.set(name, value)
         # The query id lives in the checkpoint: it survives restarts and tells jobs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(batch, f"{query_id}-{batch_id}")

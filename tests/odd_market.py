@@ -9,11 +9,13 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from pathlib import Path
 
 from quotemill.settings import DEFAULT_TOPICS
-from tests.support import at, tick
+from tests.support import add_rows, at, tick
 
 HOURS = 40
+PARTS = 3
 PAIRS = ["LUZEQUSDT", "TEMOJUSDT", "AAAUSDT", "ØREUSDT", "ZEDUSDT"]
 ODD_SYMBOLS = [None, "", " aaausdt ", "luzequsdt", "X" * 21, 'Q"\\😀']
 ODD_FIGURES = [None, 0.0, -1.0, math.nan, math.inf, -math.inf]
@@ -64,6 +66,18 @@ def odd_market() -> dict[str, list[dict]]:
     }
 
 
+def deliver(data_dir: Path, part: int, in_event_order: bool) -> None:
+    """Add one of the market's :data:`PARTS` to an input folder. Settings come with the first."""
+    for name, rows in odd_market().items():
+        if name == "ticks" and in_event_order:
+            rows = sorted(rows, key=lambda row: (row["event_time"], row["tick_id"]))
+        if name not in ("venue_symbols", "feed_sources"):
+            size = len(rows) // PARTS + 1
+            add_rows(data_dir, name, rows[part * size : (part + 1) * size])
+        elif part == 0:
+            add_rows(data_dir, name, rows)
+
+
 def json_text(fields: dict) -> str:
     """An object whose values are already JSON text."""
     return "{" + ",".join(f'"{key}":{it}' for key, it in fields.items() if it is not ABSENT) + "}"

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from quotemill.live import run_live
 from quotemill.operators.candles import ALLOWED_PERIODS
 from quotemill.plans.feeds import feeds_to_dashboard_job
 from quotemill.settings import DEFAULT_TOPICS
+from quotemill.sources.brokers import FolderBroker
 from tests.odd_market import odd_market
 from tests.support import add_rows, at, column_by, rows_of, write_tables
 
@@ -137,16 +139,29 @@ def test_unanswerable_questions_are_refused(spark, ask, tmp_path):
         ask(questions.price_analytics, "AAAUSDT", 10)
 
 
-def test_live_run_keeps_the_panel_current_and_logs_health(spark, tmp_path, monkeypatch, caplog):
+@pytest.fixture
+def run_until_caught_up(spark, tmp_path, monkeypatch):
+    """A live run with one refresh, which waits for the streams rather than for the clock."""
+
     def until_caught_up(queries, seconds):
         for query in queries:
             query.processAllAvailable()
         return True
 
     monkeypatch.setattr("quotemill.live.keep_running", until_caught_up)
+    return partial(run_live, spark, f"{tmp_path}/stores", every="1 second", refreshes=1)
+
+
+def test_live_run_takes_ticks_from_other_publishers(spark, tmp_path, run_until_caught_up):
+    sent = [(1, "AAA", json.dumps({"symbol": "AAA", "price": 7, "timestamp": 1000}))]
+    messages = spark.createDataFrame(sent, "message_id bigint, message_key string, payload string")
+    FolderBroker(spark, f"{tmp_path}/stores/topics").publish(messages, DEFAULT_TOPICS.prices, "a")
+    assert column_by(run_until_caught_up(), "symbol", "price") == {"AAA": 7.0}
+
+
+def test_live_run_keeps_the_panel_and_logs_health(spark, tmp_path, run_until_caught_up, caplog):
     with caplog.at_level(logging.INFO, "quotemill"):
-        data_dir = write_feeds(tmp_path, FRAMES)
-        panel = run_live(spark, data_dir, f"{tmp_path}/stores", "1 second", refreshes=1)
+        panel = run_until_caught_up(write_feeds(tmp_path, FRAMES))
 
     # The spike lies more than a day before the present.
     assert_complete(panel, critical_alerts=0)
@@ -160,7 +175,7 @@ def test_live_run_stops_all_streams_when_one_fails(spark, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "market_polls.parquet" / "broken.parquet").write_bytes(b"not parquet")
     with pytest.raises(StreamingQueryException, match="broken.parquet"):
-        run_live(spark, data_dir, f"{tmp_path}/stores", refresh_seconds=120, refreshes=1)
+        run_live(spark, f"{tmp_path}/stores", data_dir, refresh_seconds=120, refreshes=1)
     assert not spark.streams.active
 
 

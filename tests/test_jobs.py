@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import main
@@ -68,7 +69,7 @@ def test_a_missing_table_stops_the_serving_store_but_only_warns_the_history(spar
         AnalyticsStore(spark, str(tmp_path)).loader()
 
 
-def test_a_rejected_message_is_counted_and_never_replaces_a_price(spark, tmp_path):
+def test_a_rejected_message_is_counted_and_never_replaces_a_price(spark, tmp_path, caplog):
     def message(message_id: int, price: str, topic: str = DEFAULT_TOPICS.prices) -> dict:
         payload = f'{{"symbol": "AAA", "price": {price}, "timestamp": 5}}'
         return {"message_id": message_id, "topic": topic, "payload": payload, "arrived_at": at()}
@@ -76,8 +77,10 @@ def test_a_rejected_message_is_counted_and_never_replaces_a_price(spark, tmp_pat
     sent = [message(1, "1"), message(2, "1.000000005"), message(3, "-1"), message(4, "1", "stray")]
     add_rows(tmp_path, "topic_messages", sent + sent)
     store = ServingStore(spark, str(tmp_path / "store")).create()
-    loader = store.loader().catch_up(stream_table(spark, str(tmp_path), "topic_messages"))
+    with caplog.at_level("INFO", "quotemill"):
+        loader = store.loader().catch_up(stream_table(spark, str(tmp_path), "topic_messages"))
 
+    assert "2 processed, 1 failed, 1 skipped" in caplog.text
     assert column_by(store.prices.read(), "message_id", "price") == {2: Decimal("1.00000001")}
     reasons = column_by(loader.rejects(), "message_id", "reason")
     assert reasons == {3: "price_not_positive", 4: "unknown_topic"}
@@ -113,6 +116,14 @@ def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path):
     assert (health(query).batches, job.kept.read().count()) == (3, 1)
 
 
+def test_streams_write_times_with_statistics_and_leave_the_session_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ticks=[tick(1, 0)])
+    quality_plans.tick_dedup_stream(spark, data_dir, f"{tmp_path}/out")
+    (file,) = tmp_path.glob("out/kept/**/*.parquet")
+    assert "INT96" not in {column.physical_type for column in pq.ParquetFile(file).schema}
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_daily_merge_finishes_an_interrupted_load_and_repeats_none(
     spark, odd_dir, tmp_path, monkeypatch
 ):

@@ -70,6 +70,14 @@ def test_indicators_of_windows_on_either_side_of_every_span(spark):
         assert {name: record[name] for name in expected} == pytest.approx(expected, rel=1e-10)
 
 
+def test_spans_and_band_width_are_settings(spark):
+    prices = [4.0, 7.0, 6.0, 2.0]
+    ticks = frame(spark, "ticks", [tick(no, no, price) for no, price in enumerate(prices)])
+    records = window_indicators(ticks, 20, span=2, fast_span=3, slow_span=4, band_width=1)
+    figures = records.select("sma", "bollinger_upper", "rsi", "ema", "macd").first()
+    assert figures == pytest.approx((4, 6, 75, ema(prices, 2), ema(prices, 3) - ema(prices, 4)))
+
+
 def test_window_lengths_need_not_divide_each_other(spark):
     ticks = frame(spark, "ticks", [tick(1, 10, 2.0), tick(2, 25, 4.0), tick(3, 25, -1.0)])
     records = indicators_by_length(ticks, [20, 30]).select("window_seconds", "sma", "tick_id")
