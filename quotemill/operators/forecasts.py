@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.times import HOUR, floor_time, shifted
 from quotemill.operators.alerts import SPIKE_THRESHOLD
 from quotemill.operators.quotes import TICK_ORDER, change_sizes
+from quotemill.operators.ranking import last_per_group
 
 MIN_FORECAST_EXAMPLES = 10
 FLAT_RANGE = 1e-9
@@ -83,6 +84,13 @@ def score_spikes(model: LogisticRegressionModel, examples: DataFrame) -> DataFra
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("score"))
 
 
+def spike_chances(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """Each symbol's latest hour among the :func:`spike_examples`, scored for the hour after."""
+    latest = last_per_group(examples, ["symbol"], ["hour_start"])
+    forecast_hour = shifted("hour_start", HOUR).alias("forecast_hour")
+    return score_spikes(model, latest).select("symbol", forecast_hour, "peak_change", "score")
+
+
 def _by_hour(ticks: DataFrame) -> GroupedData:
     return change_sizes(ticks).groupBy("symbol", floor_time("event_time", HOUR).alias("hour_start"))
 

@@ -1,7 +1,7 @@
 """Candles, and the series that are derived from them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +41,11 @@ def candle_daily_merge(
 ) -> DataFrame:
     """Merge each day's arrivals into stored hourly candles, revising those that late ticks touch.
 
-    A day is merged once, so name the last complete day in ``through`` while ticks still come in.
+    Each UTC day of arrival is one load and is merged once, up to the day ``through``. With an
+    ``output`` to resume from, that is yesterday by default, since today's ticks are still coming.
     """
+    if output and not through:
+        through = datetime.now(UTC).date() - timedelta(days=1)
     job = DailyCandleMerge(spark, output or work_folder(spark, "daily-candles"))
     merged = job.catch_up(read_table(spark, data_dir, "ticks"), through).candles.read()
     return merged.select(

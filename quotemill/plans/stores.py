@@ -12,7 +12,8 @@ from quotemill.functions.symbols import has_symbol
 from quotemill.operators import history_rows
 from quotemill.operators.messages import on_topics
 from quotemill.session import work_folder
-from quotemill.sources.inputs import read_table, stream_table
+from quotemill.sources.inputs import stream_table
+from quotemill.streaming.job import AppendJob
 from quotemill.streaming.latest import LatestPrices
 from quotemill.streaming.stores import AnalyticsStore, ServingStore
 
@@ -127,30 +128,27 @@ def anomaly_history_load(
 
 
 def quote_analytics_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append one finest-period analytics row per tick and market snapshot.
 
-    A load that is repeated under the same ``load_id`` adds nothing twice.
+    A row is a candle of a single quote, whose volatility is the size of its 24-hour change. A rerun
+    takes only the input files that are new.
     """
-    ticks = read_table(spark, data_dir, "ticks")
-    snapshots = read_table(spark, data_dir, "market_snapshots")
-    rows = history_rows.quote_analytics(history_rows.all_quotes(ticks, snapshots))
-    store = AnalyticsStore(spark, output or work_folder(spark, "analytics"))
-    return store.price_analytics.append(rows, load_id).read()
+    ticks = stream_table(spark, data_dir, "ticks")
+    quotes = history_rows.all_quotes(ticks, stream_table(spark, data_dir, "market_snapshots"))
+    return _append(history_rows.quote_analytics(quotes), "price_analytics", output)
 
 
-def market_trends_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str | None = None
-) -> DataFrame:
+def market_trends_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append a one-hour trend call per market snapshot and alert.
 
-    A load that is repeated under the same ``load_id`` adds nothing twice.
+    Direction and strength come from the reported change. A rerun takes only the input files that
+    are new.
     """
-    snapshots = read_table(spark, data_dir, "market_snapshots")
-    rows = history_rows.all_trends(snapshots, read_table(spark, data_dir, "alert_inbox"))
-    store = AnalyticsStore(spark, output or work_folder(spark, "analytics"))
-    return store.market_trends.append(rows, load_id).read()
+    snapshots = stream_table(spark, data_dir, "market_snapshots")
+    trends = history_rows.all_trends(snapshots, stream_table(spark, data_dir, "alert_inbox"))
+    return _append(trends, "market_trends", output)
 
 
 def latest_price_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -171,3 +169,11 @@ def _load(
     loader = store.loader(table)
     loader.catch_up(on_topics(stream_table(spark, data_dir, "topic_messages"), *loader.topics))
     return store
+
+
+def _append(rows: DataFrame, table: str, output: str | None) -> DataFrame:
+    """Append a stream of decoded rows to a table of the history, and read the table."""
+    spark = rows.sparkSession
+    store = AnalyticsStore(spark, output or work_folder(spark, table))
+    AppendJob(spark, f"{store.path}/loaders/decoded-{table}", store.tables[table]).catch_up(rows)
+    return store.tables[table].read()

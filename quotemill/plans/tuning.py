@@ -1,5 +1,6 @@
 """Estimates and models that help to size the system and to tune its alerts."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,8 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_early_warning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn to warn an hour ahead of a volatility spike, and score the held-out last day.
 
-    The model is saved to the new folder ``output``.
+    A logistic regression learns from each hour's greatest and last change. It is saved to the new
+    folder ``output``, from which ``spike_outlook`` can score later hours without training.
     """
     ticks = read_table(spark, data_dir, "ticks")
     cut = hours_before(floor_time(newest(ticks), HOUR), forecasts.TEST_HOURS)
@@ -92,6 +94,20 @@ def spike_early_warning(spark: SparkSession, data_dir: str, output: str | None =
     return scored.select("symbol", "hour_start", "peak_change", "spiked", "score")
 
 
+def spike_outlook(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give each symbol's chance of a volatility spike in the hour after its latest one.
+
+    ``model_dir`` names a model that ``spike_early_warning`` has saved. Without one, a model is
+    fitted to all hours whose outcome is known.
+    """
+    examples = checkpointed(forecasts.spike_examples(read_table(spark, data_dir, "ticks")))
+    if model_dir:
+        model = LogisticRegressionModel.load(model_dir)
+    else:
+        model = forecasts.fit_spike_model(examples)
+    return forecasts.spike_chances(model, examples)
+
+
 def learned_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's own spike threshold and try it against the fixed one on the last day.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from quotemill.functions.times import DAY, bucket_no, day_of_month, month_number, shifted
+from quotemill.functions.times import DAY, HOUR, bucket_no, day_of_month, month_number, shifted
 from quotemill.operators.ranking import last_per_group
 from quotemill.session import cached
 from quotemill.sources.files import Folder, escape_glob
@@ -52,7 +52,7 @@ class Layout:
 
     @property
     def cluster(self) -> tuple[str, ...]:
-        """A table in symbol order keeps a symbol in few files, so that lookups skip the others."""
+        """A table in symbol order keeps a symbol's hour in one file, so lookups skip others."""
         return ("symbol",) if self.order[:1] == ("symbol",) else ()
 
 
@@ -203,8 +203,10 @@ class Table(ABC):
         layout = self.layout
         rows = conform(rows, self.schema).withColumns(self._partition_values())
         if layout.partitions and layout.rebalanced:
-            # Rebalancing splits a busy month or symbol over many tasks and joins up small ones.
-            rows = rows.hint("rebalance", *layout.partitions, *layout.cluster)
+            # A busy month or symbol is dealt out by the hour. Spark splits what is still too large
+            # for one task, and joins up what is small.
+            rows = rows.withColumn("_hour", bucket_no(layout.time, HOUR))
+            rows = rows.hint("rebalance", "_hour", *layout.cluster).drop("_hour")
         if layout.order:
             rows = rows.sortWithinPartitions(*layout.partitions, *layout.order)
         with self.folder.staging() as staging:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.session import WRITE_SETTINGS
+from quotemill.sources.tables import AppendTable
 from quotemill.streaming.monitor import log_health
 
 
@@ -58,3 +59,14 @@ class StreamJob(ABC):
         # The query id lives in the checkpoint: it survives restarts and tells jobs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(batch, f"{query_id}-{batch_id}")
+
+
+class AppendJob(StreamJob):
+    """Appends every row of a stream to a table, once."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: AppendTable):
+        super().__init__(spark, folder)
+        self.table = table
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        self.table.append(batch, token)

@@ -5,7 +5,7 @@ The broken frames and messages are made up for these tests.
 
 import json
 from collections import Counter
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -142,6 +142,18 @@ def test_daily_merge_finishes_an_interrupted_load_and_repeats_none(
     assert_matches_sql(merge(), "candle_daily_merge", odd_dir)
 
 
+def test_a_resumable_daily_merge_spares_the_day_under_way(spark, tmp_path):
+    soon = datetime.now(UTC) + timedelta(minutes=10)
+    data_dir = write_tables(tmp_path, ticks=[tick(1, 0), tick(2, 1, arrived_at=soon)])
+
+    def quotes_merged(**settings) -> int:
+        merged = candle_plans.candle_daily_merge(spark, data_dir, f"{tmp_path}/out", **settings)
+        return merged.first().quote_count
+
+    assert quotes_merged() == 1
+    assert quotes_merged(through=soon.date()) == 2
+
+
 def test_exported_documents_read_back_as_their_ticks(spark, odd_dir, tmp_path):
     exported = rows_of(serving_plans.price_json_export(spark, odd_dir, str(tmp_path / "export")))
     files = (tmp_path / "export").glob("part-*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import behaviour, correlation, estimates, forecasts
 from quotemill.plans import tuning
 from quotemill.sources.inputs import read_table
+from quotemill.sources.tables import KeyedTable
 from tests.support import (
     assert_matches_sql,
     at,
@@ -76,6 +77,15 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert row == pytest.approx(exact, rel=0.05)
 
 
+def test_stored_sketches_answer_a_range_of_days_without_the_ticks(spark, tmp_path):
+    symbols_by_day = ["AB", "BC", "CD", "XYZ"]
+    ticks = [tick(0, day * 86_400, symbol=it) for day in range(4) for it in symbols_by_day[day]]
+    tuning.approx_distinct_counts(spark, write_tables(tmp_path, ticks=ticks), f"{tmp_path}/out")
+    days = KeyedTable(spark, f"{tmp_path}/out", tuning.DAILY_SKETCHES).read()
+    middle = days.where("event_date BETWEEN '2025-03-01' AND '2025-03-02'")
+    assert estimates.distinct_counts(middle).collect() == [(4, 3, 4)]
+
+
 def test_distinct_estimates_ignore_repeats_and_order_beyond_the_sketch_size(spark):
     ticks = spark.range(150_000).selectExpr(
         "'AAA' AS symbol", "1d AS price", "timestamp_seconds(id) AS event_time", "'s' AS source"
@@ -158,6 +168,25 @@ def test_warning_holds_up_on_the_last_day_and_its_model_is_saved(spark, sample_d
     assert column_by(again, "symbol", "score")[one["symbol"]] == pytest.approx(one["score"])
 
 
+def test_outlook_scores_each_symbols_latest_hour_with_a_saved_or_a_new_model(spark, tmp_path):
+    changes = {"CALM": 0.5, "WILD": -6.0, "": 9.0, "MUTE": float("nan")}
+    ticks = [
+        tick(hour, hour * 3600, symbol=symbol, price_change=change)
+        for symbol, change in changes.items()
+        for hour in range(60 if symbol == "WILD" else 50)
+    ]
+    data_dir = write_tables(tmp_path, ticks=ticks)
+    held_out = tuning.spike_early_warning(spark, data_dir, f"{tmp_path}/model")
+    scores = {row["symbol"]: row["score"] for row in rows_of(held_out)}
+
+    outlook = tuning.spike_outlook(spark, data_dir, f"{tmp_path}/model")
+    assert column_by(outlook, "symbol", "score") == pytest.approx(scores)
+    hours = column_by(outlook, "symbol", "forecast_hour")
+    assert hours == {"CALM": at(hours=50), "WILD": at(hours=60)}
+    fresh = column_by(tuning.spike_outlook(spark, data_dir), "symbol", "score")
+    assert fresh["CALM"] < 0.1 and fresh["WILD"] > 0.9
+
+
 def test_warning_uses_nothing_after_its_hour(spark, tmp_path):
     rng = random.Random(8)
     ticks = [tick(no, no * 1800, price_change=rng.gauss(0, 2)) for no in range(200)]
@@ -179,5 +208,6 @@ def test_estimates_and_models_of_no_ticks(spark, empty_dir):
         tuning.approx_change_quantiles,
         tuning.symbol_behaviour_clusters,
         tuning.spike_early_warning,
+        tuning.spike_outlook,
     ):
         assert plan(spark, empty_dir).count() == 0
