@@ -5,15 +5,33 @@ A plan only connects inputs, operators and outputs. Its keyword arguments are it
 resumes from it; without one it starts afresh under ``spark.checkpoint.dir``.
 """
 
+import re
+from functools import cache
+from graphlib import TopologicalSorter
 from importlib.resources import files
 
 
 def sql_statement(name: str) -> str:
     """What the plan ``name`` returns, stated in DuckDB SQL over views of the input tables.
 
-    The statements are written for plainness, not speed. The tests compare each plan with its own.
+    The statements are written for plainness, not speed, and the tests compare each plan with its
+    own. One may select from any other file in ``sql`` or ``sql/views`` by that file's name.
     """
+    texts, sources, waiting = _sql_texts(), {}, [name]
+    while waiting:
+        current = waiting.pop()
+        named = re.findall(r"(?:FROM|JOIN) (\w+)(?:, (\w+))?", texts[current])
+        sources[current] = sorted({table for pair in named for table in pair} & texts.keys())
+        waiting += [table for table in sources[current] if table not in sources]
+    steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(sources).static_order()]
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+
+
+@cache
+def _sql_texts() -> dict[str, str]:
     folder = files(__name__) / "sql"
-    shared = (folder / "shared_views.sql").read_text("utf-8")
-    body = (folder / f"{name}.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{body})"
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for file in (*folder.iterdir(), *(folder / "views").iterdir())
+        if file.name.endswith(".sql")
+    }

@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, read in one go or as a stream.
 
-A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``.
+A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. Ids rise with
+arrival. ``event_time`` is the sender's clock and ``arrived_at`` the broker's.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,25 @@ from quotemill.session import files_per_batch
 from quotemill.sources.files import Folder, escape_glob
 
 SCHEMAS = {
+    # Decoded but unchecked quotes. Change (in percent), volume, high and low cover 24 hours.
     "ticks": """
         tick_id bigint, symbol string, price double, price_change double, volume double,
         high double, low double, event_time timestamp, source string, partition_no int,
         arrived_at timestamp""",
+    # The broker's log. A message that is delivered again is equal in every column.
     "topic_messages": """
         message_id bigint, topic string, partition_no int, message_key string, payload string,
         arrived_at timestamp""",
+    # What the venues' sockets sent, as JSON text.
     "feed_frames": "frame_id bigint, venue string, payload string, received_at timestamp",
+    # What the market list service answered; the status is null after a timeout.
     "market_polls": "poll_id bigint, http_status int, body string, polled_at timestamp",
+    # Decoded but unchecked market data per coin.
     "market_snapshots": """
         snapshot_id bigint, coin string, symbol string, coin_name string, current_price double,
         market_cap double, price_change_24h double, volume_24h double, event_time timestamp,
         source string, arrived_at timestamp""",
+    # Readings and alerts that outside senders hand to the stores.
     "indicator_inbox": """
         reading_id bigint, symbol string, sma double, ema double, rsi double, macd double,
         bollinger_upper double, bollinger_lower double, processed_at timestamp,
@@ -30,9 +37,11 @@ SCHEMAS = {
         alert_id bigint, symbol string, alert_type string, price_change double, price double,
         volume double, mean_volume double, sent_severity string, confidence double,
         event_time timestamp, arrived_at timestamp""",
+    # Callers' watchlists: symbols as typed, separated by commas.
     "symbol_requests": """
         request_id bigint, symbols string, lookback_hours int, row_limit int,
         requested_at timestamp""",
+    # Settings: what each venue calls a pair, and which feeds are on (lowest priority is best).
     "venue_symbols": "venue string, venue_symbol string, symbol string",
     "feed_sources": "source string, venue string, priority int, enabled boolean",
 }

@@ -40,8 +40,8 @@ _VERSION = re.compile(r"(?P<partition>.*)version=(?P<number>\d+)_(?P<token>.+)")
 class Layout:
     """A table's columns, the order of rows in its files, and its partitions along ``time``.
 
-    Rows are normally ``rebalanced`` into few large files per partition. For rows that already come
-    in about the order of their time, that shuffle can be spared.
+    Rows are normally ``rebalanced`` into few large files per partition. That shuffle can be spared
+    where each task's rows fall into few partitions anyway.
     """
 
     columns: str

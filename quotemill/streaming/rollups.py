@@ -39,6 +39,7 @@ MERGED_CANDLES = Layout(
     order=_CANDLE_ORDER,
     partitions=BY_MONTH,
     time="period_start",
+    rebalanced=False,
 )
 PRICE_AGGREGATES = Layout(
     """symbol string, window_start timestamp, window_end timestamp, avg_price double,
