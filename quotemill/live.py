@@ -1,47 +1,67 @@
 """Running the whole chain as a service."""
 
 import itertools
+import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.settings import LIVE_DISORDER_MS
+from quotemill.settings import DEFAULT_TOPICS, LIVE_DISORDER_MS, Topics
 from quotemill.sources.brokers import KafkaBroker
-from quotemill.streaming.chain import MarketChain, RawFeeds
+from quotemill.streaming.chain import MarketChain, MarketStores, RawFeeds
 from quotemill.streaming.monitor import keep_running, log_health, supervised
 from quotemill.streaming.signals import SignalSettings
 
+logger = logging.getLogger(__name__)
+
 
 def run_live(
     spark: SparkSession,
     store_dir: str,
     data_dir: str | None = None,
-    every: str = "10 seconds",
+    every: str = "5 seconds",
+    store_every: str = "1 minute",
     disorder_ms: int = LIVE_DISORDER_MS,
     enabled_sources: list[str] | None = None,
+    topics: Sequence[str] = DEFAULT_TOPICS.names,
     kafka_servers: str | None = None,
+    starting_offsets: str = "earliest",
     refresh_seconds: float = 30,
     refreshes: int | None = None,
 ) -> DataFrame:
     """Keep signals, stores, candles and the panel current until stopped.
 
     Ticks and market data come from the raw feeds in ``data_dir``, or else from whoever publishes
-    them. Topics are folders under ``store_dir`` unless ``kafka_servers`` are given. Each stage
-    takes a micro-batch ``every`` interval, and each refresh logs the streams' health and rebuilds
-    the panel.
+    them. The four ``topics`` are folders under ``store_dir`` unless ``kafka_servers`` are given.
+
+    Feeds and signals take a micro-batch ``every`` interval. The stores have their own, since fewer
+    and larger writes cost them much less. Each refresh logs the streams' health and rebuilds the
+    panel.
 
     The run ends when a stream stops or fails, or after a number of ``refreshes``, and returns the
     last panel. Start it again on the same ``store_dir`` to resume.
     """
-    broker = KafkaBroker(spark, kafka_servers) if kafka_servers else None
-    chain = MarketChain(spark, store_dir, broker, SignalSettings(disorder_ms=disorder_ms))
+    broker = KafkaBroker(spark, kafka_servers, starting_offsets) if kafka_servers else None
+    settings = SignalSettings(Topics(*topics), disorder_ms=disorder_ms)
+    chain = MarketChain(spark, store_dir, broker, settings)
     feeds = RawFeeds.from_folder(spark, data_dir, enabled_sources) if data_dir else None
     with supervised() as queries:
-        queries.extend(chain.start(feeds, every))
+        queries.extend(chain.start(feeds, every, store_every))
         for _ in itertools.count() if refreshes is None else range(refreshes):
             if not keep_running(queries, refresh_seconds):
                 break
             for query in queries:
                 log_health(query)
-            chain.stores.refresh_panel(datetime.now(UTC))
+            _try_refresh(chain.stores)
     return chain.stores.panel.read()
+
+
+def _try_refresh(stores: MarketStores) -> None:
+    """A stale panel is no reason to stop taking in ticks; the next refresh makes up for it."""
+    try:
+        stores.refresh_panel(datetime.now(UTC))
+    except (OSError, Py4JJavaError, PySparkException):
+        logger.exception("the panel could not be refreshed")

@@ -103,9 +103,15 @@ def hourly_macd(ticks: DataFrame, carried: DataFrame | None = None) -> DataFrame
     ``carried`` holds one earlier result row per symbol, from which these ticks continue.
 
     The signal line averages MACD, which averages prices, so it seems to need a second pass over
-    the ticks. But an exponential average of an exponential average is a fixed multiple of the inner
-    one, minus a third decayed sum of the prices. That sum is ``signal_rest``, and one pass yields
-    all three.
+    the ticks. But after ``n`` prices an average with decay ``d`` is a sum, and so is its signal
+    line with decay ``e``. Swapping the two sums leaves a geometric series::
+
+        average(n) = sum of share(i) * price(i) * d ** (n - i)
+        signal(n)  = gain * average(n) - sum of rest_share(i) * price(i) * e ** (n - i)
+        gain       = (1 - e) * d / (d - e)
+
+    The last sum, taken for the fast average minus the slow one, is ``signal_rest``. One pass thus
+    yields all three lines.
     """
     place, price = F.col("prices_seen"), F.col("price")
     prices = usable_ticks(ticks).select("symbol", *TICK_ORDER, "price")

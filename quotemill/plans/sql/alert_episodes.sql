@@ -5,7 +5,8 @@ WITH marked AS (
     FROM alerts
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol, kind ORDER BY event_time) AS episode
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol, kind ORDER BY event_time)
+        AS episode
     FROM marked
 )
 SELECT symbol, kind AS alert_type, min(event_time) AS first_time, max(event_time) AS last_time,

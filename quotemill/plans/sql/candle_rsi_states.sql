@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY period_start) AS step
+    SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY period_start)
+        AS step
     FROM fine_closes
 ),
 sums AS (
@@ -9,7 +10,8 @@ sums AS (
     WINDOW recent AS (PARTITION BY symbol ORDER BY period_start ROWS 13 PRECEDING)
 )
 SELECT symbol, period_start, close_price,
-    CASE WHEN n < 14 THEN 50 WHEN losses = 0 THEN 100 ELSE 100 * gains / (gains + losses) END AS rsi,
+    CASE WHEN n < 14 THEN 50 WHEN losses = 0 THEN 100 ELSE 100 * gains / (gains + losses) END
+        AS rsi,
     CASE WHEN round(rsi, 4) > 70 THEN 'Overbought' WHEN round(rsi, 4) < 30 THEN 'Oversold'
         ELSE 'Normal' END AS rsi_state
 FROM sums

@@ -19,7 +19,8 @@ coins AS (
         event_time
     FROM items
     QUALIFY bool_and(symbol IS NOT NULL AND list_has_all(json_keys(item),
-        ['id', 'name', 'current_price', 'market_cap', 'price_change_percentage_24h', 'total_volume'])
+        ['id', 'name', 'current_price', 'market_cap', 'price_change_percentage_24h',
+            'total_volume'])
     ) OVER (PARTITION BY poll_id ORDER BY item_no)
 )
 SELECT poll_id, item_no, coin, symbol, coin_name,

@@ -4,7 +4,8 @@ WITH keyed AS (
     QUALIFY tick_id = max(tick_id) OVER (PARTITION BY symbol, event_time, source)
 )
 SELECT symbol,
-    (row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, tick_id DESC))::INT AS list_rank,
+    (row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, tick_id DESC))::INT
+        AS list_rank,
     * EXCLUDE (tick_id, symbol)
 FROM keyed
 QUALIFY list_rank <= 1000

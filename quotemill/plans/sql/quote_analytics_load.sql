@@ -6,6 +6,7 @@ FROM quotes
 UNION ALL
 SELECT 'snapshot', snapshot_id, symbol, event_time, 1,
     current_price, current_price, current_price, current_price, current_price,
-    if(isfinite(volume_24h), volume_24h, 0), if(isfinite(price_change_24h), abs(price_change_24h), 0)
+    if(isfinite(volume_24h), volume_24h, 0),
+    if(isfinite(price_change_24h), abs(price_change_24h), 0)
 FROM snapshots
 WHERE isfinite(current_price)

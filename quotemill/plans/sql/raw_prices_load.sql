@@ -1,7 +1,8 @@
 WITH loaded AS (
     SELECT message_id, texts['symbol'] AS symbol, numbers['price'] AS price,
         coalesce(numbers['volume'], 0) AS volume,
-        coalesce(if(clocks['timestamp'] <> 0, repaired['timestamp'], NULL), arrived_at) AS event_time,
+        coalesce(if(clocks['timestamp'] <> 0, repaired['timestamp'], NULL), arrived_at)
+            AS event_time,
         coalesce(texts['source'], 'unknown') AS source
     FROM messages
     WHERE carries = 'tick' AND 'volume' NOT IN unsound

@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     **WRITE_SETTINGS,
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of a loader needs more generated classes than the default cache of 100 holds,
+    # so all would be compiled again for each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps open windows off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -31,6 +31,8 @@ BY_MONTH = ("yyyymm",)
 BY_DAY = ("yyyymm", "day")
 # Up to this many rows are broadcast, as two hashes each, to look for their neighbours in a table.
 BROADCAST_PROBE_ROWS = 1_000_000
+# The newest version of a partition, and the one before for readers that are under way.
+KEPT_VERSIONS = 2
 
 _PARTITION_VALUES = {"yyyymm": month_number, "day": day_of_month}
 _VERSION = re.compile(r"(?P<partition>.*)version=(?P<number>\d+)_(?P<token>.+)")
@@ -312,6 +314,6 @@ class KeyedTable(Table):
     def _write_versions(self, rows: DataFrame, token: str, current: dict[str, str]) -> list[str]:
         written = self._write(rows, lambda partition: self._next_version(partition, current, token))
         for partition in current.keys() & written:
-            for leaf in self._leaves([partition])[:-2]:
+            for leaf in self._leaves([partition])[:-KEPT_VERSIONS]:
                 self.folder.withdraw(leaf)
         return written

@@ -104,7 +104,9 @@ class MarketChain:
         self.serving_loader = self.stores.serving.create().loader(topics=self.topics)
         self.analytics_loader = self.stores.analytics.create().loader(topics=self.topics)
 
-    def start(self, feeds: RawFeeds | None, every: str) -> Iterator[StreamingQuery]:
+    def start(
+        self, feeds: RawFeeds | None, every: str, store_every: str
+    ) -> Iterator[StreamingQuery]:
         """Run all stages continuously. Each stream is handed over as soon as it has started.
 
         Without ``feeds``, it is left to other programs to publish ticks and market data.
@@ -113,9 +115,9 @@ class MarketChain:
             yield self._feed_ingest(feeds).start(feeds.frames, every=every)
             yield self._poll_ingest().start(feeds.polls, every=every)
         yield from self.signals.start(self.broker.subscribe(self.topics.prices), every)
-        yield self.serving_loader.start(self._all_topics(), every=every)
-        yield self.analytics_loader.start(self._all_topics(), every=every)
-        yield self.stores.rollup.start(self._stored_quotes(), every=every)
+        yield self.serving_loader.start(self._all_topics(), every=store_every)
+        yield self.analytics_loader.start(self._all_topics(), every=store_every)
+        yield self.stores.rollup.start(self._stored_quotes(), every=store_every)
 
     def catch_up(self, feeds: RawFeeds) -> Self:
         """Take what has arrived through all stages, each after those that feed it."""

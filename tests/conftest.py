@@ -22,6 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config(HARMLESS_GROUP_SETTING, "500")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -31,7 +31,7 @@ JSON_FIGURES = [
 JSON_CLOCKS = [
     *(ABSENT, "null", "0", "-86400001", '"soon"', f'"{CLOCK_MS}"', f"{CLOCK_MS}.75"),
     *(f"{CLOCK_MS // 1000}.123", f"{CLOCK_MS * 1000}"),
-    *("1000000000000", "253402300799999", "253402300800000"),
+    *("1000000000000", "253402300799999", "253402300800000", "-62135596800000"),
 ]
 JSON_NAMES = [ABSENT, "null", '""', '" größe "', f'"{"N" * 20}"', f'"{"N" * 21}"', f'"{"N" * 51}"']
 NOT_OBJECTS = [None, "", " ", "null", "[1]", "12", "gateway down", '{"symbol":', "{'symbol':'A'}"]

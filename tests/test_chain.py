@@ -4,6 +4,7 @@ import json
 import logging
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -149,14 +150,23 @@ def run_until_caught_up(spark, tmp_path, monkeypatch):
         return True
 
     monkeypatch.setattr("quotemill.live.keep_running", until_caught_up)
-    return partial(run_live, spark, f"{tmp_path}/stores", every="1 second", refreshes=1)
+    pace = {"every": "1 second", "store_every": "1 second", "refreshes": 1}
+    return partial(run_live, spark, f"{tmp_path}/stores", **pace)
 
 
 def test_live_run_takes_ticks_from_other_publishers(spark, tmp_path, run_until_caught_up):
     sent = [(1, "AAA", json.dumps({"symbol": "AAA", "price": 7, "timestamp": 1000}))]
     messages = spark.createDataFrame(sent, "message_id bigint, message_key string, payload string")
-    FolderBroker(spark, f"{tmp_path}/stores/topics").publish(messages, DEFAULT_TOPICS.prices, "a")
-    assert column_by(run_until_caught_up(), "symbol", "price") == {"AAA": 7.0}
+    FolderBroker(spark, f"{tmp_path}/stores/topics").publish(messages, "ticks", "first")
+    panel = run_until_caught_up(topics=["ticks", "coins", "readings", "alerts"])
+    assert column_by(panel, "symbol", "price") == {"AAA": 7.0}
+
+
+def test_live_run_outlasts_a_failed_refresh(run_until_caught_up, monkeypatch, caplog):
+    refresh = Mock(side_effect=[OSError("sabotage"), None])
+    monkeypatch.setattr("quotemill.streaming.chain.MarketStores.refresh_panel", refresh)
+    run_until_caught_up(refreshes=2)
+    assert refresh.call_count == 2 and "sabotage" in caplog.text
 
 
 def test_live_run_keeps_the_panel_and_logs_health(spark, tmp_path, run_until_caught_up, caplog):

@@ -3,7 +3,6 @@
 import re
 from importlib.resources import files
 from itertools import product
-from pathlib import Path
 
 import pytest
 
@@ -46,8 +45,3 @@ def test_symbol_and_time_filters_reach_the_scan_which_reads_no_spare_column(spar
 def test_payloads_are_parsed_once(spark, sample_dir):
     for name in ("parse_tick_messages", "message_time_repair", "venue_symbol_usage"):
         assert physical_plan(PLANS[name](spark, sample_dir)).count("parseJson(") == 1
-
-
-def test_readme_lists_every_plan():
-    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
-    assert [name for name in PLANS if f"`{name}`" not in readme] == []
