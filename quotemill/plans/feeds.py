@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import failover, feeds, watchlists
 from quotemill.operators.quotes import newest
-from quotemill.session import work_folder
+from quotemill.session import spread, work_folder
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import read_table, stream_table
 from quotemill.streaming.chain import MarketChain, RawFeeds
@@ -69,7 +69,7 @@ def feed_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Every frame is counted once, by its shape alone. A rising share of broken or other frames is the
     first sign that a venue has changed its format.
     """
-    return feeds.frame_outcomes(read_table(spark, data_dir, "feed_frames"))
+    return feeds.frame_outcomes(spread(read_table(spark, data_dir, "feed_frames")))
 
 
 def venue_symbol_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def venue_symbol_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per venue and name, with the symbol that its ticks get. An unmapped name merely loses
     its separator, so its ticks end up apart from the same pair at other venues.
     """
-    frames = read_table(spark, data_dir, "feed_frames")
+    frames = spread(read_table(spark, data_dir, "feed_frames"))
     return feeds.symbols_in_frames(frames, read_table(spark, data_dir, "venue_symbols"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators import lateness, messages, quality, rejections
-from quotemill.session import work_folder
+from quotemill.session import spread, work_folder
 from quotemill.settings import DEFAULT_TOPICS, LIVE_DISORDER_MS
 from quotemill.sources.inputs import has_table, missing_columns, read_table, stream_table
 from quotemill.sources.tables import KeyedTable, Layout
@@ -60,7 +60,7 @@ def message_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per topic and kind of clock, with the range of times that the analytics history would
     store. It falls back on the arrival time where a clock is unusable.
     """
-    return messages.clock_audit(read_table(spark, data_dir, "topic_messages"))
+    return messages.clock_audit(spread(read_table(spark, data_dir, "topic_messages")))
 
 
 def price_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,4 +157,5 @@ def tick_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def _tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.on_topics(read_table(spark, data_dir, "topic_messages"), DEFAULT_TOPICS.prices)
+    log = read_table(spark, data_dir, "topic_messages")
+    return spread(messages.on_topics(log, DEFAULT_TOPICS.prices))

@@ -91,10 +91,13 @@ def files_per_batch(spark: SparkSession) -> int | None:
     return int(limit) if limit else None
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to all cores if they come in fewer partitions, as from a narrow topic."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly work, if they come in fewer partitions.
+
+    That happens with a few files or a narrow topic. A large input is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 @contextmanager

@@ -64,7 +64,7 @@ class FeedIngest(StreamJob):
         self.unreadable = AppendTable(spark, f"{folder}/unreadable", UNREADABLE_FRAMES)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(decode_frames(spread(batch, "frame_id"))) as frames:
+        with cached(decode_frames(spread(batch))) as frames:
             self.broker.publish(self._messages(accepted(frames)), self.topic, token)
             self.unreadable.append(frames.where(F.col("reason") != OTHER_TRAFFIC), token)
 
@@ -106,7 +106,7 @@ class PollIngest(StreamJob):
         self.faulty = AppendTable(spark, f"{folder}/faulty", FAULTY_POLLS)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(decode_polls(spread(batch, "poll_id"))) as polls:
+        with cached(decode_polls(spread(batch))) as polls:
             self.broker.publish(self._messages(polled_coins(polls)), self.topic, token)
             self.faulty.append(rejected(polls), token)
 
