@@ -7,33 +7,38 @@ in a logarithmic number of passes, and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.session import checkpointed
+from quotemill.operators.skew import salted_join, with_group_value
+from quotemill.session import materialised
 
 
 def component_roots(links: DataFrame, first: str, second: str) -> DataFrame:
-    """Rows of ``node`` and ``root``, the least node of its component. Roots have no row."""
-    links = links.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
+    """Rows of ``node`` and ``root``, the least node of its component. Roots have no row.
+
+    A node with very many links is salted, so one component may hold most of the nodes.
+    """
+    links = materialised(
+        links.where(F.col(first) != F.col(second))
+        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+        .distinct()
     )
     while not _are_stars(links):
-        links = checkpointed(_small_stars(_large_stars(links)))
+        links = materialised(_small_stars(materialised(_large_stars(links))))
     return links
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_stars(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    onward = links.groupBy("node").agg(F.min("root").alias("least"))
+    onward = materialised(onward.withColumnRenamed("node", "root"))
+    return salted_join(links, onward, ["root"], "left").selectExpr(
+        "node", "coalesce(least, root) AS root"
+    )
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
     """Hang each node and all its lower neighbours on the least of them."""
     return (
-        links.join(_least_neighbours(links), "node")
+        with_group_value(links, "least", F.min("root"), ["node"])
         .selectExpr("if(root = least, node, root) AS node", "least AS root")
         .distinct()
     )

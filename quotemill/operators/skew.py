@@ -34,9 +34,11 @@ def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(_crowded_slots(rows, keys))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of ``rows`` with a ``lookup`` of any size that has one row per key."""
-    return _join_salted(rows, lookup, keys, _crowded_slots(rows, keys))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The inner or left join of ``rows`` with a ``lookup`` of any size with few rows per key."""
+    return _join_salted(rows, lookup, keys, _crowded_slots(rows, keys), how)
 
 
 def with_group_value(
@@ -91,16 +93,20 @@ def _crowded_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], crowded: Mapping[int, int]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    crowded: Mapping[int, int],
+    how: str = "inner",
 ) -> DataFrame:
     """A crowded slot gets one salt per share, so the lookup's copies about double it at most."""
     if not crowded:
-        return rows.join(lookup, list(keys))
+        return rows.join(lookup, list(keys), how)
     salts_by_slot = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot, _slot(rows, keys)), F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _as_double(rows: DataFrame, name: str) -> Column:
