@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 256
 SAMPLE_CHARS = 65_536
 MAX_LANGUAGES = 256
+# Random letters match about two bytes at a time, and text in a known language five or more.
+MIN_MATCH_LENGTH = 2.5
 PORTION_BYTES = 2 << 20
 # Texts are cut into lanes of this many bytes, which NumPy takes through an automaton side by side.
 LANE_BYTES = 256
@@ -195,6 +197,19 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumn("language", identify.asNondeterministic()("text"))
 
 
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_match_length: float = MIN_MATCH_LENGTH
+) -> DataFrame:
+    """Keep, unchanged, the rows whose text matches some language in long enough phrases.
+
+    Texts that are null or have no letter go. A model without languages rejects no others.
+    """
+    if not model.samples:
+        return documents.where(has_letter(F.col("text")))
+    judged = with_language(documents.select(F.struct("*").alias("row"), "text"), model)
+    return judged.where(F.col("language.match_length") >= min_match_length).select("row.*")
+
+
 def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and bounds of the texts in lower case, with one blank around and between the words."""
     blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)

@@ -85,10 +85,12 @@ def with_copies(
     return ranked(rows, quotas).select(document.alias("document")).select("document.*")
 
 
-def repeated(documents: DataFrame) -> DataFrame:
-    """Each row as many times as its ``copies`` say; that column then numbers them from 0."""
-    numbers = F.sequence(F.lit(0), F.col("copies") - 1)
-    return documents.where("copies > 0").withColumn("copies", F.explode(numbers))
+def mix(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
+    """The mix by words: each row, unchanged, as many times as :func:`with_copies` draws it."""
+    size = word_count(F.col("text")).alias("size")
+    sized = documents.select(F.struct("*").alias("row"), "doc_id", "source", size)
+    rows = F.array_repeat("row", F.col("copies").cast("int"))
+    return with_copies(sized, weights, **settings).select(F.inline(rows))
 
 
 def _source_key() -> Column:

@@ -8,7 +8,8 @@ also give the texts, spans and files.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import language, licenses, mixing, packing, pii, token_files
+from quotemill.llm import jaccard, language, licenses, mixing, packing, pii, repeats, token_files
+from quotemill.llm.embedding_dedup import near_duplicate_vectors
 from quotemill.llm.license_templates import BASE_TEMPLATES
 from quotemill.llm.tasks import staged
 from quotemill.llm.tokens import tokenizer_path
@@ -25,6 +26,28 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.9 in three-word shingles."""
+    documents = read_documents(spark, data_dir)
+    return jaccard.similar_groups(documents, shingle_words=3, min_similarity=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes and what stays when all repeats of 400 bytes are removed."""
+    return repeats.remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many e-mail addresses, IP addresses, cards and phone numbers it has.
 
