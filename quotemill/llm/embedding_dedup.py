@@ -10,6 +10,7 @@ Rows do not: a pair of tiles reports one row per linked vector, however many lin
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +22,20 @@ from quotemill.llm.links import local_roots
 from quotemill.llm.tasks import list_values, ship_package, staged
 from quotemill.operators.components import component_roots
 from quotemill.operators.skew import salted_join
+from quotemill.session import shuffle_partitions
 
 MIN_COSINE = 0.95
-TILE_VECTORS = 2048
+# Large tiles keep the shuffle small; a task multiplies them in blocks of a few vectors.
+TILE_COMPONENTS = 1 << 21
+BLOCK_VECTORS = 2048
 
 _LARGEST_CODE = 127
 # Added to every bound: far more than single-precision rounding can lose in the screen.
 _ROUNDING_SLACK = 1e-5
 _RECOMPUTED_COMPONENTS = 1 << 20
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class Tile(NamedTuple):
     """Quantised unit vectors: each lies within its ``error`` of ``scale`` times its ``codes``."""
@@ -38,9 +44,12 @@ class Tile(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
+    def block(self, start: int) -> "Tile":
+        return Tile(*(values[start : start + BLOCK_VECTORS] for values in self))
+
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile_vectors: int = TILE_VECTORS
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile_components: int = TILE_COMPONENTS
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) whose cosine is at least ``min_cosine``.
 
@@ -64,7 +73,7 @@ def near_duplicate_vectors(
         .groupBy("vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    found = staged(_linked(distinct, min_cosine, tile_vectors))
+    found = staged(_linked(distinct, min_cosine, tile_components))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     verdicts = staged(
         distinct.join(partners, "node", "left")
@@ -90,8 +99,20 @@ def quantised(vectors: np.ndarray) -> Tile:
     return Tile(codes, scales.ravel(), np.linalg.norm(units - scales * codes, axis=1))
 
 
-def possible_pairs(left: Tile, right: Tile, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The places in the two tiles of all pairs that may reach ``min_cosine``."""
+def possible_pairs(left: Tile, right: Tile, min_cosine: float) -> Iterator[Pairs]:
+    """The places of all pairs that may reach ``min_cosine``, in batches of a bounded size."""
+    at_once = max(1, _RECOMPUTED_COMPONENTS // left.codes.shape[1])
+    for top in range(0, len(left.codes), BLOCK_VECTORS):
+        for side in range(top if left is right else 0, len(right.codes), BLOCK_VECTORS):
+            rows, columns = _possible_in_block(left.block(top), right.block(side), min_cosine)
+            rows, columns = rows + top, columns + side
+            if left is right:
+                rows, columns = rows[rows < columns], columns[rows < columns]
+            for start in range(0, len(rows), at_once):
+                yield rows[start : start + at_once], columns[start : start + at_once]
+
+
+def _possible_in_block(left: Tile, right: Tile, min_cosine: float) -> Pairs:
     # Floating-point units multiply the integers exactly while the sums fit their mantissa.
     exact = np.float32 if left.codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
     products = left.codes.astype(exact) @ right.codes.astype(exact).T
@@ -104,14 +125,18 @@ def possible_pairs(left: Tile, right: Tile, min_cosine: float) -> tuple[np.ndarr
     coarse = least_product(slice(None), right.errors.max()).astype(exact)
     rows, columns = np.divmod(np.flatnonzero(products >= coarse[:, None]), products.shape[1])
     possible = products[rows, columns] >= least_product(rows, right.errors[columns])
-    if left is right:
-        possible &= rows < columns
     return rows[possible], columns[possible]
 
 
-def _linked(distinct: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
+def _linked(distinct: DataFrame, min_cosine: float, tile_components: int) -> DataFrame:
     """Per pair of tiles and linked ``node``: its ``partners`` there and the ``root`` they share."""
-    n_tiles = max(1, math.ceil(distinct.count() / tile_vectors))
+    n_vectors, components = distinct.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    # Short of the memory bound, there are enough tiles for each task to get a few pairs.
+    for_all_tasks = math.isqrt(8 * shuffle_partitions(distinct.sparkSession))
+    n_tiles = max(
+        math.ceil((components or 1) / tile_components),
+        min(for_all_tasks, n_vectors // BLOCK_VECTORS),
+    )
     tiled = distinct.withColumns(
         {"width": F.size("vector"), "tile": F.pmod(F.xxhash64("node"), F.lit(n_tiles))}
     )
@@ -152,8 +177,10 @@ def _screen(packed: pa.Table, min_cosine: float) -> pa.Table:
         )
         for row in rows
     ]
-    first, second = possible_pairs(tiles[0], tiles[-1], min_cosine)
-    suspects = np.union1d(nodes[0][first], nodes[-1][second])
+    marks = [np.zeros(len(own), bool) for own in nodes]
+    for first, second in possible_pairs(tiles[0], tiles[-1], min_cosine):
+        marks[0][first] = marks[-1][second] = True
+    suspects = np.concatenate(nodes)[np.concatenate(marks)]
     return pa.table({"meeting": np.full(len(suspects), rows[0]["meeting"]), "node": suspects})
 
 
@@ -164,24 +191,18 @@ def _recompute(suspects: pa.Table, min_cosine: float) -> pa.Table:
     nodes, copies, tile = (suspects[name].to_numpy() for name in ("node", "copies", "tile"))
     sides = [np.flatnonzero(tile == number) for number in np.unique(tile)]
     tiles = [quantised(vectors[side]) for side in sides]
-    first, second = possible_pairs(tiles[0], tiles[-1], min_cosine)
-    first, second = sides[0][first], sides[-1][second]
-
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    is_link = np.zeros(len(first), bool)
-    at_once = max(1, _RECOMPUTED_COMPONENTS // vectors.shape[1])
-    for start in range(0, len(first), at_once):
-        one, other = first[start : start + at_once], second[start : start + at_once]
-        products = np.einsum("ij,ij->i", vectors[one], vectors[other])
-        cosines = products / np.sqrt(squares[one] * squares[other])
-        is_link[start : start + at_once] = cosines >= min_cosine
-    first, second = first[is_link], second[is_link]
-
-    partners = np.zeros(len(nodes), np.int64)
-    np.add.at(partners, first, copies[second])
-    np.add.at(partners, second, copies[first])
-    roots = nodes[local_roots(len(nodes), first, second)]
-    return pa.table({"node": nodes, "partners": partners, "root": roots}).filter(partners > 0)
+    partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for first, second in possible_pairs(tiles[0], tiles[-1], min_cosine):
+        first, second = sides[0][first], sides[-1][second]
+        products = np.einsum("ij,ij->i", vectors[first], vectors[second])
+        is_link = products / np.sqrt(squares[first] * squares[second]) >= min_cosine
+        first, second = first[is_link], second[is_link]
+        np.add.at(partners, first, copies[second])
+        np.add.at(partners, second, copies[first])
+        roots = local_roots(len(nodes), roots[first], roots[second])[roots]
+    linked = pa.table({"node": nodes, "partners": partners, "root": nodes[roots]})
+    return linked.filter(partners > 0)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

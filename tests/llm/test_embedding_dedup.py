@@ -23,12 +23,14 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize("width", [2, 64, 1500])
-def test_the_screen_never_rules_out_a_link_but_does_rule_out_distant_pairs(width):
+def test_the_screen_never_rules_out_a_link_but_does_rule_out_distant_pairs(width, monkeypatch):
+    monkeypatch.setattr("quotemill.llm.embedding_dedup.BLOCK_VECTORS", 70)
     rng = np.random.default_rng(width)
     vectors = rng.normal(size=(5, width)).repeat(60, axis=0) + rng.normal(0, 0.23, (300, width))
     tile, exact = quantised(vectors), cosines(vectors)
-    possible = set(zip(*possible_pairs(tile, tile, 0.95)))
-    assert set(zip(*np.nonzero(np.triu(exact >= 0.95, 1)))) <= possible
+    possible = [pair for some in possible_pairs(tile, tile, 0.95) for pair in zip(*some)]
+    assert len(possible) == len(set(possible))
+    assert set(zip(*np.nonzero(np.triu(exact >= 0.95, 1)))) <= set(possible)
     assert min(exact[pair] for pair in possible) > 0.9
 
 
@@ -43,7 +45,7 @@ def test_links_and_groups_across_many_tiles_equal_brute_force(spark):
     roots = components(range(len(vectors)), zip(*np.nonzero(linked)))
 
     table = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = near_duplicate_vectors(table, tile_vectors=40)
+    found = near_duplicate_vectors(table, tile_components=40 * 16)
     assert sorted(found.collect()) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in roots]
 
 
