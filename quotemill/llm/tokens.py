@@ -8,8 +8,11 @@ other kinds get the texts uncut.
 
 import json
 import os
+import re
 import string
-from collections.abc import Iterator
+from array import array
+from codecs import charmap_decode
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -20,6 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+from xxhash import xxh3_64_intdigest
 
 from quotemill.llm.tasks import (
     cut_bytes,
@@ -50,7 +55,16 @@ def _byte_classes() -> np.ndarray:
     return classes
 
 
+def _byte_signs() -> str:
+    """The sign for each byte in a byte-level vocabulary: itself, or the next one from U+0100."""
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = (sign for sign in alphabet if ord(sign) > 0xFF)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
 _CLASSES = _byte_classes()
+_SIGNS = _byte_signs()
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -82,8 +96,6 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -91,29 +103,42 @@ class TextEncoder:
         return tokenizer
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._pieces = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        # The pieces' hashes in order, with their places. The greatest hash ends every search.
+        self._hashes = np.array([2**64 - 1], np.uint64)
+        self._places = np.zeros(1, np.int32)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        # Asked this way round, the hash table is built on the smaller side.
-        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[known]] = known
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encode_each(new)])
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places = np.empty(len(pieces), np.int32)
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self._pieces.take(places), distinct).to_numpy(zero_copy_only=False)
+        new, slots = order[is_new[order]], slots[is_new[order]]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(pieces[new])])
         return self._ids.take(places)
 
-    def _encode_each(self, pieces: pa.Array, at_once: int = 512) -> Iterator[pa.Array]:
-        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(texts), at_once):
-            some = texts[first : first + at_once]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([each.ids for each in encoded], self._ids.type)
+    def _encode_each(self, pieces: Iterable[bytes]) -> pa.Array:
+        tokenizer, ids, bounds = self._tokenizer, array("i"), [0]
+        merge = tokenizer.model.tokenize
+        for piece in pieces:
+            text = piece.decode()
+            if self._may_cut and _ONE_WORD.fullmatch(text):
+                # There is nothing to split, so the word goes straight to the merges.
+                ids.extend([token.id for token in merge(charmap_decode(piece, None, _SIGNS)[0])])
+            else:
+                ids.extend(tokenizer.encode(text, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return cut_lists(np.asarray(ids), np.array(bounds))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
