@@ -33,6 +33,7 @@ _LARGEST_CODE = 127
 # Added to every bound: far more than single-precision rounding can lose in the screen.
 _ROUNDING_SLACK = 1e-5
 _RECOMPUTED_COMPONENTS = 1 << 20
+_PACKED = "width int, tile bigint, nodes binary, codes binary, scales binary, errors binary"
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -142,9 +143,7 @@ def _linked(distinct: DataFrame, min_cosine: float, tile_components: int) -> Dat
     )
     suspects = (
         tiled.groupBy("width", "tile")
-        .applyInArrow(
-            _pack, "width int, tile bigint, nodes binary, codes binary, scales binary, errors binary"
-        )
+        .applyInArrow(_pack, _PACKED)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumn("meeting", F.least("tile", "other") * n_tiles + F.greatest("tile", "other"))
         .groupBy("width", "meeting")

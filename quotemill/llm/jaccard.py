@@ -2,13 +2,14 @@
 
 See Wang, Li and Feng, "Can We Beat the Prefix Filtering?" (2012). Shingles are ordered from rare to
 common. Two similar sets must share a shingle among their first few, the prefix; if each prefix is
-``k - 1`` shingles longer, they must share ``k``. Every document picks its own ``k`` by the estimated
-cost of filtering and verifying, and a pair is verified only if it has the lesser ``k`` of the two.
+``k - 1`` shingles longer, they must share ``k``. Every document picks its own ``k`` by the
+estimated cost of filtering and verifying, and a pair is verified only if it shares the lesser ``k``
+of the two.
 
 Pairs are listed only for rare shingles. Documents that have a common shingle in their prefixes form
 a *crowd* around their most typical member. Each is compared with that leader, which settles a tight
-crowd in linear time. Those that do not link with it meet the rest of the crowd block by block, under
-the same prefix test, and a pair of blocks reports only a spanning forest of its links.
+crowd in linear time. Those that do not link with it meet the rest of the crowd block by block,
+under the same prefix test, and a pair of blocks reports only a spanning forest of its links.
 """
 
 import math

@@ -117,6 +117,7 @@ def assemble_sequences(
     size = F.col("n_tokens")
     missing = F.when(F.bit_count(size) == 1, 0).otherwise(capacity - size)
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing))
+    content = F.reduce("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         placed.groupBy("sequence_id")
         .agg(
@@ -128,9 +129,7 @@ def assemble_sequences(
             "n_tokens",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.concat(F.reduce("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padding).alias(
-                "ids"
-            ),
+            F.concat(content, padding).alias("ids"),
         )
     )
 

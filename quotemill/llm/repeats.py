@@ -162,12 +162,7 @@ def _distinct_fragments(cuts: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _scanned(fragments: DataFrame, window: int, report: Report) -> DataFrame:
     def found_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in batch.columns))
-        )
-        for bucket, members in groupby(rows, itemgetter(0)):
+        for bucket, members in groupby(_rows(batches), itemgetter(0)):
             members = list(members)
             for number, *span in report([Fragment(*row[2:]) for row in members], window):
                 yield bucket, members[number][1], *span
@@ -185,6 +180,11 @@ def _scanned(fragments: DataFrame, window: int, report: Report) -> DataFrame:
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in batch.columns))
+
+
 def _all_occurrences(fragments: Sequence[Fragment], window: int) -> Iterator[tuple]:
     """Every occurrence of every maximal repeat, under a hash of the repeated bytes."""
     for lead, length, members in maximal_repeats(fragments, window):

@@ -64,7 +64,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aAbÉé \n\x0b\xa0", max_size=20), min_size=1), st.integers(1, 4))
+@given(st.lists(st.none() | st.text("aAbÉé \n\x0b\xa0"), min_size=1), st.integers(1, 4))
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashes, bounds = shingle_sets(pa.chunked_array([texts], pa.string()), width)
     hashed = [set(each) for each in np.split(hashes, bounds[1:-1])]

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_128_digest
 
 from quotemill.llm.repeats import remove_repeats, repeat_groups
 from quotemill.llm.suffix_array import Fragment, maximal_repeats
@@ -15,7 +16,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_
 
 def brute_force(texts: list, window: int) -> list[tuple]:
     encoded = [(text or "").encode() for text in texts]
-    windows = [[text[n : n + window] for n in range(len(text) - window + 1)] for text in encoded]
+    windows = [
+        [xxh3_128_digest(text[n : n + window]) for n in range(len(text) - window + 1)]
+        for text in encoded
+    ]
     counts = Counter(each for own in windows for each in own)
     results = []
     for number, (text, own) in enumerate(zip(encoded, windows)):
