@@ -62,6 +62,12 @@ class Field:
         """The value is absent, null or the empty string."""
         return self.text.isNull() | (self.text == "")
 
+    @cached_property
+    def is_falsy(self) -> Column:
+        """The value is blank, or an unquoted false, zero, empty list or empty object."""
+        nothing = self.text.isin("false", "[]", "{}") | self.number.eqNullSafe(0)
+        return self.is_blank | (nothing & ~self.is_string)
+
     @cached_property
     def is_garbled(self) -> Column:
         """The value is neither absent, null nor numeric."""
@@ -110,10 +116,11 @@ def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
     Spark's parser stops after the first value and overlooks what follows. The text is therefore
     parsed inside an array, followed by its own hash, which must come out as the second item.
 
-    A repeated key is legal JSON, and its last value counts. Spark offers that only as a session
-    setting, which is switched on here.
+    Rows that have their document already are not parsed again. A text with a repeated key is
+    accepted only under :data:`quotemill.session.JSON_SETTINGS`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if DOCUMENT in rows.columns:
+        return rows
     end_mark = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), end_mark, F.lit("]")))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == end_mark

@@ -20,10 +20,10 @@ Instant = Column | datetime
 
 def bucket_no(time: ColumnOrName, seconds: int) -> Column:
     """The number of the epoch-aligned bucket that holds ``time``."""
-    return _floor_divide(F.unix_micros(time), seconds * MICROS)
+    return floor_divide(F.unix_micros(time), seconds * MICROS)
 
 
-def floor_time(time: ColumnOrName, seconds: int) -> Column:
+def floor_time(time: ColumnOrName, seconds: int | Column) -> Column:
     """The start of the epoch-aligned bucket that holds ``time``."""
     micros = F.unix_micros(time)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS)))
@@ -41,7 +41,7 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in whole milliseconds, floored."""
-    return _floor_divide(micros_between(start, end), 1000)
+    return floor_divide(micros_between(start, end), 1000)
 
 
 def utc_date(time: ColumnOrName) -> Column:
@@ -103,8 +103,9 @@ def from_epoch_ms(millis: Column) -> Column:
     return F.timestamp_micros(F.floor(millis * 1000).cast("bigint"))
 
 
-def _floor_divide(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+def floor_divide(value: Column, divisor: int) -> Column:
+    """A whole number divided and rounded down. It cannot overflow."""
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def _utc_text(time: Column) -> Column:

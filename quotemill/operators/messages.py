@@ -24,6 +24,8 @@ from quotemill.operators.feeds import TICK_FIGURES
 from quotemill.settings import DEFAULT_TOPICS, UNKNOWN_SOURCE, Topics
 
 ENVELOPE = ("message_id", "topic", "arrived_at")
+# A column of this name passes through every decoder untouched.
+CARRIED = "_carried"
 TICK_COLUMNS = ("symbol", *TICK_FIGURES, "event_ms", "source")
 
 
@@ -38,7 +40,8 @@ def with_first_fault(
     reason = first_true({"empty": is_empty(), "not_object": ~is_object(), **faults})
     payload = F.when(F.isnotnull("reason"), F.col("payload"))
     decoded = rows.withColumns(dict(columns)).withColumn("reason", reason)
-    return evaluated_once(decoded.select(*ENVELOPE, *columns, "reason", payload.alias("payload")))
+    kept = [name for name in (*ENVELOPE, CARRIED) if name in rows.columns]
+    return evaluated_once(decoded.select(*kept, *columns, "reason", payload.alias("payload")))
 
 
 def accepted(decoded: DataFrame, despite: Collection[str] = ()) -> DataFrame:
@@ -78,7 +81,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
         "bad_field": first_true({name: field.is_unsound for name, field in numbers.items()}),
     }
     faults = {
-        "no_symbol": symbol.is_blank,
+        "no_symbol": symbol.is_falsy,
         "no_price": price.text.isNull(),
         "bad_number": F.isnotnull("bad_field"),
     }

@@ -1,32 +1,38 @@
 """What each consumer of the topics finds fault with. Their rules differ, so their tables do too."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.payloads import DOCUMENT, evaluated_once, with_document
 from quotemill.operators import history_rows, serving_rows
-from quotemill.operators.messages import decode_ticks, on_topics, rejected
+from quotemill.operators.messages import CARRIED, ENVELOPE, decode_ticks, on_topics, rejected
 from quotemill.settings import DEFAULT_TOPICS, Topics
 
 
 def faults_by_consumer(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Per consumer, topic and first fault: how many messages have it, and when they came."""
     quote_topics = [topics.prices, topics.market_data]
-    decoders = [
-        ("signals", [topics.prices], decode_ticks),
-        ("serving", quote_topics, partial(serving_rows.decode_price_rows, topics=topics)),
-        ("serving", [topics.indicators], serving_rows.decode_indicator_rows),
-        ("serving", [topics.anomalies], serving_rows.decode_anomaly_rows),
-        ("analytics", quote_topics, partial(history_rows.decode_quotes, topics=topics)),
-        ("analytics", [topics.indicators], history_rows.decode_indicator_history),
-        ("analytics", [topics.anomalies], history_rows.decode_alerts),
-    ]
+    of_quotes = _faults(
+        on_topics(messages, *quote_topics),
+        signals=decode_ticks,
+        serving=partial(serving_rows.decode_price_rows, topics=topics),
+        analytics=partial(history_rows.decode_quotes, topics=topics),
+    )
     faults = [
-        rejected(decode(on_topics(messages, *names))).select(
-            F.lit(consumer).alias("consumer"), "topic", "reason", "message_id", "arrived_at"
-        )
-        for consumer, names, decode in decoders
+        of_quotes.where((F.col("consumer") != "signals") | (F.col("topic") == topics.prices)),
+        _faults(
+            on_topics(messages, topics.indicators),
+            serving=serving_rows.decode_indicator_rows,
+            analytics=history_rows.decode_indicator_history,
+        ),
+        _faults(
+            on_topics(messages, topics.anomalies),
+            serving=serving_rows.decode_anomaly_rows,
+            analytics=history_rows.decode_alerts,
+        ),
     ]
     return (
         reduce(DataFrame.union, faults)
@@ -39,3 +45,12 @@ def faults_by_consumer(messages: DataFrame, topics: Topics = DEFAULT_TOPICS) ->
             F.max("message_id").alias("last_message_id"),
         )
     )
+
+
+def _faults(messages: DataFrame, **decoders: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse each payload once and hand it from one consumer's decoder to the next."""
+    rows = evaluated_once(with_document(messages).select(*ENVELOPE, "payload", DOCUMENT))
+    for consumer, decode in decoders.items():
+        decoded = decode(rows.withColumn(CARRIED, F.struct("*")))
+        rows = decoded.select(f"{CARRIED}.*", F.col("reason").alias(consumer))
+    return rejected(rows.unpivot(list(ENVELOPE), list(decoders), "consumer", "reason"))

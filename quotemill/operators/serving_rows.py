@@ -95,6 +95,7 @@ def decode_anomaly_rows(messages: DataFrame) -> DataFrame:
     faults = {
         **_shared_faults({}),
         "alert_type_null": alert_type.is_null,
+        "alert_type_not_text": ~alert_type.absent & ~alert_type.is_string,
         "alert_type_length": F.length("alert_type") > ALERT_TYPE_LIMIT,
     }
     paths = keys("symbol", "alert_type", "timestamp")

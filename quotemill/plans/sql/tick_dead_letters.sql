@@ -7,7 +7,7 @@ WITH checked AS (
 SELECT message_id,
     CASE WHEN coalesce(payload, '') = '' THEN 'empty'
         WHEN NOT is_object THEN 'not_object'
-        WHEN coalesce(texts['symbol'], '') = '' THEN 'no_symbol'
+        WHEN NOT names_a_symbol THEN 'no_symbol'
         WHEN texts['price'] IS NULL THEN 'no_price'
         WHEN first_unsound IS NOT NULL THEN 'bad_number' END AS reason,
     if(reason = 'bad_number', first_unsound, NULL) AS bad_field,

@@ -12,7 +12,11 @@ SELECT *,
         CASE WHEN clocks[k] >= -62135596800000 AND clocks[k] < 253402300800000
             THEN make_timestamp(floor(clocks[k] * 1000)::BIGINT) END
         FOR k IN present]) AS strict_times,
-    CASE topic WHEN 'crypto-prices' THEN 'tick' WHEN 'crypto-market-data' THEN 'market'
-        WHEN 'technical-indicators' THEN 'indicator' WHEN 'market-anomalies' THEN 'alert'
+    coalesce(texts['symbol'] <> '' AND clocks['symbol'] IS DISTINCT FROM 0
+        AND (doc -> 'symbol')::VARCHAR NOT IN ('false', '[]', '{}'), false) AS names_a_symbol,
+    CASE WHEN topic <> lower(topic) THEN NULL
+        WHEN topic LIKE '%-prices' THEN 'tick' WHEN topic LIKE '%-market-data' THEN 'market'
+        WHEN topic = 'technical-indicators' THEN 'indicator'
+        WHEN topic = 'market-anomalies' THEN 'alert'
     END AS carries
 FROM message_fields

@@ -7,5 +7,5 @@ SELECT message_id, texts['symbol'] AS symbol, numbers['price'] AS price,
         AS event_ms,
     coalesce(texts['source'], 'unknown') AS source
 FROM messages
-WHERE carries = 'tick' AND texts['symbol'] <> '' AND numbers['price'] IS NOT NULL
+WHERE carries = 'tick' AND names_a_symbol AND numbers['price'] IS NOT NULL
     AND NOT list_has_any(unsound, ['price_change', 'volume', 'high', 'low', 'timestamp'])

@@ -9,5 +9,5 @@ SELECT message_id, coalesce(texts['symbol'], '') AS symbol,
 FROM messages
 WHERE carries = 'alert' AND is_object AND event_time IS NOT NULL
     AND (texts['symbol'] IS NOT NULL OR 'symbol' NOT IN present)
-    AND (texts['alert_type'] IS NOT NULL OR 'alert_type' NOT IN present)
+    AND (json_type(doc -> 'alert_type') = 'VARCHAR' OR 'alert_type' NOT IN present)
     AND length(symbol) <= 20 AND length(alert_type) <= 50

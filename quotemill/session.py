@@ -15,14 +15,20 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 HARMLESS_GROUP_SETTING = "spark.quotemill.harmlessGroupRows"
 FILES_PER_BATCH_SETTING = "spark.quotemill.filesPerBatch"
+KEY_BUCKETS_SETTING = "spark.quotemill.keyBuckets"
+PRICE_TOPIC_SETTING = "spark.quotemill.priceTopic"
+MARKET_DATA_TOPIC_SETTING = "spark.quotemill.marketDataTopic"
 
 # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A repeated key is legal JSON, and its last value counts. Spark offers that only as a setting.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     **WRITE_SETTINGS,
+    **JSON_SETTINGS,
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch of a loader needs more generated classes than the default cache of 100 holds,
@@ -41,6 +47,12 @@ def build_session(app_name: str = "quotemill") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def set_up_for_json(spark: SparkSession) -> None:
+    """Apply :data:`JSON_SETTINGS`, as a job that reads payloads does when it starts."""
+    for name, value in JSON_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -91,6 +103,12 @@ def files_per_batch(spark: SparkSession) -> int | None:
     return int(limit) if limit else None
 
 
+def key_buckets(spark: SparkSession) -> int:
+    """Into how many parts a new keyed table splits each hour; by default, more on more cores."""
+    by_cores = min(64, 1 + spark.sparkContext.defaultParallelism // 64)
+    return int(spark.conf.get(KEY_BUCKETS_SETTING, str(by_cores)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly work, if they come in fewer partitions.
 

@@ -7,8 +7,8 @@ from dataclasses import astuple, dataclass
 class Topics:
     """The broker topics, under the names that senders publish to. Case matters."""
 
-    prices: str = "crypto-prices"
-    market_data: str = "crypto-market-data"
+    prices: str = "pair-prices"
+    market_data: str = "coin-market-data"
     indicators: str = "technical-indicators"
     anomalies: str = "market-anomalies"
 

@@ -31,9 +31,12 @@ PRODUCER_OPTIONS = {
 def derived_id(parent: ColumnOrName, part: Column, part_bits: int = 20) -> Column:
     """An id for one of several messages made from one row.
 
-    It rises with the row's id as long as that fits in the bits which ``part`` leaves free.
+    It rises with the row's id, which must fit in the bits that ``part`` leaves free. A larger one
+    fails the job, since it could no longer tell which message came last.
     """
-    return F.shiftleft(parent, part_bits) + part
+    too_large = F.format_string(f"the id %s does not fit in {63 - part_bits} bits", parent)
+    shifted = F.try_multiply(parent, F.lit(2**part_bits).cast("bigint"))
+    return F.coalesce(shifted, F.raise_error(too_large)) + part
 
 
 def payload_fields(messages: DataFrame, fields: str, *beside: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """``path``, after checking that nothing is there. Jobs ask before they do any work."""
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"{path} exists already; name a new folder")
+    return path
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. All names are relative to it."""
 
@@ -37,6 +44,16 @@ class Folder:
         paths = [status.getPath().toString() for status in found or ()]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Write a new small text file."""
+        with closing(self._files.create(self._resolve(name), False)) as file:
+            file.write(bytearray("\n".join(lines), "utf-8"))
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small text file."""
+        with closing(self._files.open(self._resolve(name))) as file:
+            return file.readAllBytes().decode().splitlines()
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden folder to write into, which is removed afterwards."""

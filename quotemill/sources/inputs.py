@@ -5,8 +5,10 @@ arrival. ``event_time`` is the sender's clock and ``arrived_at`` the broker's.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.session import files_per_batch
+from quotemill.session import MARKET_DATA_TOPIC_SETTING, PRICE_TOPIC_SETTING, files_per_batch
+from quotemill.settings import DEFAULT_TOPICS, Topics
 from quotemill.sources.files import Folder, escape_glob
 
 SCHEMAS = {
@@ -67,17 +69,43 @@ def missing_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [column for column in declared.columns if column not in found]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False
+) -> DataFrame:
     """A table as a stream: the files there now, then each file that is added.
 
     A micro-batch takes all waiting files, or the oldest ``spark.quotemill.filesPerBatch`` of them.
+    Files are in order of arrival, so a job that goes by event time must ask for the
+    ``whole_backlog`` at once: only then can it put all that is waiting in order.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if limit := files_per_batch(spark):
+    if not whole_backlog and (limit := files_per_batch(spark)):
         reader = reader.option("maxFilesPerTrigger", limit)
     # The file source insists on a folder unless it is given a pattern.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
 
 
+def topics_in(spark: SparkSession, data_dir: str) -> Topics:
+    """The topics of the table ``topic_messages``. Senders choose the names of two of them.
+
+    Unless a session setting names it, the price topic is the lower-case one that ends in
+    ``-prices``, and the market data topic likewise ends in ``-market-data``. Several such topics
+    are an error.
+    """
+    endings = {PRICE_TOPIC_SETTING: "-prices", MARKET_DATA_TOPIC_SETTING: "-market-data"}
+    names = {setting: spark.conf.get(setting, None) for setting in endings}
+    if unset := [setting for setting in endings if not names[setting]]:
+        topic = F.col("topic")
+        in_log = read_table(spark, data_dir, "topic_messages").where(topic == F.lower(topic))
+        fitting = [F.when(topic.endswith(endings[setting]), topic) for setting in unset]
+        extremes = in_log.agg(*(F.array(F.min(each), F.max(each)) for each in fitting)).first()
+        for setting, (first, last) in zip(unset, extremes):
+            if first != last:
+                raise ValueError(f"both {first} and {last} fit; choose a topic with {setting}")
+            names[setting] = first
+    prices, market_data = names.values()
+    return Topics(prices or DEFAULT_TOPICS.prices, market_data or DEFAULT_TOPICS.market_data)
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{escape_glob(str(data_dir))}/{name}.parquet"

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.session import WRITE_SETTINGS
+from quotemill.session import WRITE_SETTINGS, set_up_for_json
 from quotemill.sources.tables import AppendTable
 from quotemill.streaming.monitor import log_health
 
@@ -34,6 +34,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` interval, like ``"5 seconds"``, or just until caught up."""
+        set_up_for_json(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

@@ -35,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten days of an invented market, dirt included."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
