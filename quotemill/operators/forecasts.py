@@ -1,6 +1,8 @@
 """Looking one hour ahead: how volatile a symbol will be, and whether it will spike."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -59,32 +61,30 @@ def spike_examples(ticks: DataFrame) -> DataFrame:
     )
 
 
-def fit_spike_model(examples: DataFrame) -> LogisticRegressionModel:
+def fit_spike_model(examples: DataFrame) -> PipelineModel:
     """Fit the chance of a spike in the next hour to the :func:`spike_examples` with an outcome.
 
-    A faint prior, worth two examples, says that a calm hour stays calm and a wild one wild. It
-    keeps the fit defined when history has only one outcome or none.
+    If history has only one outcome, the model gives every hour its base rate; with none, a half.
     """
-    wild = F.col("id") == 1
-    change = F.when(wild, 2 * SPIKE_THRESHOLD).otherwise(SPIKE_THRESHOLD / 2)
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        change.alias("peak_change"),
-        change.alias("last_change"),
-        F.lit(1).alias("changes_given"),
-        wild.alias("spiked"),
-    )
-    known = examples.where(F.isnotnull("spiked")).select(*prior.columns).union(prior)
-    labelled = _with_spike_features(known).withColumn("label", F.col("spiked").cast("double"))
-    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
+    label = F.col("spiked").cast("double")
+    known = examples.where(F.isnotnull("spiked")).withColumn("label", label)
+    (base_rate,) = known.agg(F.avg("label")).first()
+    if base_rate in (None, 0, 1):
+        constant = f"SELECT *, {0.5 if base_rate is None else base_rate}D AS score FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+    regression = LogisticRegression(regParam=1e-3, tol=1e-4)
+    return PipelineModel([regression.fit(_with_spike_features(known))])
 
 
-def score_spikes(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def score_spikes(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add ``score``, the model's chance of a spike in the next hour, to :func:`spike_examples`."""
     scored = model.transform(_with_spike_features(examples))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("score"))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("score", vector_to_array("probability")[1])
+    return scored.select(*examples.columns, "score")
 
 
-def spike_chances(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def spike_chances(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each symbol's latest hour among the :func:`spike_examples`, scored for the hour after."""
     latest = last_per_group(examples, ["symbol"], ["hour_start"])
     forecast_hour = shifted("hour_start", HOUR).alias("forecast_hour")

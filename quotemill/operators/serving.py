@@ -83,12 +83,12 @@ def anomaly_rows(inbox: DataFrame) -> DataFrame:
 
 
 def for_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
-    """The rows of the symbols that a caller typed, or all rows. Malformed entries match nothing.
+    """The rows of the symbols that a caller typed, or all if none. Malformed entries match nothing.
 
     The cleaning folds to constants, so the filter reaches the scan. Apply it before any question
     here or in :mod:`quotemill.operators.analytics` to ask about some symbols only.
     """
-    if symbols is None:
+    if not symbols:
         return rows
     entries = [tidy_entry(F.lit(symbol)) for symbol in symbols]
     valid = [F.when(is_valid_symbol(entry), entry) for entry in entries]

@@ -1,6 +1,6 @@
 """Estimates and models that help to size the system and to tune its alerts."""
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +8,7 @@ from quotemill.functions.times import HOUR, floor_time
 from quotemill.operators import behaviour, estimates, forecasts, thresholds
 from quotemill.operators.quotes import hours_before, newest
 from quotemill.session import checkpointed, work_folder
+from quotemill.sources.files import new_folder
 from quotemill.sources.inputs import read_table
 from quotemill.sources.tables import KeyedTable, Layout
 
@@ -84,12 +85,13 @@ def spike_early_warning(spark: SparkSession, data_dir: str, output: str | None =
     A logistic regression learns from each hour's greatest and last change. It is saved to the new
     folder ``output``, from which ``spike_outlook`` can score later hours without training.
     """
+    output = new_folder(spark, output or work_folder(spark, "spike-model"))
     ticks = read_table(spark, data_dir, "ticks")
     cut = hours_before(floor_time(newest(ticks), HOUR), forecasts.TEST_HOURS)
     examples = checkpointed(forecasts.spike_examples(ticks).where(F.isnotnull("spiked")))
     # An example's outcome lies in the following hour, which must end before the cut as well.
     model = forecasts.fit_spike_model(examples.where(F.col("hour_start") < hours_before(cut, 1)))
-    model.save(output or work_folder(spark, "spike-model"))
+    model.save(output)
     scored = forecasts.score_spikes(model, examples.where(F.col("hour_start") >= cut))
     return scored.select("symbol", "hour_start", "peak_change", "spiked", "score")
 
@@ -102,7 +104,7 @@ def spike_outlook(spark: SparkSession, data_dir: str, model_dir: str | None = No
     """
     examples = checkpointed(forecasts.spike_examples(read_table(spark, data_dir, "ticks")))
     if model_dir:
-        model = LogisticRegressionModel.load(model_dir)
+        model = PipelineModel.load(model_dir)
     else:
         model = forecasts.fit_spike_model(examples)
     return forecasts.spike_chances(model, examples)

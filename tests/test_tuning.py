@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from quotemill.operators import behaviour, correlation, estimates, forecasts
@@ -161,7 +161,7 @@ def test_warning_holds_up_on_the_last_day_and_its_model_is_saved(spark, sample_d
     assert sorted(tuple(row.values())[:4] for row in scored) == sorted(examples)
     assert area_under_curve(scored, "score") >= area_under_curve(scored, "peak_change")
 
-    model = LogisticRegressionModel.load(f"{tmp_path}/model")
+    model = PipelineModel.load(f"{tmp_path}/model")
     hours = forecasts.spike_examples(read_table(spark, sample_dir, "ticks"))
     one = scored[0]
     again = forecasts.score_spikes(model, hours.where(F.col("hour_start") == one["hour_start"]))
@@ -201,6 +201,15 @@ def test_warning_uses_nothing_after_its_hour(spark, tmp_path):
     assert scores[0] == pytest.approx(scores[1])
 
 
+@pytest.mark.parametrize(("change", "hours", "score"), [(1.0, 40, 0), (9.0, 40, 1), (9.0, 5, 0.5)])
+def test_with_under_two_outcomes_the_score_is_the_base_rate(spark, tmp_path, change, hours, score):
+    ticks = [tick(hour, hour * 3600, price_change=change) for hour in range(hours)]
+    data_dir = write_tables(tmp_path, ticks=ticks)
+    held_out = tuning.spike_early_warning(spark, data_dir, f"{tmp_path}/model")
+    outlook = tuning.spike_outlook(spark, data_dir, f"{tmp_path}/model")
+    assert {row["score"] for row in rows_of(held_out) + rows_of(outlook)} == {score}
+
+
 def test_estimates_and_models_of_no_ticks(spark, empty_dir):
     assert tuning.approx_distinct_counts(spark, empty_dir).collect() == [("all", 0, 0, 0)]
     for plan in (
