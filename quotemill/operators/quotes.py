@@ -1,5 +1,7 @@
 """The selections of ticks that most jobs start from."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from quotemill.functions.times import (
     floor_time,
     month_number,
     shifted,
+    utc_date,
 )
 from quotemill.operators.ranking import last_per_group
 
@@ -67,6 +70,11 @@ def newest(rows: DataFrame, time: str = "arrived_at") -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
+def last_complete_day(rows: DataFrame) -> date | None:
+    """The UTC day before that of the newest arrival, since that one's rows may still be coming."""
+    return rows.agg(F.date_sub(utc_date(F.max("arrived_at")), 1)).first()[0]
+
+
 def hours_before(as_of: Instant, hours: float) -> Column:
     """The instant ``hours`` before ``as_of``."""
     return shifted(F.lit(as_of), -hours * HOUR)

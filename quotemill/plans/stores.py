@@ -4,6 +4,7 @@ Loaders of messages keep a receipt for each, with the reason if it was rejected,
 ``<output>/loaders``.
 """
 
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.functions.symbols import has_symbol
 from quotemill.operators import history_rows
 from quotemill.operators.messages import on_topics
+from quotemill.operators.quotes import last_complete_day
 from quotemill.session import work_folder
-from quotemill.sources.inputs import stream_table
+from quotemill.sources.inputs import read_table, stream_table, topics_in
+from quotemill.streaming.compaction import CompactedHistory
 from quotemill.streaming.job import AppendJob
 from quotemill.streaming.latest import LatestPrices
 from quotemill.streaming.stores import AnalyticsStore, ServingStore
@@ -32,7 +35,8 @@ def serving_store_job(
     store = ServingStore(spark, output or work_folder(spark, "serving"))
     if create or not output:
         store.create()
-    store.loader().catch_up(stream_table(spark, data_dir, "topic_messages"))
+    loader = store.loader(topics=topics_in(spark, data_dir))
+    loader.catch_up(stream_table(spark, data_dir, "topic_messages"))
     return store.row_counts()
 
 
@@ -48,8 +52,9 @@ def analytics_store_job(
     store = AnalyticsStore(spark, output or work_folder(spark, "analytics"))
     if create or not output:
         store.create()
-    store.loader().catch_up(stream_table(spark, data_dir, "topic_messages"))
-    return store.row_counts()
+    topics = topics_in(spark, data_dir)
+    store.loader(topics=topics).catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return store.row_counts(topics)
 
 
 def prices_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -161,12 +166,35 @@ def latest_price_stream(spark: SparkSession, data_dir: str, output: str | None =
     return job.latest.read().drop("origin_id")
 
 
+def history_compaction_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: date | None = None,
+    prune: bool = False,
+) -> DataFrame:
+    """Load each day's ticks into a price history, and rewrite closed months into few files.
+
+    Each UTC day of arrival is one load, up to the day ``through``; with an ``output`` to resume
+    from, the newest day waits by default. The small files stay for streams that follow the history,
+    unless the job is told to ``prune`` those that it wrote. Returns every stored quote.
+    """
+    ticks = read_table(spark, data_dir, "ticks")
+    if output and not through:
+        through = last_complete_day(ticks)
+    history = CompactedHistory(spark, output or work_folder(spark, "history"))
+    history.catch_up(ticks, through)
+    if prune:
+        history.quotes.prune()
+    return history.read()
+
+
 def _load(
     kind: type[AnyStore], table: str, spark: SparkSession, data_dir: str, output: str | None
 ) -> AnyStore:
     """Load one table from a subscription to just the topics that feed it."""
     store = kind(spark, output or work_folder(spark, table)).create()
-    loader = store.loader(table)
+    loader = store.loader(table, topics=topics_in(spark, data_dir))
     loader.catch_up(on_topics(stream_table(spark, data_dir, "topic_messages"), *loader.topics))
     return store
 

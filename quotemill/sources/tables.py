@@ -6,16 +6,20 @@ each partition under the write's *token*, a name that is the same on every retry
 that already shows the token is skipped::
 
     raw_prices/yyyymm=202503/batch=<token>/part-*.parquet
-    prices/yyyymm=202503/day=2/version=<number>_<token>/part-*.parquet
+    prices/yyyymm=202503/day=2/hour=7/bucket=0/version=<number>_<token>/part-*.parquet
 
 Like streaming checkpoints, this needs a file system that renames a folder in one step.
 """
 
+import posixpath
 import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -24,17 +28,26 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quotemill.functions.times import DAY, HOUR, bucket_no, day_of_month, month_number, shifted
 from quotemill.operators.ranking import last_per_group
-from quotemill.session import cached
+from quotemill.session import cached, key_buckets
 from quotemill.sources.files import Folder, escape_glob
 
 BY_MONTH = ("yyyymm",)
 BY_DAY = ("yyyymm", "day")
+# The bucket is a hash of the columns that order the table, which must be part of its key.
+BY_HOUR_AND_BUCKET = ("yyyymm", "day", "hour", "bucket")
 # Up to this many rows are broadcast, as two hashes each, to look for their neighbours in a table.
 BROADCAST_PROBE_ROWS = 1_000_000
 # The newest version of a partition, and the one before for readers that are under way.
 KEPT_VERSIONS = 2
 
-_PARTITION_VALUES = {"yyyymm": month_number, "day": day_of_month}
+_PARTITION_VALUES = {
+    "yyyymm": month_number,
+    "day": day_of_month,
+    "hour": lambda time: F.pmod(bucket_no(time, HOUR), F.lit(DAY // HOUR)),
+}
+# A compacted leaf has this sign before its number, and a file with the tokens that it replaces.
+_COMPACTED = "~"
+_TOKEN_FILE = "_tokens"
 _VERSION = re.compile(r"(?P<partition>.*)version=(?P<number>\d+)_(?P<token>.+)")
 
 
@@ -54,7 +67,9 @@ class Layout:
 
     @property
     def cluster(self) -> tuple[str, ...]:
-        """A table in symbol order keeps a symbol's hour in one file, so lookups skip others."""
+        """What an hour's rows are kept together by: their bucket, or the symbol if it leads."""
+        if "bucket" in self.partitions:
+            return ("bucket",)
         return ("symbol",) if self.order[:1] == ("symbol",) else ()
 
 
@@ -98,9 +113,15 @@ class Table(ABC):
         """Whether nothing was ever written."""
         return not self.folder.find("*=*")
 
-    def read(self, with_partitions: bool = False) -> DataFrame:
-        """The table's rows, on request with the partition columns that filters can prune by."""
-        return self._read(self._live_leaves([self._any_partition]), with_partitions)
+    def read(self, with_partitions: bool = False, since: date | None = None) -> DataFrame:
+        """The table's rows, on request with the partition columns that filters can prune by.
+
+        Partitions that end before the UTC day ``since`` are not even listed.
+        """
+        partitions = [self._any_partition]
+        if since and self.layout.partitions:
+            partitions = [name for name, is_over in self._periods(since).items() if not is_over]
+        return self._read(self._live_leaves(partitions), with_partitions)
 
     def read_near(
         self,
@@ -131,11 +152,19 @@ class Table(ABC):
             return stored
         return self._sharing_a_cell(stored, rows, same, before, after)
 
+    def leaves(self) -> set[str]:
+        """All leaves, whether they are current or not."""
+        return set(self._leaves([self._any_partition]))
+
     def superseded(self) -> list[str]:
-        """The paths of old versions, which a retention job may remove."""
-        everywhere = [self._any_partition]
-        old = set(self._leaves(everywhere)) - set(self._live_leaves(everywhere))
-        return [f"{self.folder.path}/{leaf}" for leaf in sorted(old)]
+        """The paths of leaves that others have replaced, which a retention job may remove."""
+        return [f"{self.folder.path}/{leaf}" for leaf in self._old_leaves()]
+
+    def prune(self) -> Self:
+        """Remove those of the :meth:`superseded` leaves that this very object has written."""
+        for leaf in self._old_leaves():
+            self.folder.withdraw(leaf)
+        return self
 
     @abstractmethod
     def _live_leaves(self, partitions: Collection[str]) -> Collection[str]:
@@ -145,8 +174,36 @@ class Table(ABC):
     def _token_of(self, leaf: str) -> str:
         """The token of the write that made a leaf."""
 
+    def _old_leaves(self) -> list[str]:
+        return sorted(self.leaves() - set(self._live_leaves([self._any_partition])))
+
+    def _periods(self, today: date) -> dict[str, bool]:
+        """A pattern for each month's or day's partitions, and whether it is over by ``today``."""
+        depth = len(self.layout.partitions[: len(BY_DAY)])
+        levels = self._any_partition.split("/")
+        finer, present = "/".join(levels[depth:]), [today.year * 100 + today.month, today.day]
+        return {
+            f"{period}/{finer}": list(map(int, re.findall(r"=(-?\d+)", period))) < present[:depth]
+            for period in self.folder.find("/".join(levels[:depth]))
+        }
+
+    @cached_property
+    def _buckets(self) -> int:
+        """The first write settles the number of buckets for good, and notes it in a folder name."""
+        if not self.folder.find("_buckets/*"):
+            self.folder.make(f"_buckets/{key_buckets(self.spark)}")
+        return int(self.folder.find("_buckets/*")[0].partition("/")[2])
+
     def _partition_values(self) -> dict[str, Column]:
-        return {name: _PARTITION_VALUES[name](self.layout.time) for name in self.layout.partitions}
+        def value(name: str) -> Column:
+            if name == "bucket":
+                return F.pmod(F.xxhash64(*self.layout.order), F.lit(self._buckets))
+            return _PARTITION_VALUES[name](self.layout.time)
+
+        return {name: value(name) for name in self.layout.partitions}
+
+    def _partition_of(self, row: Row) -> str:
+        return "".join(f"{name}={row[name]}/" for name in self.layout.partitions)
 
     def _spans(self, rows: DataFrame, before: int = 0, after: int = 0) -> dict[str, Row]:
         """Per partition in reach of ``rows``: their first and last microsecond and their number.
@@ -167,9 +224,7 @@ class Table(ABC):
             .agg(F.expr("struct(min(start) AS start, max(end) AS end, count(*) AS rows) AS span"))
             .where("span.rows > 0")
         )
-        return {
-            "".join(f"{name}={row[name]}/" for name in names): row.span for row in spans.collect()
-        }
+        return {self._partition_of(row): row.span for row in spans.collect()}
 
     def _sharing_a_cell(
         self, stored: DataFrame, rows: DataFrame, same: Sequence[str], before: int, after: int
@@ -200,8 +255,13 @@ class Table(ABC):
         paths = [f"{escape_glob(root)}/{leaf}" for leaf in leaves]
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, leaf_for: Callable[[str], str | None]) -> list[str]:
-        """Write rows and publish each partition as ``leaf_for(partition)``, unless that is None."""
+    def _write(
+        self, rows: DataFrame, leaf_for: Callable[[str], str | None], replaces: Collection[str] = ()
+    ) -> list[str]:
+        """Write rows and publish each partition as ``leaf_for(partition)``, unless that is None.
+
+        A leaf that ``replaces`` the writes with some tokens lists them.
+        """
         layout = self.layout
         rows = conform(rows, self.schema).withColumns(self._partition_values())
         if layout.partitions and layout.rebalanced:
@@ -217,35 +277,78 @@ class Table(ABC):
             partitions = [f"{name}/".removeprefix(f"{staging}/") for name in staged]
             for name, partition in zip(staged, partitions):
                 if leaf := leaf_for(partition):
+                    if replaces:
+                        self.folder.write_lines(f"{name}/{_TOKEN_FILE}", sorted(replaces))
                     self.folder.publish(name, leaf)
         return partitions
 
 
 class AppendTable(Table):
-    """A history that only grows. Several jobs may append to it at the same time."""
+    """A history that only grows. Several jobs may append to it while one other compacts it."""
 
     def append(self, rows: DataFrame, token: str | None = None) -> Self:
-        """Add rows. Doing so again with the same token adds nothing twice."""
+        """Add rows. Doing so again with the same token adds nothing twice, compacted or not."""
         token = token or new_token()
 
         def leaf_for(partition: str) -> str | None:
             leaf = f"{partition}batch={token}"
-            return None if self.folder.exists(leaf) else leaf
+            if self.folder.exists(leaf):
+                return None
+            compacted = self.folder.find(f"{partition}batch={_COMPACTED}*")
+            return None if token in self._replaced_tokens(compacted) else leaf
 
         self._write(rows, leaf_for)
         return self
 
     def stream(self) -> DataFrame:
-        """All rows as a stream that follows later appends."""
-        pattern = f"{escape_glob(self.folder.path)}/{self._any_partition}batch=*"
+        """The appended rows as a stream that follows later appends and ignores compactions.
+
+        Like a topic's consumer, it must keep up: what was pruned before it came is not delivered.
+        """
+        pattern = f"{escape_glob(self.folder.path)}/{self._any_partition}batch=[^{_COMPACTED}]*"
         return self.spark.readStream.schema(self.schema).parquet(pattern)
 
+    def compact(self, today: date, among: Collection[str] | None = None) -> Self:
+        """Rewrite as one leaf each partition that is over by ``today`` and has gained rows.
+
+        With ``among``, only those of the appended :meth:`leaves` are taken in. The new leaf
+        replaces the old ones in one rename; they stay in place for streams until they are pruned.
+        """
+        for partition in (name for name, is_over in self._periods(today).items() if is_over):
+            live = self._live_leaves([partition])
+            earlier = [leaf for leaf in live if self._is_compacted(leaf)]
+            gained = [it for it in live if it not in earlier and (among is None or it in among)]
+            if gained:
+                tokens = {*self._replaced_tokens(earlier), *map(self._token_of, earlier + gained)}
+                # Every compaction replaces more tokens than the one before, so it sorts last.
+                leaf = f"{partition}batch={_COMPACTED}{len(tokens):010d}"
+                self._write(self._read(earlier + gained), {partition: leaf}.get, tokens)
+        return self
+
+    def compacted_months(self) -> list[int]:
+        """The months, like 202502, of which some partition has been compacted."""
+        leaves = self.folder.find(f"{self._any_partition}batch={_COMPACTED}*")
+        return sorted({int(re.match(r"yyyymm=(-?\d+)", leaf)[1]) for leaf in leaves})
+
     def _live_leaves(self, partitions: Collection[str]) -> Collection[str]:
-        return self._leaves(partitions)
+        live = []
+        for _, leaves in groupby(self._leaves(partitions), posixpath.dirname):
+            leaves = list(leaves)
+            replaced = self._replaced_tokens(leaves)
+            live += [leaf for leaf in leaves if self._token_of(leaf) not in replaced]
+        return live
 
     def _token_of(self, leaf: str) -> str:
         return leaf.partition("batch=")[2]
 
+    def _is_compacted(self, leaf: str) -> bool:
+        return self._token_of(leaf).startswith(_COMPACTED)
+
+    def _replaced_tokens(self, leaves: Collection[str]) -> set[str]:
+        """The tokens that the newest compaction among one partition's leaves stands for."""
+        newest = max(filter(self._is_compacted, leaves), default=None)
+        return set(self.folder.read_lines(f"{newest}/{_TOKEN_FILE}")) if newest else set()
+
 
 class KeyedTable(Table):
     """A table whose rows are revised, by one job at a time.
@@ -261,23 +364,29 @@ class KeyedTable(Table):
         ``combine`` gets the stored and the new rows of the touched partitions, the new ones marked
         in ``is_new``, and returns the rows to store. Rows of one key must fall in one partition.
         """
-        rows = conform(rows, self.schema)
-        if self.is_blank():
-            self._write_versions(rows, token, {})
-            return
-        with cached(rows):
-            current = self._current(self._spans(rows) if self.layout.partitions else [""])
-            stored = self._read(current.values()).withColumn("is_new", F.lit(False))
-            both = rows.withColumn("is_new", F.lit(True)).union(stored)
-            self._write_versions(combine(both), token, current)
+        self._revise(rows, token, lambda new, stored, _: combine(_marked_union(new, stored)))
 
     def upsert(
         self, rows: DataFrame, token: str, keys: Sequence[str], order: Sequence[str] = ()
     ) -> None:
-        """Keep one row per key: the last in ``order``, or the new one if ``rows`` are unique."""
+        """Keep one row per key: the last in ``order``, or the new one if ``rows`` are unique.
+
+        Only the stored rows whose keys the batch has are regrouped; the others are just copied.
+        """
+
+        def revised(new: DataFrame, stored: DataFrame, new_rows: int) -> DataFrame:
+            hashes = new.select(F.xxhash64(*keys).alias("_key"))
+            hashes = F.broadcast(hashes) if new_rows <= BROADCAST_PROBE_ROWS else hashes
+            contested, others = (
+                stored.withColumn("_key", F.xxhash64(*keys)).join(hashes, "_key", how).drop("_key")
+                for how in ("left_semi", "left_anti")
+            )
+            winners = last_per_group(_marked_union(new, contested), keys, [*order, "is_new"])
+            return others.union(winners.drop("is_new"))
+
         if order:
             rows = last_per_group(conform(rows, self.schema), keys, order)
-        self.merge(rows, token, lambda both: last_per_group(both, keys, [*order, "is_new"]))
+        self._revise(rows, token, revised)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> Self:
         """Make ``rows`` the table's whole content."""
@@ -289,9 +398,13 @@ class KeyedTable(Table):
                 self.folder.make(leaf)
         return self
 
+    def current_tokens(self) -> set[str]:
+        """The tokens of the writes that made the partitions' current versions."""
+        return set(map(self._token_of, self._live_leaves([self._any_partition])))
+
     def was_written_by(self, token: str) -> bool:
         """Whether any partition's current version comes from the write ``token``."""
-        return token in map(self._token_of, self._live_leaves([self._any_partition]))
+        return token in self.current_tokens()
 
     def _live_leaves(self, partitions: Collection[str]) -> Collection[str]:
         return self._current(partitions).values()
@@ -299,6 +412,22 @@ class KeyedTable(Table):
     def _token_of(self, leaf: str) -> str:
         return _VERSION.fullmatch(leaf)["token"]
 
+    def _revise(
+        self, rows: DataFrame, token: str, revised: Callable[[DataFrame, DataFrame, int], DataFrame]
+    ) -> None:
+        """Store what becomes of the new rows, those of their partitions and the former's number."""
+        rows = conform(rows, self.schema)
+        if self.is_blank():
+            self._write_versions(rows, token, {})
+            return
+        with cached(rows):
+            # The calendar and the number of buckets bound what is collected.
+            parts = rows.withColumns(self._partition_values()).groupBy(*self.layout.partitions)
+            sizes = {self._partition_of(row): row["count"] for row in parts.count().collect()}
+            current = self._current(sizes)
+            stored = self._read(current.values())
+            self._write_versions(revised(rows, stored, sum(sizes.values())), token, current)
+
     def _current(self, partitions: Collection[str]) -> dict[str, str]:
         """Leaves come in order, so each partition is left with its newest."""
         return {_VERSION.fullmatch(leaf)["partition"]: leaf for leaf in self._leaves(partitions)}
@@ -317,3 +446,7 @@ class KeyedTable(Table):
             for leaf in self._leaves([partition])[:-KEPT_VERSIONS]:
                 self.folder.withdraw(leaf)
         return written
+
+
+def _marked_union(new: DataFrame, stored: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))

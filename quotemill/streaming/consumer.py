@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.payloads import is_object, with_document
 from quotemill.operators.messages import ENVELOPE, on_topics, rejected
-from quotemill.session import cached, in_parallel
+from quotemill.session import cached, in_parallel, spread
 from quotemill.settings import DEFAULT_TOPICS, Topics
 from quotemill.sources.tables import BY_DAY, AppendTable, KeyedTable, Layout, conform
 from quotemill.streaming.job import StreamJob
@@ -64,16 +64,21 @@ class MessageConsumer(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         seen = self.receipts.read_near(batch, ["message_id"], unless_from=token)
+        unseen = spread(batch).join(seen, ["topic", "message_id"], "left_anti")
         with ExitStack() as caches:
-            fresh = batch.distinct().join(seen, ["topic", "message_id"], "left_anti")
-            fresh = caches.enter_context(cached(fresh))
-            strays = fresh.where(~F.col("topic").isin(self.topics))
-            outcomes, writes = [strays.withColumn("reason", F.lit(UNKNOWN_TOPIC))], []
-            for route_no, route in enumerate(self.routes):
-                decoded = route.decode(on_topics(fresh, *route.topics))
-                outcomes.append(caches.enter_context(cached(decoded)))
-                # Two routes may append to one table, so each has its own token.
-                writes += [partial(sink, decoded, f"{token}-{route_no}") for sink in route.sinks]
+            # Payloads are held only while they are decoded, and copies are dropped without them.
+            with cached(unseen):
+                strays = unseen.where(~F.col("topic").isin(self.topics))
+                outcomes = [route.decode(on_topics(unseen, *route.topics)) for route in self.routes]
+                outcomes.append(strays.withColumn("reason", F.lit(UNKNOWN_TOPIC)))
+                outcomes = [caches.enter_context(cached(rows.distinct())) for rows in outcomes]
+                in_parallel(self.spark, *(rows.count for rows in outcomes))
+            # Two routes may append to one table, so each has its own token.
+            writes = [
+                partial(sink, outcomes[route_no], f"{token}-{route_no}")
+                for route_no, route in enumerate(self.routes)
+                for sink in route.sinks
+            ]
             in_parallel(self.spark, *writes, partial(self._acknowledge, outcomes, token))
 
     def rejects(self) -> DataFrame:

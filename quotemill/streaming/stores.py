@@ -2,6 +2,7 @@
 
 import warnings
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 from typing import Self
 
@@ -14,7 +15,14 @@ from quotemill.operators import history_rows, serving_rows
 from quotemill.operators.messages import accepted
 from quotemill.operators.quotes import PRICE_KEY
 from quotemill.settings import DEFAULT_TOPICS, Topics
-from quotemill.sources.tables import BY_DAY, BY_MONTH, AppendTable, KeyedTable, Layout, Table
+from quotemill.sources.tables import (
+    BY_HOUR_AND_BUCKET,
+    BY_MONTH,
+    AppendTable,
+    KeyedTable,
+    Layout,
+    Table,
+)
 from quotemill.streaming.consumer import MessageConsumer, Route, Step
 
 _BY_SYMBOL = ("symbol", "event_time")
@@ -24,14 +32,14 @@ PRICES = Layout(
     volume decimal(20,8), high_24h decimal(20,8), low_24h decimal(20,8), change_24h decimal(10,4),
     message_id bigint""",
     order=_BY_SYMBOL,
-    partitions=BY_DAY,
+    partitions=BY_HOUR_AND_BUCKET,
 )
 INDICATORS = Layout(
     """symbol string, event_time timestamp, sma decimal(20,8), ema decimal(20,8),
     rsi decimal(10,4), macd decimal(20,8), bollinger_upper decimal(20,8),
     bollinger_lower decimal(20,8), message_id bigint""",
     order=_BY_SYMBOL,
-    partitions=BY_DAY,
+    partitions=BY_HOUR_AND_BUCKET,
 )
 ANOMALIES = Layout(
     """message_id bigint, symbol string, alert_type string, description string, severity string,
@@ -158,10 +166,10 @@ class ServingStore(Store):
         rows = self._all_rows()
         return rows.groupBy("target_table", "symbol").agg(F.count("*").alias("row_count"))
 
-    def price_rows(self, newest_only: bool = False) -> DataFrame:
+    def price_rows(self, newest_only: bool = False, since: date | None = None) -> DataFrame:
         """The price table as the *prices* of :mod:`quotemill.operators.serving`."""
         table = self.newest_prices if newest_only else self.prices
-        return _served(table, serving_rows.PRICE_FIGURES, {"message_id": "tick_id"})
+        return _served(table, serving_rows.PRICE_FIGURES, {"message_id": "tick_id"}, since)
 
     def reading_rows(self, newest_only: bool = False) -> DataFrame:
         """The indicator table as *readings*."""
@@ -169,9 +177,9 @@ class ServingStore(Store):
         names = {"message_id": "reading_id", "event_time": "processed_at"}
         return _served(table, serving_rows.INDICATOR_FIGURES, names)
 
-    def anomaly_rows(self) -> DataFrame:
+    def anomaly_rows(self, since: date | None = None) -> DataFrame:
         """The anomaly table as *anomalies*."""
-        return _served(self.anomalies, {}, {"message_id": "alert_id"})
+        return _served(self.anomalies, {}, {"message_id": "alert_id"}, since)
 
 
 class AnalyticsStore(Store):
@@ -261,7 +269,9 @@ def _append(table: AppendTable, rows_of: Step, decoded: DataFrame, token: str) -
     table.append(rows_of(decoded), token)
 
 
-def _served(table: Table, decimals: Mapping[str, str], names: Mapping[str, str]) -> DataFrame:
+def _served(
+    table: Table, decimals: Mapping[str, str], names: Mapping[str, str], since: date | None = None
+) -> DataFrame:
     doubles = {name: F.col(name).cast("double") for name in decimals}
-    rows = table.read(with_partitions=True).where(has_symbol())
+    rows = table.read(with_partitions=True, since=since).where(has_symbol())
     return rows.withColumns(doubles).withColumnsRenamed(names)

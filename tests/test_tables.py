@@ -5,12 +5,21 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quotemill.operators.quotes import last_hours
-from quotemill.session import shared_folder
-from quotemill.sources.brokers import KafkaBroker, from_kafka_records, to_kafka_records
-from quotemill.sources.tables import BY_DAY, BY_MONTH, AppendTable, KeyedTable, Layout
-from tests.support import at, column_by, frame, rows_of, tick
+from quotemill.session import KEY_BUCKETS_SETTING, shared_folder
+from quotemill.sources.brokers import KafkaBroker, derived_id, from_kafka_records, to_kafka_records
+from quotemill.sources.tables import (
+    BY_DAY,
+    BY_HOUR_AND_BUCKET,
+    BY_MONTH,
+    AppendTable,
+    KeyedTable,
+    Layout,
+)
+from tests.support import at, column_by, frame, rows_of, settings, tick
 
 COLUMNS = "tick_id bigint, symbol string, price double, event_time timestamp, note string"
 MONTHLY = Layout(COLUMNS, ("symbol", "event_time"), BY_MONTH)
@@ -76,6 +85,34 @@ def test_upsert_rewrites_only_touched_days_and_keeps_the_greatest(spark, ticks,
     assert len(list(tmp_path.glob("yyyymm=202503/day=1/version=*"))) == 1
 
 
+def test_one_correction_rewrites_one_bucket_of_one_hour(spark, ticks, tmp_path):
+    layout = Layout(COLUMNS, ("symbol", "event_time"), BY_HOUR_AND_BUCKET)
+    key, order = ["symbol", "event_time"], ["tick_id"]
+    day = [tick(no, no * 10) for no in range(DAY // 10)]
+    with settings(spark, {KEY_BUCKETS_SETTING: "4"}):
+        KeyedTable(spark, str(tmp_path), layout).upsert(ticks(*day), "load", key, order)
+    table = KeyedTable(spark, str(tmp_path), layout)
+    table.upsert(ticks(tick(10**6, 5000, 77.0)), "fix", key, order)
+
+    rewritten = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*fix/*.parquet")]
+    assert 0 < sum(rewritten) < len(day) / 60
+    prices = column_by(table.read(), "event_time", "price")
+    assert prices == {it["event_time"]: 10.0 for it in day} | {at(5000): 77.0}
+
+
+def test_reading_since_a_day_lists_no_earlier_partition(spark, ticks, tmp_path):
+    table = AppendTable(spark, str(tmp_path), DAILY)
+    table.append(ticks(tick(1, 0), tick(2, 9 * DAY), tick(3, 10 * DAY)))
+    assert len(table.read(since=at(10 * DAY).date()).inputFiles()) == 1
+
+
+def test_an_id_that_would_wrap_around_is_refused(spark):
+    ids = spark.range(2**43 - 1, 2**43 + 1)
+    assert ids.limit(1).select(derived_id("id", F.lit(2**20 - 1))).first()[0] == 2**63 - 1
+    with pytest.raises(PySparkException, match="does not fit in 43 bits"):
+        ids.select(derived_id("id", F.lit(0))).collect()
+
+
 def test_replace_also_empties_partitions(spark, ticks, tmp_path):
     table = KeyedTable(spark, str(tmp_path), DAILY).replace(ticks(tick(1, 0), tick(2, DAY)))
     assert column_by(table.replace(ticks(tick(3, DAY))).read(), "tick_id", "price") == {3: 10.0}
