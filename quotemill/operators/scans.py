@@ -12,17 +12,25 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.times import floor_divide
 from quotemill.operators.skew import BLOCK, is_crowded, with_blocks
 from quotemill.session import checkpointed
 
 _PLACES = ("before", "after", "rows_after")
+# A chunk of with_neighbours is this many times its reach, so few rows are copied.
+_CHUNK_REACHES = 100
 # Within a lap of decayed_sums weights shrink by at most 1e-100; by 1e-324 a double is zero.
 _LAP_DECADES = 100
 _UNDERFLOW_DECADES = 324
 
 
 def with_places(
-    rows: DataFrame, counted: Column, *, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    counted: Column,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Add each row's place among those of its key, which may not be null.
 
@@ -30,10 +38,11 @@ def with_places(
     ``rows_after`` that of all rows that follow.
 
     If any key is crowded, rows are numbered block by block. Only the few keys that straddle blocks
-    then need to learn what lies in their other blocks.
+    then need to learn what lies in their other blocks. A caller who knows whether one is
+    ``crowded`` saves a pass over the rows.
     """
     rows = rows.withColumns({"_counted": counted.cast("bigint"), "_rows": F.lit(1)})
-    if not is_crowded(rows, keys):
+    if not (is_crowded(rows, keys) if crowded is None else crowded):
         return _with_sums_around(rows, keys, order)
     rows, part = with_blocks(rows, order), [*keys, BLOCK]
     sizes = rows.groupBy(*part).agg(*[F.sum(name).alias(name) for name in ("_counted", "_rows")])
@@ -65,41 +74,46 @@ def running(
     ``combine`` is ``F.max``, ``F.min`` or ``F.sum``. Unless ``inclusive``, a row's own value is
     left out.
     """
-    rows = with_blocks(rows, order).withColumn(name, value)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carries = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(combine(name).alias(name))
-        .withColumns({name: combine(name).over(earlier_blocks), "_is_carry": F.lit(True)})
-    )
-    # A carry has null order columns, so it sorts to the front of its block.
-    so_far = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
+    return _running(rows.withColumn(name, value), [name], combine, keys, order, inclusive)
+
+
+def with_neighbours(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    before: int,
+    after: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """Add ``name``: each ``value`` of the key from ``before`` rows earlier to ``after`` later.
+
+    A key's rows are numbered and cut into chunks. Those at a chunk's edges visit the next one too.
+    """
+    place, chunk_rows = F.col("_row_no"), _CHUNK_REACHES * max(before, after, 1)
+    first, own, last = (floor_divide(place + shift, chunk_rows) for shift in (-after, 0, before))
+    around = Window.partitionBy(*keys, "_chunk").orderBy(place).rowsBetween(-before, after)
     return (
-        rows.unionByName(carries, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(so_far))
-        .where(F.col("_is_carry").isNull())
-        .drop(BLOCK, "_is_carry")
+        running(rows, "_row_no", F.sum, F.lit(1), keys=keys, order=order)
+        .withColumn("_chunk", F.explode(F.sequence(first, last)))
+        .withColumn(name, F.collect_list(value).over(around))
+        .where(F.col("_chunk") == own)
+        .drop("_row_no", "_chunk")
     )
 
 
 def running_total(rows: DataFrame, name: str, value: Column, order: str) -> DataFrame:
-    """Add ``name``: the whole numbers ``value`` summed over all rows so far along unique ``order``.
+    """Add ``name``: the whole numbers ``value`` summed over all rows so far along ``order``.
 
     Here the blocks are the ranges of a distributed sort, so ``order`` may be text. The checkpoint
-    fixes those ranges, and one total per range is collected.
+    fixes those ranges, and one total per range is collected. Tied rows count one after another.
     """
     ranged = checkpointed(rows.repartitionByRange(order).withColumn(BLOCK, F.spark_partition_id()))
     totals = dict(ranged.groupBy(BLOCK).agg(F.sum(value)).collect())
     earlier_blocks = (totals.get(block, 0) for block in range(max(totals, default=0)))
     carry = F.get(F.lit(list(accumulate(earlier_blocks, initial=0))), BLOCK)
-    in_block = F.sum(value).over(Window.partitionBy(BLOCK).orderBy(order))
-    return ranged.withColumn(name, carry + in_block).drop(BLOCK)
+    so_far = Window.partitionBy(BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(name, carry + F.sum(value).over(so_far)).drop(BLOCK)
 
 
 def as_of_join(
@@ -117,15 +131,24 @@ def as_of_join(
     With a struct that starts with the fact's time, that is the latest fact. Both sides are merged
     into one timeline, so no probe is ever paired with more than one fact.
     """
+    facts = facts.select(key, fact_time.alias("_at"), value.alias(name))
+    return as_of_values(probes, facts, key=key, probe_time=probe_time, fact_time="_at")
+
+
+def as_of_values(
+    probes: DataFrame, facts: DataFrame, *, key: str, probe_time: Column, fact_time: str
+) -> DataFrame:
+    """:func:`as_of_join` for each column of ``facts`` but key and time, all in one pass."""
+    names = [name for name in facts.columns if name not in (key, fact_time)]
     # At equal times facts come first. Their mutual order is free, so a hash spreads them.
     spread = 2**32
-    fact_rows = facts.select(key, fact_time.alias("_at"), value.alias(name))
-    timeline = fact_rows.withColumn("_turn", F.hash(key, name) - spread).unionByName(
+    facts = facts.withColumnRenamed(fact_time, "_at")
+    timeline = facts.withColumn("_turn", F.hash(key, *names) - spread).unionByName(
         probes.withColumns({"_at": probe_time, "_turn": F.hash(*probes.columns) + spread}),
         allowMissingColumns=True,
     )
-    matched = running(timeline, name, F.max, F.col(name), keys=[key], order=["_at", "_turn"])
-    return matched.where(F.col("_turn") > 0).select(*probes.columns, name)
+    matched = _running(timeline, names, F.max, [key], ["_at", "_turn"], inclusive=True)
+    return matched.where(F.col("_turn") > 0).select(*probes.columns, *names)
 
 
 def decayed_sums(
@@ -216,6 +239,38 @@ def exact_median(histogram: DataFrame, key: str, value: str, count: str) -> Data
     )
 
 
+def _running(
+    rows: DataFrame,
+    names: Sequence[str],
+    combine: Callable[[str], Column],
+    keys: Sequence[str],
+    order: Sequence[str],
+    inclusive: bool,
+) -> DataFrame:
+    rows = with_blocks(rows, order)
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carries = (
+        rows.groupBy(*keys, BLOCK)
+        .agg(*(combine(name).alias(name) for name in names))
+        .withColumns({name: combine(name).over(earlier_blocks) for name in names})
+        .withColumn("_is_carry", F.lit(True))
+    )
+    # A carry has null order columns, so it sorts to the front of its block.
+    so_far = (
+        Window.partitionBy(*keys, BLOCK)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    )
+    return (
+        rows.unionByName(carries, allowMissingColumns=True)
+        .withColumns({name: combine(name).over(so_far) for name in names})
+        .where(F.col("_is_carry").isNull())
+        .drop(BLOCK, "_is_carry")
+    )
+
+
 def _with_sums_around(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -170,6 +170,16 @@ def return_correlations(
     return correlation.correlations(series, at_least)
 
 
+def strongly_correlated_pairs(
+    spark: SparkSession, data_dir: str, at_least: float = correlation.LINK_CORRELATION
+) -> DataFrame:
+    """List only the symbols whose hourly returns correlate by ``at_least``, with that figure.
+
+    These are the links behind ``correlated_symbol_groups``. Weaker pairs never leave their task.
+    """
+    return return_correlations(spark, data_dir, at_least)
+
+
 def correlated_symbol_groups(
     spark: SparkSession, data_dir: str, at_least: float = correlation.LINK_CORRELATION
 ) -> DataFrame:
@@ -196,4 +206,6 @@ def _volatility_points(
 ) -> DataFrame:
     quotes, as_of = _recent_quotes(spark, data_dir, symbols, hours)
     stored = candles(quotes, STORED_PERIODS)
-    return analytics.volatility_points(quote_analytics(quotes), stored, as_of, hours)
+    points = analytics.volatility_points(quote_analytics(quotes), stored, as_of, hours)
+    # Here an empty list asks for nothing, not for all symbols.
+    return points.limit(0) if symbols == [] else points

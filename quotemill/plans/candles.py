@@ -1,12 +1,12 @@
 """Candles, and the series that are derived from them."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.times import HOUR, MINUTE
-from quotemill.operators import technicals
+from quotemill.operators import backtests, technicals
 from quotemill.operators.candles import (
     ALLOWED_PERIODS,
     CANDLE_FIGURES,
@@ -16,7 +16,7 @@ from quotemill.operators.candles import (
     reaggregate,
 )
 from quotemill.operators.history_rows import all_quotes, tick_quotes
-from quotemill.operators.quotes import closing_ticks, newest
+from quotemill.operators.quotes import closing_ticks, last_complete_day, newest
 from quotemill.session import work_folder
 from quotemill.sources.inputs import read_table, stream_table
 from quotemill.streaming.rollups import CandleRollup, DailyCandleMerge, PriceAggregates
@@ -42,12 +42,13 @@ def candle_daily_merge(
     """Merge each day's arrivals into stored hourly candles, revising those that late ticks touch.
 
     Each UTC day of arrival is one load and is merged once, up to the day ``through``. With an
-    ``output`` to resume from, that is yesterday by default, since today's ticks are still coming.
+    ``output`` to resume from, the newest day waits by default, since its ticks may still come.
     """
+    ticks = read_table(spark, data_dir, "ticks")
     if output and not through:
-        through = datetime.now(UTC).date() - timedelta(days=1)
+        through = last_complete_day(ticks)
     job = DailyCandleMerge(spark, output or work_folder(spark, "daily-candles"))
-    merged = job.catch_up(read_table(spark, data_dir, "ticks"), through).candles.read()
+    merged = job.catch_up(ticks, through).candles.read()
     return merged.select(
         "symbol", "period_start", *CANDLE_FIGURES, "quote_count", "loads", "last_load"
     )
@@ -124,5 +125,14 @@ def candle_macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return technicals.macd_crossovers(_fine_closes(spark, data_dir))
 
 
+def rsi_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the RSI labels as a trading rule: buy when oversold, sell when overbought.
+
+    Orders fill at the next 5-minute close, without costs. One row per trade with its return and the
+    symbol's compounded ``equity``; a holding that was never sold is valued at the last close.
+    """
+    return backtests.rsi_trades(_fine_closes(spark, data_dir))
+
+
 def _fine_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing_ticks(read_table(spark, data_dir, "ticks"), FINE_MINUTES * MINUTE)

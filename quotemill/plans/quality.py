@@ -6,11 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators import lateness, messages, quality, rejections
-from quotemill.session import spread, work_folder
-from quotemill.settings import DEFAULT_TOPICS, LIVE_DISORDER_MS
-from quotemill.sources.inputs import has_table, missing_columns, read_table, stream_table
-from quotemill.sources.tables import KeyedTable, Layout
+from quotemill.operators import lateness, messages, quality, rejections, screening
+from quotemill.session import in_parallel, materialised, set_up_for_json, spread, work_folder
+from quotemill.settings import LIVE_DISORDER_MS
+from quotemill.sources.inputs import (
+    SCHEMAS,
+    has_table,
+    missing_columns,
+    read_table,
+    stream_table,
+    topics_in,
+)
+from quotemill.sources.tables import BY_MONTH, KeyedTable, Layout
 from quotemill.streaming.consumer import TopicProgress
 from quotemill.streaming.dedup import TickDedup
 
@@ -25,6 +32,11 @@ REQUIRED_DATASETS = {
 QUARANTINE = Layout(
     "message_id bigint, reason string, bad_field string, payload string, deliveries bigint"
 )
+SCREENED_TICKS = Layout(
+    f"{SCHEMAS['ticks']}, median_price double, verdict string",
+    order=("symbol", "event_time"),
+    partitions=BY_MONTH,
+)
 
 
 def parse_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +63,7 @@ def message_faults_by_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows which sender needs fixing, and why one store has a message that the other lacks.
     """
-    return rejections.faults_by_consumer(read_table(spark, data_dir, "topic_messages"))
+    return rejections.faults_by_consumer(_log(spark, data_dir), topics_in(spark, data_dir))
 
 
 def message_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +72,7 @@ def message_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per topic and kind of clock, with the range of times that the analytics history would
     store. It falls back on the arrival time where a clock is unusable.
     """
-    return messages.clock_audit(spread(read_table(spark, data_dir, "topic_messages")))
+    return messages.clock_audit(spread(_log(spark, data_dir)))
 
 
 def price_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +84,28 @@ def price_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_violations(read_table(spark, data_dir, "ticks"))
 
 
+def quote_screening_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Screen ticks for stray prices and stuck feeds; keep the sound ones, quarantine the rest.
+
+    A price is stray when it is over 1.5% from the median of its neighbours, and a feed is stuck on
+    its eighth equal quote in a row. A rerun replaces the tables ``sound`` and ``quarantine`` at
+    ``output``. Returns every tick's verdict.
+    """
+    output = output or work_folder(spark, "screening")
+    screened = materialised(screening.screened_ticks(read_table(spark, data_dir, "ticks")))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return KeyedTable(spark, f"{output}/{name}", SCREENED_TICKS).replace(rows).read()
+
+    is_sound = F.col("verdict") == screening.SOUND
+    sound, quarantined = in_parallel(
+        spark,
+        lambda: store("sound", screened.where(is_sound)),
+        lambda: store("quarantine", screened.where(~is_sound)),
+    )
+    return sound.union(quarantined).select("tick_id", "symbol", "median_price", "verdict")
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that the history has and the keyed price table does not.
 
@@ -141,7 +175,7 @@ def topic_progress_stream(
     A delivery is faulty unless it is one JSON object, and skipped if no consumer takes its topic.
     The table ``counters`` can be read after every micro-batch.
     """
-    job = TopicProgress(spark, output or work_folder(spark, "progress"))
+    job = TopicProgress(spark, output or work_folder(spark, "progress"), topics_in(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "topic_messages")).counters.read()
 
 
@@ -156,6 +190,10 @@ def tick_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = N
     return kept.select("tick_id", "symbol", "event_time", "source", "price", "arrived_at")
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    set_up_for_json(spark)
+    return read_table(spark, data_dir, "topic_messages")
+
+
 def _tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "topic_messages")
-    return spread(messages.on_topics(log, DEFAULT_TOPICS.prices))
+    return spread(messages.on_topics(_log(spark, data_dir), topics_in(spark, data_dir).prices))

@@ -5,7 +5,7 @@ The broken frames and messages are made up for these tests.
 
 import json
 from collections import Counter
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -143,7 +143,7 @@ def test_daily_merge_finishes_an_interrupted_load_and_repeats_none(
 
 
 def test_a_resumable_daily_merge_spares_the_day_under_way(spark, tmp_path):
-    soon = datetime.now(UTC) + timedelta(minutes=10)
+    soon = at(days=1)
     data_dir = write_tables(tmp_path, ticks=[tick(1, 0), tick(2, 1, arrived_at=soon)])
 
     def quotes_merged(**settings) -> int:
@@ -218,7 +218,8 @@ def test_a_missing_column_warns_too(spark, tmp_path):
 def test_typed_symbols_are_cleaned_and_malformed_ones_match_nothing(spark):
     ticks = frame(spark, "ticks", [tick(1, 0), tick(2, 0, symbol="B!"), tick(3, 0, symbol="CCC")])
     assert [it["tick_id"] for it in rows_of(serving.for_symbols(ticks, [" aaausdt", "B!"]))] == [1]
-    assert serving.for_symbols(ticks, []).count() == 0
+    assert serving.for_symbols(ticks, ["B!"]).count() == 0
+    assert serving.for_symbols(ticks, []).count() == 3
 
 
 def test_validation_splits_sound_from_faulty_ticks(spark):

@@ -16,6 +16,7 @@ from quotemill.operators.scans import (
     exact_median,
     running,
     running_total,
+    with_neighbours,
     with_places,
 )
 from quotemill.operators.skew import BLOCK, is_crowded, salted_join, with_blocks, with_group_value
@@ -181,3 +182,12 @@ def test_components_of_long_chains_a_clique_and_repeated_links(spark):
     roots = component_roots(spark.createDataFrame(links, "a int, b int"), "a", "b")
     nodes = {node for link in links for node in link}
     assert column_by(roots, "node", "root") == {it: it // 100 * 100 for it in nodes if it % 100}
+
+
+def test_neighbours_reach_across_chunks(table, events):
+    found = with_neighbours(table, "around", F.col("id"), 2, 1, ["key"], ["time", "id"])
+    expected = {}
+    for key in {row[1] for row in events}:
+        ids = [row[0] for row in sorted(events, key=lambda row: row[2]) if row[1] == key]
+        expected |= {own: ids[max(0, place - 2) : place + 2] for place, own in enumerate(ids)}
+    assert column_by(found, "id", "around") == expected
