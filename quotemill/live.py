@@ -2,8 +2,8 @@
 
 import itertools
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.settings import DEFAULT_TOPICS, LIVE_DISORDER_MS, Topics
 from quotemill.sources.brokers import KafkaBroker
-from quotemill.streaming.chain import MarketChain, MarketStores, RawFeeds
+from quotemill.streaming.chain import MarketChain, RawFeeds
+from quotemill.streaming.compaction import Upkeep
 from quotemill.streaming.monitor import keep_running, log_health, supervised
 from quotemill.streaming.signals import SignalSettings
 
@@ -31,6 +32,7 @@ def run_live(
     starting_offsets: str = "earliest",
     refresh_seconds: float = 30,
     refreshes: int | None = None,
+    upkeep_minutes: float = 60,
 ) -> DataFrame:
     """Keep signals, stores, candles and the panel current until stopped.
 
@@ -39,7 +41,7 @@ def run_live(
 
     Feeds and signals take a micro-batch ``every`` interval. The stores have their own, since fewer
     and larger writes cost them much less. Each refresh logs the streams' health and rebuilds the
-    panel.
+    panel. Every ``upkeep_minutes``, the days and months that are over are compacted.
 
     The run ends when a stream stops or fails, or after a number of ``refreshes``, and returns the
     last panel. Start it again on the same ``store_dir`` to resume.
@@ -48,6 +50,7 @@ def run_live(
     settings = SignalSettings(Topics(*topics), disorder_ms=disorder_ms)
     chain = MarketChain(spark, store_dir, broker, settings)
     feeds = RawFeeds.from_folder(spark, data_dir, enabled_sources) if data_dir else None
+    upkeep = Upkeep(chain.growing_tables(), timedelta(minutes=upkeep_minutes))
     with supervised() as queries:
         queries.extend(chain.start(feeds, every, store_every))
         for _ in itertools.count() if refreshes is None else range(refreshes):
@@ -55,13 +58,14 @@ def run_live(
                 break
             for query in queries:
                 log_health(query)
-            _try_refresh(chain.stores)
+            _attempt("refresh the panel", lambda: chain.stores.refresh_panel(datetime.now(UTC)))
+            _attempt("compact the tables", lambda: upkeep.run_if_due(queries))
     return chain.stores.panel.read()
 
 
-def _try_refresh(stores: MarketStores) -> None:
-    """A stale panel is no reason to stop taking in ticks; the next refresh makes up for it."""
+def _attempt(what: str, chore: Callable[[], object]) -> None:
+    """A failed chore is no reason to stop taking in ticks; the next round makes up for it."""
     try:
-        stores.refresh_panel(datetime.now(UTC))
+        chore()
     except (OSError, Py4JJavaError, PySparkException):
-        logger.exception("the panel could not be refreshed")
+        logger.exception("could not %s", what)

@@ -60,22 +60,16 @@ def price_alerts(
 
 
 def volume_spikes(
-    ticks: DataFrame,
-    seconds: int = VOLUME_WINDOW_SECONDS,
-    factor: float = VOLUME_FACTOR,
-    *,
-    closing_window: Column | None = None,
+    ticks: DataFrame, window: int | Column = VOLUME_WINDOW_SECONDS, factor: float = VOLUME_FACTOR
 ) -> DataFrame:
     """The windows whose last positive volume is above ``factor`` times their mean.
 
-    ``event_time`` and ``tick_id`` are those of the window's last tick, whatever its volume. On a
-    stream, pass the window over the watermarked column as ``closing_window``.
+    ``window`` is a length in seconds, or a column that names each tick's window. ``event_time``
+    and ``tick_id`` are those of the window's last tick, whatever its volume.
     """
     counts = is_positive("volume")
-    group = [floor_time("event_time", seconds).alias("bucket_start"), "symbol"]
-    if closing_window is not None:
-        group.append(closing_window)
-    windows = ticks.groupBy(*group).agg(
+    bucket = floor_time("event_time", window) if isinstance(window, int) else window
+    windows = ticks.groupBy(bucket.alias("bucket_start"), "symbol").agg(
         F.max(F.when(counts, F.struct(*TICK_ORDER, "volume")))["volume"].alias("volume"),
         F.avg(F.when(counts, F.col("volume"))).alias("mean_volume"),
         F.max(F.struct(*TICK_ORDER)).alias("last_tick"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import failover, feeds, watchlists
 from quotemill.operators.quotes import newest
-from quotemill.session import spread, work_folder
+from quotemill.session import set_up_for_json, spread, work_folder
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import read_table, stream_table
 from quotemill.streaming.chain import MarketChain, RawFeeds
@@ -50,15 +50,20 @@ def market_poll_ingest_job(
 
 
 def feeds_to_dashboard_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, range_hours: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    range_hours: int = 24,
+    final: bool = False,
 ) -> DataFrame:
     """Take raw frames and polls through topics, signals, stores and candles to the panel.
 
-    Returns the panel as of the last frame. Windows that are still open wait for the next run.
+    Returns the panel as of the last frame. Open windows wait at ``output`` for the next run,
+    unless the input is ``final``. Without an ``output`` there is no next run, so all are emitted.
     """
     folder = output or work_folder(spark, "chain")
     chain = MarketChain(spark, folder, settings=SignalSettings(replay=True))
-    chain.catch_up(RawFeeds.from_folder(spark, data_dir))
+    chain.catch_up(RawFeeds.from_folder(spark, data_dir), final=final or not output)
     as_of = newest(read_table(spark, data_dir, "feed_frames"), "received_at")
     return chain.stores.refresh_panel(as_of, range_hours)
 
@@ -69,7 +74,7 @@ def feed_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Every frame is counted once, by its shape alone. A rising share of broken or other frames is the
     first sign that a venue has changed its format.
     """
-    return feeds.frame_outcomes(spread(read_table(spark, data_dir, "feed_frames")))
+    return feeds.frame_outcomes(_frames(spark, data_dir))
 
 
 def venue_symbol_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def venue_symbol_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per venue and name, with the symbol that its ticks get. An unmapped name merely loses
     its separator, so its ticks end up apart from the same pair at other venues.
     """
-    frames = spread(read_table(spark, data_dir, "feed_frames"))
+    frames = _frames(spark, data_dir)
     return feeds.symbols_in_frames(frames, read_table(spark, data_dir, "venue_symbols"))
 
 
@@ -130,3 +135,8 @@ def cross_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     spread points to a stale or faulty feed.
     """
     return failover.source_spreads(read_table(spark, data_dir, "ticks"))
+
+
+def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    set_up_for_json(spark)
+    return spread(read_table(spark, data_dir, "feed_frames"))

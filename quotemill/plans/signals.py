@@ -2,6 +2,9 @@
 
 A windowed job with an ``output`` folder leaves its last windows open for the next run, unless it
 is told that the input is ``final``. Without one it cannot be resumed, so it emits all windows.
+
+Jobs that go by event time put all ticks that are waiting in order together. A tick that a later run
+brings for a time that has passed is kept in the job's table ``late``.
 """
 
 from collections.abc import Sequence
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.functions.times import DAY, HOUR, floor_time
 from quotemill.operators import alerts
 from quotemill.operators.indicators import indicators_by_length
+from quotemill.operators.rolling import rolling_day
 from quotemill.session import work_folder
 from quotemill.settings import (
     DEFAULT_TOPICS,
@@ -20,7 +24,7 @@ from quotemill.settings import (
     Topics,
 )
 from quotemill.sources.brokers import FolderBroker
-from quotemill.sources.inputs import read_table, stream_table
+from quotemill.sources.inputs import read_table, stream_table, topics_in
 from quotemill.sources.tables import BY_MONTH, KeyedTable, Layout
 from quotemill.streaming.closed_windows import ClosedWindows
 from quotemill.streaming.episodes import AlertEpisodes
@@ -32,9 +36,10 @@ from quotemill.streaming.signals import (
     SignalSettings,
     VolumeSpikeStream,
     WindowedSignalJob,
+    corrected_digest,
+    corrections_of,
     published_alerts,
     published_indicators,
-    signal_digest,
 )
 
 INDICATOR_RECORDS = Layout(
@@ -51,30 +56,42 @@ ALERT_FEED = Layout(
     order=("symbol", "event_time"),
     partitions=BY_MONTH,
 )
+ROLLING_DAYS = Layout(
+    """tick_id bigint, symbol string, source string, event_time timestamp, price double,
+    high_24h double, low_24h double, base_price double, change_24h double, missed_alert string""",
+    order=("symbol", "event_time"),
+    partitions=BY_MONTH,
+)
 
 
 def signal_stream_job(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    source_topic: str = DEFAULT_TOPICS.prices,
+    source_topic: str | None = None,
     indicator_topic: str = DEFAULT_TOPICS.indicators,
     alert_topic: str = DEFAULT_TOPICS.anomalies,
-    disorder_ms: int | None = None,
+    disorder_ms: int = LIVE_DISORDER_MS,
+    corrections: bool = True,
     final: bool = False,
 ) -> DataFrame:
     """Parse tick messages and publish their indicators and all three kinds of alert.
 
-    Returns one row per published message. By default no tick counts as late; give ``disorder_ms``
-    (500 suits live feeds) to close windows as time passes. Open windows wait at ``output`` for the
-    next run, unless the input is ``final``.
+    A window is published once, when event time is ``disorder_ms`` past its end. Open windows wait
+    at ``output`` for the next run, unless the input is ``final``. A tick that a later run brings
+    for a closed window is not lost: the window's new outcome goes to a topic of ``corrections``.
+    Returns one row per message that stands.
     """
     folder = output or work_folder(spark, "signals")
     broker = FolderBroker(spark, f"{folder}/topics")
+    source_topic = source_topic or topics_in(spark, data_dir).prices
     topics = Topics(prices=source_topic, indicators=indicator_topic, anomalies=alert_topic)
-    job = SignalProcessor(spark, folder, broker, SignalSettings(topics, disorder_ms=disorder_ms))
+    settings = SignalSettings(topics, disorder_ms=disorder_ms, corrections=corrections)
+    job = SignalProcessor(spark, folder, broker, settings)
     job.catch_up(stream_table(spark, data_dir, "topic_messages"), final=final or not output)
-    return signal_digest(broker.read(indicator_topic, alert_topic))
+    targets = (indicator_topic, alert_topic)
+    revisions = broker.read(*map(corrections_of, targets))
+    return corrected_digest(broker.read(*targets), revisions, settings)
 
 
 def indicator_stream(
@@ -145,11 +162,12 @@ def running_macd_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Keep each symbol's EMAs, MACD and signal line running for good, and record them hourly.
 
     The windowed indicators restart too often for MACD to build up; these never do. Returns one row
-    per symbol and hour, with the values after its last tick. Files must arrive in order of event
-    time.
+    per symbol and hour, with the values after its last tick. A tick that a later run brings out of
+    order is left out and kept in the table ``late``.
     """
     job = RunningMacd(spark, output or work_folder(spark, "macd"))
-    return job.catch_up(stream_table(spark, data_dir, "ticks")).hours.read().drop("signal_rest")
+    job.catch_up(stream_table(spark, data_dir, "ticks", whole_backlog=True))
+    return job.hours.read().drop("signal_rest")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -187,6 +205,18 @@ def alert_feed_backfill(spark: SparkSession, data_dir: str, output: str | None =
     return table.replace(alerts.alert_feed(read_table(spark, data_dir, "ticks"))).read()
 
 
+def rolling_24h_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Derive every usable tick's 24-hour change, high and low from the stored history.
+
+    Some feeds send no change and so never raise a price alert; ``missed_alert`` shows those that
+    they would have raised. A rerun replaces the table at ``output``.
+    """
+    table = KeyedTable(spark, output or work_folder(spark, "rolling"), ROLLING_DAYS)
+    return table.replace(rolling_day(read_table(spark, data_dir, "ticks"))).read()
+
+
 def signed_spike_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the volatility spikes of stored ticks into trend calls in which a fall is bearish.
 
@@ -216,6 +246,7 @@ def _run_windows(
     folder = output or work_folder(spark, "signals")
     broker = FolderBroker(spark, f"{folder}/topics")
     job = kind(spark, folder, broker, SignalSettings(max_lead_seconds=None))
-    run = job.drain if final or not output else job.catch_up
-    run(stream_table(spark, data_dir, "ticks"))
+    job.catch_up(stream_table(spark, data_dir, "ticks", whole_backlog=True))
+    if final or not output:
+        job.flush()
     return broker

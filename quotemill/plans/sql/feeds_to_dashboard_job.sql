@@ -19,16 +19,14 @@ newest_price AS (
         AND abs(coalesce(price_change, 0)) < 1e6
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, place DESC) = 1
 ),
--- A clock that runs ahead moves event time only as far as the present.
-last_closed_window AS (
-    SELECT symbol, time_bucket(INTERVAL 20 SECOND, event_time) AS bucket_start,
+-- The signal processor times a tick whose clock says 0 by its arrival, which is the present.
+last_window AS (
+    SELECT symbol, floor(if(event_ms = 0, epoch_ms(now()), event_ms) / 20000) AS bucket_start,
         list(price ORDER BY event_time, frame_id) AS p
     FROM fitting
-    WHERE price > 0 AND event_ms <> 0
+    WHERE price > 0
     GROUP BY symbol, bucket_start
-    HAVING epoch_ms(bucket_start) + 20500
-            <= (SELECT max(least(nullif(event_ms, 0), epoch_ms(now()))) FROM sent)
-        AND max(price) < 1e12
+    HAVING max(price) < 1e12
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY bucket_start DESC) = 1
 ),
 exact_reading AS (
@@ -39,13 +37,12 @@ exact_reading AS (
             ELSE 100 * gains / (gains + losses) END AS rsi,
         if(len(p) < 26, 0, list_reduce(p, lambda ema, x: ema + (x - ema) * 2 / 13)
             - list_reduce(p, lambda ema, x: ema + (x - ema) * 2 / 27)) AS macd
-    FROM last_closed_window
+    FROM last_window
 ),
 newest_reading AS (
     SELECT symbol, nullif(round(rsi, 4), 0) AS rsi, nullif(round(macd, 8), 0) AS macd
     FROM exact_reading
 ),
--- The signal processor times a tick whose clock says 0 by its arrival, which is the present.
 spikes AS (
     SELECT symbol, count(*) AS fired
     FROM fitting

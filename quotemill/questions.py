@@ -4,7 +4,7 @@ Symbols may be typed in any case. Ranges reach back from ``as_of``, which is the
 is given. Filters on symbol and time reach the files, so a question reads little of a large store.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from quotemill.operators.quality import profile
 from quotemill.operators.quotes import last_hours
 from quotemill.operators.serving import DEFAULT_HOURS, HISTORY_ROWS, PAGE_ROWS, for_symbols
 from quotemill.operators.watchlists import DEFAULT_WATCHLIST, MAX_VOLATILITY_SYMBOLS
-from quotemill.streaming.chain import MarketStores
+from quotemill.streaming.chain import MarketChain, MarketStores
 
 
 def latest_prices(
@@ -36,8 +36,8 @@ def price_history(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """A symbol's prices of the last hours, newest first."""
-    prices = for_symbols(_open(spark, store_dir).serving.price_rows(), [symbol])
-    recent = last_hours(prices, _or_now(as_of), hours)
+    prices = _open(spark, store_dir).serving.price_rows(since=_first_day(as_of, hours))
+    recent = last_hours(for_symbols(prices, [symbol]), _or_now(as_of), hours)
     newest = recent.orderBy(F.desc("event_time"), F.desc("tick_id")).limit(limit)
     return newest.select("symbol", *serving.PRICE_COLUMNS)
 
@@ -56,7 +56,7 @@ def anomalies(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The anomalies of the last hours with their whole messages, newest first."""
-    rows = _open(spark, store_dir).serving.anomaly_rows()
+    rows = _open(spark, store_dir).serving.anomaly_rows(_first_day(as_of, hours))
     newest = serving.newest_anomalies(rows, _or_now(as_of), hours, limit)
     return newest.drop("yyyymm").orderBy("list_rank")
 
@@ -65,7 +65,9 @@ def market_summary(spark: SparkSession, store_dir: str, as_of: datetime | None =
     """The market in one record: symbols known and active, recent anomalies and top gainers."""
     store = _open(spark, store_dir).serving
     newest = store.price_rows(newest_only=True)
-    return serving.summary(store.price_rows(), store.anomaly_rows(), _or_now(as_of), newest)
+    since = _first_day(as_of, DEFAULT_HOURS)
+    recent = store.price_rows(since=since), store.anomaly_rows(since)
+    return serving.summary(*recent, _or_now(as_of), newest)
 
 
 def price_analytics(
@@ -114,7 +116,8 @@ def trends(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The most confident trend calls of the last hours, for the given symbols or for all."""
-    calls = for_symbols(_open(spark, store_dir).rows("market_trends"), symbols)
+    stored = _open(spark, store_dir).rows("market_trends", _first_day(as_of, hours))
+    calls = for_symbols(stored, symbols)
     recent = last_hours(calls, _or_now(as_of), hours, "start_time").drop("yyyymm")
     return recent.orderBy(*map(F.desc, analytics.TREND_ORDER)).limit(PAGE_ROWS)
 
@@ -131,9 +134,11 @@ def volatility(
     if len(symbols) > MAX_VOLATILITY_SYMBOLS:
         raise ValueError(f"ask for at most {MAX_VOLATILITY_SYMBOLS} symbols, not {len(symbols)}")
     stores = _open(spark, store_dir)
-    quote_rows = for_symbols(stores.rows("price_analytics"), symbols)
-    stored = for_symbols(stores.rows("candles"), symbols)
+    quote_rows = for_symbols(stores.rows("price_analytics", _first_day(as_of, hours)), symbols)
+    stored = for_symbols(stores.rows("candles", _first_day(as_of, hours)), symbols)
     points = analytics.volatility_points(quote_rows, stored, _or_now(as_of), hours)
+    # Here an empty list asks for nothing, not for all symbols.
+    points = points if symbols else points.limit(0)
     return analytics.summarise_volatility(points, "symbol").orderBy(F.desc("avg_volatility"))
 
 
@@ -145,7 +150,8 @@ def indicator_history(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """A symbol's indicator readings of the last hours, newest first."""
-    history = for_symbols(_open(spark, store_dir).rows("indicator_history"), [symbol])
+    stored = _open(spark, store_dir).rows("indicator_history", _first_day(as_of, hours))
+    history = for_symbols(stored, [symbol])
     return analytics.recent_indicators(history, _or_now(as_of), hours).orderBy("list_rank")
 
 
@@ -170,8 +176,18 @@ def loader_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts).orderBy("store", "topic")
 
 
+def late_ticks(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How many ticks of each symbol came too late for each kind of window, over all runs."""
+    _open(spark, store_dir)
+    counts = [
+        job.late.read().groupBy(F.lit(job.kind).alias("kind"), "symbol", "reason").count()
+        for job in MarketChain(spark, store_dir).signals.windowed
+    ]
+    return reduce(DataFrame.union, counts).orderBy(F.desc("count"), "kind", "symbol")
+
+
 def old_versions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The folders of superseded table versions, for a retention job to remove."""
+    """The folders that newer versions or compactions replace, for a retention job to remove."""
     tables = _open(spark, store_dir).tables
     paths = [(name, path) for name, table in tables.items() for path in table.superseded()]
     return spark.createDataFrame(paths, "table string, path string")
@@ -198,5 +214,13 @@ def _open(spark: SparkSession, store_dir: str) -> MarketStores:
     return stores
 
 
+def _first_day(as_of: datetime | None, hours: int) -> date | None:
+    """The UTC day on which a range begins, or None if that lies before the calendar."""
+    try:
+        return (_or_now(as_of).astimezone(UTC) - timedelta(hours=hours)).date()
+    except OverflowError:
+        return None
+
+
 def _or_now(as_of: datetime | None) -> datetime:
     return as_of or datetime.now(UTC)

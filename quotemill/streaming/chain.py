@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from quotemill.operators.serving import DEFAULT_HOURS
 from quotemill.session import in_parallel
 from quotemill.sources.brokers import Broker, FolderBroker
 from quotemill.sources.inputs import read_table, stream_table
-from quotemill.sources.tables import KeyedTable, Layout, Table
+from quotemill.sources.tables import AppendTable, KeyedTable, Layout, Table
 from quotemill.streaming.ingest import FeedIngest, PollIngest
 from quotemill.streaming.rollups import CandleRollup
 from quotemill.streaming.signals import LIVE, SignalProcessor, SignalSettings
@@ -70,9 +71,9 @@ class MarketStores:
         }
         return self.serving.tables | self.analytics.tables | derived
 
-    def rows(self, table: str) -> DataFrame:
+    def rows(self, table: str, since: date | None = None) -> DataFrame:
         """A table's rows with its partition columns, so that time ranges skip whole folders."""
-        return self.tables[table].read(with_partitions=True)
+        return self.tables[table].read(with_partitions=True, since=since)
 
     def refresh_panel(self, as_of: Instant, range_hours: int = DEFAULT_HOURS) -> DataFrame:
         """Rebuild the table ``panel`` from the serving store and return it."""
@@ -119,12 +120,12 @@ class MarketChain:
         yield self.analytics_loader.start(self._all_topics(), every=store_every)
         yield self.stores.rollup.start(self._stored_quotes(), every=store_every)
 
-    def catch_up(self, feeds: RawFeeds) -> Self:
-        """Take what has arrived through all stages, each after those that feed it."""
+    def catch_up(self, feeds: RawFeeds, final: bool = False) -> Self:
+        """Take what has arrived through all stages; if it is ``final``, the open windows too."""
 
         def produce_ticks_and_signals() -> None:
             self._feed_ingest(feeds).catch_up(feeds.frames)
-            self.signals.catch_up(self.broker.subscribe(self.topics.prices))
+            self.signals.catch_up(self.broker.subscribe(self.topics.prices), final)
 
         def produce_market_data() -> None:
             self._poll_ingest().catch_up(feeds.polls)
@@ -140,6 +141,16 @@ class MarketChain:
         in_parallel(self.spark, load_history_and_candles, load_serving_store)
         return self
 
+    def growing_tables(self) -> list[AppendTable]:
+        """The tables that gain a folder with every micro-batch."""
+        consumers = (self.signals.intake, self.serving_loader, self.analytics_loader)
+        return [
+            *(table for table in self.stores.tables.values() if isinstance(table, AppendTable)),
+            *(consumer.receipts for consumer in consumers),
+            *(job.late for job in self.signals.windowed),
+            self.signals.ticks,
+        ]
+
     def _feed_ingest(self, feeds: RawFeeds) -> FeedIngest:
         return FeedIngest(
             self.spark,

@@ -15,17 +15,12 @@ _POLL_SECONDS = 0.2
 
 @dataclass(frozen=True)
 class Health:
-    """A stream's state, summed over the recent micro-batches that Spark remembers.
-
-    ``late_groups`` counts the groups of ticks that came for a window which had already closed.
-    """
+    """A stream's state, summed over the recent micro-batches that Spark remembers."""
 
     name: str
     active: bool
     batches: int
     last_data_time: str | None
-    watermark: str | None
-    late_groups: int
     error: str | None
 
 
@@ -39,18 +34,14 @@ def health(query: StreamingQuery) -> Health:
         active=query.isActive,
         batches=len(batches),
         last_data_time=max(data_times, default=None),
-        watermark=batches[-1].eventTime.get("watermark") if batches else None,
-        late_groups=sum(
-            state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators
-        ),
         error=str(failure) if failure else None,
     )
 
 
 def log_health(query: StreamingQuery) -> None:
-    """Log a stream's health, as a warning if it has failed or dropped late ticks."""
+    """Log a stream's health, as a warning if it has failed."""
     state = health(query)
-    logger.log(logging.WARNING if state.error or state.late_groups else logging.INFO, "%s", state)
+    logger.log(logging.WARNING if state.error else logging.INFO, "%s", state)
 
 
 @contextmanager

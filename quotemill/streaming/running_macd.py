@@ -1,11 +1,13 @@
 """Exponential averages that run on from one micro-batch to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.operators.quotes import usable_ticks
+from quotemill.operators.quotes import TICK_ORDER, usable_ticks
+from quotemill.operators.skew import salted_join
 from quotemill.operators.technicals import hourly_macd
 from quotemill.session import cached
-from quotemill.sources.tables import BY_DAY, KeyedTable, Layout
+from quotemill.sources.tables import BY_DAY, AppendTable, KeyedTable, Layout
 from quotemill.streaming.job import StreamJob
 
 _MACD_COLUMNS = """
@@ -17,7 +19,12 @@ HOURLY_MACD = Layout(
     partitions=BY_DAY,
     time="hour_start",
 )
-CARRIED_AVERAGES = Layout(_MACD_COLUMNS)
+CARRIED_AVERAGES = Layout(f"{_MACD_COLUMNS}, reached struct<event_time:timestamp, tick_id:bigint>")
+LATE_TICKS = Layout(
+    "tick_id bigint, symbol string, event_time timestamp, price double, arrived_at timestamp",
+    partitions=BY_DAY,
+    time="arrived_at",
+)
 
 
 class RunningMacd(StreamJob):
@@ -26,22 +33,30 @@ class RunningMacd(StreamJob):
     The averages wait in a table and are advanced with the batch operator. A stateful function per
     symbol would push all of a busy symbol's ticks through one task.
 
-    Batches must follow each other in event time; inside a batch any order will do.
+    Inside a batch any order will do. A tick that belongs before the last one that its symbol's
+    averages have ``reached`` can no longer count, and goes to the table ``late``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = KeyedTable(spark, f"{folder}/hours", HOURLY_MACD)
         self.averages = KeyedTable(spark, f"{folder}/averages", CARRIED_AVERAGES)
+        self.late = AppendTable(spark, f"{folder}/late", LATE_TICKS)
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
-        return usable_ticks(ticks).select("tick_id", "symbol", "event_time", "price")
+        return usable_ticks(ticks).select(*self.late.schema.names)
 
     def process(self, batch: DataFrame, token: str) -> None:
         # The state is written last, so a batch that has reached it is complete.
         if self.averages.was_written_by(token):
             return
         carried = None if self.averages.is_blank() else self.averages.read()
+        if carried is not None:
+            batch = salted_join(batch, carried.select("symbol", "reached"), ["symbol"], "left")
+            is_late = (F.struct(*TICK_ORDER) < F.col("reached")).eqNullSafe(True)
+            self.late.append(batch.where(is_late), token)
+            batch = batch.where(~is_late)
+        reached = batch.groupBy("symbol").agg(F.max(F.struct(*TICK_ORDER)).alias("reached"))
         with cached(hourly_macd(batch, carried)) as hours:
             self.hours.upsert(hours, token, ["symbol", "hour_start"])
-            self.averages.upsert(hours, token, ["symbol"], ["prices_seen"])
+            self.averages.upsert(hours.join(reached, "symbol"), token, ["symbol"], ["prices_seen"])

@@ -1,5 +1,6 @@
 """The signal processor: indicators and alerts from a stream of ticks, published as JSON."""
 
+from abc import abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -9,21 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.functions.clocks import CALENDAR_END
 from quotemill.functions.labels import PRICE_MOVEMENT, VOLATILITY_SPIKE, VOLUME_SPIKE
 from quotemill.functions.payloads import json_object
-from quotemill.functions.times import (
-    EPOCH_MS,
-    Instant,
-    floor_time,
-    from_epoch_ms,
-    shifted,
-    to_epoch_ms,
-)
+from quotemill.functions.times import EPOCH_MS, floor_divide, floor_time, from_epoch_ms, to_epoch_ms
 from quotemill.operators.alerts import price_alerts, volume_spikes
 from quotemill.operators.indicators import INDICATOR_VALUES, window_indicators
 from quotemill.operators.messages import accepted, decode_ticks, on_topics
-from quotemill.operators.quotes import TICK_ORDER, priced_ticks
-from quotemill.session import cached, files_per_batch, in_parallel
+from quotemill.operators.ranking import last_per_group
+from quotemill.operators.skew import salted_join
+from quotemill.session import cached, in_parallel
 from quotemill.settings import (
     DEFAULT_TOPICS,
     INDICATOR_WINDOW_SECONDS,
@@ -32,22 +28,19 @@ from quotemill.settings import (
     Topics,
 )
 from quotemill.sources.brokers import Broker, derived_id, payload_fields
-from quotemill.sources.tables import AppendTable, Layout
+from quotemill.sources.tables import BY_DAY, AppendTable, Layout
 from quotemill.streaming.consumer import MessageConsumer, Route
 from quotemill.streaming.job import StreamJob
+from quotemill.streaming.windows import WindowedJob
 
-# Timestamps reach about 9.2e15 ms either side of 1970. Windows take ticks up to the first figure,
-# and a heartbeat at the second closes them all.
-LAST_WINDOW_MS = 9_000_000_000_000_000
-END_OF_TIME_MS = 9_100_000_000_000_000
-
-# An open window waits in pieces of this many consecutive ids, so none outgrows a state store row.
-IDS_PER_PIECE = 2**20
+INDICATOR = "INDICATOR"
 
-HEARTBEATS = Layout("clock timestamp")
+# The time is in epoch milliseconds of any size. A tick is filed at the nearest calendar time.
 PARSED_TICKS = Layout(
-    """tick_id bigint, symbol string, price double, volume double, event_time timestamp,
-    arrived_at timestamp"""
+    """tick_id bigint, symbol string, price double, volume double, event_time bigint,
+    arrived_at timestamp, filed_at timestamp""",
+    partitions=BY_DAY,
+    time="filed_at",
 )
 
 _ALERT_KINDS = [PRICE_MOVEMENT, VOLATILITY_SPIKE, VOLUME_SPIKE]
@@ -59,12 +52,11 @@ _VOLUME_ALERT_FIELDS = ("volume", "mean_volume", "volume_ratio")
 class SignalSettings:
     """How the signal jobs treat time, and where they publish.
 
-    ``disorder_ms``
-        A window closes when event time is this far past its end; later ticks for it are dropped.
-        With None no tick is ever late, and windows stay open until they are closed by hand.
-    ``max_lead_seconds``
-        A tick timed further ahead of its arrival does not move event time. Otherwise one clock
-        that counts microseconds would close every window for the next 50,000 years.
+    ``disorder_ms``, ``max_lead_seconds``
+        When a window closes; see :class:`quotemill.streaming.windows.WindowedJob`.
+    ``corrections``
+        Make up for late tick messages: compute their windows again, and publish the outcome to a
+        topic of corrections. Otherwise late ticks count in no window.
     ``replay``
         Stamp signals with the time of their last tick instead of the wall clock, so that replayed
         history is filed under the time when it happened.
@@ -73,8 +65,9 @@ class SignalSettings:
     topics: Topics = DEFAULT_TOPICS
     indicator_seconds: int = INDICATOR_WINDOW_SECONDS
     volume_seconds: int = VOLUME_WINDOW_SECONDS
-    disorder_ms: int | None = LIVE_DISORDER_MS
+    disorder_ms: int = LIVE_DISORDER_MS
     max_lead_seconds: int | None = 10
+    corrections: bool = False
     replay: bool = False
 
     def processed_at(self, event_ms: Column) -> Column:
@@ -85,8 +78,13 @@ class SignalSettings:
 LIVE = SignalSettings()
 
 
-class SignalJob(StreamJob):
-    """A job that publishes one kind of signal from a stream of typed ticks."""
+def corrections_of(topic: str) -> str:
+    """The topic that has the corrections to the windowed signals of another."""
+    return f"{topic}-corrections"
+
+
+class PriceAlertStream(StreamJob):
+    """Raises price movement and volatility alerts tick by tick."""
 
     def __init__(
         self, spark: SparkSession, folder: str, broker: Broker, settings: SignalSettings = LIVE
@@ -95,10 +93,6 @@ class SignalJob(StreamJob):
         self.broker = broker
         self.settings = settings
 
-
-class PriceAlertStream(SignalJob):
-    """Raises price movement and volatility alerts tick by tick."""
-
     def prepare(self, ticks: DataFrame) -> DataFrame:
         alerts = price_alerts(ticks).withColumn("event_ms", to_epoch_ms("event_time"))
         return _alert_messages(alerts, _PRICE_ALERT_FIELDS, self.settings)
@@ -107,94 +101,94 @@ class PriceAlertStream(SignalJob):
         self.broker.publish(batch, self.settings.topics.anomalies, token)
 
 
-class WindowedSignalJob(SignalJob):
-    """A signal over tumbling event-time windows, each emitted once when the watermark passes it."""
+class WindowedSignalJob(WindowedJob):
+    """Publishes at most one message per symbol and window.
 
-    def close_windows(self, until: Instant | None = None) -> Self:
-        """Send a heartbeat: event time has reached ``until``, or the feed has ended for good.
+    Its ticks are decoded ones, or else those of the table ``parsed``, which also supplies the
+    earlier ticks of a window that is to be corrected.
+    """
 
-        Only newer ticks move the watermark, so without one the last windows of a silent feed stay
-        open. It takes effect after the next micro-batch, whose ticks still count.
-        """
-        clock = F.timestamp_millis(F.lit(END_OF_TIME_MS)) if until is None else F.lit(until)
-        self._heartbeats().append(self.spark.range(1, numPartitions=1).select(clock.alias("clock")))
-        return self
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        broker: Broker,
+        settings: SignalSettings = LIVE,
+        parsed: AppendTable | None = None,
+    ):
+        self.kind, self.topic, seconds = self.describe(settings)
+        timing = (seconds, settings.disorder_ms, settings.max_lead_seconds)
+        super().__init__(spark, folder, *timing, time_type="bigint" if parsed else "timestamp")
+        self.broker = broker
+        self.settings = settings
+        self.parsed = parsed
 
-    def drain(self, ticks: DataFrame) -> Self:
-        """Process a feed that has ended, and emit all its windows."""
-        if files_per_batch(self.spark):
-            # The heartbeat would arrive with the first micro-batch and make all others late.
-            self.catch_up(ticks)
-        return self.close_windows().catch_up(ticks)
-
-    def _heartbeats(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/heartbeats", HEARTBEATS)
-
-    def _watermarked(self, ticks: DataFrame, figure: str) -> DataFrame:
-        """Ticks and heartbeats on one ``clock``. Heartbeats have nothing else."""
-        settings, epoch = self.settings, F.timestamp_micros(F.lit(0))
-        clock = F.col("event_time")
-        if settings.max_lead_seconds is not None:
-            runs_ahead = clock > shifted("arrived_at", settings.max_lead_seconds)
-            clock = F.when(runs_ahead, F.col("arrived_at")).otherwise(clock)
-        # A watermark starts at 1970, so anything earlier would be late from the outset.
-        clock = epoch if settings.disorder_ms is None else F.greatest(clock, epoch)
-        return (
-            priced_ticks(ticks)
-            .select("symbol", *TICK_ORDER, figure, clock.alias("clock"))
-            .unionByName(self._heartbeats().stream(), allowMissingColumns=True)
-            .withWatermark("clock", f"{settings.disorder_ms or 0} milliseconds")
-        )
+    @abstractmethod
+    def describe(self, settings: SignalSettings) -> tuple[str, str, int]:
+        """The signal's kind, its topic and the seconds of its windows."""
 
+    @abstractmethod
+    def messages(self, ticks: DataFrame) -> DataFrame:
+        """The messages for some whole windows, each with its number as ``bucket_start``."""
 
-class IndicatorStream(WindowedSignalJob):
-    """Publishes one indicator record per symbol and window.
+    def emit(self, ticks: DataFrame, token: str) -> None:
+        self.broker.publish(self.messages(ticks), self.topic, token)
 
-    Indicators depend on the order of all prices, which is not settled before a window closes. The
-    state store therefore only holds ticks back, and the batch operator works on those it releases.
-    """
+    def revise(self, late_ticks: DataFrame, token: str) -> None:
+        """A correction has the window's new ``message``, or null if it no longer has any.
 
-    def prepare(self, ticks: DataFrame) -> DataFrame:
-        window = F.window("clock", f"{self.settings.indicator_seconds} seconds")
-        piece = F.call_function("div", F.col("tick_id"), F.lit(IDS_PER_PIECE))
-        return (
-            self._watermarked(ticks, "price")
-            .groupBy(piece, window)
-            .agg(F.collect_list(F.struct("symbol", *TICK_ORDER, "price")).alias("ticks"))
-            .select(F.inline("ticks"))
-        )
+        Of a window's corrections, the one that rests on the most ``ticks`` stands.
+        """
+        if not (self.settings.corrections and self.parsed):
+            super().revise(late_ticks, token)
+            return
+        key = ["symbol", "window_no"]
+        timed = late_ticks.dropna(subset=key).withColumn("filed_at", _filed_at())
+        near = self.parsed.read_near(timed, ["symbol"], self.seconds, self.seconds)
+        with cached(salted_join(self.prepare(near), timed.select(*key).distinct(), key)) as ticks:
+            new = self.messages(ticks).selectExpr("symbol", "bucket_start AS window_no", "payload")
+            windows = ticks.groupBy(*key).agg(
+                F.count("*").alias("ticks"), F.max("tick_id").alias("tick_id")
+            )
+            fields = F.lit(self.kind).alias("kind"), F.parse_json("payload").alias("message")
+            payload = json_object(*key, "ticks", *fields)
+            corrections = _messages(windows.join(new, key, "left"), F.lit(0), payload)
+            self.broker.publish(corrections, corrections_of(self.topic), token)
+
+    def _epoch_ms(self, time: str) -> Column:
+        return F.col(time) if self.parsed else to_epoch_ms(time)
 
-    def process(self, batch: DataFrame, token: str) -> None:
+
+class IndicatorStream(WindowedSignalJob):
+    """Publishes one indicator record per symbol and window."""
+
+    def describe(self, settings: SignalSettings) -> tuple[str, str, int]:
+        return INDICATOR, settings.topics.indicators, settings.indicator_seconds
+
+    def messages(self, ticks: DataFrame) -> DataFrame:
         payload = json_object(
             "symbol",
             *INDICATOR_VALUES,
             "current_price",
             "price_count",
-            to_epoch_ms("window_start").alias("window_start"),
-            to_epoch_ms("window_end").alias("window_end"),
-            self.settings.processed_at(to_epoch_ms("window_end")),
+            self._epoch_ms("window_start").alias("window_start"),
+            self._epoch_ms("window_end").alias("window_end"),
+            self.settings.processed_at(self._epoch_ms("window_end")),
             "tick_id",
         )
-        with cached(batch):
-            # Counting also runs every partition, which commits the batch's state.
-            if batch.count():
-                records = window_indicators(batch, self.settings.indicator_seconds)
-                messages = _messages(records, F.lit(0), payload)
-                self.broker.publish(messages, self.settings.topics.indicators, token)
+        return _messages(window_indicators(ticks, F.col("window_no")), F.lit(0), payload)
 
 
 class VolumeSpikeStream(WindowedSignalJob):
     """Alerts when a window's last volume stands out against its mean."""
 
-    def prepare(self, ticks: DataFrame) -> DataFrame:
-        seconds = self.settings.volume_seconds
-        window = F.window("clock", f"{seconds} seconds")
-        spikes = volume_spikes(self._watermarked(ticks, "volume"), seconds, closing_window=window)
-        alerts = spikes.withColumn("event_ms", to_epoch_ms("event_time"))
-        return _alert_messages(alerts, _VOLUME_ALERT_FIELDS, self.settings)
+    def describe(self, settings: SignalSettings) -> tuple[str, str, int]:
+        return VOLUME_SPIKE, settings.topics.anomalies, settings.volume_seconds
 
-    def process(self, batch: DataFrame, token: str) -> None:
-        self.broker.publish(batch, self.settings.topics.anomalies, token)
+    def messages(self, ticks: DataFrame) -> DataFrame:
+        spikes = volume_spikes(ticks, F.col("window_no"))
+        alerts = spikes.withColumn("event_ms", self._epoch_ms("event_time"))
+        return _alert_messages(alerts, _VOLUME_ALERT_FIELDS, self.settings)
 
 
 class SignalProcessor:
@@ -214,8 +208,8 @@ class SignalProcessor:
         route = Route([settings.topics.prices], decode_ticks, [self._alert, self._pass_on])
         self.intake = MessageConsumer(spark, f"{folder}/intake", [route])
         self.windowed = (
-            IndicatorStream(spark, f"{folder}/indicators", broker, settings),
-            VolumeSpikeStream(spark, f"{folder}/volume", broker, settings),
+            IndicatorStream(spark, f"{folder}/indicators", broker, settings, self.ticks),
+            VolumeSpikeStream(spark, f"{folder}/volume", broker, settings, self.ticks),
         )
 
     def start(self, messages: DataFrame, every: str) -> Iterator[StreamingQuery]:
@@ -226,9 +220,14 @@ class SignalProcessor:
 
     def catch_up(self, messages: DataFrame, final: bool = False) -> Self:
         """Process what has arrived. If that is ``final``, the open windows are emitted too."""
+
+        def run(job: WindowedSignalJob) -> None:
+            job.catch_up(self.ticks.stream())
+            if final:
+                job.flush()
+
         self.intake.catch_up(on_topics(messages, *self.intake.topics))
-        runs = [job.drain if final else job.catch_up for job in self.windowed]
-        in_parallel(self.spark, *[partial(run, self.ticks.stream()) for run in runs])
+        in_parallel(self.spark, *[partial(run, job) for job in self.windowed])
         return self
 
     def _alert(self, decoded: DataFrame, token: str) -> None:
@@ -237,9 +236,9 @@ class SignalProcessor:
         self.broker.publish(messages, self.settings.topics.anomalies, token)
 
     def _pass_on(self, decoded: DataFrame, token: str) -> None:
-        timed = accepted(decoded).where(F.col("event_ms").between(-LAST_WINDOW_MS, LAST_WINDOW_MS))
-        typed = {"tick_id": F.col("message_id"), "event_time": F.timestamp_millis("event_ms")}
-        self.ticks.append(timed.withColumns(typed), token)
+        names = {"message_id": "tick_id", "event_ms": "event_time"}
+        ticks = accepted(decoded).withColumnsRenamed(names)
+        self.ticks.append(ticks.withColumn("filed_at", _filed_at()), token)
 
 
 def published_indicators(messages: DataFrame, seconds: int = INDICATOR_WINDOW_SECONDS) -> DataFrame:
@@ -271,7 +270,7 @@ def signal_digest(messages: DataFrame) -> DataFrame:
         sma double, volume_ratio double, price_change double"""
     return payload_fields(messages, fields, "topic").select(
         "topic",
-        F.coalesce("alert_type", F.lit("INDICATOR")).alias("kind"),
+        F.coalesce("alert_type", F.lit(INDICATOR)).alias("kind"),
         F.col("tick_id").alias("message_id"),
         "symbol",
         F.coalesce("timestamp", "window_end").alias("event_ms"),
@@ -279,6 +278,35 @@ def signal_digest(messages: DataFrame) -> DataFrame:
     )
 
 
+def corrected_digest(
+    messages: DataFrame, corrections: DataFrame, settings: SignalSettings = LIVE
+) -> DataFrame:
+    """The :func:`signal_digest` of the messages that stand once all corrections are applied."""
+    window = ["kind", "symbol", "window_no"]
+    fields = "kind string, symbol string, window_no bigint, ticks bigint, message string"
+    standing = last_per_group(payload_fields(corrections, fields), window, ["ticks"])
+
+    def by_kind(of_indicators: Column, of_volume: Column) -> Column:
+        kind = F.col("kind")
+        return F.when(kind == INDICATOR, of_indicators).when(kind == VOLUME_SPIKE, of_volume)
+
+    lengths = (settings.indicator_seconds, settings.volume_seconds)
+    window_no = by_kind(*(floor_divide(F.col("event_ms"), seconds * 1000) for seconds in lengths))
+    # An alert of a single tick has no window. Its id spreads a busy symbol's over the tasks.
+    first = signal_digest(messages).withColumn("window_no", F.coalesce(window_no, "message_id"))
+    topic = by_kind(F.lit(settings.topics.indicators), F.lit(settings.topics.anomalies))
+    replacements = signal_digest(
+        standing.dropna().select(topic.alias("topic"), F.col("message").alias("payload"))
+    )
+    uncorrected = first.join(standing, window, "left_anti").drop("window_no")
+    return replacements.unionByName(uncorrected)
+
+
+def _filed_at() -> Column:
+    within = F.least(F.greatest("event_time", F.lit(0)), F.lit(CALENDAR_END * 1000 - 1))
+    return F.timestamp_millis(within)
+
+
 def _alert_messages(
     alerts: DataFrame, fields: tuple[str, ...], settings: SignalSettings
 ) -> DataFrame:
@@ -297,8 +325,6 @@ def _alert_messages(
 
 def _messages(signals: DataFrame, kind_no: Column, payload: Column) -> DataFrame:
     """One tick can set off a signal of each kind, so the kind is part of the message's id."""
-    return signals.select(
-        derived_id("tick_id", kind_no, part_bits=2).alias("message_id"),
-        F.col("symbol").alias("message_key"),
-        payload.alias("payload"),
-    )
+    message_id = derived_id("tick_id", kind_no, part_bits=2)
+    envelope = {"message_id": message_id, "message_key": F.col("symbol")}
+    return signals.withColumns(envelope | {"payload": payload})

@@ -81,7 +81,15 @@ def test_chain_resumes_with_its_windows_open(two_runs):
     assert_complete(panel, critical_alerts=1)
 
 
+@pytest.mark.parametrize("resumable", [False, True])
+def test_a_feed_that_has_ended_gets_its_last_window(spark, tmp_path, resumable):
+    settings = {"output": f"{tmp_path}/stores", "final": True} if resumable else {}
+    panel = feeds_to_dashboard_job(spark, write_feeds(tmp_path, FRAMES[:30]), **settings)
+    assert panel.where("symbol = 'AAAUSDT'").select("rsi", "macd_state").first() == (100, "Bullish")
+
+
 def test_serving_store_answers(ask):
+    assert values(ask(questions.latest_prices, []), "price") == [50.0, 2.0]
     assert values(ask(questions.latest_prices), "price") == [50.0, 2.0]
     assert values(ask(questions.latest_prices, [" bbb", "?"]), "price") == [2.0]
     assert values(ask(questions.latest_prices, limit=1), "symbol") == ["AAAUSDT"]
@@ -100,6 +108,7 @@ def test_ranges_reach_back_from_the_present_by_default(ask):
 def test_analytics_store_answers(ask):
     volatility = ask(questions.volatility, ["aaausdt", "bbb"], as_of=NOW)
     assert values(volatility, "data_points") == [34, 4]
+    assert ask(questions.volatility, [], as_of=NOW).isEmpty()
     trends = ask(questions.trends, as_of=NOW)
     assert values(trends, "trend_direction") == ["up", "bullish", "sideways"]
     assert values(ask(questions.indicator_history, "AAAUSDT", as_of=NOW), "sma_20") == [32.5]
@@ -118,6 +127,7 @@ def test_questions_about_the_stores_themselves(ask):
     assert (sizes["prices"], sizes["candles"], sizes["anomaly_history"]) == (32, 6, 2)
     loaded = ask(questions.loader_counts).where(f"topic = '{DEFAULT_TOPICS.prices}'")
     assert column_by(loaded, "store", "processed") == {"serving": 31, "analytics": 31}
+    assert ask(questions.late_ticks).isEmpty()
     revised = {"candles", "panel", "prices", "newest_prices", "newest_indicators"}
     assert set(values(ask(questions.old_versions), "table")) == revised
 

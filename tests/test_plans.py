@@ -5,9 +5,12 @@ from importlib.resources import files
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quotemill.cli import all_plans
-from tests.support import assert_matches_sql, physical_plan
+from quotemill.operators.indicators import indicators_by_length
+from quotemill.sources.inputs import read_table
+from tests.support import assert_matches_sql, physical_plan, tick, write_tables
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*lacks the data sets")
 
@@ -18,7 +21,24 @@ UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecd
 
 
 @pytest.fixture(scope="module")
-def comparisons(run_ahead, spark, sample_dir, odd_dir, empty_dir):
+def checked_writes():
+    """Makes a job fail if it writes a table by an unscalable plan. Each table is checked once."""
+    write, checked = DataFrameWriter.parquet, set()
+
+    def check_then_write(writer: DataFrameWriter, path: str) -> None:
+        table = (re.sub("[0-9a-f]{32}", "", path), *writer._df.columns)
+        if table not in checked:
+            checked.add(table)
+            assert not re.findall(UNSCALABLE_STEPS, physical_plan(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patches:
+        patches.setattr(DataFrameWriter, "parquet", check_then_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(checked_writes, run_ahead, spark, sample_dir, odd_dir, empty_dir):
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def compare(market: str, name: str) -> None:
@@ -45,3 +65,15 @@ def test_symbol_and_time_filters_reach_the_scan_which_reads_no_spare_column(spar
 def test_payloads_are_parsed_once(spark, sample_dir):
     for name in ("parse_tick_messages", "message_time_repair", "venue_symbol_usage"):
         assert physical_plan(PLANS[name](spark, sample_dir)).count("parseJson(") == 1
+
+
+def test_the_fault_report_parses_each_topic_in_one_place(spark, sample_dir):
+    plan = physical_plan(PLANS["message_faults_by_consumer"](spark, sample_dir))
+    assert plan.count("parseJson(") == len(set(re.findall(r"PushedFilters: .*topic.*", plan))) == 3
+
+
+def test_all_window_lengths_share_one_scan_and_one_shuffle(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ticks=[tick(no, no * 900) for no in range(200)])
+    records = indicators_by_length(read_table(spark, data_dir, "ticks"), [20, 3600, 86_400])
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange)", physical_plan(records), re.MULTILINE)
+    assert steps == ["Scan", "Exchange"]

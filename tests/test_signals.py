@@ -1,22 +1,43 @@
 """Indicator values by hand, when windows are emitted, and what the messages hold."""
 
+import itertools
 import json
 import random
 import statistics
 from functools import reduce
+from unittest.mock import Mock
 
 import pytest
 
+from quotemill.cli import all_plans
 from quotemill.operators.indicators import indicators_by_length, window_indicators
 from quotemill.operators.technicals import hourly_macd
-from quotemill.plans.signals import alert_feed_backfill, indicator_backfill, indicator_stream
+from quotemill.plans.signals import (
+    alert_feed_backfill,
+    indicator_backfill,
+    indicator_stream,
+    signal_stream_job,
+)
 from quotemill.session import FILES_PER_BATCH_SETTING
 from quotemill.settings import DEFAULT_TOPICS
 from quotemill.sources.brokers import FolderBroker
 from quotemill.sources.inputs import stream_table
+from quotemill.sources.tables import KeyedTable
 from quotemill.streaming.closed_windows import ClosedWindows
+from quotemill.streaming.running_macd import RunningMacd
 from quotemill.streaming.signals import IndicatorStream, SignalProcessor
-from tests.support import add_rows, at, column_by, frame, rows_of, settings, tick, write_tables
+from tests.odd_market import odd_market
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    at,
+    column_by,
+    frame,
+    rows_of,
+    settings,
+    tick,
+    write_tables,
+)
 
 
 def ema(prices: list[float], span: int) -> float:
@@ -102,9 +123,88 @@ def test_a_window_is_emitted_once_when_time_is_500_ms_past_it(
     from_the_future = tick(3, 10**9, 7.0, arrived_at=at(20))
     assert averages_after(tick(1, 1, 2.0), tick(2, 20.499, 50.0), from_the_future) == []
     assert averages_after(tick(4, 19, 4.0), tick(5, 20.5, 60.0)) == [3.0]
-    job.close_windows(until=at(40.5))
-    assert sorted(averages_after(tick(6, 2, 1000.0))) == [3.0, 7.0, 55.0]
-    assert caplog.text.count("late_groups=1") == 1
+    job.flush()
+    too_late = tick(6, 2, 1000.0), tick(7, 21, 1000.0)
+    assert sorted(averages_after(*too_late)) == [3.0, 7.0, 55.0]
+    assert column_by(job.late.read(), "tick_id", "reason") == dict.fromkeys([6, 7], "window_closed")
+    assert caplog.text.count("dropped 2 late ticks") == 1
+
+
+def test_an_interrupted_flush_is_finished_before_any_new_tick(
+    spark, broker, arrive, tmp_path, monkeypatch
+):
+    job = IndicatorStream(spark, str(tmp_path / "job"), broker).catch_up(arrive(tick(1, 1, 2.0)))
+    with monkeypatch.context() as patches, pytest.raises(OSError, match="sabotage"):
+        patches.setattr(KeyedTable, "replace", Mock(side_effect=OSError("sabotage")))
+        job.flush()
+    job.catch_up(arrive(tick(2, 2, 4.0), tick(3, 30, 9.0))).flush()
+    assert [record["sma"] for record in payloads(broker, DEFAULT_TOPICS.indicators)] == [2.0, 9.0]
+
+
+@pytest.fixture
+def signals_after(spark, tmp_path):
+    """Sends quotes (arrival in seconds, clock in ms from the start, price, volume) and resumes."""
+    ids, start_ms = itertools.count(), int(at().timestamp() * 1000)
+
+    def run(*quotes: tuple, **options) -> list[tuple]:
+        sent = [
+            {
+                "message_id": next(ids),
+                "topic": DEFAULT_TOPICS.prices,
+                "arrived_at": at(arrival),
+                "payload": json.dumps(
+                    {"symbol": "A", "timestamp": start_ms + ms, "price": price, "volume": volume}
+                ),
+            }
+            for arrival, ms, price, volume in quotes
+        ]
+        add_rows(tmp_path, "topic_messages", sent)
+        digest = signal_stream_job(spark, str(tmp_path), f"{tmp_path}/out", **options).collect()
+        return sorted((row.event_ms - start_ms, row.kind, row.signal_value) for row in digest)
+
+    return run
+
+
+def test_a_tick_far_ahead_of_its_arrival_joins_its_own_window(signals_after):
+    assert signals_after((-10, 1000, 100, 100), (1, 600, -1, 100), corrections=False) == []
+    closed = signals_after((2, 13_000, 200, 1000), (31, 31_000, 5, 1), corrections=False)
+    assert closed == [(13_000, "INDICATOR", 150), (13_000, "VOLUME_SPIKE", 2.5)]
+
+
+def test_any_clock_gets_its_window_and_the_feed_goes_on_after_a_final_run(signals_after):
+    nanos = 1_740_000_000 * 10**9
+    ended = [(-nanos, "INDICATOR", 5), (nanos + 1, "INDICATOR", 3)]
+    ended.append((nanos + 1, "VOLUME_SPIKE", 1.5))
+    first = (0, nanos, 2, 1), (0, nanos + 1, 4, 3), (0, -nanos, 5, 1)
+    assert signals_after(*first, final=True, corrections=False) == ended
+    resumed = signals_after((60, 60_000, 7, 1), (90, 90_000, 8, 1), corrections=False)
+    assert resumed == sorted([*ended, (60_000, "INDICATOR", 7)])
+
+
+def test_a_late_tick_corrects_its_windows_without_repeating_them(signals_after, spark, tmp_path):
+    early = signals_after((1, 1000, 2, 1), (2, 2000, 4, 3), (3600, 3_600_000, 9, 1))
+    assert early == [(2000, "INDICATOR", 3), (2000, "VOLUME_SPIKE", 1.5)]
+    assert signals_after((3601, 3000, 6, 2)) == [(3000, "INDICATOR", 4)]
+    broker = FolderBroker(spark, f"{tmp_path}/out/topics")
+    assert len(payloads(broker, DEFAULT_TOPICS.indicators)) == 1
+
+
+@pytest.mark.parametrize("name", ["indicator_stream", "volume_spike_stream", "running_macd_stream"])
+def test_a_backlog_in_arrival_order_gives_the_rows_of_one_batch(spark, tmp_path, name):
+    ticks = odd_market()["ticks"]
+    for part in range(8):
+        add_rows(tmp_path, "ticks", ticks[part * len(ticks) // 8 : (part + 1) * len(ticks) // 8])
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        assert_matches_sql(all_plans()[name](spark, write_tables(tmp_path)), name, tmp_path)
+
+
+def test_running_averages_report_a_tick_that_a_later_run_brings_out_of_order(
+    spark, arrive, tmp_path
+):
+    job = RunningMacd(spark, str(tmp_path / "job")).catch_up(arrive(tick(1, 7200)))
+    job.catch_up(arrive(tick(2, 7199), tick(3, 7200), tick(4, 0, symbol="NEW")))
+    assert column_by(job.hours.read(), "symbol", "prices_seen") == {"AAAUSDT": 2, "NEW": 1}
+    assert [row["tick_id"] for row in rows_of(job.late.read())] == [2]
 
 
 def test_a_resumable_run_leaves_its_last_window_open_by_default(spark, tmp_path):
