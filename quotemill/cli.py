@@ -28,7 +28,7 @@ SHOWN_ROWS = 20
 
 def all_plans() -> dict[str, Command]:
     """Every plan by name."""
-    return {name: plan for module in PLAN_MODULES for name, plan in _commands_in(module).items()}
+    return {name: plan for module in PLAN_MODULES for name, plan in commands_in(module).items()}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -38,16 +38,29 @@ def build_parser() -> argparse.ArgumentParser:
     _add_command(commands, "live", run_live)
     ask = commands.add_parser("ask", help="Ask the stores.", description=questions.__doc__)
     kinds = ask.add_subparsers(required=True, metavar="question")
-    for name, question in _commands_in(questions).items():
+    for name, question in commands_in(questions).items():
         _add_command(kinds, name, question)
     for name, plan in all_plans().items():
         _add_command(commands, name, plan)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def parser_of(module: ModuleType) -> argparse.ArgumentParser:
+    """A parser for the commands of any one module."""
+    parser = argparse.ArgumentParser(module.__package__, description=module.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, command in commands_in(module).items():
+        _add_command(commands, name, command)
+    return parser
+
+
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> None:
     """Run one command, and show the start of its result or save all of it."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars((parser or build_parser()).parse_args(arguments))
     command, target, as_json, shown = map(settings.pop, ("command", "save", "json", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -64,11 +77,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(shown, truncate=False)
 
 
-def _commands_in(module: ModuleType) -> dict[str, Command]:
+def commands_in(module: ModuleType) -> dict[str, Command]:
+    """The module's own public functions that take a session."""
     return {
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if "spark" in inspect.signature(member).parameters
     }
 
 
