@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import jaccard, language, licenses, mixing, packing, pii, repeats, token_files
 from quotemill.llm.embedding_dedup import near_duplicate_vectors
+from quotemill.llm.fingerprints import with_fingerprint
 from quotemill.llm.license_templates import BASE_TEMPLATES
 from quotemill.llm.tasks import staged
 from quotemill.llm.tokens import tokenizer_path
-from quotemill.session import work_folder
+from quotemill.session import spread, work_folder
 from quotemill.sources.inputs import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -87,7 +88,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     documents = read_documents(spark, data_dir)
     model = language.fit_languages(documents.where(~held_out))
-    return language.with_language(documents, model).select(
+    return language.with_language(spread(documents), model).select(
         "doc_id", held_out.alias("held_out"), "language.*"
     )
 
@@ -99,13 +100,27 @@ def packed_pieces(
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, pad_id: int = 0
+) -> DataFrame:
+    """The packed sequences themselves, with their ids and the offsets of their documents."""
+    documents = spread(read_documents(spark, data_dir))
+    pieces = packing.cut_pieces(documents, tokenizer_path(tokenizer_dir), PACKING_END_ID)
+    return packing.assemble_sequences(packing.place_pieces(pieces), pad_id)
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of ``documents``, each with the checksum of its ids instead of the ids."""
-    pieces = packing.cut_pieces(documents, tokenizer_path(tokenizer_dir), PACKING_END_ID)
+    pieces = packing.cut_pieces(spread(documents), tokenizer_path(tokenizer_dir), PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is equal for texts with the same paragraphs."""
+    return with_fingerprint(spread(read_documents(spark, data_dir))).select("doc_id", "fingerprint")
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the ``labels`` of all licenses found and the best match's ``score``.
 
@@ -116,7 +131,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
 
     base = F.filter("matches", lambda match: match["template"] < len(BASE_TEMPLATES))
-    matched = licenses.license_matches(read_documents(spark, data_dir))
+    matched = licenses.license_matches(spread(read_documents(spark, data_dir)))
     return matched.withColumn("base", base).select(
         "doc_id",
         "n_words",

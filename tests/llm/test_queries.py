@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill.cli import main, parser_of
 from quotemill.llm import pii, queries, statements
 from tests.llm.corpus import words_of
 from tests.llm.test_pii import PLAIN_PATTERNS
@@ -138,3 +139,11 @@ def test_token_export(result, corpus, encode):
         (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4")))
         for doc_id, (own, start) in enumerate(zip(ids, accumulate(map(len, ids), initial=0)))
     ]
+
+
+def test_the_command_line_saves_fingerprints_and_sequences(spark, data_dir, corpus, tmp_path):
+    for name in ("document_fingerprints", "training_sequences"):
+        main([name, data_dir, "--save", f"{tmp_path}/{name}"], spark, parser_of(queries))
+    assert len(pq.read_table(tmp_path / "document_fingerprints")) == len(corpus)
+    sequences = pq.read_table(tmp_path / "training_sequences").to_pylist()
+    assert {doc_id for row in sequences for doc_id in row["doc_ids"]} == set(range(len(corpus)))
