@@ -37,15 +37,19 @@ def candle_rollup_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def candle_daily_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: date | None = None,
+    final: bool = False,
 ) -> DataFrame:
     """Merge each day's arrivals into stored hourly candles, revising those that late ticks touch.
 
     Each UTC day of arrival is one load and is merged once, up to the day ``through``. With an
-    ``output`` to resume from, the newest day waits by default, since its ticks may still come.
+    ``output`` to resume from, the newest day waits for more ticks, unless the input is ``final``.
     """
     ticks = read_table(spark, data_dir, "ticks")
-    if output and not through:
+    if output and not (through or final):
         through = last_complete_day(ticks)
     job = DailyCandleMerge(spark, output or work_folder(spark, "daily-candles"))
     merged = job.catch_up(ticks, through).candles.read()

@@ -171,16 +171,17 @@ def history_compaction_job(
     data_dir: str,
     output: str | None = None,
     through: date | None = None,
+    final: bool = False,
     prune: bool = False,
 ) -> DataFrame:
     """Load each day's ticks into a price history, and rewrite closed months into few files.
 
     Each UTC day of arrival is one load, up to the day ``through``; with an ``output`` to resume
-    from, the newest day waits by default. The small files stay for streams that follow the history,
-    unless the job is told to ``prune`` those that it wrote. Returns every stored quote.
+    from, the newest day waits unless the input is ``final``. The small files stay for streams that
+    follow the history, unless the job is told to ``prune`` those that it wrote. Returns all quotes.
     """
     ticks = read_table(spark, data_dir, "ticks")
-    if output and not through:
+    if output and not (through or final):
         through = last_complete_day(ticks)
     history = CompactedHistory(spark, output or work_folder(spark, "history"))
     history.catch_up(ticks, through)

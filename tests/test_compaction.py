@@ -95,5 +95,5 @@ def test_the_job_survives_a_stop_while_compacting_and_repeats_no_load(spark, tmp
     assert ids(CompactedHistory(spark, output).quotes) == [1, 2]
     assert history_compaction_job(spark, data_dir, output, prune=True).count() == 3
     CompactedHistory(spark, output).load(read_table(spark, data_dir, "ticks"), at(days=2).date())
-    history = history_compaction_job(spark, data_dir, output, through=date.max)
+    history = history_compaction_job(spark, data_dir, output, final=True)
     assert_matches_sql(history, "history_compaction_job", data_dir)

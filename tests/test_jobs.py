@@ -128,7 +128,7 @@ def test_daily_merge_finishes_an_interrupted_load_and_repeats_none(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     def merge(**settings):
-        return candle_plans.candle_daily_merge(spark, odd_dir, str(tmp_path), **settings)
+        return candle_plans.candle_daily_merge(spark, odd_dir, f"{tmp_path}", final=True, **settings)
 
     def fail(*arguments):
         raise OSError("sabotage")
