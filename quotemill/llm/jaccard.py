@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from quotemill.functions.columns import stacked
 from quotemill.llm.links import local_roots
 from quotemill.llm.shingles import CountedSets, map_counted_sets
 from quotemill.llm.tasks import bounds_of, list_values, owners_and_places, staged
@@ -52,6 +53,7 @@ def similar_groups(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links, per row.
 
@@ -59,6 +61,9 @@ def similar_groups(
     more. A text with too few words is one shingle; a null text or one without words has none and
     links with nothing. Rows without an id are left out, rows with the same id share their links,
     and other columns are ignored.
+
+    ``count_links`` adds ``n_links``, the number of other rows linked directly. No leader can then
+    settle a crowd, so its work grows with the square of its different texts.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -76,17 +81,23 @@ def similar_groups(
     of_set = ("n_shingles", "matches", "shingles", "frequencies")
     sets = staged(
         alike.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in of_set)
+            F.min("doc_id").alias("node"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in of_set),
         )
     )
-    roots = component_roots(_links(sets, threshold, block_shingles), "first", "second")
-    components = staged(
-        sets.join(roots, "node", "left").selectExpr("digest", "nvl(root, node) AS component_id")
-    )
+    links = staged((_all_links if count_links else _enough_links)(sets, threshold, block_shingles))
+    verdicts = sets.join(component_roots(links, "node", "root"), "node", "left")
+    n_links = ["n_links"] if count_links else []
+    if count_links:
+        partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
+        verdicts = verdicts.join(partners, "node", "left")
+        verdicts = verdicts.withColumn("n_links", F.expr("copies - 1 + zeroifnull(partners)"))
+    verdicts = staged(verdicts.selectExpr("digest", "nvl(root, node) AS component_id", *n_links))
     rows = described.select("doc_id", "n_shingles", "digest")
+    grouped = salted_join(rows.where(F.col("digest").isNotNull()), verdicts, ["digest"])
     alone = rows.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
-    grouped = salted_join(rows.where(F.col("digest").isNotNull()), components, ["digest"])
-    return alone.unionByName(grouped).drop("digest")
+    return stacked([alone, grouped]).drop("digest").fillna(0)
 
 
 def drop_near_duplicates(
@@ -136,8 +147,39 @@ def _describe(counted: CountedSets, threshold: Fraction) -> pa.Table:
     return pa.table({"doc_id": counted.doc_ids, "n_shingles": sizes, **details})
 
 
-def _links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Links (``first``, ``second``) that connect the sets exactly as all links would."""
+def _enough_links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """Links from ``node`` to ``root`` that connect the sets exactly as all links would."""
+    pairs, members = _pairs_and_crowds(sets, threshold)
+    pairs = pairs.union(members.where("leader != node").select("leader", "node"))
+    verified = staged(_verified(staged(pairs.distinct()), sets, threshold))
+    settled = verified.selectExpr("first AS leader", "second AS node", "true AS settled")
+    members = members.join(settled, ["leader", "node"], "left").withColumn(
+        "settled", F.coalesce("settled", F.col("leader") == F.col("node"))
+    )
+    in_crowds = _links_in_crowds(staged(members), sets, threshold, block_shingles)
+    return in_crowds.select("node", "root").union(verified.select("first", "second"))
+
+
+def _all_links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """Like :func:`_enough_links`, with ``partners`` that add up to the rows each node links with.
+
+    Two sets may meet several times. They count in their first common crowd, or else as a pair.
+    """
+    pairs, members = _pairs_and_crowds(sets, threshold)
+    crowds = members.groupBy("node").agg(F.collect_list("leader").alias("leaders"))
+    sets = sets.join(crowds, "node", "left")
+    sets = staged(sets.withColumn("leaders", F.coalesce("leaders", F.array())))
+    in_pairs = (
+        _verified(staged(pairs), sets, threshold, "copies", "leaders")
+        .where(~F.arrays_overlap("first_leaders", "second_leaders"))
+        .selectExpr("stack(2, first, second, second_copies, second, first, first_copies)")
+    )
+    members = members.withColumn("settled", F.lit(False))
+    return _links_in_crowds(members, sets, threshold, block_shingles).union(in_pairs)
+
+
+def _pairs_and_crowds(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The candidates: any two similar sets are one of the pairs, or members of one crowd."""
     prefix = F.slice("shingles", 1, F.size("frequencies")).alias("shingle")
     postings = sets.select(
         "node",
@@ -150,15 +192,7 @@ def _links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFra
     )
     is_rare = F.col("frequency") <= RARE_DOCUMENTS
     members = staged(_crowd_members(postings.where(~is_rare)))
-    candidates = _rare_pairs(postings.where(is_rare), threshold).union(
-        members.where("leader != node").select("leader", "node")
-    )
-    verified = staged(_verified(staged(candidates.distinct()), sets, threshold))
-    settled = verified.selectExpr("first AS leader", "second AS node", "true AS settled")
-    members = members.join(settled, ["leader", "node"], "left").withColumn(
-        "settled", F.coalesce("settled", F.col("leader") == F.col("node"))
-    )
-    return verified.union(_links_in_crowds(staged(members), sets, threshold, block_shingles))
+    return _rare_pairs(postings.where(is_rare), threshold), members
 
 
 def _rare_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -190,18 +224,20 @@ def _crowd_members(postings: DataFrame) -> DataFrame:
     return members.groupBy("leader", "node").agg(F.max("weight").alias("weight"))
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, *beside: str) -> DataFrame:
+    """The pairs that link, with the columns ``beside`` of their ``first`` and ``second`` set."""
+    ends, names = ("first", "second"), ("n_shingles", "shingles", *beside)
     first, second = (
-        sets.select(F.col("node").alias(end), F.struct("n_shingles", "shingles").alias(name))
-        for end, name in (("first", "one"), ("second", "other"))
+        sets.selectExpr(f"node AS {end}", *(f"{name} AS {end}_{name}" for name in names))
+        for end in ends
     )
-    shared = F.size(F.array_intersect("one.shingles", "other.shingles")).cast("bigint")
-    both = F.col("one.n_shingles") + F.col("other.n_shingles")
+    shared = F.size(F.array_intersect("first_shingles", "second_shingles")).cast("bigint")
+    both = F.col("first_n_shingles") + F.col("second_n_shingles")
     return (
-        salted_join(candidates, first, ["first"])
+        salted_join(pairs, first, ["first"])
         .join(second, "second")
         .where(_reaches(shared, both, threshold / (1 + threshold)))
-        .select("first", "second")
+        .select(*ends, *(f"{end}_{name}" for end in ends for name in beside))
     )
 
 
@@ -217,11 +253,12 @@ def _links_in_crowds(
     crowds = staged(
         members.groupBy("leader")
         .agg(
-            F.count("*").alias("members"),
             blocks(~settled).alias("loose"),
             blocks(settled).alias("tight"),
+            # A leader and one member have been compared already if either is settled.
+            ((F.count("*") > 2) | ~F.bool_or(settled)).alias("has_work"),
         )
-        .where("loose > 0 AND members > 2")
+        .where("loose > 0 AND has_work")
     )
     # The blocks of unsettled members are numbered first.
     block = "if(settled, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose))"
@@ -229,14 +266,14 @@ def _links_in_crowds(
     return (
         salted_join(members, crowds, ["leader"])
         .join(sets, "node")
-        .selectExpr(
-            *("leader", "node", "n_shingles", "matches", "shingles", "size(frequencies) AS prefix"),
-            f"{block} AS block",
-            f"explode({others}) AS other",
-        )
+        .withColumns({"prefix": F.size("frequencies"), "block": F.expr(block)})
+        .withColumn("other", F.explode(F.expr(others)))
+        .drop("digest", "frequencies", "weight", "settled", "loose", "tight", "has_work")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("leader", "low", "high")
-        .applyInArrow(lambda rows: _link_blocks(rows, threshold), "first bigint, second bigint")
+        .applyInArrow(
+            lambda rows: _link_blocks(rows, threshold), "node bigint, root bigint, partners bigint"
+        )
     )
 
 
@@ -254,15 +291,30 @@ def _link_blocks(rows: pa.Table, threshold: Fraction) -> pa.Table:
     in_prefix = places < prefix[owners]
     shared = _overlaps(owners[in_prefix], columns[in_prefix], left, right)
     is_candidate = shared >= np.minimum.outer(matches[left], matches[right])
-    is_candidate &= left[:, None] != right
+    if rows["low"][0] == rows["high"][0]:
+        is_candidate &= left[:, None] < right
+    if "leaders" in rows.column_names:
+        is_candidate &= ~_share_an_earlier_crowd(rows, left, right)
     some_left, some_right = is_candidate.any(axis=1), is_candidate.any(axis=0)
     left, right = left[some_left], right[some_right]
     shared = _overlaps(owners, columns, left, right).astype(np.int64)
     is_link = _reaches(shared, sizes[left, None] + sizes[right], threshold / (1 + threshold))
 
     first, second = np.nonzero(is_link & is_candidate[some_left][:, some_right])
-    roots = nodes[local_roots(len(nodes), left[first], right[second])]
-    return pa.table({"first": roots, "second": nodes}).filter(roots != nodes)
+    first, second, copies = left[first], right[second], rows["copies"].to_numpy()
+    partners = np.zeros(len(nodes), np.int64)
+    np.add.at(partners, first, copies[second])
+    np.add.at(partners, second, copies[first])
+    roots = nodes[local_roots(len(nodes), first, second)]
+    return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
+
+
+def _share_an_earlier_crowd(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    leaders, bounds = list_values(rows["leaders"])
+    is_earlier = leaders < rows["leader"][0].as_py()
+    owners = owners_and_places(np.diff(bounds))[0][is_earlier]
+    columns = np.unique(leaders[is_earlier], return_inverse=True)[1]
+    return _overlaps(owners, columns, left, right) > 0
 
 
 def _overlaps(

@@ -1,7 +1,8 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ def brute_force(texts: list, width: int, percent: int) -> list[tuple]:
         for (first, one), (second, other) in combinations(enumerate(sets), 2)
         if one and 100 * len(one & other) >= percent * len(one | other)
     ]
-    return [(n, len(sets[n]), root) for n, root in components(range(len(sets)), links).items()]
+    roots, degrees = components(range(len(sets)), links), Counter(chain.from_iterable(links))
+    return [(n, len(sets[n]), roots[n], degrees[n]) for n in roots]
 
 
 def tangled_corpus() -> list:
@@ -54,13 +56,16 @@ def tangled_corpus() -> list:
     return [*texts, long, edited(long, 1, 300), "a b " * 500, "a b " * 9, *ODD_TEXTS * 2][::-1]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize(
+    ("width", "percent", "count_links"), [(3, 90, False), (5, 80, False), (3, 85, True)]
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, count_links):
     monkeypatch.setattr("quotemill.llm.shingles.SHARD_BYTES", 200_000)
     texts = tangled_corpus()
     table = with_clashing_columns(documents(spark, texts))
-    found = similar_groups(table, width, percent / 100, block_shingles=8000)
-    assert sorted(found.collect()) == brute_force(texts, width, percent)
+    found = similar_groups(table, width, percent / 100, 8000, count_links)
+    expected = [row[: 3 + count_links] for row in brute_force(texts, width, percent)]
+    assert sorted(found.collect()) == expected
 
 
 @settings(deadline=None)
