@@ -1,5 +1,7 @@
 """Session set-up, shared working folders and small helpers for running Spark actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -56,7 +58,7 @@ def set_up_for_json(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -64,6 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="quotemill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -105,7 +108,7 @@ def files_per_batch(spark: SparkSession) -> int | None:
 
 def key_buckets(spark: SparkSession) -> int:
     """Into how many parts a new keyed table splits each hour; by default, more on more cores."""
-    by_cores = min(64, 1 + spark.sparkContext.defaultParallelism // 64)
+    by_cores = 1 + spark.sparkContext.defaultParallelism // 16
     return int(spark.conf.get(KEY_BUCKETS_SETTING, str(by_cores)))
 
 

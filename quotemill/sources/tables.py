@@ -16,6 +16,7 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -28,7 +29,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quotemill.functions.times import DAY, HOUR, bucket_no, day_of_month, month_number, shifted
 from quotemill.operators.ranking import last_per_group
-from quotemill.session import cached, key_buckets
+from quotemill.session import cached, key_buckets, shuffle_partitions
 from quotemill.sources.files import Folder, escape_glob
 
 BY_MONTH = ("yyyymm",)
@@ -39,6 +40,7 @@ BY_HOUR_AND_BUCKET = ("yyyymm", "day", "hour", "bucket")
 BROADCAST_PROBE_ROWS = 1_000_000
 # The newest version of a partition, and the one before for readers that are under way.
 KEPT_VERSIONS = 2
+PUBLISHING_THREADS = 8
 
 _PARTITION_VALUES = {
     "yyyymm": month_number,
@@ -67,9 +69,7 @@ class Layout:
 
     @property
     def cluster(self) -> tuple[str, ...]:
-        """What an hour's rows are kept together by: their bucket, or the symbol if it leads."""
-        if "bucket" in self.partitions:
-            return ("bucket",)
+        """A table in symbol order keeps a symbol's hour in one file, so lookups skip others."""
         return ("symbol",) if self.order[:1] == ("symbol",) else ()
 
 
@@ -264,22 +264,27 @@ class Table(ABC):
         """
         layout = self.layout
         rows = conform(rows, self.schema).withColumns(self._partition_values())
-        if layout.partitions and layout.rebalanced:
+        if "bucket" in layout.partitions:
+            rows = rows.repartition(shuffle_partitions(self.spark), *layout.partitions)
+        elif layout.partitions and layout.rebalanced:
             # A busy month or symbol is dealt out by the hour. Spark splits what is still too large
             # for one task, and joins up what is small.
             rows = rows.withColumn("_hour", bucket_no(layout.time, HOUR))
             rows = rows.hint("rebalance", "_hour", *layout.cluster).drop("_hour")
         if layout.order:
             rows = rows.sortWithinPartitions(*layout.partitions, *layout.order)
-        with self.folder.staging() as staging:
+
+        def publish(staged: str, partition: str) -> None:
+            if leaf := leaf_for(partition):
+                if replaces:
+                    self.folder.write_lines(f"{staged}/{_TOKEN_FILE}", sorted(replaces))
+                self.folder.publish(staged, leaf)
+
+        with self.folder.staging() as staging, ThreadPoolExecutor(PUBLISHING_THREADS) as pool:
             rows.write.partitionBy(*layout.partitions).parquet(f"{self.folder.path}/{staging}")
-            staged = self.folder.find(f"{staging}/{self._any_partition}".rstrip("/"))
-            partitions = [f"{name}/".removeprefix(f"{staging}/") for name in staged]
-            for name, partition in zip(staged, partitions):
-                if leaf := leaf_for(partition):
-                    if replaces:
-                        self.folder.write_lines(f"{name}/{_TOKEN_FILE}", sorted(replaces))
-                    self.folder.publish(name, leaf)
+            written = self.folder.find(f"{staging}/{self._any_partition}".rstrip("/"))
+            partitions = [f"{name}/".removeprefix(f"{staging}/") for name in written]
+            list(pool.map(publish, written, partitions))
         return partitions
 
 
