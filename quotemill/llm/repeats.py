@@ -87,8 +87,7 @@ def repeat_groups(
     long as it has the same occurrences.
     """
     found = _occurrences(_owned_texts(documents), min_bytes, bucket_fragments, _all_occurrences)
-    first = F.min(F.struct("owner", "start"))["start"]
-    found = staged(with_group_value(staged(found), "first", first, ["repeat"]))
+    found = staged(with_group_value(staged(found), "first", F.min("start"), ["repeat"]))
     # Equal for two repeats if the occurrences of one are those of the other, all moved alike.
     pattern = F.sum(F.xxhash64("owner", F.col("start") - F.col("first")).cast("decimal(28,0)"))
     in_order = Window.partitionBy("pattern").orderBy("first", "repeat")

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, cycle
 
 import duckdb
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.cli import main, parser_of
+from quotemill.cli import commands_in, main, parser_of
 from quotemill.llm import pii, queries, statements
 from tests.llm.corpus import words_of
 from tests.llm.test_pii import PLAIN_PATTERNS
@@ -42,9 +43,17 @@ def data_dir(sample_dir, corpus, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def result(spark, data_dir):
-    return lambda query: sorted(rows_of(query(spark, data_dir)), key=lambda row: row["doc_id"])
+    """Gives a query's rows in order of their ids. All start at once, as small jobs mostly wait."""
+
+    def run(query) -> list[dict]:
+        rows = rows_of(query(spark.newSession(), data_dir))
+        return sorted(rows, key=lambda row: next(iter(row.values())))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        runs = {query: pool.submit(run, query) for query in commands_in(queries).values()}
+        yield lambda query: runs[query].result()
 
 
 @pytest.mark.parametrize(
@@ -55,13 +64,13 @@ def result(spark, data_dir):
     ],
     ids=["embeddings", "documents"],
 )
-def test_groups_are_those_that_the_sql_states(spark, data_dir, query, sql):
+def test_groups_are_those_that_the_sql_states(result, data_dir, query, sql):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{data_dir}/{name}.parquet").to_view(name)
         expected = rows_of(database.sql(sql).to_arrow_table())
     assert len({row["component_id"] for row in expected}) < 0.95 * len(expected)
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+    assert_same_rows(result(query), expected)
 
 
 def test_repeated_passages(result, corpus):
@@ -141,9 +150,15 @@ def test_token_export(result, corpus, encode):
     ]
 
 
-def test_the_command_line_saves_fingerprints_and_sequences(spark, data_dir, corpus, tmp_path):
-    for name in ("document_fingerprints", "training_sequences"):
-        main([name, data_dir, "--save", f"{tmp_path}/{name}"], spark, parser_of(queries))
-    assert len(pq.read_table(tmp_path / "document_fingerprints")) == len(corpus)
-    sequences = pq.read_table(tmp_path / "training_sequences").to_pylist()
-    assert {doc_id for row in sequences for doc_id in row["doc_ids"]} == set(range(len(corpus)))
+def test_training_sequences_are_laid_out_like_the_packed_pieces(result):
+    sizes = Counter()
+    for piece in result(queries.packed_pieces):
+        sizes[piece["sequence_id"]] += piece["length"]
+    assert {it["sequence_id"]: it["n_tokens"] for it in result(queries.training_sequences)} == sizes
+
+
+def test_the_command_line_saves_a_result(spark, data_dir, result, tmp_path):
+    arguments = ["document_fingerprints", data_dir, "--save", f"{tmp_path}/saved"]
+    main(arguments, spark, parser_of(queries))
+    saved = pq.read_table(tmp_path / "saved").sort_by("doc_id")
+    assert saved.to_pylist() == result(queries.document_fingerprints)
