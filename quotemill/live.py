@@ -64,7 +64,7 @@ def run_live(
 
 
 def _attempt(what: str, chore: Callable[[], object]) -> None:
-    """A failed chore is no reason to stop taking in ticks; the next round makes up for it."""
+    """A failed chore is no reason to stop taking in ticks; the next refresh makes up for it."""
     try:
         chore()
     except (OSError, Py4JJavaError, PySparkException):

@@ -55,26 +55,26 @@ class CompactedHistory:
 
 
 class Upkeep:
-    """Compacts and prunes tables that running streams write and follow, round by round.
+    """Compacts and prunes tables that running streams write and follow, sweep by sweep.
 
-    A round waits until every stream has finished a micro-batch that began after the round before.
+    A sweep waits until every stream has finished a micro-batch that began after the sweep before.
     The writes that the tables showed then can no longer be retried, and every follower has read
-    them, so those are compacted now and pruned in the next round.
+    them, so those are compacted now and pruned in the next sweep.
     """
 
     def __init__(self, tables: Sequence[AppendTable], pause: timedelta):
         self._seen = {table: set() for table in tables}
         self._pause = pause
-        self._last_round = datetime.now(UTC)
+        self._last_sweep = datetime.now(UTC)
 
     def run_if_due(self, queries: Sequence[StreamingQuery]) -> None:
         now = datetime.now(UTC)
-        if now - self._last_round < self._pause or not all(map(self._has_moved_on, queries)):
+        if now - self._last_sweep < self._pause or not all(map(self._has_moved_on, queries)):
             return
         for table, settled in self._seen.items():
             self._seen[table] = table.prune().compact(now.date(), among=settled).leaves()
-        self._last_round = datetime.now(UTC)
+        self._last_sweep = datetime.now(UTC)
 
     def _has_moved_on(self, query: StreamingQuery) -> bool:
         progress = query.lastProgress
-        return bool(progress) and datetime.fromisoformat(progress.timestamp) > self._last_round
+        return bool(progress) and datetime.fromisoformat(progress.timestamp) > self._last_sweep

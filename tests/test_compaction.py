@@ -67,15 +67,15 @@ def test_only_the_run_that_wrote_a_leaf_prunes_it(spark, table, add):
 def test_upkeep_touches_only_what_all_streams_have_left_behind(table, add):
     upkeep = Upkeep([table], pause=timedelta(0))
 
-    def leaves_after_round(last_batch: datetime) -> int:
+    def leaves_after_sweep(last_batch: datetime) -> int:
         upkeep.run_if_due([Mock(lastProgress=Mock(timestamp=last_batch.isoformat()))])
         return len(table.leaves())
 
     add(1)
     add(2)
-    assert leaves_after_round(datetime.now(UTC)) == leaves_after_round(at()) == 4
-    assert leaves_after_round(datetime.now(UTC)) == 6
-    assert leaves_after_round(datetime.now(UTC)) == 2
+    assert leaves_after_sweep(datetime.now(UTC)) == leaves_after_sweep(at()) == 4
+    assert leaves_after_sweep(datetime.now(UTC)) == 6
+    assert leaves_after_sweep(datetime.now(UTC)) == 2
     assert ids(table) == [1, 2]
 
 

@@ -7,6 +7,7 @@ import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,8 +128,7 @@ def test_streams_write_times_with_statistics_and_leave_the_session_alone(spark,
 def test_daily_merge_finishes_an_interrupted_load_and_repeats_none(
     spark, odd_dir, tmp_path, monkeypatch
 ):
-    def merge(**settings):
-        return candle_plans.candle_daily_merge(spark, odd_dir, f"{tmp_path}", final=True, **settings)
+    merge = partial(candle_plans.candle_daily_merge, spark, odd_dir, str(tmp_path), final=True)
 
     def fail(*arguments):
         raise OSError("sabotage")
