@@ -27,6 +27,7 @@ from quotemill.llm.shingles import CountedSets, map_counted_sets
 from quotemill.llm.tasks import bounds_of, list_values, owners_and_places, staged
 from quotemill.operators.components import component_roots
 from quotemill.operators.skew import salted_join
+from quotemill.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -37,6 +38,7 @@ BLOCK_SHINGLES = 400_000
 
 # However small, a set takes up this much of a block, which bounds a block's matrices.
 _LEAST_WEIGHT = 256
+_LEAST_BLOCK = 64 * _LEAST_WEIGHT
 _MATRIX_COLUMNS = 2048
 _DESCRIBED = pa.struct(
     {
@@ -245,9 +247,12 @@ def _links_in_crowds(
     members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
 ) -> DataFrame:
     """Let each block of unsettled members meet every block of its crowd."""
+    # Short of the memory bound, a large crowd gets enough blocks to give each task a pair of them.
+    for_all_tasks = F.sum("weight") / math.sqrt(2 * shuffle_partitions(sets.sparkSession))
+    block_weight = F.least(F.greatest(for_all_tasks, F.lit(_LEAST_BLOCK)), F.lit(block_shingles))
 
     def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_shingles)
+        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
 
     settled = F.col("settled")
     crowds = staged(
