@@ -4,10 +4,10 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 in a logarithmic number of passes, and the number of links never grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import salted_join, with_group_value
+from quotemill.operators.skew import is_crowded, salted_join, with_group_value
 from quotemill.session import materialised
 
 
@@ -22,7 +22,8 @@ def component_roots(links: DataFrame, first: str, second: str) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialised(_small_stars(materialised(_large_stars(links))))
+        # Large stars leave each link's node as it is, so the stored links show which are crowded.
+        links = materialised(_small_stars(_large_stars(links), is_crowded(links, ["node"])))
     return links
 
 
@@ -35,13 +36,13 @@ def _large_stars(links: DataFrame) -> DataFrame:
     )
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, crowded: bool) -> DataFrame:
     """Hang each node and all its lower neighbours on the least of them."""
-    return (
-        with_group_value(links, "least", F.min("root"), ["node"])
-        .selectExpr("if(root = least, node, root) AS node", "least AS root")
-        .distinct()
-    )
+    if crowded:
+        links = with_group_value(materialised(links), "least", F.min("root"), ["node"])
+    else:
+        links = links.withColumn("least", F.min("root").over(Window.partitionBy("node")))
+    return links.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
