@@ -27,7 +27,7 @@ from quotemill.llm.tasks import staged
 from quotemill.operators.skew import salted_join, with_group_value
 
 MIN_BYTES = 400
-BUCKET_FRAGMENTS = 2000
+BUCKET_FRAGMENTS = 500
 
 # A crowded bucket's fragments are cut this many times finer.
 _FAN_OUT = 7
