@@ -36,7 +36,9 @@ RECOMMENDED_SETTINGS = {
     # One micro-batch of a loader needs more generated classes than the default cache of 100 holds,
     # so all would be compiled again for each.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Keeps open windows off the executors' heap.
+    # Listing a few hundred partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "500",
+    # Keeps streaming state off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
