@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from quotemill.functions.columns import stacked
 from quotemill.llm.links import local_roots
 from quotemill.llm.shingles import CountedSets, map_counted_sets
-from quotemill.llm.tasks import bounds_of, list_values, owners_and_places, staged
+from quotemill.llm.tasks import bounds_of, dealt_out, list_values, owners_and_places, staged
 from quotemill.operators.components import component_roots
 from quotemill.operators.skew import salted_join
 from quotemill.session import shuffle_partitions
@@ -268,17 +268,18 @@ def _links_in_crowds(
     # The blocks of unsettled members are numbered first.
     block = "if(settled, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose))"
     others = "sequence(0, if(settled, loose, loose + tight) - 1)"
-    return (
+    turn = "int(pmod(hash(leader) + high * (high + 1) div 2 + low, 2147483647))"
+    meetings = (
         salted_join(members, crowds, ["leader"])
         .join(sets, "node")
         .withColumns({"prefix": F.size("frequencies"), "block": F.expr(block)})
         .withColumn("other", F.explode(F.expr(others)))
         .drop("digest", "frequencies", "weight", "settled", "loose", "tight", "has_work")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("leader", "low", "high")
-        .applyInArrow(
-            lambda rows: _link_blocks(rows, threshold), "node bigint, root bigint, partners bigint"
-        )
+        .withColumn("turn", F.expr(turn))
+    )
+    return dealt_out(meetings, "turn", "leader", "low", "high").applyInArrow(
+        lambda rows: _link_blocks(rows, threshold), "node bigint, root bigint, partners bigint"
     )
 
 

@@ -14,12 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quotemill.llm.tasks import bounds_of, cut_lists, list_values, ship_package
-from quotemill.session import shuffle_partitions
+from quotemill.llm.tasks import bounds_of, cut_lists, dealt_out, list_values, ship_package
 
 BUNDLE_BYTES = 4 << 20
 # The text whose shingles one shard counts. About one in twenty of its counters is then in use.
@@ -55,7 +54,7 @@ def map_counted_sets(
     n_bundles = max(cores, math.ceil(total / BUNDLE_BYTES))
     n_shards = math.ceil(total / SHARD_BYTES)
     bundle = F.pmod(F.hash("doc_id"), F.lit(n_bundles)).alias("bundle")
-    bundles = _in_turn(documents.select(bundle, F.col("doc_id").cast("bigint"), "text"), "bundle")
+    bundles = dealt_out(documents.select(bundle, F.col("doc_id").cast("bigint"), "text"), "bundle")
 
     def ask(rows: pa.Table) -> pa.Table:
         shingles, _ = shingle_sets(rows["text"], width)
@@ -78,10 +77,10 @@ def map_counted_sets(
         return function(CountedSets(rows["doc_id"], shingles, totals[asked_as], bounds))
 
     questions = bundles.applyInArrow(ask, "asker int, shard int, entries array<int>")
-    answers = _in_turn(questions, "shard").applyInArrow(
+    answers = dealt_out(questions, "shard").applyInArrow(
         _answer, "asker int, shard int, totals array<int>"
     )
-    return bundles.cogroup(_in_turn(answers, "asker")).applyInArrow(use, schema)
+    return bundles.cogroup(dealt_out(answers, "asker")).applyInArrow(use, schema)
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +113,6 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nda
     return np.delete(ordered, repeats), bounds - np.searchsorted(repeats, bounds)
 
 
-def _in_turn(rows: DataFrame, number: str) -> GroupedData:
-    """Deal numbered groups to the tasks in turn. Hashing would give some task far more of them."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
-
-
 def _counters(shingles: np.ndarray, n_shards: int) -> np.ndarray:
     return shingles % (n_shards << _COUNTER_BITS)
 

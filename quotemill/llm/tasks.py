@@ -9,9 +9,9 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from quotemill.session import materialised
+from quotemill.session import materialised, shuffle_partitions
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,6 +47,12 @@ def staged(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def dealt_out(rows: DataFrame, number: str, *keys: str) -> GroupedData:
+    """Deal groups to the tasks in turn, by ``number``. Hashing would give some task far more."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(tasks, number).groupBy(number, *keys)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the bounds between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
