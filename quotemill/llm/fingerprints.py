@@ -5,9 +5,10 @@ hashed to a vector of 64 lanes, and a fingerprint is the sum of these vectors mo
 The order of paragraphs therefore does not matter, and paragraphs can be inserted or deleted
 without reading the rest of the text again.
 
-A paragraph fills all of the first 8 lanes, which decide equality, but only one of the other 56. An
-edit leaves most of those untouched, and that gives :func:`likeness`. The hash guards against
-accidents, not against an adversary.
+A paragraph fills all of the first 8 lanes, which decide equality, but only one of the other 56.
+There the lower half of its term is 1 or -1, so these lanes are also a count sketch (Charikar, Chen
+and Farach-Colton, 2002), which gives :func:`likeness`. The hash guards against accidents, not
+against an adversary.
 
 A paragraph is a line that is not empty. A text without any, null included, has the zero vector.
 """
@@ -23,6 +24,7 @@ LANE_BITS = 32
 
 _LANE_DIGITS = LANE_BITS // 4
 _LANE_MASK = 2**LANE_BITS - 1
+_BALANCE_BITS = LANE_BITS // 2
 
 
 def fingerprint(text: Column) -> Column:
@@ -48,21 +50,27 @@ def deleted(whole: Column, part: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """Of the single-paragraph lanes that either fingerprint uses, the share in which they agree.
+    """An estimate, from 0 to 1, of the Jaccard similarity of two fingerprints' paragraphs.
 
-    For texts of up to a few dozen paragraphs that is near the Jaccard similarity of their
-    paragraphs; for longer ones it is lower. Equal fingerprints give 1, and a null gives null.
+    It follows from the number of paragraphs in each and in their difference. It is exact while no
+    two paragraphs share a lane, and typically within 0.1 however long the texts are. A repeated
+    paragraph weighs the square of its count. Equal fingerprints give 1, and a null gives null.
     """
-    unused = "0" * _LANE_DIGITS
-    agreements = F.zip_with(
-        *(F.slice(_hex_lanes(each), SHARED_LANES + 1, LANES) for each in (first, second)),
-        lambda one, other: F.when((one != unused) | (other != unused), one == other),
+    loads = F.zip_with(
+        *(F.slice(_as_numbers(each), SHARED_LANES + 1, LANES) for each in (first, second)),
+        lambda one, other: F.array(_load(one) + _load(other), _load(one - other)),
     )
+
+    def jaccard(sums: Column) -> Column:
+        in_all, apart = sums[0], sums[1]
+        share = (in_all - apart) / (in_all + apart)
+        return F.when(apart == 0, 1.0).when(apart < in_all, share).otherwise(0.0)
+
     return F.aggregate(
-        F.array_compact(agreements),
-        F.array(F.lit(0), F.lit(0)),
-        lambda tally, agrees: F.array(tally[0] + agrees.cast("int"), tally[1] + 1),
-        lambda tally: F.coalesce(F.try_divide(tally[0], tally[1]), F.lit(1.0)),
+        loads,
+        F.array_repeat(F.lit(0).cast("bigint"), 2),
+        lambda sums, lane: F.array(sums[0] + lane[0], sums[1] + lane[1]),
+        jaccard,
     )
 
 
@@ -89,12 +97,23 @@ def _seed(paragraph: Column) -> Column:
 def _add_paragraph(vector: Column, seed: Column) -> Column:
     def add(total: Column, lane: Column) -> Column:
         term = F.xxhash64(lane, seed["high"], seed["low"]).bitwiseAND(_LANE_MASK)
-        is_filled = (lane < SHARED_LANES) | (lane == seed["own_lane"])
-        return F.when(is_filled, (total + term).bitwiseAND(_LANE_MASK)).otherwise(total)
+        signed = F.shiftleft(F.shiftright(term, _BALANCE_BITS), _BALANCE_BITS) + term % 2 * 2 - 1
+        return (
+            F.when(lane < SHARED_LANES, (total + term).bitwiseAND(_LANE_MASK))
+            .when(lane == seed["own_lane"], (total + signed).bitwiseAND(_LANE_MASK))
+            .otherwise(total)
+        )
 
     return F.transform(vector, add)
 
 
+def _load(lane: Column) -> Column:
+    """About how many paragraphs a lane holds: its signs' sum squared, or two if they cancel."""
+    upper_bits = 64 - _BALANCE_BITS
+    balance = F.shiftright(F.shiftleft(lane, upper_bits), upper_bits)
+    return F.when(lane == 0, 0).when(balance == 0, 2).otherwise(balance * balance)
+
+
 def _lane_by_lane(
     first: Column, second: Column, combine: Callable[[Column, Column], Column]
 ) -> Column:
@@ -107,9 +126,6 @@ def _as_hex(vector: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _hex_lanes(printed: Column) -> Column:
-    return F.regexp_extract_all(printed, F.lit(f".{{{_LANE_DIGITS}}}"), 0)
-
-
 def _as_numbers(printed: Column) -> Column:
-    return F.transform(_hex_lanes(printed), lambda lane: F.conv(lane, 16, 10).cast("bigint"))
+    lanes = F.regexp_extract_all(printed, F.lit(f".{{{_LANE_DIGITS}}}"), 0)
+    return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("bigint"))

@@ -60,6 +60,27 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert (found[0], *found[3:]) == (1, 0, 1, 0)
 
 
+def test_likeness_holds_for_texts_of_any_length(spark):
+    def lines(seed: int, start: int, size: int) -> str:
+        return "\n".join(f"line {number} of {seed}" for number in range(start, start + size))
+
+    rows = [
+        (size, *(lines(seed, start, size) for start in (0, size // 4, size)))
+        for size in (4, 40, 400, 4000)
+        for seed in range(20)
+    ]
+    table = spark.createDataFrame(rows, "size int, text string, near string, far string")
+    near, far = (
+        likeness(fingerprint(F.col("text")), fingerprint(F.col(name))) for name in ("near", "far")
+    )
+    errors = table.groupBy("size").agg(F.avg(F.abs(near - 3 / 5)), F.avg(far)).collect()
+    assert sorted(size for size, *pair in errors if max(pair) < 0.1) == [4, 40, 400, 4000]
+
+
+def test_a_missing_fingerprint_has_no_likeness(spark):
+    assert spark.range(1).select(likeness(F.lit(None).cast("string"), of("a"))).first()[0] is None
+
+
 def test_a_corpus_has_one_fingerprint_however_it_is_cut(spark):
     def whole(*texts: str) -> str:
         return combined_fingerprints(with_fingerprint(documents(spark, texts))).first()[0]
