@@ -105,13 +105,27 @@ def similar_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Keep the rows with the least id of each of the :func:`similar_groups`, with all columns.
+    """Keep the document with the least id of each of the :func:`similar_groups`, unchanged.
 
-    Rows without an id or without words stay.
+    Rows with the same id stay or go together. Where they also repeat a text only one stays, the
+    first as JSON. Rows without an id stay, and so do documents without words.
     """
     groups = similar_groups(documents, shingle_words, min_similarity)
-    surplus = groups.where("doc_id != component_id").select("doc_id")
-    return documents.join(surplus, "doc_id", "left_anti")
+    singled_out = staged(
+        groups.groupBy("doc_id")
+        .agg(F.bool_and(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1")
+    )
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(singled_out, "doc_id", "left_anti").select("row")
+    if not (repeated := singled_out.where("stays")).isEmpty():
+        once = (
+            rows.join(repeated, "doc_id", "left_semi")
+            .groupBy("doc_id", "row.text")
+            .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        )
+        kept = kept.union(once.select("row"))
+    return kept.select("row.*")
 
 
 def matches_to_require(frequencies: np.ndarray, threshold: Fraction) -> int:

@@ -6,9 +6,29 @@ import pytest
 
 import corpus_pipeline
 from quotemill.llm.tasks import staged
-from tests.llm.corpus import documents, edited, prose, words_of
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import rows_of
 
+TWICE = {"doc_id": 1, "text": prose(1, 50), "lang": "en"}
+ODD_ROWS = [
+    TWICE,
+    TWICE,
+    {"doc_id": 1, "text": prose(2, 50)},
+    {"doc_id": 2, "text": prose(3, 60_000), "lang": "en"},
+    {"doc_id": 3, "text": ""},
+    {"doc_id": 4},
+    {"doc_id": None, "text": prose(4, 50)},
+    TWICE | {"doc_id": 5},
+    TWICE | {"doc_id": 5},
+]
+
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, encode):
     clean = [
@@ -42,6 +62,37 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, encode):
     assert packed == tokens
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.keep_known_languages, {4, 5}),
+        (corpus_pipeline.drop_near_duplicates, {1, 7, 8}),
+        (corpus_pipeline.mask_personal_data, set()),
+        (corpus_pipeline.mix_sources, set()),
+    ],
+)
+def test_odd_rows_and_extra_columns_pass_a_stage_unchanged_or_go(spark, stage, dropped):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    result = stage(spark, docs, "unused")
+    kept = rows_of(result)
+    expected = [row for number, row in enumerate(ODD_ROWS) if number not in dropped]
+    assert result.dtypes == docs.dtypes
+    assert {row[name] for row in kept for name in CLASHING_NAMES} == {"extra"}
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(
+        (row["doc_id"], row.get("text")) for row in expected
+    )
+
+
+def test_every_odd_row_is_packed(spark, encode):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    tokens, packed = Counter(), Counter()
+    for row in ODD_ROWS:
+        tokens[row["doc_id"]] += len(encode(row.get("text"))) + 1
+    for piece in rows_of(corpus_pipeline.pack_sequences(spark, docs, "unused")):
+        packed[piece["doc_id"]] += piece["length"]
+    assert packed == tokens
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
