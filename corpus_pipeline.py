@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns of ``documents``.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. Extra columns of any
+name pass through the first four stages unchanged, and the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +16,46 @@ from quotemill.llm.tasks import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or are in none of the labelled languages."""
+    """Drop the texts that have no letter or are in none of the labelled languages.
+
+    Null and empty texts go. A row without ``lang`` teaches nothing but is judged like the others,
+    and repeated rows share their fate. With no labels at all, every text that has a letter stays.
+    """
     return language.drop_unidentified(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The least id wins, and a repeated row stays once. Rows without an id and texts without words
+    belong to no group and stay.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, min_similarity=0.8)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks, and count the characters anew."""
+    """Replace personal data and secrets by marks, and count the characters anew.
+
+    Every row stays, repeated or not. An empty text stays empty, and a null one has a null count.
+    """
     return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources' words have their target weights."""
+    """Drop and repeat documents until the sources' words have their target weights.
+
+    A null source is a source of its own, the last in order, and a null or empty text has no words.
+    The draw goes by id, so equal rows are taken equally often and reruns agree.
+    """
     return mixing.mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence of 2,048 tokens."""
+    """Give every piece of every row, repeats included, its place in a sequence of 2,048 tokens.
+
+    A null or empty text is just the end token, and a null id stays null. Pieces of equal length
+    take their places in the order of a hash of their content.
+    """
     return packing_layout(docs)
 
 
