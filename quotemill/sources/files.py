@@ -63,13 +63,16 @@ class Folder:
         finally:
             self._files.delete(self._resolve(name), True)
 
-    def publish(self, staged: str, name: str) -> None:
-        """Make a staged folder visible under ``name``, in one rename."""
+    def publish(self, staged: str, name: str, inside: Iterable[str] = ()) -> None:
+        """Make a staged folder visible under ``name``, in one rename.
+
+        The staged folders ``inside`` it can later be withdrawn one by one.
+        """
         target = self._resolve(name)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._resolve(staged), target):
             raise OSError(f"cannot publish {self.path}/{name}")
-        self._published.add(name)
+        self._published.update(name + each.removeprefix(staged) for each in (staged, *inside))
 
     def withdraw(self, name: str) -> None:
         """Remove a folder if this very object published it. Any other is left alone."""

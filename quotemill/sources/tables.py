@@ -23,7 +23,7 @@ from functools import cached_property
 from itertools import groupby
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -255,15 +255,10 @@ class Table(ABC):
         paths = [f"{escape_glob(root)}/{leaf}" for leaf in leaves]
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(
-        self, rows: DataFrame, leaf_for: Callable[[str], str | None], replaces: Collection[str] = ()
-    ) -> list[str]:
-        """Write rows and publish each partition as ``leaf_for(partition)``, unless that is None.
-
-        A leaf that ``replaces`` the writes with some tokens lists them.
-        """
-        layout = self.layout
-        rows = conform(rows, self.schema).withColumns(self._partition_values())
+    def _writer(self, rows: DataFrame, **finer: Column) -> DataFrameWriter:
+        """Arrange rows by the layout, in folders of ``finer`` values below the partitions."""
+        layout, levels = self.layout, self._partition_values() | finer
+        rows = conform(rows, self.schema).withColumns(levels)
         if "bucket" in layout.partitions:
             rows = rows.repartition(shuffle_partitions(self.spark), *layout.partitions)
         elif layout.partitions and layout.rebalanced:
@@ -272,7 +267,17 @@ class Table(ABC):
             rows = rows.withColumn("_hour", bucket_no(layout.time, HOUR))
             rows = rows.hint("rebalance", "_hour", *layout.cluster).drop("_hour")
         if layout.order:
-            rows = rows.sortWithinPartitions(*layout.partitions, *layout.order)
+            rows = rows.sortWithinPartitions(*levels, *layout.order)
+        return rows.write.partitionBy(*levels)
+
+    def _write(
+        self, rows: DataFrame, leaf_for: Callable[[str], str | None], replaces: Collection[str] = ()
+    ) -> list[str]:
+        """Write rows and publish each partition as ``leaf_for(partition)``, unless that is None.
+
+        A leaf that ``replaces`` the writes with some tokens lists them.
+        """
+        writer = self._writer(rows)
 
         def publish(staged: str, partition: str) -> None:
             if leaf := leaf_for(partition):
@@ -281,7 +286,7 @@ class Table(ABC):
                 self.folder.publish(staged, leaf)
 
         with self.folder.staging() as staging, ThreadPoolExecutor(PUBLISHING_THREADS) as pool:
-            rows.write.partitionBy(*layout.partitions).parquet(f"{self.folder.path}/{staging}")
+            writer.parquet(f"{self.folder.path}/{staging}")
             written = self.folder.find(f"{staging}/{self._any_partition}".rstrip("/"))
             partitions = [f"{name}/".removeprefix(f"{staging}/") for name in written]
             list(pool.map(publish, written, partitions))
@@ -423,7 +428,7 @@ class KeyedTable(Table):
         """Store what becomes of the new rows, those of their partitions and the former's number."""
         rows = conform(rows, self.schema)
         if self.is_blank():
-            self._write_versions(rows, token, {})
+            self._write_first_versions(rows, token)
             return
         with cached(rows):
             # The calendar and the number of buckets bound what is collected.
@@ -443,7 +448,16 @@ class KeyedTable(Table):
         if version and version["token"] == token:
             return None
         number = int(version["number"]) + 1 if version else 0
-        return f"{partition}version={number:010d}_{token}"
+        return f"{partition}version={_version_name(number, token)}"
+
+    def _write_first_versions(self, rows: DataFrame, token: str) -> None:
+        """Load a blank table with one rename per month, however many leaves a month has."""
+        writer = self._writer(rows, version=F.lit(_version_name(0, token)))
+        with self.folder.staging() as staging:
+            writer.parquet(f"{self.folder.path}/{staging}")
+            leaves = self.folder.find(f"{staging}/{self._any_partition}version=*")
+            for name, inside in groupby(leaves, lambda leaf: leaf.split("/")[1]):
+                self.folder.publish(f"{staging}/{name}", name, inside)
 
     def _write_versions(self, rows: DataFrame, token: str, current: dict[str, str]) -> list[str]:
         written = self._write(rows, lambda partition: self._next_version(partition, current, token))
@@ -453,5 +467,11 @@ class KeyedTable(Table):
         return written
 
 
+def _version_name(number: int, token: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", token):
+        raise ValueError(f"the token {token!r} cannot be part of a folder's name")
+    return f"{number:010d}_{token}"
+
+
 def _marked_union(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))

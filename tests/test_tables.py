@@ -100,6 +100,23 @@ def test_one_correction_rewrites_one_bucket_of_one_hour(spark, ticks, tmp_path):
     assert prices == {it["event_time"]: 10.0 for it in day} | {at(5000): 77.0}
 
 
+def test_a_first_load_is_sorted_and_takes_one_rename_per_month(spark, ticks, tmp_path):
+    layout = Layout(COLUMNS, ("symbol", "event_time"), BY_HOUR_AND_BUCKET)
+    table, key = KeyedTable(spark, str(tmp_path), layout), ["symbol", "event_time"]
+    table.folder.publish = Mock(wraps=table.folder.publish)
+    rows = [tick(no, DAY + 9000 - no * 100, symbol="ZYX"[no % 3]) for no in range(180)]
+    table.upsert(ticks(*rows), "load", key, ["tick_id"])
+
+    assert (table.folder.publish.call_count, len(table.leaves())) == (2, 6)
+    assert table.read().count() == len(rows)
+    for file in tmp_path.rglob("*.parquet"):
+        stored = [(it["symbol"], it["event_time"]) for it in rows_of(pq.ParquetFile(file).read())]
+        assert stored == sorted(stored)
+    for token in "ab":
+        table.upsert(ticks(rows[0]), token, key, ["tick_id"])
+    assert len(list(tmp_path.rglob("version=*_load"))) == 5
+
+
 def test_reading_since_a_day_lists_no_earlier_partition(spark, ticks, tmp_path):
     table = AppendTable(spark, str(tmp_path), DAILY)
     table.append(ticks(tick(1, 0), tick(2, 9 * DAY), tick(3, 10 * DAY)))
