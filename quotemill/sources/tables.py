@@ -452,6 +452,10 @@ class KeyedTable(Table):
 
     def _write_first_versions(self, rows: DataFrame, token: str) -> None:
         """Load a blank table with one rename per month, however many leaves a month has."""
+        if not self.layout.partitions:
+            # The only leaf records the token even without rows, when partitionBy makes no folder.
+            self._write_versions(rows, token, {})
+            return
         writer = self._writer(rows, version=F.lit(_version_name(0, token)))
         with self.folder.staging() as staging:
             writer.parquet(f"{self.folder.path}/{staging}")

@@ -117,6 +117,16 @@ def test_a_first_load_is_sorted_and_takes_one_rename_per_month(spark, ticks, tmp
     assert len(list(tmp_path.rglob("version=*_load"))) == 5
 
 
+def test_an_empty_first_load_of_an_unpartitioned_table_is_a_version(spark, ticks, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), Layout(COLUMNS))
+    table.upsert(ticks(), "empty", ["symbol"], ["tick_id"])
+    assert table.was_written_by("empty") and table.read().isEmpty()
+
+    table.upsert(ticks(tick(1, 0)), "next", ["symbol"], ["tick_id"])
+    assert column_by(table.read(), "tick_id", "price") == {1: 10.0}
+    assert [path.rpartition("_")[2] for path in table.superseded()] == ["empty"]
+
+
 def test_reading_since_a_day_lists_no_earlier_partition(spark, ticks, tmp_path):
     table = AppendTable(spark, str(tmp_path), DAILY)
     table.append(ticks(tick(1, 0), tick(2, 9 * DAY), tick(3, 10 * DAY)))
