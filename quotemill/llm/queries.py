@@ -39,13 +39,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes and what stays when all repeats of 400 bytes are removed."""
-    return repeats.remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+    """Per document, what goes and what stays when all repeats of 400 bytes are removed.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    documents = read_documents(spark, data_dir)
+    repeated_words = F.aggregate(
+        "passages", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"]
+    )
+    return repeats.remove_repeats(documents, min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated_words.alias("n_repeated_words"),
     )
 
 

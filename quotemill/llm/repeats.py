@@ -8,6 +8,9 @@ interval tree yields the maximal repeats with all their occurrences (see
 
 A bucket with too many different fragments, as at the edges of a passage that a third of the corpus
 quotes, is cut finer and goes through the same steps again. Nothing is capped or sampled.
+
+Repeated passages of words are found by the same search, in texts where a hash of fixed width stands
+for each word.
 """
 
 import math
@@ -17,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -33,13 +36,18 @@ BUCKET_FRAGMENTS = 500
 _FAN_OUT = 7
 _FOUND_COLUMNS = ("bucket", "digest", "offset", "length", "repeat")
 _BATCH_ROWS = 10_000
+_WORD = r"[^\x20\x09-\x0D]+"
+_WORD_HASH_BYTES = 6
 
 # Turns a bucket's fragments into rows of a fragment's number, offset, length and the repeat's id.
 Report = Callable[[Sequence[Fragment], int], Iterator[tuple[int, int, int, int]]]
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_fragments: int = BUCKET_FRAGMENTS
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_fragments: int = BUCKET_FRAGMENTS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -47,34 +55,35 @@ def remove_repeats(
     ``start`` and exclusive ``end`` in UTF-8 bytes) and the ``kept`` bytes. No occurrence is spared,
     and those within one text or overlapping each other count too.
 
+    A quoted passage escapes removal if its words are short or its lines are broken elsewhere. With
+    ``passage_words``, the column ``passages`` lists the maximal runs covered by so many consecutive
+    words that also stand anywhere else. Words are runs between ASCII white space, and ``start`` and
+    ``end`` count them. These passages are only reported; they do not change what is removed.
+
     A null text is empty. Each row is a document of its own, even if its id is null or repeated, so
     a repeated row is a copy. Other columns are ignored.
     """
     texts = _owned_texts(documents)
-    covered = _occurrences(texts, min_bytes, bucket_fragments, _covered_runs)
-    edges = covered.groupBy("owner").agg(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list(F.col("start") + F.col("length"))).alias("ends"),
-    )
-    # A run begins where all earlier spans have ended.
-    runs = edges.selectExpr(
-        "owner",
-        "filter(starts, (start, no) -> nvl(start > get(ends, no - 1), true)) AS starts",
-        "filter(ends, (end, no) -> nvl(end < get(starts, no + 1), true)) AS ends",
-    )
+    runs = _merged_runs(_occurrences(texts, min_bytes, bucket_fragments, _covered_runs))
     starts, ends = (F.coalesce(name, F.array()) for name in ("starts", "ends"))
+    spans = F.arrays_zip(starts.alias("start"), ends.alias("end"))
     n_bytes = F.length("text").cast("bigint")
     between = F.zip_with(
         F.array_prepend(ends, F.lit(0).cast("bigint")),
         F.array_append(starts, n_bytes),
         lambda start, end: F.substring("text", start + 1, end - start).cast("string"),
     )
-    return texts.join(staged(runs), "owner", "left").select(
+    result = texts.join(staged(runs), "owner", "left").select(
+        "owner",
         "owner.doc_id",
         n_bytes.alias("n_bytes"),
-        F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"),
+        spans.alias("spans"),
         F.array_join(between, "").cast("binary").alias("kept"),
     )
+    if passage_words is not None:
+        word_runs = _merged_runs(_covered_words(texts, passage_words, bucket_fragments))
+        result = result.join(staged(word_runs), "owner", "left").withColumn("passages", spans)
+    return result.drop("owner", "starts", "ends")
 
 
 def repeat_groups(
@@ -115,6 +124,41 @@ def _owned_texts(documents: DataFrame) -> DataFrame:
     return documents.select(owner.alias("owner"), text.alias("text"))
 
 
+def _merged_runs(covered: DataFrame) -> DataFrame:
+    """Per ``owner``, the ``starts`` and ``ends`` of the maximal runs that its spans cover."""
+    edges = covered.groupBy("owner").agg(
+        F.sort_array(F.collect_list("start")).alias("starts"),
+        F.sort_array(F.collect_list(F.col("start") + F.col("length"))).alias("ends"),
+    )
+    # A run begins where all earlier spans have ended.
+    return edges.selectExpr(
+        "owner",
+        "filter(starts, (start, no) -> nvl(start > get(ends, no - 1), true)) AS starts",
+        "filter(ends, (end, no) -> nvl(end < get(starts, no + 1), true)) AS ends",
+    )
+
+
+def _covered_words(texts: DataFrame, min_words: int, bucket_fragments: int) -> DataFrame:
+    """What repeats of ``min_words`` cover, as ``owner``, ``start`` and ``length`` in words."""
+    hashed = texts.withColumn("text", _word_hashes(F.col("text").cast("string")))
+    covered = _occurrences(hashed, min_words * _WORD_HASH_BYTES, bucket_fragments, _covered_runs)
+    # Different words can share the first or last bytes of their hashes, so only whole ones count.
+    start = F.ceil(F.col("start") / _WORD_HASH_BYTES)
+    end = F.floor((F.col("start") + F.col("length")) / _WORD_HASH_BYTES)
+    return covered.select("owner", start.alias("start"), (end - start).alias("length"))
+
+
+def _word_hashes(text: Column) -> Column:
+    """The hashes of the text's words in a row, as bytes."""
+
+    def digits(word: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(word), 64 - 8 * _WORD_HASH_BYTES)
+        return F.lpad(F.hex(bits), 2 * _WORD_HASH_BYTES, "0")
+
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.unhex(F.array_join(F.transform(words, digits), ""))
+
+
 def _occurrences(
     texts: DataFrame, window: int, bucket_fragments: int, report: Report, leads: int | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from quotemill.cli import commands_in, main, parser_of
 from quotemill.llm import pii, queries, statements
 from tests.llm.corpus import words_of
 from tests.llm.test_pii import PLAIN_PATTERNS
-from tests.llm.test_repeats import brute_force
+from tests.llm.test_repeats import brute_force, brute_force_passages
 from tests.support import assert_same_rows, rows_of
 
 
@@ -74,13 +74,24 @@ def test_groups_are_those_that_the_sql_states(result, data_dir, query, sql):
 
 
 def test_repeated_passages(result, corpus):
+    texts = [row["text"] for row in corpus]
+    repeated = [sum(end - start for start, end in own) for own in brute_force_passages(texts, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force([row["text"] for row in corpus], 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words)
+        for (doc_id, size, spans, kept), n_words in zip(brute_force(texts, 400), repeated)
     ]
     assert [tuple(row.values()) for row in result(queries.repeated_passages)] == expected
 
 
+def test_a_passage_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty = [f"a{n}" for n in range(51)], " ".join(f"b{n}" for n in range(50))
+    texts = [" ".join(["one", *over, "two"]), "\n".join(over), f"one {fifty}", f"{fifty} two"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == [0, 0, 0, 0]
+    assert [row.n_repeated_words for row in found] == [51, 51, 0, 0]
+
+
 def test_personal_data(result, corpus):
     for found, row in zip(result(queries.personal_data), corpus, strict=True):
         spans = [

@@ -11,7 +11,7 @@ from xxhash import xxh3_128_digest
 
 from quotemill.llm.repeats import remove_repeats, repeat_groups
 from quotemill.llm.suffix_array import Fragment, maximal_repeats
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 
 
 def brute_force(texts: list, window: int) -> list[tuple]:
@@ -32,6 +32,22 @@ def brute_force(texts: list, window: int) -> list[tuple]:
     return results
 
 
+def brute_force_passages(texts: list, window: int) -> list[list[tuple]]:
+    windows = [
+        [tuple(words[n : n + window]) for n in range(len(words) - window + 1)]
+        for words in map(words_of, texts)
+    ]
+    counts = Counter(each for own in windows for each in own)
+    results = []
+    for own in windows:
+        runs = []
+        for start in (start for start, each in enumerate(own) if counts[each] > 1):
+            first = runs.pop()[0] if runs and start <= runs[-1][1] else start
+            runs.append((first, start + window))
+        results.append(runs)
+    return results
+
+
 def quoting_corpus() -> list:
     passage, base, long = prose(0, 90, "de"), prose(1, 300), prose(2, 30_000)
     texts = [f"{prose(10 + n, n)} {passage} {prose(100 + n, 60 - n)}" for n in range(60)]
@@ -46,6 +62,10 @@ def binary_corpus() -> list:
     return ["".join(rng.choices("ab", k=rng.randrange(90))) for _ in range(150)]
 
 
+def two_word_corpus() -> list:
+    return [" ".join(text) for text in binary_corpus()]
+
+
 @pytest.mark.parametrize(
     ("corpus", "window", "bucket_fragments"), [(quoting_corpus, 400, 40), (binary_corpus, 15, 3)]
 )
@@ -57,6 +77,18 @@ def test_removal_equals_brute_force_even_where_buckets_are_cut_finer(
     assert sorted(found.collect()) == brute_force(corpus(), window)
 
 
+@pytest.mark.parametrize(
+    ("corpus", "window", "bucket_fragments"), [(quoting_corpus, 51, 40), (two_word_corpus, 15, 3)]
+)
+def test_passages_equal_brute_force_and_leave_the_removal_as_it_is(
+    spark, corpus, window, bucket_fragments
+):
+    table = with_clashing_columns(documents(spark, corpus()))
+    found = sorted(remove_repeats(table, 400, bucket_fragments, passage_words=window).collect())
+    assert [row.passages for row in found] == brute_force_passages(corpus(), window)
+    assert [row[:-1] for row in found] == brute_force(corpus(), 400)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.text("ab", max_size=5), st.text("ab", max_size=5)), unique=True))
 def test_the_interval_tree_gives_exactly_the_maximal_repeats(sides):
@@ -97,5 +129,14 @@ def test_every_row_is_a_document_whatever_its_id(spark):
     assert Counter((row.doc_id, bytes(row.kept)) for row in found.collect()) == Counter(expected)
 
 
+def test_every_row_has_its_own_passages_whatever_its_id(spark):
+    twice, once, shared = (prose(seed, 51) for seed in range(3))
+    rows = [(1, twice), (1, twice), (1, once), (None, shared), (2, f"! {shared}")]
+    table = documents(spark, [{"doc_id": n, "text": text} for n, text in rows])
+    found = remove_repeats(table, passage_words=51).collect()
+    expected = [(1, (0, 51)), (1, (0, 51)), (1,), (None, (0, 51)), (2, (1, 52))]
+    assert Counter((row.doc_id, *row.passages) for row in found) == Counter(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
