@@ -68,35 +68,47 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     inclusive: bool = True,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: ``value`` combined over the key's rows so far, in ``order``.
 
     ``combine`` is ``F.max``, ``F.min`` or ``F.sum``. Unless ``inclusive``, a row's own value is
     left out.
+
+    Cutting the blocks and summing them up take a pass over the rows each. A caller saves both by
+    giving rows that have their block, which they keep, and ``totals``: ``name`` combined per key
+    and block, in one or several parts.
     """
-    return _running(rows.withColumn(name, value), [name], combine, keys, order, inclusive)
+    return _running(rows.withColumn(name, value), [name], combine, keys, order, inclusive, totals)
 
 
 def with_neighbours(
     rows: DataFrame,
     name: str,
-    value: Column,
+    value: Column | Sequence[str],
     before: int,
     after: int,
     keys: Sequence[str],
     order: Sequence[str],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: each ``value`` of the key from ``before`` rows earlier to ``after`` later.
 
+    Nulls are left out. If ``value`` names columns, each gets a list, ``<name>_<column>``.
+
     A key's rows are numbered and cut into chunks. Those at a chunk's edges visit the next one too.
+    Rows that have their block are read only once if ``sizes`` has their ``count`` per key and
+    block, in one or several parts.
     """
+    listed = {name: value} if isinstance(value, Column) else {f"{name}_{it}": it for it in value}
+    totals = None if sizes is None else sizes.withColumnRenamed("count", "_row_no")
     place, chunk_rows = F.col("_row_no"), _CHUNK_REACHES * max(before, after, 1)
     first, own, last = (floor_divide(place + shift, chunk_rows) for shift in (-after, 0, before))
     around = Window.partitionBy(*keys, "_chunk").orderBy(place).rowsBetween(-before, after)
     return (
-        running(rows, "_row_no", F.sum, F.lit(1), keys=keys, order=order)
+        running(rows, "_row_no", F.sum, F.lit(1), keys=keys, order=order, totals=totals)
         .withColumn("_chunk", F.explode(F.sequence(first, last)))
-        .withColumn(name, F.collect_list(value).over(around))
+        .withColumns({target: F.collect_list(it).over(around) for target, it in listed.items()})
         .where(F.col("_chunk") == own)
         .drop("_row_no", "_chunk")
     )
@@ -246,16 +258,19 @@ def _running(
     keys: Sequence[str],
     order: Sequence[str],
     inclusive: bool,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    rows = with_blocks(rows, order)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    if totals is None:
+        rows = with_blocks(rows, order)
+        totals = rows.groupBy(*keys, BLOCK).agg(*(combine(name).alias(name) for name in names))
+        return _running(rows, names, combine, keys, order, inclusive, totals).drop(BLOCK)
+    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    # Only earlier blocks precede the first part of a block's total, so that part becomes its carry.
     carries = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(*(combine(name).alias(name) for name in names))
-        .withColumns({name: combine(name).over(earlier_blocks) for name in names})
-        .withColumn("_is_carry", F.lit(True))
+        totals.withColumns({name: combine(name).over(earlier) for name in names})
+        .withColumn("_is_carry", ~F.lag(BLOCK).over(by_block).eqNullSafe(F.col(BLOCK)))
+        .where("_is_carry")
     )
     # A carry has null order columns, so it sorts to the front of its block.
     so_far = (
@@ -267,7 +282,7 @@ def _running(
         rows.unionByName(carries, allowMissingColumns=True)
         .withColumns({name: combine(name).over(so_far) for name in names})
         .where(F.col("_is_carry").isNull())
-        .drop(BLOCK, "_is_carry")
+        .drop("_is_carry")
     )
 
 

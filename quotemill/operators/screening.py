@@ -9,7 +9,7 @@ from quotemill.functions.symbols import has_symbol
 from quotemill.functions.times import MICROS, MINUTE, micros_between
 from quotemill.operators.quotes import TICK_ORDER, usable_ticks
 from quotemill.operators.scans import with_neighbours
-from quotemill.session import materialised
+from quotemill.operators.skew import BLOCK, with_blocks
 
 SOUND = "sound"
 # A price is compared with up to so many ticks on either side, if enough of them are near in time.
@@ -27,23 +27,24 @@ def screened_ticks(ticks: DataFrame) -> DataFrame:
 
     That is the first of ``unusable``, ``stray``, ``stuck`` and ``sound`` that fits.
     """
-    figures = F.struct("price", "volume")
-    repeats = F.size(F.filter("earlier", lambda each: each == figures))
+    # Both searches number the same ticks in the same order, so they share blocks and one count.
+    feed = ["symbol", "source"]
+    blocked = with_blocks(usable_ticks(ticks), TICK_ORDER)
+    sizes = blocked.groupBy(*feed, BLOCK).count()
+
+    is_stuck = _is_unchanged("price", "earlier_price") & _is_unchanged("volume", "earlier_volume")
     with_stuck = with_neighbours(
-        usable_ticks(ticks), "earlier", figures, STUCK_TICKS, 0, ["symbol", "source"], TICK_ORDER
-    ).select(*ticks.columns, (repeats > STUCK_TICKS).alias("is_stuck"))
+        blocked, "earlier", ["price", "volume"], STUCK_TICKS, 0, feed, TICK_ORDER, sizes
+    ).select(*blocked.columns, is_stuck.alias("is_stuck"))
 
-    quote = F.struct("event_time", "price")
-    near = F.filter(
-        "around",
-        lambda each: F.abs(micros_between(each.event_time, "event_time")) <= NEAR_SECONDS * MICROS,
-    )
+    quote = ["event_time", "price"]
     distance = F.round(F.abs(percent_change("median_price", "price")), PERCENT_DECIMALS)
     verdict = first_true({"stray": distance > STRAY_PERCENT, "stuck": F.col("is_stuck")})
     usable = (
-        materialised(with_stuck)
-        .transform(with_neighbours, "around", quote, NEIGHBOURS, NEIGHBOURS, ["symbol"], TICK_ORDER)
-        .withColumn("around", F.sort_array(near["price"]))
+        with_neighbours(
+            with_stuck, "around", quote, NEIGHBOURS, NEIGHBOURS, ["symbol"], TICK_ORDER, sizes
+        )
+        .withColumn("around", F.sort_array(_near("around_price", "around_event_time")))
         .withColumn("median_price", F.when(F.size("around") >= MIN_PRICES, _middle("around")))
         .select(*ticks.columns, "median_price", verdict.otherwise(SOUND).alias("verdict"))
     )
@@ -51,6 +52,23 @@ def screened_ticks(ticks: DataFrame) -> DataFrame:
     return stacked([usable, unusable.withColumn("verdict", F.lit("unusable"))])
 
 
+def _is_unchanged(figure: str, listed: str) -> Column:
+    """Whether a tick and the :data:`STUCK_TICKS` before it agree. Nulls are not ``listed``."""
+    all_equal = (F.size(listed) > STUCK_TICKS) & (F.array_min(listed) == F.array_max(listed))
+    return F.when(F.isnull(figure), F.size(listed) == 0).otherwise(all_equal)
+
+
+def _near(prices: str, times: str) -> Column:
+    """The ``prices`` whose ``times`` are near the tick's. Those without a time come first."""
+    untimed = F.size(prices) - F.size(times)
+
+    def is_near(_: Column, place: Column) -> Column:
+        gap = micros_between(F.get(times, place - untimed), "event_time")
+        return F.abs(gap) <= NEAR_SECONDS * MICROS
+
+    return F.filter(prices, is_near)
+
+
 def _middle(ordered: str) -> Column:
     lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - less, 1)) for less in (1, 0))
     return (lower + upper) / 2
