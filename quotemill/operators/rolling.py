rolling_24h_backfill: run both directions along one timeline

Symptom: Backfilling 2 million ticks read 31,963,260 rows, in 16 scans and 14 stages.
Evidence: The forward and the backward lookup each built a timeline, from five copies of the ticks in all, and read every copy three times: for the cuts, the carries and the rows. A full Parquet copy was written between the two.
Fix: Put each tick on one timeline twice, at its time and a day later. Cut it and take its block maxima once for both directions, and store only that summary. Ticks of equal time still all count for each other, also when a crowded instant is split over blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 793 s, shuffle 4.31 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4863 -> 3174 s, shuffle 24.60 -> 17.89 GB, spill 0.00 -> 0.00 GB, read 28.21 -> 13.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1079 -> 817 s, shuffle 4.36 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.31 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,6 +3,8 @@
 A sliding frame would hold a day of a symbol's ticks in one task and scan it for each. But such a
 span is the end of one calendar day and the start of the next (van Herk, 1992), so its extremes are
 two running extremes: one forwards within the tick's day, one backwards within the day before.
+
+Both run along one timeline that has each tick twice: at its time, and as an *echo* a day later.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,8 @@ from quotemill.functions.numbers import percent_change, reported
 from quotemill.functions.times import DAY, bucket_no, shifted
 from quotemill.operators.alerts import MOVEMENT_THRESHOLD, SPIKE_THRESHOLD
 from quotemill.operators.quotes import TICK_ORDER, usable_ticks
-from quotemill.operators.scans import as_of_values
+from quotemill.operators.scans import as_of_values, block_maxima
+from quotemill.operators.skew import with_blocks
 from quotemill.session import materialised
 
 CHANGE_DECIMALS = 4
@@ -26,52 +29,72 @@ def rolling_day(ticks: DataFrame) -> DataFrame:
     ``base_price`` is the last price at or before the span's start. ``missed_alert`` names the
     alert that the change would have raised, for ticks whose feed reported none.
     """
-    usable = usable_ticks(ticks)
     time, day = F.unix_micros("event_time"), bucket_no("event_time", DAY)
-    a_day_later = usable.withColumn("event_time", shifted("event_time", DAY))
-    unreported = reported("price_change").isNull().alias("unreported")
+    is_echo = F.col("is_echo")
+    timeline = _with_echoes(usable_ticks(ticks))
+    base = F.when(is_echo, F.struct(*TICK_ORDER, "price"))
+    behind = _extremes("today", day, ~is_echo) | {"base": base}
+    ahead = _extremes("earlier", -day, is_echo)
+    maxima = materialised(block_maxima(timeline, behind | ahead, key="symbol", time=time))
+
     forwards = as_of_values(
-        usable.select("tick_id", "symbol", "source", "event_time", "price", unreported),
-        stacked(
-            [
-                usable.select("symbol", time.alias("time"), *_extremes("today", day)),
-                a_day_later.select(
-                    "symbol", time.alias("time"), F.struct(*TICK_ORDER, "price").alias("base")
-                ),
-            ]
-        ),
+        timeline,
+        maxima.drop(*ahead),
         key="symbol",
         probe_time=time,
         fact_time="time",
+        own=behind,
+    ).select(
+        *timeline.columns,
+        F.col("today_high.value").alias("today_high"),
+        F.col("today_low.value").alias("today_low"),
+        F.col("base.price").alias("base_price"),
     )
     both = as_of_values(
-        materialised(forwards),
-        a_day_later.select("symbol", (-time).alias("time"), *_extremes("earlier", -day)),
+        forwards,
+        maxima.drop(*behind).withColumn("time", -F.col("time")),
         key="symbol",
         probe_time=-time,
         fact_time="time",
-    )
+        own=ahead,
+    ).where(~is_echo)
 
     def extreme(kind: str) -> Column:
         earlier = F.col(f"earlier_{kind}")
-        return F.greatest(f"today_{kind}.value", F.when(earlier.day == -day, earlier.value))
+        return F.greatest(f"today_{kind}", F.when(earlier.day == -day, earlier.value))
 
-    change = percent_change("base.price", "price")
+    change = percent_change("base_price", "price")
     size = F.when(F.col("unreported"), F.round(F.abs(change), CHANGE_DECIMALS))
     alerts = {VOLATILITY_SPIKE: size > SPIKE_THRESHOLD, PRICE_MOVEMENT: size > MOVEMENT_THRESHOLD}
     return both.select(
         *("tick_id", "symbol", "source", "event_time", "price"),
         extreme("high").alias("high_24h"),
         (-extreme("low")).alias("low_24h"),
-        F.col("base.price").alias("base_price"),
+        "base_price",
         change.alias("change_24h"),
         first_true(alerts).alias("missed_alert"),
     )
 
 
-def _extremes(name: str, day: Column) -> list[Column]:
-    """Values whose running maximum starts afresh whenever ``day`` rises."""
-    return [
-        F.struct(day.alias("day"), value.alias("value")).alias(f"{name}_{kind}")
+def _with_echoes(ticks: DataFrame) -> DataFrame:
+    """The ticks and their echoes, cut into blocks. A hash deals out those of a crowded instant."""
+    is_echo = F.col("is_echo")
+    time = F.when(is_echo, shifted("event_time", DAY)).otherwise(F.col("event_time"))
+    timeline = ticks.withColumn("is_echo", F.explode(F.lit([False, True]))).select(
+        *("tick_id", "symbol", "price", "is_echo"),
+        time.alias("event_time"),
+        F.when(~is_echo, F.col("source")).alias("source"),
+        reported("price_change").isNull().alias("unreported"),
+        F.hash("tick_id", "symbol", "price").alias("turn"),
+    )
+    timeline = with_blocks(timeline, ["event_time", "turn"]).drop("turn")
+    # From here on the two halves are read apart, so that no task has to sort twice its input.
+    return stacked([timeline.where(~is_echo), timeline.where(is_echo)])
+
+
+def _extremes(name: str, day: Column, counted: Column) -> dict[str, Column]:
+    """Values of the ``counted`` rows whose running maximum starts afresh whenever ``day`` rises."""
+    return {
+        f"{name}_{kind}": F.when(counted, F.struct(day.alias("day"), value.alias("value")))
         for kind, value in (("high", F.col("price")), ("low", -F.col("price")))
-    ]
+    }

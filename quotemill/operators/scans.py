@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.columns import ColumnOrName
 from quotemill.functions.times import floor_divide
 from quotemill.operators.skew import BLOCK, is_crowded, with_blocks
 from quotemill.session import checkpointed
@@ -148,13 +149,27 @@ def as_of_join(
 
 
 def as_of_values(
-    probes: DataFrame, facts: DataFrame, *, key: str, probe_time: Column, fact_time: str
+    probes: DataFrame,
+    facts: DataFrame,
+    *,
+    key: str,
+    probe_time: Column,
+    fact_time: str,
+    own: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """:func:`as_of_join` for each column of ``facts`` but key and time, all in one pass."""
-    names = [name for name in facts.columns if name not in (key, fact_time)]
+    """:func:`as_of_join` for each column of ``facts`` but key and time, all in one pass.
+
+    Probes that are facts themselves, with their ``own`` values, need not be on the timeline twice.
+    They must have their block, and ``facts`` is then just their :func:`block_maxima`.
+    """
+    facts = facts.withColumnRenamed(fact_time, "_at")
+    if own:
+        return _running(
+            probes, list(own), F.max, [key], [probe_time], inclusive=True, totals=facts, tied=own
+        )
+    names = [name for name in facts.columns if name not in (key, "_at")]
     # At equal times facts come first. Their mutual order is free, so a hash spreads them.
     spread = 2**32
-    facts = facts.withColumnRenamed(fact_time, "_at")
     timeline = facts.withColumn("_turn", F.hash(key, *names) - spread).unionByName(
         probes.withColumns({"_at": probe_time, "_turn": F.hash(*probes.columns) + spread}),
         allowMissingColumns=True,
@@ -163,6 +178,20 @@ def as_of_values(
     return matched.where(F.col("_turn") > 0).select(*probes.columns, *names)
 
 
+def block_maxima(
+    rows: DataFrame, values: Mapping[str, Column], *, key: str, time: Column
+) -> DataFrame:
+    """Per key and block: the greatest of each of ``values``, and a ``time`` inside the block.
+
+    One such summary serves :func:`as_of_values` forwards and, with times negated, backwards.
+    """
+    return rows.groupBy(key, BLOCK).agg(
+        F.min(time).alias("time"),
+        (F.min(time) == F.max(time)).alias("_is_instant"),
+        *(F.max(value).alias(name) for name, value in values.items()),
+    )
+
+
 def decayed_sums(
     rows: DataFrame, decays: Mapping[str, float], *, key: str, position: str, step: str
 ) -> DataFrame:
@@ -256,33 +285,75 @@ def _running(
     names: Sequence[str],
     combine: Callable[[str], Column],
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[ColumnOrName],
     inclusive: bool,
     totals: DataFrame | None = None,
+    tied: Mapping[str, Column] | None = None,
 ) -> DataFrame:
+    """Combine the columns ``names``, or the values ``tied``, which rows of equal order share."""
     if totals is None:
         rows = with_blocks(rows, order)
         totals = rows.groupBy(*keys, BLOCK).agg(*(combine(name).alias(name) for name in names))
         return _running(rows, names, combine, keys, order, inclusive, totals).drop(BLOCK)
+    # A carry has null order columns, so it sorts to the front of its block.
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    if tied:
+        rows = _with_tied_carries(rows, totals, tied, keys, order)
+        so_far = in_block.rangeBetween(Window.unboundedPreceding, 0)
+    else:
+        rows = _with_carries(rows, totals, names, combine, keys)
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return (
+        rows.withColumns({name: combine(name).over(so_far) for name in names})
+        .where(F.col("_is_carry").isNull())
+        .drop("_is_carry")
+    )
+
+
+def _with_carries(
+    rows: DataFrame,
+    totals: DataFrame,
+    names: Sequence[str],
+    combine: Callable[[str], Column],
+    keys: Sequence[str],
+) -> DataFrame:
+    """Only earlier blocks precede the first part of a block's total, so that becomes its carry."""
     by_block = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    # Only earlier blocks precede the first part of a block's total, so that part becomes its carry.
     carries = (
         totals.withColumns({name: combine(name).over(earlier) for name in names})
         .withColumn("_is_carry", ~F.lag(BLOCK).over(by_block).eqNullSafe(F.col(BLOCK)))
         .where("_is_carry")
     )
-    # A carry has null order columns, so it sorts to the front of its block.
-    so_far = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
+    return rows.unionByName(carries, allowMissingColumns=True)
+
+
+def _with_tied_carries(
+    rows: DataFrame,
+    maxima: DataFrame,
+    values: Mapping[str, Column],
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+) -> DataFrame:
+    """Blocks that share a crowded instant hold nothing else, so their carries take in them all."""
+    by_time = Window.partitionBy(*keys).orderBy("_at")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_or_tied = by_time.rangeBetween(Window.unboundedPreceding, 0)
+
+    def carry(name: str) -> Column:
+        if_tied = F.when(F.col("_is_instant"), F.max(name).over(earlier_or_tied))
+        return if_tied.otherwise(F.max(name).over(earlier)).alias(name)
+
+    def carried_or_own(name: str) -> Column:
+        return F.when(F.col("_is_carry"), F.col(name)).otherwise(values[name])
+
+    carries = maxima.select(*keys, BLOCK, *map(carry, values), F.lit(True).alias("_is_carry"))
+    # The rows' own values follow from their columns, so they need not be shuffled or sorted.
     return (
         rows.unionByName(carries, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name in names})
-        .where(F.col("_is_carry").isNull())
-        .drop("_is_carry")
+        .repartition(*keys, BLOCK)
+        .sortWithinPartitions(*keys, BLOCK, *order)
+        .withColumns({name: carried_or_own(name) for name in values})
     )
 
 

@@ -1,13 +1,17 @@
 """How often jobs go over their rows, and that work which is shared holds for odd rows too."""
 
 import math
+import random
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from quotemill.functions.times import DAY, HOUR
+from quotemill.operators.rolling import rolling_day
 from quotemill.operators.screening import screened_ticks
 from quotemill.plans.quality import quote_screening_job
+from quotemill.plans.signals import rolling_24h_backfill
 from tests.support import (
     assert_matches_sql,
     frame,
@@ -88,3 +92,37 @@ def test_screening_keeps_repeated_ticks_and_those_without_time_or_symbol(spark):
         *[(9, 10.0, "sound")] * 7,
         (9, 10.0, "stuck"),
     ]
+
+
+def test_the_rolling_day_cuts_and_sums_up_once_for_both_directions(spark, tmp_path, scans):
+    ticks = [tick(no, no * 900, 10.0 + no * 37 % 101) for no in range(400)]
+    data_dir = write_tables(tmp_path, ticks=ticks)
+    result = rolling_24h_backfill(spark, data_dir)
+    # Cuts; ticks and echoes for the maxima and again for the timeline; the maxima per direction.
+    assert len(scans) == 7
+    assert_matches_sql(result, "rolling_24h_backfill", data_dir)
+
+
+def test_crowded_instants_a_day_apart_count_in_full_at_both_ends_of_a_span(spark, tmp_path):
+    rng = random.Random(5)
+    times = [HOUR, DAY + HOUR, 2 * DAY, 3 * DAY] * 150 + rng.sample(range(9 * DAY), 200)
+    ticks = [
+        tick(no, time, rng.uniform(1, 99), symbol=rng.choice("AAAAAABBC"), price_change=0.0)
+        for no, time in enumerate(times)
+    ]
+    data_dir = write_tables(tmp_path, ticks=ticks)
+    assert_matches_sql(rolling_24h_backfill(spark, data_dir), "rolling_24h_backfill", data_dir)
+
+
+def test_the_rolling_day_keeps_repeated_ticks_and_those_without_time_or_id(spark):
+    ticks = [tick(1, 0, 70.0, event_time=None), tick(2, 0, 60.0, event_time=None)]
+    ticks += [tick(3, 5, 20.0, source=None)] * 2 + [tick(None, 5, 30.0), tick(3, 5, 10.0)]
+    ticks += [tick(4, DAY + 5, 15.0), tick(5, 9 * DAY, 40.0), tick(6, 5, 99.0, symbol=None)]
+    rows = rolling_day(frame(spark, "ticks", ticks)).orderBy("tick_id")
+    assert rows.select("tick_id", "high_24h", "low_24h", "base_price").collect() == [
+        (None, 30.0, 10.0, 60.0),
+        *[(no, 70.0, 60.0, 60.0) for no in (1, 2)],
+        *[(3, 30.0, 10.0, 60.0)] * 3,
+        (4, 30.0, 10.0, 20.0),
+        (5, 40.0, 40.0, 15.0),
+    ]
