@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.payloads import is_object, with_document
 from quotemill.operators.messages import ENVELOPE, on_topics, rejected
-from quotemill.session import cached, in_parallel, spread
+from quotemill.session import cached, fill_caches, in_parallel, spread
 from quotemill.settings import DEFAULT_TOPICS, Topics
 from quotemill.sources.tables import BY_DAY, AppendTable, KeyedTable, Layout, conform
 from quotemill.streaming.job import StreamJob
@@ -68,11 +68,12 @@ class MessageConsumer(StreamJob):
         with ExitStack() as caches:
             # Payloads are held only while they are decoded, and copies are dropped without them.
             with cached(unseen):
+                fill_caches(unseen)
                 strays = unseen.where(~F.col("topic").isin(self.topics))
                 outcomes = [route.decode(on_topics(unseen, *route.topics)) for route in self.routes]
                 outcomes.append(strays.withColumn("reason", F.lit(UNKNOWN_TOPIC)))
                 outcomes = [caches.enter_context(cached(rows.distinct())) for rows in outcomes]
-                in_parallel(self.spark, *(rows.count for rows in outcomes))
+                fill_caches(*outcomes)
             # Two routes may append to one table, so each has its own token.
             writes = [
                 partial(sink, outcomes[route_no], f"{token}-{route_no}")

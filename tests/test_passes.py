@@ -12,8 +12,15 @@ from quotemill.operators.rolling import rolling_day
 from quotemill.operators.screening import screened_ticks
 from quotemill.plans.quality import quote_screening_job
 from quotemill.plans.signals import rolling_24h_backfill
+from quotemill.plans.stores import analytics_store_job
+from quotemill.settings import DEFAULT_TOPICS
+from quotemill.streaming.consumer import MessageConsumer, Route
+from quotemill.streaming.stores import AnalyticsStore
 from tests.support import (
+    add_rows,
     assert_matches_sql,
+    at,
+    column_by,
     frame,
     physical_plan,
     rows_of,
@@ -126,3 +133,44 @@ def test_the_rolling_day_keeps_repeated_ticks_and_those_without_time_or_id(spark
         (4, 30.0, 10.0, 20.0),
         (5, 40.0, 40.0, 15.0),
     ]
+
+
+def test_a_consumer_reads_its_batch_once_before_its_routes_start(spark, tmp_path):
+    rows_read, read_before_route, stored = spark.sparkContext.accumulator(0), [], []
+
+    def tallied(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    def decode(messages):
+        read_before_route.append(rows_read.value)
+        return messages
+
+    sent = [{"message_id": no, "topic": "abc"[no % 3], "arrived_at": at()} for no in range(30)]
+    batch = frame(spark, "topic_messages", sent)
+    sinks = [lambda rows, _: stored.append(rows.count())] * 2
+    routes = [Route([topic], decode, sinks) for topic in "ab"]
+    MessageConsumer(spark, str(tmp_path), routes).process(
+        batch.mapInArrow(tallied, batch.schema), "token"
+    )
+    assert read_before_route == [30, 30]
+    # The sinks run after the payloads are released, so an unfilled cache would read them again.
+    assert (rows_read.value, stored) == (30, [10] * 4)
+
+
+def test_the_history_takes_copies_once_and_reports_empty_and_stray_messages(spark, tmp_path):
+    def message(message_id, payload, topic=DEFAULT_TOPICS.prices):
+        return {"message_id": message_id, "topic": topic, "payload": payload, "arrived_at": at()}
+
+    # These payloads, the broken ones included, are made up for the test.
+    quote = '{"symbol": "AAA", "price": 1}'
+    sent = [message(1, quote), message(2, quote), message(3, None), message(4, quote[:-1])]
+    sent += [message(5, '{"symbol": null}'), message(6, quote, "stray"), message(7, quote, None)]
+    output = f"{tmp_path}/store"
+    for delivery in (sent + sent, sent, []):
+        add_rows(tmp_path, "topic_messages", delivery)
+        counts = analytics_store_job(spark, str(tmp_path), output, create=True)
+    assert column_by(counts, "target_table", "row_count") == {"prices_raw": 2, "price_analytics": 2}
+    reasons = column_by(AnalyticsStore(spark, output).loader().rejects(), "message_id", "reason")
+    assert reasons == {3: "empty", 4: "not_object", 5: "no_symbol", 6: "unknown_topic"}
